@@ -1,0 +1,160 @@
+"""What one task of the town search does: find the best towns of a shard for a block of texts.
+
+The score is the greatest of three Levenshtein similarities: of the whole strings, of the strings with their
+words sorted, and of the shorter string against the best slice of the longer. None of them can exceed the share
+of characters that the two strings have in common, which an inverted index gives cheaply. So a few promising
+towns are scored first, and after them only the towns whose bound reaches the scores already found.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter, defaultdict
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The score of a perfect match of the whole strings, of their sorted words, and of a slice.
+WHOLE_WEIGHT, SORTED_WEIGHT, SLICE_WEIGHT = 100.0, 95.0, 90.0
+
+_SCORE_UNIT = 1e-6
+_CELLS_AT_A_TIME = 1 << 20
+
+
+class Spans(NamedTuple):
+    """Strings, given as stretches of one shared array of character codes."""
+
+    start: np.ndarray
+    length: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Spans:
+        return Spans(self.start[rows], self.length[rows])
+
+
+def best_towns(texts: pa.Table, towns: pa.Table, count: int, exact_from: float) -> pa.Table:
+    """``text``, ``town`` and ``score`` of each text's best ``count`` towns; ties go by ``iata_code`` and ``ident``.
+
+    No town that scores ``exact_from`` or more is missed.
+    """
+    towns = towns.sort_by([("iata_code", "ascending"), ("ident", "ascending")])
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if texts.num_rows and towns.num_rows:
+        search = _Search(texts, towns)
+        step = max(1, _CELLS_AT_A_TIME // towns.num_rows)
+        for first in range(0, texts.num_rows, step):
+            rows = np.arange(first, min(first + step, texts.num_rows))
+            found.append(search.best(rows, min(count, towns.num_rows), exact_from))
+    text_rows, town_rows, scores = map(np.concatenate, zip(*found))
+    return pa.table({"text": texts["text"].take(text_rows), "town": towns["town"].take(town_rows), "score": scores})
+
+
+class _Search:
+    def __init__(self, texts: pa.Table, towns: pa.Table):
+        columns = [texts["text"], texts["sorted_words"], towns["town"], towns["sorted_words"]]
+        strings = [string for column in columns for string in column.to_pylist()]
+        alphabet, codes = np.unique(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), return_inverse=True)
+        self.codes = codes.astype(np.min_scalar_type(len(alphabet)))
+        lengths = np.array([len(string) for string in strings])
+        spans = Spans(np.cumsum(lengths) - lengths, lengths)
+        rows = np.split(np.arange(len(strings)), np.cumsum([len(column) for column in columns[:-1]]))
+        self.text, self.sorted_text, self.town, self.sorted_town = (spans.take(part) for part in rows)
+
+        self.text_strings = strings[: texts.num_rows]
+        postings = defaultdict(list)
+        for row, town in enumerate(towns["town"].to_pylist()):
+            for token in _character_tokens(town):
+                postings[token].append(row)
+        self.postings = {token: np.array(town_rows) for token, town_rows in postings.items()}
+
+    def best(self, texts: np.ndarray, count: int, exact_from: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shared = np.stack([self._shared_characters(self.text_strings[text]) for text in texts])
+        text_length = self.text.length[texts, None]
+        longer, shorter = np.maximum(text_length, self.town.length), np.minimum(text_length, self.town.length)
+        longer_sorted = np.maximum(self.sorted_text.length[texts, None], self.sorted_town.length)
+        measures = [
+            (WHOLE_WEIGHT, WHOLE_WEIGHT * shared / longer, _similarity, self.text, self.town),
+            (SORTED_WEIGHT, SORTED_WEIGHT * shared / longer_sorted, _similarity, self.sorted_text, self.sorted_town),
+            (SLICE_WEIGHT, SLICE_WEIGHT * shared / shorter, _slice_similarity, self.text, self.town),
+        ]
+        scores = np.zeros(shared.shape)
+
+        def score_pairs(wanted: np.ndarray, needed: np.ndarray | float) -> None:
+            for weight, bound, similarity, left, right in measures:
+                rows, towns = np.nonzero(wanted & (bound >= needed) & (bound > scores))
+                exact = weight * similarity(self.codes, left.take(texts[rows]), right.take(towns))
+                scores[rows, towns] = np.maximum(scores[rows, towns], np.floor(exact * 1e6 + 0.5) / 1e6)
+
+        promising = np.zeros(shared.shape, bool)
+        trials = min(2 * count + 6, shared.shape[1])
+        for _, bound, *_ in measures[::2]:
+            np.put_along_axis(promising, np.argpartition(bound, -trials)[:, -trials:], True, axis=1)
+        score_pairs(promising, 0.0)
+        score_pairs(~promising, np.maximum(_nth_highest(scores, count), exact_from) - _SCORE_UNIT)
+
+        last_place = _nth_highest(scores, count)
+        ahead, tied = scores > last_place, scores == last_place
+        places_left = count - ahead.sum(axis=1, keepdims=True)
+        rows, towns = np.nonzero(ahead | (tied & (np.cumsum(tied, axis=1) <= places_left)))
+        return texts[rows], towns, scores[rows, towns]
+
+    def _shared_characters(self, text: str) -> np.ndarray:
+        hits = [self.postings[token] for token in _character_tokens(text) if token in self.postings]
+        return np.bincount(np.concatenate([np.empty(0, int), *hits]), minlength=len(self.town.length))
+
+
+def _character_tokens(string: str) -> list[tuple[str, int]]:
+    return [(character, nth) for character, times in Counter(string).items() for nth in range(times)]
+
+
+def _nth_highest(scores: np.ndarray, n: int) -> np.ndarray:
+    return np.partition(scores, -n)[:, -n, None]
+
+
+def _shorter_and_longer(left: Spans, right: Spans) -> tuple[Spans, Spans]:
+    swap = left.length > right.length
+    return Spans(*np.where(swap, right, left)), Spans(*np.where(swap, left, right))
+
+
+def _similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarray:
+    shorter, longer = _shorter_and_longer(left, right)
+    return 1 - _edit_distances(codes, shorter, longer) / longer.length
+
+
+def _slice_similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarray:
+    shorter, longer = _shorter_and_longer(left, right)
+    slices = longer.length - shorter.length + 1
+    first_slice, all_slices = np.cumsum(slices) - slices, slices.sum()
+    fewest_edits = shorter.length.copy()
+    for start in range(0, all_slices, _CELLS_AT_A_TIME):
+        numbers = np.arange(start, min(start + _CELLS_AT_A_TIME, all_slices))
+        pairs = np.searchsorted(first_slice, numbers, side="right") - 1
+        sliced = Spans(longer.start[pairs] + numbers - first_slice[pairs], shorter.length[pairs])
+        np.minimum.at(fewest_edits, pairs, _edit_distances(codes, shorter.take(pairs), sliced))
+    return 1 - fewest_edits / shorter.length
+
+
+def _edit_distances(codes: np.ndarray, shorter: Spans, longer: Spans) -> np.ndarray:
+    """Levenshtein distances. Pairs of like shape advance through the rows of their tables together."""
+    distances = np.empty(len(shorter.length), int)
+    width_class = np.frexp(longer.length)[1]
+    shapes = shorter.length * 64 + width_class
+    for shape in np.unique(shapes):
+        alike = np.flatnonzero(shapes == shape)
+        height, width = shorter.length[alike[0]], longer.length[alike].max()
+        for pairs in np.array_split(alike, 1 + len(alike) * width // (_CELLS_AT_A_TIME // 4)):
+            across = codes.take(longer.start[pairs] + np.arange(width)[:, None], mode="clip")
+            # Each cell holds its distance minus its column, which makes insertions a running minimum.
+            row = np.zeros((width + 1, len(pairs)), np.min_scalar_type(-width - 2))
+            for down in codes[shorter.start[pairs] + np.arange(height)[:, None]]:
+                substituted = row[:-1] - (across == down)
+                row += 1
+                np.minimum(row[1:], substituted, out=row[1:])
+                for shift in 1 << np.arange(int(width).bit_length()):
+                    row[shift:] = np.minimum(row[shift:], row[:-shift])
+            distances[pairs] = row[longer.length[pairs], np.arange(len(pairs))] + longer.length[pairs]
+    return distances
