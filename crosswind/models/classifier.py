@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 from crosswind.errors import InputError
 from crosswind.functions.delays import delay_rate, delayed_flight_count, flight_count, in_bad_weather
 from crosswind.operators.ranking import with_weight_below
-from crosswind.sources.workspace import materialize
+from crosswind.sources.workspace import materialize, new_folder
 
 # The model's terms as SQL over the feature columns. Text terms are categories, and a null term is left out.
 SCHEDULE_TERMS = {
     "by_carrier": "carrier",
     "by_origin": "origin",
     "by_dest": "dest",
-    "by_route": "concat(origin, '-', dest)",
     "by_maker": "manufacturer",
     "by_model": "model",
     "by_weekday": "string(weekday)",
@@ -43,35 +43,40 @@ ALL_TERMS = {
 }
 
 # Categories are hashed into a fixed number of slots, so the model's size does not grow with the data.
-_HASH_SLOTS = 1 << 15
-# The weight of the prior that each coefficient is zero. It keeps rare routes and aircraft from being learned by heart.
-_PRIOR_PRECISION = 30
+_HASH_SLOTS = 1 << 14
+# The ridge penalty on standardised terms. It keeps rare airports and aircraft from being learned by heart.
+_PENALTY = 0.02
 _CONCURRENT_FITS = 4
 
 
-def fit_delay_model(training: DataFrame, terms: dict[str, str] = ALL_TERMS) -> PipelineModel:
+def _encoder(terms: Mapping[str, str]) -> PipelineModel:
+    """From feature rows to vectors. It learns nothing from the data, so no test row can leak through it."""
+    derived = ", ".join(f"{sql} AS {name}" for name, sql in terms.items())
+    hasher = FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_HASH_SLOTS)
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"), hasher])
+
+
+def _fit(encoded: DataFrame) -> LogisticRegressionModel:
+    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4)
+    return regression.fit(encoded.withColumn("label", F.col("delayed").cast("double")))
+
+
+def fit_delay_model(training: DataFrame, terms: Mapping[str, str] = ALL_TERMS) -> PipelineModel:
     """Learn ``delayed`` from the given terms. The fitted pipeline takes plain feature rows."""
-    flights = training.count()
-    if not flights:
+    if training.isEmpty():
         raise InputError("There are no flights to learn from")
-    derived = ", ".join(f"{sql} AS {name}" for name, sql in terms.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_HASH_SLOTS),
-        LogisticRegression(
-            family="binomial", regParam=_PRIOR_PRECISION / flights, standardization=False, maxIter=60, tol=1e-5
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("delayed").cast("double")))
-
-
-def store_and_load(model: PipelineModel, path: str) -> PipelineModel:
-    """Store a model and read it back, so that what is scored is what was stored."""
+    encoder = _encoder(terms)
+    encoded = materialize(encoder.transform(training).select("features", "delayed"))
+    return PipelineModel([*encoder.stages, _fit(encoded)])
+
+
+def store_and_load(model: Model, path: str) -> Model:
+    """Store a model and read it back. The copy no longer holds on to its training data and session."""
     model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return type(model).load(path)
 
 
-def with_risk(features: DataFrame, model: PipelineModel) -> DataFrame:
+def with_risk(features: DataFrame, model: Model) -> DataFrame:
     """Add ``risk``, the predicted probability of a delay. Works on streams, nulls and unseen values."""
     return model.transform(features).select(*features.columns, vector_to_array("probability")[1].alias("risk"))
 
@@ -105,11 +110,12 @@ def risk_scores(scored: DataFrame) -> DataFrame:
 
 def backtest(features: DataFrame) -> DataFrame:
     """Score each month with a model of all earlier months, beside always predicting their delay rate."""
-    features = materialize(features, partition_by=["month"])
+    encoded = materialize(_encoder(ALL_TERMS).transform(features).select("month", "features", "delayed"), ["month"])
+    models = new_folder(features.sparkSession, "backtest")
     month = F.col("month")
     earlier = Window.orderBy(month).rowsBetween(Window.unboundedPreceding, -1)
     months = materialize(
-        features.groupBy(month)
+        encoded.groupBy(month)
         .agg(flight_count(), delayed_flight_count())
         .select(
             month,
@@ -122,12 +128,12 @@ def backtest(features: DataFrame) -> DataFrame:
     )
 
     def predict(tested: date) -> DataFrame:
-        model = fit_delay_model(features.where(month < tested))
-        return with_risk(features.where(month == tested), model).select("month", "delayed", "risk")
+        model = store_and_load(_fit(encoded.where(month < tested)), f"{models}/{tested}")
+        return with_risk(encoded.where(month == tested), model).select("month", "delayed", "risk")
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         predictions = list(pool.map(predict, sorted((row.month for row in months.collect()), reverse=True)))
-    nothing = features.selectExpr("month", "delayed", "0D AS risk").limit(0)
+    nothing = encoded.selectExpr("month", "delayed", "0D AS risk").limit(0)
     scored = materialize(reduce(DataFrame.union, predictions, nothing))
     briers = scored.groupBy(month).agg(F.expr("avg(pow(risk - int(delayed), 2)) AS brier"))
     return (

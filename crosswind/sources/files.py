@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file_sized(spark: SparkSession, path: str, sizes: range) -> bool:
+    """Whether a path is a single file whose size in bytes lies in ``sizes``."""
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.isFile() and status.getLen() in sizes
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = locate(spark, pattern)

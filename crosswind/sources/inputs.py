@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswind.errors import InputError
 from crosswind.sources import csv_files, files
@@ -21,12 +22,18 @@ _RAW_FORMS = {
     "registry_global": (".csv", csv_files.read_global_register),
 }
 
+# Spark gives a file of a few megabytes to one or two tasks, although parsing it takes seconds. Such a file is
+# dealt out in runs of neighbouring rows. Larger files and folders are never shuffled for this.
+_COSTLY_TO_PARSE = {"flight_logs": "row_ord div 4096", "weather_lines": "hash(file_name, line_no div 512)"}
+_SIZES_WORTH_SPREADING = range(1 << 20, 12 << 20)
+_MOST_TASKS_FOR_A_SMALL_FILE = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` with its declared schema, else the table's raw form."""
     parquet = f"{data_dir}/{name}.parquet"
     if files.exists(spark, parquet):
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(parquet)
+        return _read_parquet(spark, parquet, name)
     if name in _RAW_FORMS:
         suffix, reader = _RAW_FORMS[name]
         if files.exists(spark, raw := f"{data_dir}/{name}{suffix}"):
@@ -34,6 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise InputError(f"No table {name} in {data_dir}")
 
 
+def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if name in _COSTLY_TO_PARSE and files.is_file_sized(spark, path, _SIZES_WORTH_SPREADING):
+        tasks = min(spark.sparkContext.defaultParallelism, _MOST_TASKS_FOR_A_SMALL_FILE)
+        return table.repartition(tasks, F.expr(_COSTLY_TO_PARSE[name]))
+    return table
+
+
 def blames_table(error: Exception, name: str) -> bool:
     """Whether an error says that a table is absent or damaged, as opposed to a failure of the cluster."""
     message = str(error)

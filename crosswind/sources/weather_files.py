@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ READING_COLUMNS = ("usaf", "wban", "ts_utc", *WEATHER_MEASURES, "wind_kt")
 
 _FILE_NAME = r"^[0-9]{6}-[0-9]{5}-(?!0000)[0-9]{4}\.gz\z"
 _LINE = r"^[ \t]*+-?[0-9]{1,9}+(?:[ \t]++-?[0-9]{1,9}+){3,11}+[ \t]*+\z"
+_FIXED_WIDTHS = (4, 3, 3, 3, *[6] * len(WEATHER_MEASURES))
+_FIXED_LINE = "^[0-9]{4}" + "".join(f" [ 0-9-]{{{width - 1}}}" for width in _FIXED_WIDTHS[1:]) + r"\z"
 
 # Up to this many file names are handed to the scan as a filter, which then skips all other files.
 _MOST_NAMES_IN_FILTER = 5_000
@@ -47,24 +50,44 @@ def lines_of_months(lines: DataFrame, months: Sequence[date]) -> DataFrame:
     return lines.where(reduce(or_, of_year, F.lit(False)) & of_month)
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the integers of a well-formed line, and null for any other.
+
+    Nearly all lines keep to fixed columns, and cutting those out takes half the time of splitting.
+    """
+    starts = accumulate(_FIXED_WIDTHS, initial=1)
+    cuts = (f"try_cast(string(substr(binary(line_text), {s}, {w})) AS int)" for s, w in zip(starts, _FIXED_WIDTHS))
+    words = r"array_remove(split(replace(line_text, '\t', ' '), ' '), '')"
+    # Looking for a value that is too wide to occur gives null exactly if some field is null.
+    return (
+        lines.selectExpr("*", f"if(line_text RLIKE r'{_FIXED_LINE}', array({', '.join(cuts)}), NULL) AS cut")
+        .selectExpr(
+            "*",
+            f"CASE WHEN NOT array_contains(cut, {10**9}) THEN cut"
+            f" WHEN line_text RLIKE r'{_LINE}' THEN cast({words} AS array<int>) END AS fields",
+        )
+        .drop("cut")
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``READING_COLUMNS`` and ``epoch_hour`` to every line. ``epoch_hour`` is null if the line is invalid."""
-    fields = F.expr(r"array_remove(split(replace(line_text, '\t', ' '), ' '), '')")
-    well_formed = F.col("file_name").rlike(_FILE_NAME) & F.col("line_text").rlike(_LINE)
-    year, month, day, hour = (F.expr(f"int(get(fields, {position}))") for position in range(4))
-    file_year = F.substring("file_name", 14, 4)
-    utc_day = F.when(year == file_year.try_cast("int"), F.concat_ws("-", file_year, month, day)).try_cast("date")
+    utc_day = F.expr(
+        f"CASE WHEN file_name RLIKE r'{_FILE_NAME}' AND fields[0] = try_cast(substr(file_name, 14, 4) AS int)"
+        " THEN date(try_make_timestamp_ntz(fields[0], fields[1], fields[2], 0, 0, 0)) END"
+    )
+    measures = (
+        f"bigint(nullif(get(fields, {position}), {MISSING_MEASURE})) AS {measure}"
+        for position, measure in enumerate(WEATHER_MEASURES, start=4)
+    )
     return (
-        lines.withColumn("fields", parsed_once(F.when(well_formed, fields)))
-        .withColumn("epoch_hour", parsed_once(epoch_hour(utc_day, hour)))
+        _with_fields(lines)
+        .withColumn("epoch_hour", parsed_once(epoch_hour(utc_day, F.expr("fields[3]"))))
         .selectExpr(
             "*",
-            "try_cast(substring(file_name, 1, 6) AS int) AS usaf",
-            "try_cast(substring(file_name, 8, 5) AS int) AS wban",
-            *(
-                f"nullif(bigint(get(fields, {position})), {MISSING_MEASURE}) AS {measure}"
-                for position, measure in enumerate(WEATHER_MEASURES, start=4)
-            ),
+            "try_cast(substr(file_name, 1, 6) AS int) AS usaf",
+            "try_cast(substr(file_name, 8, 5) AS int) AS wban",
+            *measures,
         )
         .withColumns({"ts_utc": hour_start(F.col("epoch_hour")), "wind_kt": knots(F.col("wind_ms_tenths"))})
         .drop("fields")
