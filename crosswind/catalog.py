@@ -70,6 +70,11 @@ class Catalog:
         """``weather_masks``, computed now and ready to be joined to flights."""
         return lookup_table(self.weather_masks)
 
+    @cached_property
+    def reading_counts(self) -> DataFrame:
+        """Like ``weather_lookup``, but with the number of readings in each hour."""
+        return lookup_table(hour_masks.reading_counts(self.readings))
+
     @cached_property
     def flights(self) -> DataFrame:
         """The dated flights, with their keys."""

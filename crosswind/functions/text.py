@@ -19,7 +19,9 @@ _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a long list of characters is slow, and most values have visible ASCII at both ends.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_code(text: Column) -> Column:

@@ -53,7 +53,8 @@ def store_hourly_weather(
     """Store each airport's scored hours in ``hourly_weather``, by month and with each station in time order."""
     scored = with_score(at_airports(ingest_weather_lines(lines, out_dir), stations), rule)
     table = PartitionedTable(lines.sparkSession, f"{out_dir}/hourly_weather", sort_by=("station", "ts_utc"))
-    table.replace(with_year_month(scored.select(*HOURLY_COLUMNS), F.col("flight_date")))
+    hours = with_year_month(scored.select(*HOURLY_COLUMNS), F.col("flight_date"))
+    table.replace(hours.repartitionByRange(*table.partition_by, *table.sort_by))
     return table.read().select(*HOURLY_COLUMNS)
 
 

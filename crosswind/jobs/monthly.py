@@ -23,6 +23,7 @@ from crosswind.operators.flights import (
     undated_records,
     with_flight_keys,
 )
+from crosswind.operators.hour_masks import reading_counts, unpack_counts
 from crosswind.operators.quality import with_file_name, with_file_status
 from crosswind.operators.time_zones import align_to_utc
 from crosswind.operators.weather import airport_readings, with_score
@@ -140,9 +141,15 @@ def run_month_from_archives(
     return _reported(write_table(enriched, path), path, coverage)
 
 
-def store_months(data: Catalog, months: Sequence[date], out_dir: str) -> PartitionedTable:
-    """Enrich several months of ``flight_logs`` in one pass and replace them in ``enriched_table``."""
-    weather = _weather(data, data.table("weather_lines"), stored_station_map(data, out_dir), months)
+def store_months(
+    data: Catalog, months: Sequence[date], out_dir: str, weather: DataFrame | None = None
+) -> PartitionedTable:
+    """Enrich several months of ``flight_logs`` in one pass and replace them in ``enriched_table``.
+
+    A caller that already has the ``reading_counts`` of these months passes them as ``weather``.
+    """
+    if weather is None:
+        weather = _weather(data, data.table("weather_lines"), stored_station_map(data, out_dir), months)
     flights = flights_of_months(data.table("flight_logs"), months)
     enriched = enrich_flights(flights, weather, stored_aircraft_lookup(data, out_dir))
     table = enriched_table(data, out_dir)
@@ -171,23 +178,29 @@ def _enrich_month(
         flights = touching_airports(flights, options.airports)
     stations = stored_station_map(data, out_dir, options.refresh_lookups)
     flown = flown_airports(flights, per=["month"])
-    lines = lines_of_files(data.table("weather_lines"), with_file_name(flown, stations))
     if options.strict:
-        _require_readings(with_file_status(flown, stations, lines))
+        _require_readings(with_file_status(flown, stations, _lines_for(data, flown, stations, [month])))
 
     weather_months = [month]
     if options.align_utc:
         flights = align_to_utc(flights, data.table("airport_zones"))
         weather_months += [month - timedelta(days=1), month + timedelta(days=31)]
+    lines = _lines_for(data, flown, stations, weather_months)
     weather = _weather(data, lines, stations, weather_months)
     aircraft = stored_aircraft_lookup(data, out_dir, options.refresh_lookups) if options.with_aircraft else None
-    coverage = reports.ingest_coverage(flights, stations, weather).drop("month").first()
+    coverage = reports.ingest_coverage(flights, stations, unpack_counts(weather)).drop("month").first()
     return enrich_flights(flights, weather, aircraft), coverage.asDict() if coverage else {}
 
 
+def _lines_for(data: Catalog, flown: DataFrame, stations: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The lines of just those station files that the flown airports need for these months."""
+    needed = flown.withColumn("month", F.explode(F.lit(list(months))))
+    return lines_of_files(data.table("weather_lines"), with_file_name(needed, stations))
+
+
 def _weather(data: Catalog, lines: DataFrame, stations: DataFrame, months: Sequence[date]) -> DataFrame:
     scored = with_score(airport_readings(lines_of_months(lines, months), stations), data.rule)
-    return lookup_table(scored.select("station", "month", "epoch_hour", "wx_score"))
+    return lookup_table(reading_counts(scored))
 
 
 def _require_readings(manifest: DataFrame) -> None:

@@ -11,6 +11,7 @@ from crosswind.functions.delays import bad_weather_flag, delayed_flight_count, f
 from crosswind.functions.weather import knots
 from crosswind.operators.aircraft import with_aircraft
 from crosswind.operators.flights import ENDS
+from crosswind.operators.packed_series import pack_series, with_series_values
 from crosswind.sources.workspace import lookup_table
 
 SCHEDULE_FEATURES = ("carrier", "origin", "dest", "weekday", "hour", "manufacturer", "model")
@@ -25,26 +26,26 @@ def with_schedule_features(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_aircraft(flights, lookup).withColumn("weekday", F.weekday("flight_date") + 1)
 
 
-def route_history(flights: DataFrame) -> DataFrame:
-    """Per route and day, the ``route_delay_rate`` of the 28 days before it; null without flights in them."""
-    past = Window.partitionBy(*ENDS).orderBy(F.unix_date("flight_date")).rangeBetween(-ROUTE_HISTORY_DAYS, -1)
+def with_route_history(flights: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``route_delay_rate``: the delayed share of the route's ``history`` in the 28 days before the flight."""
+    day = F.unix_date("flight_date")
+    days = history.dropna(subset=ENDS).groupBy(*ENDS, day.alias("day")).agg(flight_count(), delayed_flight_count())
+    past = Window.partitionBy(*ENDS).orderBy("day").rangeBetween(-ROUTE_HISTORY_DAYS, -1)
     rate = F.sum("delayed_flights").over(past) / F.sum("flights").over(past)
-    days = flights.dropna(subset=ENDS).groupBy(*ENDS, "flight_date").agg(flight_count(), delayed_flight_count())
-    return days.select(*ENDS, "flight_date", rate.alias("route_delay_rate"))
+    rates = lookup_table(pack_series(days.select(*ENDS, "day", rate.alias("route_delay_rate")), ENDS, "day"))
+    return with_series_values(flights.withColumn("day", day), rates, dict(zip(ENDS, ENDS)), "day")
 
 
 def with_weather_features(flights: DataFrame, scored: DataFrame) -> DataFrame:
     """Add both scores, the flag, and the highest wind and precipitation among the readings at either end."""
-    hours = lookup_table(
-        scored.groupBy("station", "epoch_hour").agg(
-            F.max("wx_score").alias("score"),
-            F.max("wind_ms_tenths").alias("wind"),
-            F.max("precip_1hr_mm_tenths").alias("precip"),
-        )
+    hours = scored.groupBy("station", "epoch_hour").agg(
+        F.max("wx_score").alias("score"),
+        F.max("wind_ms_tenths").alias("wind"),
+        F.max("precip_1hr_mm_tenths").alias("precip"),
     )
+    packed = lookup_table(pack_series(hours, ["station"], "epoch_hour"))
     for end in ENDS:
-        at_end = hours.toDF(*(f"{end}_{name}" for name in hours.columns))
-        flights = flights.join(at_end, F.expr(f"{end} = {end}_station AND epoch_hour = {end}_epoch_hour"), "left")
+        flights = with_series_values(flights, packed, {"station": end}, "epoch_hour", prefix=f"{end}_")
     return flights.withColumns(
         {
             "bad_wx_flag": bad_weather_flag(F.col("origin_score"), F.col("dest_score")),
@@ -58,7 +59,7 @@ def delay_features(flights: DataFrame, scored: DataFrame, lookup: DataFrame, tes
     """``FEATURE_COLUMNS`` of each flight, followed by the month, tail and flag that results are reported by."""
     described = with_schedule_features(with_weather_features(flights, scored), lookup_table(lookup))
     return (
-        described.join(lookup_table(route_history(flights)), [*ENDS, "flight_date"], "left")
+        with_route_history(described, history=flights)
         .withColumn("split", F.when(F.col("flight_date") < test_from, "train").otherwise("test"))
         .select(*FEATURE_COLUMNS, "month", "tail_std", "bad_wx_flag")
     )

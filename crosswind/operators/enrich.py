@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosswind.functions.delays import bad_weather_flag
 from crosswind.operators.aircraft import AIRCRAFT_FIELDS, with_aircraft
-from crosswind.operators.hour_masks import with_hour_score
+from crosswind.operators.hour_masks import with_hour_score, with_reading_counts
 from crosswind.sources.schemas import FLIGHT_FIELDS
 
 WEATHER_ENRICHED_COLUMNS = (
@@ -28,20 +28,25 @@ ENRICHED_COLUMNS = (*WEATHER_ENRICHED_COLUMNS, "tail_std", *AIRCRAFT_FIELDS)
 _SUFFIXES = {"origin": "", "dest": "_destwx"}
 
 
-def join_readings(flights: DataFrame, weather: DataFrame, end: str) -> DataFrame:
+def join_readings(flights: DataFrame, counts: DataFrame, end: str) -> DataFrame:
     """Add ``station`` and ``wx_score`` of every reading at one end; the destination's are suffixed ``_destwx``.
 
-    A repeated station-hour repeats the flight, and a flight without a reading stays, with nulls.
+    ``counts`` comes from ``reading_counts``. A repeated station-hour repeats the flight, and a flight without a
+    reading stays, with nulls.
     """
+    readings, good = f"{end}_readings", f"{end}_good"
     station, score = (name + _SUFFIXES[end] for name in ("station", "wx_score"))
-    readings = weather.select("station", "wx_score", "epoch_hour").toDF(station, score, "reading_hour")
-    same_hour = (F.col(end) == F.col(station)) & (F.col("epoch_hour") == F.col("reading_hour"))
-    return flights.join(readings, same_hour, "left").drop("reading_hour")
+    return (
+        with_reading_counts(flights, counts, end)
+        .withColumn("nth", F.expr(f"explode(sequence(least({readings}, 1), {readings}))"))
+        .selectExpr("*", f"if(nth > 0, {end}, NULL) AS {station}", f"if(nth > 0, int(nth > {good}), NULL) AS {score}")
+        .drop(readings, good, "nth")
+    )
 
 
-def enrich_flights(flights: DataFrame, weather: DataFrame, aircraft: DataFrame | None = None) -> DataFrame:
+def enrich_flights(flights: DataFrame, counts: DataFrame, aircraft: DataFrame | None = None) -> DataFrame:
     """The monthly job's table: one row per flight and pair of readings, with the aircraft if a lookup is given."""
-    paired = join_readings(join_readings(flights, weather, "origin"), weather, "dest")
+    paired = join_readings(join_readings(flights, counts, "origin"), counts, "dest")
     flagged = paired.withColumn("bad_wx_flag", bad_weather_flag(F.col("wx_score"), F.col("wx_score_destwx")))
     if aircraft is None:
         return flagged.select(*WEATHER_ENRICHED_COLUMNS)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.sources.workspace import checkpoint, materialize
+from crosswind.sources.workspace import checkpoint, join_strategy, materialize
 
 _STEPS_PER_CHECKPOINT = 6
 _RELAXATIONS_PER_CHECKPOINT = 3
@@ -90,10 +90,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     moves = materialize(followed.union(around_restart))
 
     scores = nodes.select("node", F.lit(even_share).alias("score"))
+    strategy = join_strategy(scores)
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = (
-                moves.join(scores, F.expr("source <=> node"))
+                moves.join(scores.hint(strategy), F.expr("source <=> node"))
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.expr("sum(share * score) AS next"), F.expr("max(if(source <=> target, score, 0)) AS before"))
                 .withColumnRenamed("next", "score")
@@ -114,6 +115,7 @@ def best_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     moves = links.select("source", "target", F.col("chance").alias("step"))
     stays = links.select("target").union(start.select("node")).distinct().selectExpr("target", "target", "1D")
     moves = materialize(moves.union(stays))
+    strategy = join_strategy(moves.where("source = target"))
     paths = start.selectExpr("node", "1D AS chance", "if(false, node, NULL) AS previous")
     # Staying put wins ties, so a node only moves when a strictly better path reaches it.
     offer = F.expr(
@@ -121,7 +123,7 @@ def best_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     )
     while True:
         for _ in range(_RELAXATIONS_PER_CHECKPOINT):
-            offers = moves.join(paths, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
+            offers = moves.join(paths.hint(strategy), F.expr("source = node")).groupBy(F.col("target").alias("node"))
             paths = offers.agg(F.max(offer).alias("best")).select("node", "best.*")
         paths, found = checkpoint(paths, improved=F.count_if(~F.col("stayed")))
         if not found["improved"]:
@@ -136,9 +138,9 @@ def solve_symmetric(matrix: DataFrame, right_side: DataFrame, residual_norm: flo
     """
     matrix = materialize(matrix)
     diagonal = matrix.where("source = target").selectExpr("source AS node", "weight AS diagonal")
-    state = right_side.join(diagonal, "node").selectExpr(
-        "node", "diagonal", "0D AS solution", "value AS residual", "value / diagonal AS direction"
-    )
+    first_guess = ("0D AS solution", "value AS residual", "value / diagonal AS direction")
+    state = materialize(right_side.join(diagonal, "node").selectExpr("node", "diagonal", *first_guess))
+    strategy = join_strategy(state)
     # A node's own state travels along its diagonal entry, which saves joining it back after the product.
     carried = [F.expr(f"sum(if(source = target, {name}, 0)) AS {name}") for name in state.columns[1:]]
     dot_products = {
@@ -149,7 +151,7 @@ def solve_symmetric(matrix: DataFrame, right_side: DataFrame, residual_norm: flo
         "squared": F.expr("sum(product * product / diagonal)"),
     }
     while True:
-        rows = matrix.join(state, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
+        rows = matrix.join(state.hint(strategy), F.expr("source = node")).groupBy(F.col("target").alias("node"))
         state, dot = checkpoint(rows.agg(F.expr("sum(weight * direction) AS product"), *carried), **dot_products)
         if (dot["norm"] or 0) <= residual_norm:
             return state.select("node", "solution")

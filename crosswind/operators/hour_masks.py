@@ -38,6 +38,34 @@ def score_masks(scored: DataFrame) -> DataFrame:
     return pack_hours(scored, {"known": F.lit(True), "bad": F.col("wx_score") == 1})
 
 
+def reading_counts(scored: DataFrame) -> DataFrame:
+    """``score_masks`` that forget nothing: ``repeats`` maps each hour with several readings to their counts."""
+    hours = scored.groupBy("station", "epoch_hour").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("wx_score") == 0).alias("good")
+    )
+    repeated_hour = F.expr("if(readings > 1, struct(epoch_hour, struct(readings, good)), NULL)")
+    return hours.groupBy("station", block_of("epoch_hour").alias("block")).agg(
+        hours_where(F.lit(True)).alias("known"),
+        hours_where(F.col("good") < F.col("readings")).alias("bad"),
+        F.map_from_entries(F.collect_list(repeated_hour)).alias("repeats"),
+    )
+
+
+def _counts_in_hour(prefix: str = "") -> dict[str, Column]:
+    repeated = f"try_element_at({prefix}repeats, epoch_hour)"
+    single = {"readings": f"{prefix}known", "good": f"{prefix}known & ~{prefix}bad"}
+    return {
+        prefix + name: F.expr(f"coalesce({repeated}.{name}, getbit({mask}, epoch_hour & 63), 0)")
+        for name, mask in single.items()
+    }
+
+
+def unpack_counts(counts: DataFrame) -> DataFrame:
+    """``reading_counts`` as one row per ``station`` and ``epoch_hour``, with its ``readings`` and ``good`` ones."""
+    hours = counts.withColumn("epoch_hour", F.expr("explode(sequence(block * 64, block * 64 + 63))"))
+    return hours.withColumns(_counts_in_hour()).where("readings > 0").select("station", "epoch_hour", "readings", "good")
+
+
 def _facts(masks: DataFrame) -> list[str]:
     return [name for name in masks.columns if name not in _KEY]
 
@@ -55,6 +83,12 @@ def with_hour_score(rows: DataFrame, masks: DataFrame, name: str, airport: str,
     return join_block(rows, masks, airport, block_of(hour), "at").withColumn(name, score).drop("at_known", "at_bad")
 
 
+def with_reading_counts(flights: DataFrame, counts: DataFrame, end: str) -> DataFrame:
+    """Add ``END_readings`` and ``END_good``: how many readings, and good ones, that end has in the flight's hour."""
+    joined = join_block(flights, counts, end, block_of("epoch_hour"), end)
+    return joined.withColumns(_counts_in_hour(f"{end}_")).drop(*(f"{end}_{name}" for name in _facts(counts)))
+
+
 def with_facts_at_either_end(flights: DataFrame, masks: DataFrame) -> DataFrame:
     """Add one boolean per fact: whether it holds at the origin or the destination in the flight's hour."""
     for end in ("origin", "dest"):

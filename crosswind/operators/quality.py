@@ -34,7 +34,7 @@ def with_faults(logs: DataFrame) -> DataFrame:
         "tail": F.col("tail_std").isNotNull(),
         "repeat": F.coalesce("first_ord", "row_ord") == F.col("row_ord"),
     }
-    faults = F.array_compact(F.array(*(F.when(test, None).otherwise(fault) for fault, test in passes.items())))
+    faults = F.array_remove(F.array(*(F.when(test, "").otherwise(fault) for fault, test in passes.items())), "")
     compared = join_null_safe(logs, lookup_table(repeated_records), FLIGHT_FIELDS, "left")
     return with_flight_keys(compared).select(*logs.columns, faults.alias("faults"))
 

@@ -24,7 +24,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], lo
     """
     carried = [name for name in rows.columns if name not in (*key, *order, *lowest)]
     latest = F.max(F.struct(*order, *carried)).alias("latest")
-    reduced = rows.groupBy(*key).agg(latest, *(F.min(name).alias(name) for name in lowest))
+    # This aggregation sorts by its keys, and a leading hash settles nearly every comparison at once.
+    reduced = rows.groupBy(F.xxhash64(*key), *key).agg(latest, *(F.min(name).alias(name) for name in lowest))
     return reduced.select(*key, "latest.*", *lowest).select(rows.columns)
 
 

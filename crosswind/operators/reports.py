@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.functions.delays import is_delayed
+from crosswind.functions.times import hour_date, month_of
 from crosswind.operators.flights import ENDS, flight_ends
-from crosswind.operators.hour_masks import block_of, hours_where, join_block
+from crosswind.operators.hour_masks import with_reading_counts
 
 # The percentage of flights in bad weather that is usual in winter.
 USUAL_SHARE_PCT = (10, 15)
@@ -21,18 +22,6 @@ def crosstab(flagged: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def reading_counts(weather: DataFrame) -> DataFrame:
-    """A mask table of ``bad`` hours whose ``repeats`` map gives the readings of each hour that has several."""
-    hours = weather.groupBy("station", "epoch_hour").agg(
-        F.count("*").alias("readings"), F.count_if(F.col("wx_score") == 0).alias("good")
-    )
-    repeated_hour = F.expr("if(readings > 1, struct(epoch_hour, struct(readings, good)), NULL)")
-    return hours.groupBy("station", block_of("epoch_hour").alias("block")).agg(
-        hours_where(F.col("good") < F.col("readings")).alias("bad"),
-        F.map_from_entries(F.collect_list(repeated_hour)).alias("repeats"),
-    )
-
-
 def monthly_crosstab(flights: DataFrame, counts: DataFrame) -> DataFrame:
     """The ``crosstab`` of each month's enriched rows, from ``reading_counts`` and without building those rows.
 
@@ -40,15 +29,11 @@ def monthly_crosstab(flights: DataFrame, counts: DataFrame) -> DataFrame:
     of these rows as it has good readings at one end times good readings at the other.
     """
     for end in ENDS:
-        repeated = f"try_element_at({end}_repeats, epoch_hour)"
-        flights = join_block(flights, counts, end, block_of("epoch_hour"), end).selectExpr(
-            "*",
-            f"coalesce({repeated}.readings, 1) AS {end}_readings",
-            f"coalesce({repeated}.good, 1 - getbit({end}_bad, epoch_hour & 63), 1) AS {end}_good",
-        )
-    months = flights.selectExpr(
-        "month", "delayed", "origin_readings * dest_readings AS pairs", "origin_good * dest_good AS good"
-    ).groupBy("month")
+        flights = with_reading_counts(flights, counts, end)
+    # An end without readings stands for one good row.
+    pairs = " * ".join(f"greatest({end}_readings, 1)" for end in ENDS)
+    good = " * ".join(f"if({end}_readings = 0, 1, {end}_good)" for end in ENDS)
+    months = flights.selectExpr("month", "delayed", f"{pairs} AS pairs", f"{good} AS good").groupBy("month")
     return (
         months.agg(
             F.expr("sum(if(delayed, 0, good)) AS good_not_delayed"),
@@ -77,11 +62,15 @@ def bad_weather_share(cells: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def ingest_coverage(flights: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per month: flights, flown airports, those with a station, those with weather, and their readings."""
+def ingest_coverage(flights: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per month: flights, flown airports, those with a station, those with weather, and their readings.
+
+    ``hours`` has a ``station``, an ``epoch_hour`` and a number of ``readings`` in each row.
+    """
     flown = flight_ends(flights).groupBy("month", "airport").agg(F.expr("count_if(flight_end = 'origin') AS departures"))
     mapped = stations.selectExpr("airport", "true AS mapped")
-    observed = readings.groupBy("month", F.col("station").alias("airport")).agg(F.count("*").alias("readings"))
+    month = month_of(hour_date(F.col("epoch_hour"))).alias("month")
+    observed = hours.groupBy(month, F.col("station").alias("airport")).agg(F.sum("readings").alias("readings"))
     return (
         flown.join(mapped, "airport", "left")
         .join(observed, ["month", "airport"], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crosswind.functions.delays import delayed_flight_count, flight_count
 from crosswind.functions.weather import CURRENT_RULE, WeatherRule
 from crosswind.operators.hour_masks import pack_hours, with_facts_at_either_end
+from crosswind.operators.packed_series import pack_series, with_series_values
 from crosswind.operators.weather import worst_per_hour
 from crosswind.sources.workspace import lookup_table
 
@@ -45,8 +46,10 @@ def threshold_sweep(
         for name, of_limit in tests_by_limit.items()
         for index, test in enumerate(of_limit.values())
     }
-    # Flights collapse to the few patterns of passed tests before those are multiplied by the settings.
-    settings = _with_tests(flights, readings, tests).groupBy(*tests).agg(flight_count(), delayed_flight_count())
+    # Flights collapse to the few patterns of passed tests, 96 by default, before those are multiplied by the
+    # settings. Passing them through one row keeps every setting in the result even without flights.
+    patterns = _with_tests(flights, readings, tests).groupBy(*tests).agg(flight_count(), delayed_flight_count())
+    settings = patterns.agg(F.collect_list(F.struct(*patterns.columns)).alias("all")).select(F.inline_outer("all"))
     for name, of_limit in tests_by_limit.items():
         outcomes = ", ".join(f"{limit}, {name}_{index}" for index, limit in enumerate(of_limit))
         settings = settings.selectExpr("*", f"stack({len(of_limit)}, {outcomes}) AS ({name}, over_{name})")
@@ -56,8 +59,8 @@ def threshold_sweep(
         .agg(
             F.expr("sum(if(bad, flights, 0)) AS bad_flights"),
             F.expr("sum(if(bad, delayed_flights, 0)) AS bad_delayed"),
-            F.expr("sum(if(bad, 0, flights)) AS good_flights"),
-            F.expr("sum(if(bad, 0, delayed_flights)) AS good_delayed"),
+            F.expr("sum(if(bad, 0, zeroifnull(flights))) AS good_flights"),
+            F.expr("sum(if(bad, 0, zeroifnull(delayed_flights))) AS good_delayed"),
         )
     )
 
@@ -79,10 +82,10 @@ def delay_by_cause(flights: DataFrame, readings: DataFrame, rule: WeatherRule =
 
 def delay_correlation(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """Per origin and measure, Pearson's coefficient and the least-squares slope of departure delay on it."""
-    hours = lookup_table(worst_per_hour(readings).selectExpr("station AS origin", "epoch_hour", *CORRELATED_MEASURES))
+    hours = worst_per_hour(readings).select("station", "epoch_hour", *CORRELATED_MEASURES)
+    packed = lookup_table(pack_series(hours, ["station"], "epoch_hour"))
     pairs = (
-        flights.where("dep_delay IS NOT NULL")
-        .join(hours, ["origin", "epoch_hour"])
+        with_series_values(flights.where("dep_delay IS NOT NULL"), packed, {"station": "origin"}, "epoch_hour")
         .unpivot(["origin", "dep_delay"], list(CORRELATED_MEASURES), "measure", "value")
         .where("value IS NOT NULL")
     )

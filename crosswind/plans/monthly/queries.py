@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswind.catalog import Catalog
 from crosswind.functions.weather import LEGACY_RULE
@@ -10,7 +11,7 @@ from crosswind.jobs import backfill, monthly, requests
 from crosswind.jobs.upserts import FLAG_COLUMNS
 from crosswind.operators import reports, time_zones
 from crosswind.operators.flights import with_flight_keys
-from crosswind.sources.workspace import lookup_table, new_folder
+from crosswind.sources.workspace import new_folder
 
 DEFAULT_YEAR, DEFAULT_MONTH, DEFAULT_LABEL = 2023, 12, "ATL"
 
@@ -93,7 +94,7 @@ def weather_before_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the enriched rows that arrive over 30 minutes late and the rest, in good and in bad weather."""
     data = Catalog(spark, data_dir)
-    return reports.monthly_crosstab(data.flights, lookup_table(reports.reading_counts(data.readings)))
+    return reports.monthly_crosstab(data.flights, data.reading_counts)
 
 
 def bad_weather_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,4 @@ def bad_weather_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many flights, airports, mapped airports and weather readings there are."""
     data = Catalog(spark, data_dir)
-    return reports.ingest_coverage(data.flights, data.stations, data.readings)
+    return reports.ingest_coverage(data.flights, data.stations, data.readings.withColumn("readings", F.lit(1)))

@@ -208,7 +208,7 @@ def aircraft_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _paired_with_readings(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
     data = Catalog(spark, data_dir)
-    return enrich.join_readings(data.flights, lookup_table(data.readings.select("station", "epoch_hour", "wx_score")), end)
+    return enrich.join_readings(data.flights, data.reading_counts, end)
 
 
 def join_origin_weather(spark: SparkSession, data_dir: str) -> DataFrame:

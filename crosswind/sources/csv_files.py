@@ -58,7 +58,7 @@ def scan_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) ->
 
     Allowing line breaks inside quotes makes each file one task; turn that off to split very large files.
     """
-    return spark.read.csv(path, header=True, escape='"', multiLine=quoted_line_breaks)
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=quoted_line_breaks)
 
 
 def select_by_header(
@@ -66,7 +66,7 @@ def select_by_header(
 ) -> DataFrame:
     """Take each field from its most preferred header, and fail with one error naming all that are missing.
 
-    Columns keep their position in ``row_ord``, which sorts by file name, then by place in the file.
+    Rows keep their position in ``row_ord``, which sorts by file name, then by place in the file.
     """
     found = match_headers(table.columns, headers)
     missing = [field for field in headers if field not in found and field not in optional]
@@ -81,14 +81,14 @@ def select_by_header(
     return by_position.select("row_ord", *(values.get(field, absent).alias(field) for field in headers))
 
 
-def read_station_history(spark: SparkSession, path: str) -> DataFrame:
+def read_station_history(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     optional = set(STATION_HEADERS) - {"usaf", "wban", "ctry", "icao"}
-    return select_by_header(scan_csv(spark, path), STATION_HEADERS, path, optional)
+    return select_by_header(scan_csv(spark, path, quoted_line_breaks), STATION_HEADERS, path, optional)
 
 
-def read_airport_codes(spark: SparkSession, path: str) -> DataFrame:
+def read_airport_codes(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """Read either layout of the airport list: one ``coordinates`` column, or one column for each degree value."""
-    table = scan_csv(spark, path)
+    table = scan_csv(spark, path, quoted_line_breaks)
     has_degrees = len(match_headers(table.columns, DEGREE_HEADERS)) == len(DEGREE_HEADERS)
     optional = {"ident", "coordinates"} if has_degrees else {"ident", *DEGREE_HEADERS}
     airports = select_by_header(table, {**AIRPORT_HEADERS, **DEGREE_HEADERS}, path, optional)
@@ -101,20 +101,20 @@ def read_airport_codes(spark: SparkSession, path: str) -> DataFrame:
     return completed.select(*AIRPORT_HEADERS)
 
 
-def read_airport_zones(spark: SparkSession, path: str) -> DataFrame:
-    return select_by_header(scan_csv(spark, path), ZONE_HEADERS, path).drop("row_ord")
+def read_airport_zones(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    return select_by_header(scan_csv(spark, path, quoted_line_breaks), ZONE_HEADERS, path).drop("row_ord")
 
 
-def read_national_register(spark: SparkSession, path: str) -> DataFrame:
-    return _read_register(spark, path, NATIONAL_REGISTER_HEADERS)
+def read_national_register(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    return _as_register(scan_csv(spark, path, quoted_line_breaks), NATIONAL_REGISTER_HEADERS, path)
 
 
-def read_global_register(spark: SparkSession, path: str) -> DataFrame:
-    return _read_register(spark, path, GLOBAL_REGISTER_HEADERS)
+def read_global_register(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    return _as_register(scan_csv(spark, path, quoted_line_breaks), GLOBAL_REGISTER_HEADERS, path)
 
 
-def _read_register(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    register = select_by_header(scan_csv(spark, path), headers, path, optional={"listed_on"})
+def _as_register(table: DataFrame, headers: Mapping[str, Sequence[str]], source: str) -> DataFrame:
+    register = select_by_header(table, headers, source, optional={"listed_on"})
     return register.withColumn("listed_on", F.col("listed_on").try_cast("date"))
 
 

@@ -76,12 +76,17 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that changes a few partitions at a time and leaves the files of all others alone."""
+    """A table that changes a few partitions at a time and leaves the files of all others alone.
+
+    A task writes one file for each partition that it has rows for. Where partitions are many and small, as
+    days are, ``gather`` brings each one's rows together first; a large one is still written by many tasks.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = YEAR_MONTH
     sort_by: tuple[str, ...] = ()
+    gather: bool = False
 
     def exists(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}")
@@ -94,9 +99,9 @@ class PartitionedTable:
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. Large partitions are written by many tasks."""
+        """Replace the partitions that ``rows`` fall into."""
         self._finish_rewrite()
-        self._overwrite(self._clustered(rows))
+        self._overwrite(self._gathered(rows))
 
     def replace_partition(self, rows: DataFrame, *values) -> DataFrame:
         """Replace one partition, even by no rows, without a shuffle. ``rows`` lack the partition columns."""
@@ -126,7 +131,7 @@ class PartitionedTable:
         if not self.exists():
             self.replace(rows)
             return self.read()
-        saved = write_table(self._clustered(rows), self._pending)
+        saved = write_table(self._gathered(rows), self._pending)
         files.touch(self.spark, f"{self._pending}/_saved")
         self._finish_rewrite()
         return saved
@@ -154,8 +159,8 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.path}/_pending/rows"
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.partition_by)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
     def _finish_rewrite(self) -> None:
         saved, applied = f"{self._pending}/_saved", f"{self._pending}/_applied"

@@ -10,16 +10,18 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 
 from crosswind.sources import files
 
-# The most memory that a lookup may take on each executor, and the memory that a hashed row takes beside its values.
+# The most memory that a lookup may take on each executor.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+
+# The memory that a hashed row takes beside its values, and that each entry of a collection of numbers takes.
 _ROW_OVERHEAD_BYTES = 64
-_COLLECTION_ENTRY_BYTES = 48
+_ENTRY_BYTES = {ArrayType: 8, MapType: 48}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,25 +54,32 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the right side of a lookup join, and choose the join by the size measured on the way.
+    """Materialize the right side of a lookup join, and choose the join by its measured size.
+
+    Join the result as it is: the choice would outlive a step that adds rows.
+    """
+    stored = materialize(rows)
+    return stored.hint(join_strategy(stored))
+
+
+def join_strategy(stored: DataFrame) -> str:
+    """The join hint for a lookup that is no larger than ``stored``: 'broadcast' or 'merge'.
 
-    A small lookup is broadcast, so the large side is never shuffled. A larger one is joined by sort and
-    merge; being a plain scan, it lets adaptive execution split the hot keys of the large side. A session
-    that has turned broadcasts off gets none. Join the result as it is: the choice would outlive a step
-    that adds rows.
+    A small lookup is broadcast, so the large side is never shuffled. A larger one is joined by sort and merge,
+    where adaptive execution splits the hot keys. A session that has turned broadcasts off gets none.
     """
-    size = Observation()
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_value_bytes, rows.schema.fields)])
-    stored = materialize(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored.hint("broadcast" if allowed and size.get["bytes"] <= BROADCAST_LIMIT_BYTES else "merge")
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return "merge"
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_value_bytes, stored.schema.fields)])
+    size = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()[0][0]
+    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
 
 
 def _value_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, (ArrayType, MapType)):
-        return f"32 + {_COLLECTION_ENTRY_BYTES}L * greatest(size(`{field.name}`), 0)"
+        return f"16 + zeroifnull(octet_length(`{field.name}`))"
+    if type(field.dataType) in _ENTRY_BYTES:
+        return f"32 + {_ENTRY_BYTES[type(field.dataType)]}L * greatest(size(`{field.name}`), 0)"
     return "8"
 
 

@@ -8,6 +8,8 @@ settled, and its state dropped, once both feeds' clocks show that no timely mess
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from crosswind.operators.flights import ENDS, flight_ends
 from crosswind.operators.weather import airports_by_station_key
 from crosswind.streaming.feeds import Feed, is_timely, timed_by
 from crosswind.streaming.messages import valid_messages
-from crosswind.streaming.sinks import append_to
+from crosswind.streaming.sinks import append_to, has_run_before
 from crosswind.streaming.weather import scored_reports
 
 
@@ -68,6 +70,13 @@ def departures_with_weather(
     )
 
 
+def _append(stream: DataFrame, feeds: Iterable[Feed], out_dir: str, table: str, every: str | None) -> StreamingQuery:
+    if has_run_before(stream.sparkSession, out_dir):
+        for feed in feeds:
+            feed.repeat_last_tick()
+    return append_to(stream, out_dir, table, every)
+
+
 def start_departure_weather(
     flights: Feed, weather: Feed, stations: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -75,7 +84,7 @@ def start_departure_weather(
     matched = departures_with_weather(flights, weather, stations).select(
         "message_id", "flight_id", "origin", "event_time", "origin_score", "dest_score", "bad_wx_flag"
     )
-    return append_to(matched, out_dir, "departures", every)
+    return _append(matched, (flights, weather), out_dir, "departures", every)
 
 
 def start_hourly_impact(
@@ -96,4 +105,4 @@ def start_hourly_impact(
         )
     )
     figures = hours.select("origin", F.col("window.start").alias("window_start"), *hours.columns[2:])
-    return append_to(figures, out_dir, "hourly_impact", every)
+    return _append(figures, (flights, weather), out_dir, "hourly_impact", every)

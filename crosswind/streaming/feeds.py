@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from crosswind.functions.times import plus_minutes
@@ -23,6 +24,7 @@ TIMELY_MINUTES = 120
 DELIVERY_GRACE_MINUTES = 30
 
 _END_OF_TIME_SECONDS = 10**12
+_ROWS_PER_DELIVERY = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,17 @@ class Feed:
     spark: SparkSession
     path: str
     table: str
-    max_bytes_per_batch: int = 64 * 1024**3
 
     def stream(self) -> DataFrame:
-        """The delivered rows, as a stream with the table's declared schema."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.table])
-        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(self._folder("messages"))
+        """The delivered rows, as a stream with the table's declared schema.
+
+        A batch takes all that has been delivered. A rate limit would let heartbeats overtake messages.
+        """
+        return self._messages(self.spark.readStream)
 
     def clock(self) -> DataFrame:
         """A stream of ``sent_at``: how far the feed has got, as its messages and its heartbeats tell."""
-        heartbeats = self.spark.readStream.schema("sent_at timestamp").parquet(self._folder("heartbeats"))
-        return self.stream().select("sent_at").union(heartbeats)
+        return self._ticks(self.spark.readStream)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self._folder("messages"), mode="append")
@@ -52,10 +54,26 @@ class Feed:
         beat = self.spark.range(1, numPartitions=1).select(now.alias("sent_at"))
         beat.write.parquet(self._folder("heartbeats"), mode="append")
 
+    def repeat_last_tick(self) -> None:
+        """Send the clock's latest time again, as a heartbeat.
+
+        Across a restart, Spark remembers only the lowest watermark of a job's feeds. A feed that was ahead
+        and has been quiet since would otherwise hold the job up.
+        """
+        latest = self._ticks(self.spark.read).agg(F.max("sent_at").alias("sent_at")).dropna()
+        latest.write.parquet(self._folder("heartbeats"), mode="append")
+
     def close(self) -> None:
         """Declare that nothing more will come, which makes jobs finish all that they still hold open."""
         self.heartbeat(F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)))
 
+    def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(TABLE_SCHEMAS[self.table]).parquet(self._folder("messages"))
+
+    def _ticks(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        sent = self._messages(reader).select("sent_at")
+        return sent.union(reader.schema(sent.schema).parquet(self._folder("heartbeats")))
+
     def _folder(self, name: str) -> str:
         return files.make_folder(self.spark, f"{self.path}/{name}")
 
@@ -78,9 +96,13 @@ def timed_by(timely: DataFrame, clock: DataFrame, column: str) -> DataFrame:
 
 
 def in_order_of(recorded: DataFrame, column: str, deliveries: int = 2) -> list[DataFrame]:
-    """Cut recorded rows into deliveries that cover equal stretches of the timestamp ``column``."""
+    """Cut recorded rows into deliveries that cover equal stretches of the timestamp ``column``.
+
+    A long recording gets more deliveries than asked for, which bounds the state that one batch builds up.
+    """
     seconds = F.unix_seconds(column)
-    first, last = (bound or 0 for bound in recorded.agg(F.min(seconds), F.max(seconds)).first())
+    first, last, rows = (value or 0 for value in recorded.agg(F.min(seconds), F.max(seconds), F.count("*")).first())
+    deliveries = max(deliveries, math.ceil(rows / _ROWS_PER_DELIVERY))
     cuts = [F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // deliveries)) for part in range(deliveries + 1)]
     return [recorded.where((F.col(column) >= start) & (F.col(column) < end)) for start, end in zip(cuts, cuts[1:])]
 

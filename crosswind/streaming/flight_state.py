@@ -37,7 +37,7 @@ OVERDUE_AFTER_MINUTES = 8 * 60
 
 
 def _by_day(spark: SparkSession, out_dir: str, table: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{out_dir}/{table}", ("day",), sort_by=("flight_id",))
+    return PartitionedTable(spark, f"{out_dir}/{table}", ("day",), sort_by=("flight_id",), gather=True)
 
 
 def _filed_by_first_day(

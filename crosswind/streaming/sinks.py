@@ -7,9 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crosswind.sources import files
 from crosswind.sources.storage import PartitionedTable
 
 
+def has_run_before(spark: SparkSession, out_dir: str) -> bool:
+    return files.exists(spark, f"{out_dir}/checkpoint")
+
+
 def _start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()

@@ -3,8 +3,7 @@ import os
 import pytest
 
 from crosswind.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +29,13 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")

@@ -3,6 +3,7 @@
 import io
 import math
 import zipfile
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -55,11 +56,15 @@ def zipped(members):
     return content.getvalue()
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, **replaced):
+    """Run DuckDB over a data folder, in which single tables may be replaced by Arrow tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            if name in replaced:
+                connection.register(name, replaced[name])
+            else:
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -88,6 +93,26 @@ def _close(left, right):
     return left == right
 
 
+@contextmanager
+def settings(spark, **values):
+    """Change SQL settings for a while; underscores in the names stand for dots."""
+    changed = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def data_files(folder):
     """The Parquet files below a folder. Their names are unique to the write that made them."""
     return sorted(str(path) for path in Path(folder).rglob("part-*.parquet"))
