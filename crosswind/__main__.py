@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     history = commands.add_parser("backfill", parents=[folders], help="enrich all unfinished months of the flight logs")
     history.set_defaults(run=_run_backfill)
 
-    query = commands.add_parser("query", parents=[folders], help="run a query and store it as OUT/results/NAME")
+    query = commands.add_parser("query", parents=[folders], help="run a query and store it as OUT/NAME/result")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.set_defaults(run=_run_query)
 
@@ -83,9 +83,10 @@ def _run_backfill(arguments: argparse.Namespace) -> None:
 
 def _run_query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
-    outputs = {"out_dir": arguments.out} if "out_dir" in inspect.signature(query).parameters else {}
+    folder = f"{arguments.out}/{arguments.name}"
+    outputs = {"out_dir": folder} if "out_dir" in inspect.signature(query).parameters else {}
     result = query(build_session(), arguments.data, **outputs)
-    write_table(result, f"{arguments.out}/results/{arguments.name}").show()
+    write_table(result, f"{folder}/result").show()
 
 
 def _list_queries(_: argparse.Namespace) -> None:

@@ -22,9 +22,11 @@ def ingest_archives(archives: DataFrame, out_dir: str) -> DataFrame:
     A rejected reporting archive is not replaced by the marketing one.
     """
     unpacked = unpack_archives(chosen_archives(archives)).materialized()
-    write_table(unpacked.rejected, f"{out_dir}/rejected_archives")
+    write_table(unpacked.rejected, f"{out_dir}/rejected_archives", partition_by=ARCHIVE_MONTH)
     columns = ("archive_name", *ARCHIVE_MONTH, *FLIGHT_FIELDS)
     table = PartitionedTable(archives.sparkSession, f"{out_dir}/flights", ARCHIVE_MONTH)
+    if table.exists():
+        table.clear_unfilled(wanted=unpacked.audit, written=unpacked.flights.select(*columns))
     table.replace(unpacked.flights.select(*columns))
     return table.read().select(*columns)
 

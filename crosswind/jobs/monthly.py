@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -27,10 +27,12 @@ from crosswind.operators.hour_masks import reading_counts, unpack_counts
 from crosswind.operators.quality import with_file_name, with_file_status
 from crosswind.operators.time_zones import align_to_utc
 from crosswind.operators.weather import airport_readings, with_score
+from crosswind.session import concurrently
+from crosswind.sources import files
 from crosswind.sources.archives import Unpacked, chosen_archives, unpack_archives
 from crosswind.sources.storage import PartitionedTable, with_year_month, write_table
 from crosswind.sources.weather_files import lines_of_files, lines_of_months
-from crosswind.sources.workspace import lookup_table
+from crosswind.sources.workspace import lookup_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -100,9 +102,9 @@ class MonthRun:
     report: MonthReport
 
 
-def enriched_table(data: Catalog, out_dir: str) -> PartitionedTable:
-    """The table of all months that were enriched from ``flight_logs``."""
-    return PartitionedTable(data.spark, f"{out_dir}/enriched")
+def enriched_table(data: Catalog, out_dir: str, with_aircraft: bool = True) -> PartitionedTable:
+    """The table of all months that were enriched from ``flight_logs``. Months without aircraft have their own."""
+    return PartitionedTable(data.spark, f"{out_dir}/{'enriched' if with_aircraft else 'enriched_without_aircraft'}")
 
 
 def set_aside_undated(data: Catalog, out_dir: str) -> DataFrame:
@@ -115,11 +117,14 @@ def run_month_from_logs(
 ) -> MonthRun:
     """Enrich the ``flight_logs`` dated in one month and replace that month of ``enriched_table``."""
     first_day = date(year, month, 1)
-    set_aside_undated(data, out_dir)
     flights = flights_of_months(data.table("flight_logs"), [first_day])
-    enriched, coverage = _enrich_month(data, flights, first_day, out_dir, options)
-    table = enriched_table(data, out_dir)
-    return _reported(table.replace_partition(enriched, year, month), table.folder_of(year, month), coverage)
+    inputs, _ = concurrently(
+        data.spark,
+        lambda: _gather_inputs(data, flights, first_day, out_dir, options),
+        lambda: set_aside_undated(data, out_dir),
+    )
+    table = enriched_table(data, out_dir, options.with_aircraft)
+    return _store_and_report(inputs, table.folder_of(year, month), lambda rows: table.replace_partition(rows, year, month))
 
 
 def run_month_from_archives(
@@ -134,11 +139,11 @@ def run_month_from_archives(
         raise ValueError(f"An airport label cannot contain a slash: {label}")
     records = _unpack_month(data, first_day, out_dir).flights
     flights = with_flight_keys(records).withColumn("month", F.lit(first_day))
-    enriched, coverage = _enrich_month(data, flights, first_day, out_dir, options)
-    if not coverage.get("weather_rows"):
+    inputs = _gather_inputs(data, flights, first_day, out_dir, options)
+    if inputs.weather.isEmpty():
         raise InputError(f"No airport flown in {first_day:%Y-%m} has any weather")
     path = f"{out_dir}/{OUTPUT_NAME % (label, year, month)}"
-    return _reported(write_table(enriched, path), path, coverage)
+    return _store_and_report(inputs, path, lambda rows: write_table(rows, path))
 
 
 def store_months(
@@ -170,26 +175,33 @@ def _unpack_month(data: Catalog, month: date, out_dir: str) -> Unpacked:
     return unpacked
 
 
-def _enrich_month(
-    data: Catalog, flights: DataFrame, month: date, out_dir: str, options: MonthOptions
-) -> tuple[DataFrame, dict[str, int]]:
-    """The month's enriched rows, not yet computed, and the counts of the inputs that go into them."""
+@dataclass(frozen=True)
+class _MonthInputs:
+    flights: DataFrame
+    flown: DataFrame
+    stations: DataFrame
+    weather: DataFrame
+    aircraft: DataFrame | None
+
+
+def _gather_inputs(data: Catalog, flights: DataFrame, month: date, out_dir: str, options: MonthOptions) -> _MonthInputs:
     if options.airports:
         flights = touching_airports(flights, options.airports)
-    stations = stored_station_map(data, out_dir, options.refresh_lookups)
-    flown = flown_airports(flights, per=["month"])
+    flown, stations, aircraft = concurrently(
+        data.spark,
+        lambda: materialize(reports.airport_months(flights)),
+        lambda: stored_station_map(data, out_dir, options.refresh_lookups),
+        lambda: stored_aircraft_lookup(data, out_dir, options.refresh_lookups) if options.with_aircraft else None,
+    )
     if options.strict:
         _require_readings(with_file_status(flown, stations, _lines_for(data, flown, stations, [month])))
 
-    weather_months = [month]
+    months = [month]
     if options.align_utc:
         flights = align_to_utc(flights, data.table("airport_zones"))
-        weather_months += [month - timedelta(days=1), month + timedelta(days=31)]
-    lines = _lines_for(data, flown, stations, weather_months)
-    weather = _weather(data, lines, stations, weather_months)
-    aircraft = stored_aircraft_lookup(data, out_dir, options.refresh_lookups) if options.with_aircraft else None
-    coverage = reports.ingest_coverage(flights, stations, unpack_counts(weather)).drop("month").first()
-    return enrich_flights(flights, weather, aircraft), coverage.asDict() if coverage else {}
+        months += [month - timedelta(days=1), month + timedelta(days=31)]
+    weather = _weather(data, _lines_for(data, flown, stations, months), stations, months)
+    return _MonthInputs(flights, flown, stations, weather, aircraft)
 
 
 def _lines_for(data: Catalog, flown: DataFrame, stations: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -209,8 +221,16 @@ def _require_readings(manifest: DataFrame) -> None:
         raise InputError(f"Station files without readings in the month: {', '.join(row.file_name for row in empty)}")
 
 
-def _reported(stored: DataFrame, path: str, coverage: dict[str, int]) -> MonthRun:
+def _store_and_report(inputs: _MonthInputs, path: str, store: Callable[[DataFrame], DataFrame]) -> MonthRun:
+    """Write the month, then log the report on what was written and leave it beside the data as ``_report.txt``."""
+    spark = inputs.flights.sparkSession
+    stored, coverage = concurrently(
+        spark,
+        lambda: store(enrich_flights(inputs.flights, inputs.weather, inputs.aircraft)),
+        lambda: reports.ingest_coverage(inputs.flown, inputs.stations, unpack_counts(inputs.weather)).drop("month").first(),
+    )
     cells = {row.bad_wx_flag: (row.not_delayed, row.delayed) for row in reports.crosstab(stored).collect()}
-    run = MonthRun(stored, path, MonthReport(cells, **coverage))
-    log.info("Stored %s\n%s", path, run.report)
-    return run
+    report = MonthReport(cells, **(coverage.asDict() if coverage else {}))
+    files.create_text(spark, f"{path}/_report.txt", f"{report}\n")
+    log.info("Stored %s\n%s", path, report)
+    return MonthRun(stored, path, report)

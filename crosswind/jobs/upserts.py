@@ -13,6 +13,7 @@ from crosswind.operators.enrich import fill_unknown_scores
 from crosswind.operators.flights import dated_flights, undated_records
 from crosswind.operators.hour_masks import score_masks
 from crosswind.operators.ranking import latest_per_key
+from crosswind.session import concurrently
 from crosswind.sources.storage import YEAR_MONTH, PartitionedTable, with_year_month
 from crosswind.sources.workspace import lookup_table, materialize
 
@@ -24,23 +25,26 @@ FLAG_COLUMNS = ("row_ord", "flight_date", "hour", "origin_score", "dest_score",
 
 
 def merge_flight_load(records: DataFrame, out_dir: str) -> PartitionedTable:
-    """Merge a batch of flight records into ``flights``, where each flight has its latest loaded record.
+    """Merge a batch of flight records into ``merged_flights``, where each flight has its latest loaded record.
 
-    Records without a readable date go to ``undated_flights``, by the month of their load.
+    Records without a readable date go to ``undated_loads``, by the month of their load.
     """
     spark = records.sparkSession
     undated = with_year_month(undated_records(records), utc_date(F.col("loaded_at")))
-    PartitionedTable(spark, f"{out_dir}/undated_flights").merge(undated, DataFrame.distinct)
-
-    changes = dated_flights(records).withColumn("first_loaded_at", F.col("loaded_at")).select(*MERGED_COLUMNS)
-    table = PartitionedTable(spark, f"{out_dir}/flights")
-    table.merge(
-        with_year_month(changes, F.col("flight_date")),
-        lambda rows: latest_per_key(rows, [*YEAR_MONTH, *FLIGHT_IDENTITY], ["loaded_at", "row_ord"], ["first_loaded_at"]),
+    dated = dated_flights(records).withColumn("first_loaded_at", F.col("loaded_at")).select(*MERGED_COLUMNS)
+    table, set_aside = (PartitionedTable(spark, f"{out_dir}/{name}") for name in ("merged_flights", "undated_loads"))
+    concurrently(
+        spark,
+        lambda: table.merge(with_year_month(dated, F.col("flight_date")), _latest_records),
+        lambda: set_aside.merge(undated, DataFrame.distinct),
     )
     return table
 
 
+def _latest_records(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [*YEAR_MONTH, *FLIGHT_IDENTITY], ["loaded_at", "row_ord"], lowest=["first_loaded_at"])
+
+
 def merge_weather_hours(table: PartitionedTable, hours: DataFrame, source: str) -> None:
     """Merge ``station``, ``ts_utc`` and ``wx_score`` rows from ``source``, 'file' or 'live', into one row per hour.
 
@@ -78,6 +82,7 @@ def reflag(table: PartitionedTable, late_hours: DataFrame) -> DataFrame:
     """
     stored = table.read_for_update(with_year_month(late_hours, utc_date(F.col("ts_utc"))))
     refilled = fill_unknown_scores(stored, lookup_table(score_masks(late_hours)))
-    affected = materialize(refilled.where("filled"))
-    table.rewrite(refilled.where(table.in_partitions_of(affected)).select(stored.columns))
-    return affected.selectExpr("row_ord", "flight_date", "origin_score", "dest_score", "old_flag", "bad_wx_flag AS new_flag")
+    affected = materialize(newly_scored(refilled))
+    changed_months = table.in_partitions_of(with_year_month(affected, F.col("flight_date")))
+    table.rewrite(refilled.where(changed_months).select(stored.columns))
+    return affected

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from crosswind.errors import InputError
 from crosswind.functions.delays import delay_rate, delayed_flight_count, flight_count, in_bad_weather
 from crosswind.operators.ranking import with_weight_below
+from crosswind.session import concurrently
 from crosswind.sources.workspace import materialize, new_folder
 
 # The model's terms as SQL over the feature columns. Text terms are categories, and a null term is left out.
@@ -46,7 +46,6 @@ ALL_TERMS = {
 _HASH_SLOTS = 1 << 14
 # The ridge penalty on standardised terms. It keeps rare airports and aircraft from being learned by heart.
 _PENALTY = 0.02
-_CONCURRENT_FITS = 4
 
 
 def _encoder(terms: Mapping[str, str]) -> PipelineModel:
@@ -131,8 +130,8 @@ def backtest(features: DataFrame) -> DataFrame:
         model = store_and_load(_fit(encoded.where(month < tested)), f"{models}/{tested}")
         return with_risk(encoded.where(month == tested), model).select("month", "delayed", "risk")
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        predictions = list(pool.map(predict, sorted((row.month for row in months.collect()), reverse=True)))
+    largest_first = sorted((row.month for row in months.collect()), reverse=True)
+    predictions = concurrently(features.sparkSession, *(partial(predict, tested) for tested in largest_first))
     nothing = encoded.selectExpr("month", "delayed", "0D AS risk").limit(0)
     scored = materialize(reduce(DataFrame.union, predictions, nothing))
     briers = scored.groupBy(month).agg(F.expr("avg(pow(risk - int(delayed), 2)) AS brier"))

@@ -35,7 +35,7 @@ def cluster_airports(climate: DataFrame, clusters: int = 4, seed: int = 0) -> Da
     points = shares.withColumn("features", array_to_vector(scaled))
     # An unlucky start leaves a cluster empty; the next seed is tried then.
     for start in range(seed, seed + _STARTS):
-        model = KMeans(k=clusters, seed=start, initSteps=3, maxIter=300, tol=0, predictionCol="cluster").fit(points)
+        model = KMeans(k=clusters, seed=start, initSteps=3, maxIter=300, tol=1e-9, predictionCol="cluster").fit(points)
         if min(model.summary.clusterSizes) > 0:
             return model.transform(points).drop("features")
     raise RuntimeError(f"No start out of {_STARTS} gave {clusters} non-empty clusters")

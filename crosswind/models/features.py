@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from crosswind.functions.weather import knots
 from crosswind.operators.aircraft import with_aircraft
 from crosswind.operators.flights import ENDS
 from crosswind.operators.packed_series import pack_series, with_series_values
+from crosswind.session import concurrently
 from crosswind.sources.workspace import lookup_table
 
 SCHEDULE_FEATURES = ("carrier", "origin", "dest", "weekday", "hour", "manufacturer", "model")
@@ -26,40 +28,41 @@ def with_schedule_features(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_aircraft(flights, lookup).withColumn("weekday", F.weekday("flight_date") + 1)
 
 
-def with_route_history(flights: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``route_delay_rate``: the delayed share of the route's ``history`` in the 28 days before the flight."""
-    day = F.unix_date("flight_date")
-    days = history.dropna(subset=ENDS).groupBy(*ENDS, day.alias("day")).agg(flight_count(), delayed_flight_count())
+def _route_history(flights: DataFrame) -> DataFrame:
+    """A packed series per route of ``route_delay_rate``: the delayed share of its flights in the 28 days before."""
+    day = F.unix_date("flight_date").alias("day")
+    days = flights.dropna(subset=ENDS).groupBy(*ENDS, day).agg(flight_count(), delayed_flight_count())
     past = Window.partitionBy(*ENDS).orderBy("day").rangeBetween(-ROUTE_HISTORY_DAYS, -1)
     rate = F.sum("delayed_flights").over(past) / F.sum("flights").over(past)
-    rates = lookup_table(pack_series(days.select(*ENDS, "day", rate.alias("route_delay_rate")), ENDS, "day"))
-    return with_series_values(flights.withColumn("day", day), rates, dict(zip(ENDS, ENDS)), "day")
+    return pack_series(days.select(*ENDS, "day", rate.alias("route_delay_rate")), ENDS, "day")
 
 
-def with_weather_features(flights: DataFrame, scored: DataFrame) -> DataFrame:
-    """Add both scores, the flag, and the highest wind and precipitation among the readings at either end."""
+def _hourly_conditions(scored: DataFrame) -> DataFrame:
+    """A packed series per airport of each hour's highest score, wind and precipitation."""
     hours = scored.groupBy("station", "epoch_hour").agg(
         F.max("wx_score").alias("score"),
         F.max("wind_ms_tenths").alias("wind"),
         F.max("precip_1hr_mm_tenths").alias("precip"),
     )
-    packed = lookup_table(pack_series(hours, ["station"], "epoch_hour"))
-    for end in ENDS:
-        flights = with_series_values(flights, packed, {"station": end}, "epoch_hour", prefix=f"{end}_")
-    return flights.withColumns(
-        {
-            "bad_wx_flag": bad_weather_flag(F.col("origin_score"), F.col("dest_score")),
-            "wind_kt": knots(F.greatest("origin_wind", "dest_wind")),
-            "precip_1hr_mm_tenths": F.greatest("origin_precip", "dest_precip"),
-        }
-    )
+    return pack_series(hours, ["station"], "epoch_hour")
 
 
 def delay_features(flights: DataFrame, scored: DataFrame, lookup: DataFrame, test_from: date) -> DataFrame:
-    """``FEATURE_COLUMNS`` of each flight, followed by the month, tail and flag that results are reported by."""
-    described = with_schedule_features(with_weather_features(flights, scored), lookup_table(lookup))
-    return (
-        with_route_history(described, history=flights)
-        .withColumn("split", F.when(F.col("flight_date") < test_from, "train").otherwise("test"))
-        .select(*FEATURE_COLUMNS, "month", "tail_std", "bad_wx_flag")
-    )
+    """``FEATURE_COLUMNS`` of each flight, followed by the month, tail and flag that results are reported by.
+
+    Wind and precipitation are the highest among the readings at either end.
+    """
+    sides = (_hourly_conditions(scored), _route_history(flights), lookup)
+    conditions, history, aircraft = concurrently(flights.sparkSession, *(partial(lookup_table, side) for side in sides))
+
+    rows = with_schedule_features(flights, aircraft).withColumn("day", F.unix_date("flight_date"))
+    rows = with_series_values(rows, history, {end: end for end in ENDS}, "day")
+    for end in ENDS:
+        rows = with_series_values(rows, conditions, {"station": end}, "epoch_hour", prefix=f"{end}_")
+    derived = {
+        "split": F.when(F.col("flight_date") < test_from, "train").otherwise("test"),
+        "bad_wx_flag": bad_weather_flag(F.col("origin_score"), F.col("dest_score")),
+        "wind_kt": knots(F.greatest("origin_wind", "dest_wind")),
+        "precip_1hr_mm_tenths": F.greatest("origin_precip", "dest_precip"),
+    }
+    return rows.withColumns(derived).select(*FEATURE_COLUMNS, "month", "tail_std", "bad_wx_flag")

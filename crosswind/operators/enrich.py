@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosswind.functions.delays import bad_weather_flag
 from crosswind.operators.aircraft import AIRCRAFT_FIELDS, with_aircraft
+from crosswind.operators.flights import ENDS
 from crosswind.operators.hour_masks import with_hour_score, with_reading_counts
 from crosswind.sources.schemas import FLIGHT_FIELDS
 
@@ -55,7 +56,7 @@ def enrich_flights(flights: DataFrame, counts: DataFrame, aircraft: DataFrame |
 
 def flag_flights(flights: DataFrame, masks: DataFrame, hour: str = "epoch_hour") -> DataFrame:
     """Add ``origin_score``, ``dest_score`` and ``bad_wx_flag`` from ``score_masks``. No row is added or lost."""
-    for end in ("origin", "dest"):
+    for end in ENDS:
         flights = with_hour_score(flights, masks, f"{end}_score", end, hour)
     return flights.withColumn("bad_wx_flag", bad_weather_flag(F.col("origin_score"), F.col("dest_score")))
 
@@ -66,13 +67,18 @@ def fill_unknown_scores(flagged: DataFrame, masks: DataFrame) -> DataFrame:
     Known scores never change. ``filled`` marks the flights that gained a score, and ``old_flag`` is the
     flag they had.
     """
-    ends = ("origin", "dest")
-    before = flagged.withColumnsRenamed({"bad_wx_flag": "old_flag", **{f"{end}_score": f"old_{end}" for end in ends}})
-    gained = " OR ".join(f"(old_{end} IS NULL AND {end}_score IS NOT NULL)" for end in ends)
+    before = flagged.withColumnsRenamed({"bad_wx_flag": "old_flag", **{f"{end}_score": f"old_{end}" for end in ENDS}})
+    gained = " OR ".join(f"(old_{end} IS NULL AND {end}_score IS NOT NULL)" for end in ENDS)
     return (
         flag_flights(before, masks)
         .withColumn("filled", F.expr(gained))
-        .withColumns({f"{end}_score": F.coalesce(f"old_{end}", f"{end}_score") for end in ends})
+        .withColumns({f"{end}_score": F.coalesce(f"old_{end}", f"{end}_score") for end in ENDS})
         .withColumn("bad_wx_flag", bad_weather_flag(F.col("origin_score"), F.col("dest_score")))
         .drop("old_origin", "old_dest")
     )
+
+
+def newly_scored(refilled: DataFrame) -> DataFrame:
+    """The flights to which ``fill_unknown_scores`` gave a score, with their flag before and after."""
+    flags = ("old_flag", "bad_wx_flag AS new_flag")
+    return refilled.where("filled").selectExpr("row_ord", "flight_date", "origin_score", "dest_score", *flags)

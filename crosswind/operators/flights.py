@@ -48,7 +48,7 @@ def dated_flights(records: DataFrame) -> DataFrame:
 
 def undated_records(records: DataFrame) -> DataFrame:
     """The records that belong to no month, unchanged."""
-    return records.where(times.parse_flight_date(F.col("fl_date")).isNull())
+    return with_flight_keys(records).where("flight_date IS NULL").select(records.columns)
 
 
 def flights_of_months(records: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -66,7 +66,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) ->
     return components
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node`` and ``score`` at the fixed point of PageRank over links with a ``weight``. Scores add up to 1.
 
     Restarts, and the score of nodes without outgoing links, pass through one extra node, null. That makes

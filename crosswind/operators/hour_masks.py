@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswind.operators.flights import ENDS
+
 _KEY = ("station", "block")
 
 
@@ -91,12 +93,12 @@ def with_reading_counts(flights: DataFrame, counts: DataFrame, end: str) -> Data
 
 def with_facts_at_either_end(flights: DataFrame, masks: DataFrame) -> DataFrame:
     """Add one boolean per fact: whether it holds at the origin or the destination in the flight's hour."""
-    for end in ("origin", "dest"):
+    for end in ENDS:
         flights = join_block(flights, masks, end, block_of("epoch_hour"), end)
     facts = _facts(masks)
     holds = "getbit(zeroifnull(origin_{0}) | zeroifnull(dest_{0}), epoch_hour & 63) <=> 1"
     return flights.withColumns({fact: F.expr(holds.format(fact)) for fact in facts}).drop(
-        *(f"{end}_{fact}" for end in ("origin", "dest") for fact in facts)
+        *(f"{end}_{fact}" for end in ENDS for fact in facts)
     )
 
 

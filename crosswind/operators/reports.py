@@ -62,12 +62,17 @@ def bad_weather_share(cells: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def ingest_coverage(flights: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+def airport_months(flights: DataFrame) -> DataFrame:
+    """Each ``month`` and ``airport`` at either end of a flight, null included, with its ``departures``."""
+    return flight_ends(flights).groupBy("month", "airport").agg(F.expr("count_if(flight_end = 'origin') AS departures"))
+
+
+def ingest_coverage(flown: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
     """Per month: flights, flown airports, those with a station, those with weather, and their readings.
 
-    ``hours`` has a ``station``, an ``epoch_hour`` and a number of ``readings`` in each row.
+    ``flown`` comes from ``airport_months``. ``hours`` has a ``station``, an ``epoch_hour`` and a number of
+    ``readings`` in each row.
     """
-    flown = flight_ends(flights).groupBy("month", "airport").agg(F.expr("count_if(flight_end = 'origin') AS departures"))
     mapped = stations.selectExpr("airport", "true AS mapped")
     month = month_of(hour_date(F.col("epoch_hour"))).alias("month")
     observed = hours.groupBy(month, F.col("station").alias("airport")).agg(F.sum("readings").alias("readings"))

@@ -11,6 +11,7 @@ from crosswind.operators.graphs import connected_components
 from crosswind.operators.hour_masks import hours_since_latest, unbroken_runs, with_hour_score, with_recent_hours
 from crosswind.operators.nearest import nearest
 from crosswind.operators.ranking import top_per_group
+from crosswind.session import concurrently
 from crosswind.sources.workspace import materialize
 
 _HOURS_PER_LINK_GROUP = 30 * 24
@@ -65,9 +66,13 @@ def neighbouring_airports(places: DataFrame, count: int = 3) -> DataFrame:
     return others.selectExpr("stack(2, station, neighbour, neighbour, station) AS (station, neighbour)").distinct()
 
 
-def storm_systems(spells: DataFrame, neighbours: DataFrame) -> DataFrame:
+def storm_systems(spells: DataFrame, places: DataFrame) -> DataFrame:
     """Join spells that share an hour at neighbouring airports, through any number of links, and total them."""
-    spells = materialize(spells.withColumn("node", F.monotonically_increasing_id()))
+    # The numbers only stay the same from one use to the next once they are stored.
+    numbered = spells.withColumn("node", F.monotonically_increasing_id())
+    spells, neighbours = concurrently(
+        spells.sparkSession, lambda: materialize(numbered), lambda: materialize(neighbouring_airports(places))
+    )
     # Two spells overlap exactly if one begins during the other, so first hours alone find every link.
     links = (
         spells.join(neighbours, "station")

@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The score of a perfect match of the whole strings, of their sorted words, and of a slice.
 WHOLE_WEIGHT, SORTED_WEIGHT, SLICE_WEIGHT = 100.0, 95.0, 90.0
 
-_SCORE_UNIT = 1e-6
+_ROUNDING_ALLOWANCE = 1e-6
 _CELLS_AT_A_TIME = 1 << 20
 
 
@@ -76,30 +76,36 @@ class _Search:
         text_length = self.text.length[texts, None]
         longer, shorter = np.maximum(text_length, self.town.length), np.minimum(text_length, self.town.length)
         longer_sorted = np.maximum(self.sorted_text.length[texts, None], self.sorted_town.length)
+        whole_bound, slice_bound = WHOLE_WEIGHT * shared / longer, SLICE_WEIGHT * shared / shorter
         measures = [
-            (WHOLE_WEIGHT, WHOLE_WEIGHT * shared / longer, _similarity, self.text, self.town),
+            (WHOLE_WEIGHT, whole_bound, _similarity, self.text, self.town),
             (SORTED_WEIGHT, SORTED_WEIGHT * shared / longer_sorted, _similarity, self.sorted_text, self.sorted_town),
-            (SLICE_WEIGHT, SLICE_WEIGHT * shared / shorter, _slice_similarity, self.text, self.town),
+            (SLICE_WEIGHT, slice_bound, _slice_similarity, self.text, self.town),
         ]
         scores = np.zeros(shared.shape)
 
-        def score_pairs(wanted: np.ndarray, needed: np.ndarray | float) -> None:
+        def score(pairs: np.ndarray | bool, needed: np.ndarray | float) -> np.ndarray:
+            """Score the pairs that may reach ``needed``, and return what is needed for a place from now on."""
             for weight, bound, similarity, left, right in measures:
-                rows, towns = np.nonzero(wanted & (bound >= needed) & (bound > scores))
+                rows, towns = np.nonzero(pairs & (bound >= needed) & (bound > scores))
                 exact = weight * similarity(self.codes, left.take(texts[rows]), right.take(towns))
                 scores[rows, towns] = np.maximum(scores[rows, towns], np.floor(exact * 1e6 + 0.5) / 1e6)
+            return np.maximum(_nth_highest(scores, count), exact_from) - _ROUNDING_ALLOWANCE
 
-        promising = np.zeros(shared.shape, bool)
-        trials = min(2 * count + 6, shared.shape[1])
-        for _, bound, *_ in measures[::2]:
-            np.put_along_axis(promising, np.argpartition(bound, -trials)[:, -trials:], True, axis=1)
-        score_pairs(promising, 0.0)
-        score_pairs(~promising, np.maximum(_nth_highest(scores, count), exact_from) - _SCORE_UNIT)
+        needed = score(_highest(whole_bound + slice_bound, 3 * count + 8), 0)
+        rows, towns = np.nonzero((slice_bound >= needed) & (slice_bound > scores))
+        contenders = self.text.take(texts[rows]), self.town.take(towns)
+        slice_bound[rows, towns] = SLICE_WEIGHT * _substring_similarity(self.codes, *contenders)
+        needed = score(_highest(slice_bound, 2 * count), needed)
+        score(True, needed)
 
         last_place = _nth_highest(scores, count)
         ahead, tied = scores > last_place, scores == last_place
         places_left = count - ahead.sum(axis=1, keepdims=True)
-        rows, towns = np.nonzero(ahead | (tied & (np.cumsum(tied, axis=1) <= places_left)))
+        winners = ahead | (tied & (np.cumsum(tied, axis=1) <= places_left))
+        # Below ``exact_from`` a winner may still lack some of its measures.
+        score(winners & (scores < exact_from), 0)
+        rows, towns = np.nonzero(winners)
         return texts[rows], towns, scores[rows, towns]
 
     def _shared_characters(self, text: str) -> np.ndarray:
@@ -115,6 +121,13 @@ def _nth_highest(scores: np.ndarray, n: int) -> np.ndarray:
     return np.partition(scores, -n)[:, -n, None]
 
 
+def _highest(bounds: np.ndarray, n: int) -> np.ndarray:
+    """Marks the ``n`` highest bounds of each row."""
+    n, marked = min(n, bounds.shape[1]), np.zeros(bounds.shape, bool)
+    np.put_along_axis(marked, np.argpartition(bounds, -n)[:, -n:], True, axis=1)
+    return marked
+
+
 def _shorter_and_longer(left: Spans, right: Spans) -> tuple[Spans, Spans]:
     swap = left.length > right.length
     return Spans(*np.where(swap, right, left)), Spans(*np.where(swap, left, right))
@@ -125,6 +138,12 @@ def _similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarray:
     return 1 - _edit_distances(codes, shorter, longer) / longer.length
 
 
+def _substring_similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarray:
+    """A close upper bound of ``_slice_similarity`` at a fraction of its cost: stretches of any length may match."""
+    shorter, longer = _shorter_and_longer(left, right)
+    return 1 - _edit_distances(codes, shorter, longer, anywhere=True) / shorter.length
+
+
 def _slice_similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarray:
     shorter, longer = _shorter_and_longer(left, right)
     slices = longer.length - shorter.length + 1
@@ -138,23 +157,28 @@ def _slice_similarity(codes: np.ndarray, left: Spans, right: Spans) -> np.ndarra
     return 1 - fewest_edits / shorter.length
 
 
-def _edit_distances(codes: np.ndarray, shorter: Spans, longer: Spans) -> np.ndarray:
-    """Levenshtein distances. Pairs of like shape advance through the rows of their tables together."""
+def _edit_distances(codes: np.ndarray, shorter: Spans, longer: Spans, anywhere: bool = False) -> np.ndarray:
+    """Levenshtein distances to the longer strings, or with ``anywhere`` to their best stretches.
+
+    Pairs of like shape advance through the rows of their tables together.
+    """
     distances = np.empty(len(shorter.length), int)
     width_class = np.frexp(longer.length)[1]
     shapes = shorter.length * 64 + width_class
     for shape in np.unique(shapes):
         alike = np.flatnonzero(shapes == shape)
         height, width = shorter.length[alike[0]], longer.length[alike].max()
+        columns = np.arange(width + 1, dtype=np.min_scalar_type(-width - 2))[:, None]
         for pairs in np.array_split(alike, 1 + len(alike) * width // (_CELLS_AT_A_TIME // 4)):
-            across = codes.take(longer.start[pairs] + np.arange(width)[:, None], mode="clip")
+            across = codes.take(longer.start[pairs] + columns[:-1], mode="clip")
             # Each cell holds its distance minus its column, which makes insertions a running minimum.
-            row = np.zeros((width + 1, len(pairs)), np.min_scalar_type(-width - 2))
+            row = np.repeat(-columns if anywhere else 0 * columns, len(pairs), axis=1)
             for down in codes[shorter.start[pairs] + np.arange(height)[:, None]]:
                 substituted = row[:-1] - (across == down)
                 row += 1
                 np.minimum(row[1:], substituted, out=row[1:])
                 for shift in 1 << np.arange(int(width).bit_length()):
                     row[shift:] = np.minimum(row[shift:], row[:-shift])
-            distances[pairs] = row[longer.length[pairs], np.arange(len(pairs))] + longer.length[pairs]
+            may_end = columns <= longer.length[pairs] if anywhere else columns == longer.length[pairs]
+            distances[pairs] = np.where(may_end, row + columns, columns[-1]).min(axis=0)
     return distances

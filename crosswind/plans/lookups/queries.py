@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from crosswind.catalog import Catalog
 from crosswind.jobs import lookups
 from crosswind.operators import aircraft, airports, stations
+from crosswind.operators.enrich import fill_unknown_scores, newly_scored
 from crosswind.operators.flights import flown_airports
+from crosswind.operators.hour_masks import score_masks
+from crosswind.operators.weather import airport_readings, with_score
 from crosswind.sources.weather_files import valid_readings
-from crosswind.sources.workspace import materialize, new_folder
+from crosswind.sources.workspace import lookup_table, materialize, new_folder
 
 
 def build_station_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,3 +73,11 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
         reporting=materialize(valid_readings(data.table("weather_lines")).select("usaf", "wban").distinct()),
         history=data.table("station_history"),
     )
+
+
+def flags_from_substitute_stations(spark: SparkSession, data_dir: str, within_km: float = 300) -> DataFrame:
+    """The flights that gain a score when airports without weather borrow the nearest reporting station's."""
+    data = Catalog(spark, data_dir)
+    substitutes = nearest_reporting_station(spark, data_dir).where(F.col("distance_km") <= within_km)
+    borrowed = with_score(airport_readings(data.table("weather_lines"), lookup_table(substitutes)))
+    return newly_scored(fill_unknown_scores(data.flagged_flights, lookup_table(score_masks(borrowed))))

@@ -105,4 +105,5 @@ def bad_weather_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many flights, airports, mapped airports and weather readings there are."""
     data = Catalog(spark, data_dir)
-    return reports.ingest_coverage(data.flights, data.stations, data.readings.withColumn("readings", F.lit(1)))
+    hours = data.readings.withColumn("readings", F.lit(1))
+    return reports.ingest_coverage(reports.airport_months(data.flights), data.stations, hours)

@@ -61,4 +61,4 @@ def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     masks = materialize(data.weather_masks)
     with_weather = masks.selectExpr("station AS airport").distinct()
     places = airport_positions(data.table("station_history")).join(with_weather, "airport")
-    return spells.storm_systems(spells.bad_weather_spells(data.flights, masks), spells.neighbouring_airports(places))
+    return spells.storm_systems(spells.bad_weather_spells(data.flights, masks), places)

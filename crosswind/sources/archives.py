@@ -110,5 +110,4 @@ def _open(archives: DataFrame, with_records: bool) -> DataFrame:
     text_fields = [StructField(name, StringType()) for name in (*zip_reader.AUDIT_FIELDS, *FLIGHT_FIELDS)]
     schema = StructType([*archives.select(*_LABELS).schema.toNullable().fields, *text_fields])
     task = partial(zip_reader.unpack, schema=to_arrow_schema(schema), with_records=with_records)
-    # Unzipping costs far more than moving the zipped bytes, so archives are dealt out evenly first.
-    return archives.select(*_LABELS, "zip_bytes").hint("rebalance", "archive_name").mapInArrow(task, schema)
+    return archives.select(*_LABELS, "zip_bytes").mapInArrow(task, schema)

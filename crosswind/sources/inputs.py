@@ -24,7 +24,11 @@ _RAW_FORMS = {
 
 # Spark gives a file of a few megabytes to one or two tasks, although parsing it takes seconds. Such a file is
 # dealt out in runs of neighbouring rows. Larger files and folders are never shuffled for this.
-_COSTLY_TO_PARSE = {"flight_logs": "row_ord div 4096", "weather_lines": "hash(file_name, line_no div 512)"}
+_COSTLY_TO_PARSE = {
+    "flight_logs": "row_ord div 4096",
+    "flight_archives": "archive_name",
+    "weather_lines": "hash(file_name, line_no div 512)",
+}
 _SIZES_WORTH_SPREADING = range(1 << 20, 12 << 20)
 _MOST_TASKS_FOR_A_SMALL_FILE = 16
 

@@ -6,7 +6,6 @@ import csv
 import io
 import itertools
 import lzma
-import operator
 import sys
 import zipfile
 import zlib
@@ -14,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 
 from crosswind.sources.schemas import FLIGHT_FIELDS, FLIGHT_HEADERS
@@ -50,29 +50,29 @@ def unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_records: b
         for index in range(batch.num_rows):
             labels = batch.slice(index, 1).to_pylist()[0]
             content = labels.pop("zip_bytes")
-            audit, headers = _audit(content)
+            audit, header_row = _audit(content)
             yield _record_batch(schema, {**labels, **audit}, {}, 1)
             if with_records and audit["status"] == "ok":
-                records = _flight_records(content, audit["member_name"], headers)
-                while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-                    yield _record_batch(schema, labels, dict(zip(FLIGHT_FIELDS, zip(*chunk))), len(chunk))
+                for columns in _flight_columns(content, audit["member_name"], header_row):
+                    yield _record_batch(schema, labels, dict(zip(FLIGHT_FIELDS, columns)), len(columns[0]))
 
 
-def _audit(content: bytes) -> tuple[dict[str, str], dict[str, Header]]:
+def _audit(content: bytes) -> tuple[dict[str, str], list[str]]:
     if not content:
-        return {"status": "empty"}, {}
+        return {"status": "empty"}, []
     try:
         names = zipfile.ZipFile(io.BytesIO(content)).namelist()
         members = [name for name in names if name.lower().endswith(".csv")]
         if not members:
-            return {"status": "no_csv"}, {}
+            return {"status": "no_csv"}, []
         with _open_member(content, members[0]) as text:
-            headers = match_headers(next(_csv_records(text), []), FLIGHT_HEADERS)
+            header_row = next(_csv_records(text), [])
             # A bad checksum or bad UTF-8 only shows at the end, and must be known before any record is given.
             while text.read(_CHARACTERS_PER_READ):
                 pass
     except _UNPACK_ERRORS:
-        return {"status": "corrupt"}, {}
+        return {"status": "corrupt"}, []
+    headers = match_headers(header_row, FLIGHT_HEADERS)
     missing = [field for field in FLIGHT_FIELDS if field not in headers]
     audit = {
         "status": "missing_fields" if missing else "ok",
@@ -80,7 +80,7 @@ def _audit(content: bytes) -> tuple[dict[str, str], dict[str, Header]]:
         "source_headers": ",".join(header.name for header in headers.values()),
         "missing_fields": ",".join(missing),
     }
-    return audit, headers
+    return audit, header_row
 
 
 def _open_member(content: bytes, name: str) -> io.TextIOWrapper:
@@ -93,17 +93,40 @@ def _csv_records(text: io.TextIOWrapper) -> Iterator[list[str]]:
     return (record for record in csv.reader(text) if len(record) > 1 or (record and not record[0].isspace()))
 
 
-def _flight_records(content: bytes, member: str, headers: dict[str, Header]) -> Iterator[tuple]:
-    positions = [headers[field].position for field in FLIGHT_FIELDS]
-    pick, width = operator.itemgetter(*positions), max(positions) + 1
-    with _open_member(content, member) as text:
-        for record in itertools.islice(_csv_records(text), 1, None):
-            yield pick(record if len(record) >= width else record + [None] * (width - len(record)))
+def _flight_columns(content: bytes, member: str, header_row: list[str]) -> Iterator[list[pa.Array]]:
+    """The flight fields in batches.
 
-
-def _record_batch(schema: pa.Schema, constants: dict, columns: dict, size: int) -> pa.RecordBatch:
+    Arrow's reader is several times faster than Python's, but stops at a ragged or very long record. Python's
+    then takes over from the first record that has not been given yet.
+    """
+    positions = [header.position for header in match_headers(header_row, FLIGHT_HEADERS).values()]
+    records_read = 0
+    try:
+        with _open_member(content, member) as text, _arrow_reader(text, len(header_row), positions) as reader:
+            for batch in reader:
+                yield batch.slice(0 if records_read else 1).columns
+                records_read += batch.num_rows
+    except pa.ArrowInvalid:
+        with _open_member(content, member) as text:
+            records = itertools.islice(_csv_records(text), max(records_read, 1), None)
+            fields = ([record[at] if at < len(record) else None for at in positions] for record in records)
+            while chunk := list(itertools.islice(fields, _RECORDS_PER_BATCH)):
+                yield [pa.array(column, pa.string()) for column in zip(*chunk)]
+
+
+def _arrow_reader(text: io.TextIOWrapper, width: int, positions: list[int]) -> pa.RecordBatchReader:
+    wanted = {str(position): pa.string() for position in positions}
+    return arrow_csv.open_csv(
+        text.buffer,
+        arrow_csv.ReadOptions(column_names=list(map(str, range(width))), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(include_columns=list(wanted), column_types=wanted),
+    )
+
+
+def _record_batch(schema: pa.Schema, constants: dict, columns: dict[str, pa.Array], size: int) -> pa.RecordBatch:
     arrays = [
-        pa.array(columns[field.name], field.type)
+        columns[field.name].cast(field.type)
         if field.name in columns
         else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
         for field in schema

@@ -72,6 +72,12 @@ def test_long_members_and_long_fields_are_read_whole(spark):
     assert unpacked(spark, {"a.csv": text}) == [FLIGHT] * 45_001
 
 
+def test_a_ragged_record_deep_in_a_member_loses_and_repeats_nothing(spark):
+    records = [f'2023-12-01,"Q\n0",N5",AAA,BBB,{number},900,5' + ("" if number == 70_000 else ",31") for number in range(90_000)]
+    flights = unpacked(spark, {"a.csv": "\r\n\r\n".join([HEADER, *records])})
+    assert flights == [("2023-12-01", "Q\n0", 'N5"', "AAA", "BBB", n, 900, 5, None if n == 70_000 else 31) for n in range(90_000)]
+
+
 def test_a_rejected_pick_is_quarantined_and_not_replaced(spark, out):
     partial = zipped({"a.csv": HEADER.replace("TAIL_NUM", "X").replace("ARR_DELAY", "Y")})
     offers = [archive(partial), archive(SOUND, "marketing"), archive(b"", volume=2), archive(SOUND, "marketing", 2)]

@@ -48,7 +48,7 @@ def test_flight_loads_merge_in_any_order_and_any_number_of_times(data, odd_dir,
 
     assert data_files(table.folder_of(2024, 1)) == january
     assert_same_rows(table.read().select(*upserts.MERGED_COLUMNS), run_sql(sql_for("merge_flight_loads"), odd_dir))
-    assert data.spark.read.parquet(f"{out}/undated_flights").count() == logs.count() - data.flights.count()
+    assert data.spark.read.parquet(f"{out}/undated_loads").count() == logs.count() - data.flights.count()
 
 
 @pytest.mark.parametrize("order", [("live", "file", "file"), ("file", "live")])

@@ -109,7 +109,7 @@ def test_command_line_resolves_a_town(spark, raw, out, capsys, monkeypatch):
     with pytest.raises(SystemExit, match="no candidate 9"):
         main(["month", "2023", "12", "york new", "--pick", "9", *folders])
     main(["query", "build_station_map", *folders])
-    assert spark.read.parquet(f"{out}/results/build_station_map").count() == 4
+    assert spark.read.parquet(f"{out}/build_station_map/result").count() == 4
 
 
 def test_sample_archives_are_enriched_like_flight_logs(spark, medium_dir, tmp_path):
