@@ -36,7 +36,7 @@ def backfill(data: Catalog, out_dir: str, months_per_step: int = 12, stop_after:
         step = pending[first : first + months_per_step]
         store_months(data, step, out_dir)
         for month in step:
-            files.touch(data.spark, f"{out_dir}/completed_months/{month}")
+            files.write_text(data.spark, f"{out_dir}/completed_months/{month}", "")
         log.info("Stored the months from %s to %s", step[0], step[-1])
     if not enriched_table(data, out_dir).exists():
         store_months(data, [], out_dir)

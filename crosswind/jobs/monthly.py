@@ -16,13 +16,7 @@ from crosswind.jobs.ingest import ARCHIVE_MONTH
 from crosswind.jobs.lookups import stored_aircraft_lookup, stored_station_map
 from crosswind.operators import reports
 from crosswind.operators.enrich import enrich_flights
-from crosswind.operators.flights import (
-    flights_of_months,
-    flown_airports,
-    touching_airports,
-    undated_records,
-    with_flight_keys,
-)
+from crosswind.operators.flights import flights_of_months, touching_airports, undated_records, with_flight_keys
 from crosswind.operators.hour_masks import reading_counts, unpack_counts
 from crosswind.operators.quality import with_file_name, with_file_status
 from crosswind.operators.time_zones import align_to_utc
@@ -80,6 +74,7 @@ class MonthReport:
         return 100 * sum(self.crosstab.get(1, ())) / max(self.enriched_rows, 1)
 
     def __str__(self) -> str:
+        lowest, highest = reports.USUAL_SHARE_PCT
         cells = [("weather", "not delayed", "delayed")]
         cells += [(name, *self.crosstab.get(flag, (0, 0))) for flag, name in enumerate(("good", "bad"))]
         return "\n".join(
@@ -88,7 +83,7 @@ class MonthReport:
                 f"Of {self.airports:,} airports, {self.mapped_airports:,} have a station and"
                 f" {self.airports_with_weather:,} have weather, in {self.weather_rows:,} readings.",
                 *("{:<8}{:>13}{:>10}".format(*row) for row in cells),
-                "In bad weather: {:.1f}% (usual in winter: {} to {}%)".format(self.bad_weather_pct, *reports.USUAL_SHARE_PCT),
+                f"In bad weather: {self.bad_weather_pct:.1f}% (usual in winter: {lowest} to {highest}%)",
             ]
         )
 
@@ -124,7 +119,9 @@ def run_month_from_logs(
         lambda: set_aside_undated(data, out_dir),
     )
     table = enriched_table(data, out_dir, options.with_aircraft)
-    return _store_and_report(inputs, table.folder_of(year, month), lambda rows: table.replace_partition(rows, year, month))
+    return _store_and_report(
+        inputs, table.folder_of(year, month), lambda rows: table.replace_partition(rows, year, month)
+    )
 
 
 def run_month_from_archives(
@@ -224,13 +221,14 @@ def _require_readings(manifest: DataFrame) -> None:
 def _store_and_report(inputs: _MonthInputs, path: str, store: Callable[[DataFrame], DataFrame]) -> MonthRun:
     """Write the month, then log the report on what was written and leave it beside the data as ``_report.txt``."""
     spark = inputs.flights.sparkSession
-    stored, coverage = concurrently(
+    coverage = reports.ingest_coverage(inputs.flown, inputs.stations, unpack_counts(inputs.weather))
+    stored, counts = concurrently(
         spark,
         lambda: store(enrich_flights(inputs.flights, inputs.weather, inputs.aircraft)),
-        lambda: reports.ingest_coverage(inputs.flown, inputs.stations, unpack_counts(inputs.weather)).drop("month").first(),
+        coverage.drop("month").first,
     )
     cells = {row.bad_wx_flag: (row.not_delayed, row.delayed) for row in reports.crosstab(stored).collect()}
-    report = MonthReport(cells, **(coverage.asDict() if coverage else {}))
-    files.create_text(spark, f"{path}/_report.txt", f"{report}\n")
+    report = MonthReport(cells, **(counts.asDict() if counts else {}))
+    files.write_text(spark, f"{path}/_report.txt", f"{report}\n")
     log.info("Stored %s\n%s", path, report)
     return MonthRun(stored, path, report)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.sources.workspace import materialize
@@ -14,19 +14,20 @@ CAUSES = ("windy", "wet", "overcast")
 _STARTS = 10
 
 
+def _mean_and_spread(name: str) -> Column:
+    spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0)
+    return F.struct(F.avg(name).alias("mean"), spread.alias("spread")).alias(name)
+
+
 def cluster_airports(climate: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each station's shares of windy, wet and overcast hours, and its k-means ``cluster`` on the scaled shares.
 
     There are fewer clusters only if there are fewer distinct points.
     """
     names = [f"{cause}_share" for cause in CAUSES]
-    shares = materialize(
-        climate.groupBy("station").agg(*(F.expr(f"sum({cause}_hours) / sum(hours) AS {cause}_share") for cause in CAUSES))
-    )
-    summary = shares.agg(
-        F.count_distinct(*names).alias("points"),
-        *(F.expr(f"struct(avg({n}) AS mean, if(min({n}) < max({n}), stddev_pop({n}), 1) AS spread) AS {n}") for n in names),
-    ).first()
+    of_all_hours = [(F.sum(f"{cause}_hours") / F.sum("hours")).alias(name) for cause, name in zip(CAUSES, names)]
+    shares = materialize(climate.groupBy("station").agg(*of_all_hours))
+    summary = shares.agg(F.count_distinct(*names).alias("points"), *map(_mean_and_spread, names)).first()
     clusters = min(clusters, summary.points)
     if clusters < 2:
         return shares.withColumn("cluster", F.lit(0))

@@ -26,7 +26,9 @@ def delay_effects(flagged: DataFrame, penalty: float = 50, tolerance_minutes: fl
         .dropna(subset=["arr_delay", *FACTORS.values()])
         .groupBy(*FACTORS.values())
         .agg(flight_count(), F.sum("arr_delay").alias("minutes"))
-        .selectExpr(*(f"concat('{factor}:', {name}) AS {factor}" for factor, name in FACTORS.items()), "flights", "minutes")
+        .selectExpr(
+            *(f"concat('{factor}:', {name}) AS {factor}" for factor, name in FACTORS.items()), "flights", "minutes"
+        )
     )
     mean = cells.agg(F.expr("sum(minutes) / sum(flights)")).first()[0] or 0.0
     members = (

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 
 from crosswind.functions.delays import delayed_flight_count, flight_count
 
-TERMS = {"intercept": "1", "origin_bad": "zeroifnull(origin_score)", "dest_bad": "zeroifnull(dest_score)", "hour": "hour"}
+TERMS = {
+    "intercept": "1",
+    "origin_bad": "zeroifnull(origin_score)",
+    "dest_bad": "zeroifnull(dest_score)",
+    "hour": "hour",
+}
 
 
 def delay_odds(flagged: DataFrame) -> DataFrame:

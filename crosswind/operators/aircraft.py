@@ -34,7 +34,12 @@ def national_entries(register: DataFrame, add_prefix: bool = False) -> DataFrame
 def global_entries(register: DataFrame) -> DataFrame:
     """The global register in the lookup's columns."""
     return register.withColumn("tail_std", clean_code(F.col("registration"))).selectExpr(
-        "tail_std", "manufacturericao AS manufacturer", "model", "typecode", "'global' AS registry", "row_ord AS global_ord"
+        "tail_std",
+        "manufacturericao AS manufacturer",
+        "model",
+        "typecode",
+        "'global' AS registry",
+        "row_ord AS global_ord",
     )
 
 

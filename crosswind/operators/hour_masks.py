@@ -65,7 +65,8 @@ def _counts_in_hour(prefix: str = "") -> dict[str, Column]:
 def unpack_counts(counts: DataFrame) -> DataFrame:
     """``reading_counts`` as one row per ``station`` and ``epoch_hour``, with its ``readings`` and ``good`` ones."""
     hours = counts.withColumn("epoch_hour", F.expr("explode(sequence(block * 64, block * 64 + 63))"))
-    return hours.withColumns(_counts_in_hour()).where("readings > 0").select("station", "epoch_hour", "readings", "good")
+    counted = hours.withColumns(_counts_in_hour()).where("readings > 0")
+    return counted.select("station", "epoch_hour", "readings", "good")
 
 
 def _facts(masks: DataFrame) -> list[str]:

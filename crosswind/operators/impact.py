@@ -27,7 +27,10 @@ _HOURS_PER_WEEK = 7 * 24
 
 
 def _delay_rates() -> list[Column]:
-    return [delay_rate(in_bad_weather()).alias("delay_rate_bad"), delay_rate(~in_bad_weather()).alias("delay_rate_good")]
+    return [
+        delay_rate(in_bad_weather()).alias("delay_rate_bad"),
+        delay_rate(~in_bad_weather()).alias("delay_rate_good"),
+    ]
 
 
 def airport_impact(flagged: DataFrame) -> DataFrame:
@@ -97,7 +100,9 @@ def adverse_routes(flagged: DataFrame) -> DataFrame:
     """Per route, in how many weeks, and how many in a row, it met more bad weather than the whole network."""
     # 1970-01-01 was a Thursday, so three days more put the start of each numbered week on a Monday.
     week = F.floor((F.unix_date("flight_date") + 3) / 7).alias("week")
-    route_weeks = materialize(flagged.dropna(subset=ROUTE).groupBy(*ROUTE, week).agg(flight_count(), bad_flight_count()))
+    route_weeks = materialize(
+        flagged.dropna(subset=ROUTE).groupBy(*ROUTE, week).agg(flight_count(), bad_flight_count())
+    )
     # Shares are compared by cross-multiplying whole numbers, in a type that cannot overflow.
     network = route_weeks.groupBy("week").agg(
         *(F.sum(name).cast("decimal(18, 0)").alias(f"all_{name}") for name in ("flights", "bad_flights"))

@@ -25,7 +25,7 @@ def pack_series(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame
 def with_series_values(
     rows: DataFrame, packed: DataFrame, key: Mapping[str, str], position: str, prefix: str = ""
 ) -> DataFrame:
-    """Add each measure at the row's ``position``, or null. ``key`` maps the series' key columns to those of ``rows``."""
+    """Add each measure at the row's ``position``, or null. ``key`` maps the series' key columns to the rows'."""
     side = packed.toDF(*(f"packed_{name}" for name in packed.columns))
     conditions = [f"packed_block = shiftright({position}, 6)", *(f"packed_{its} = {own}" for its, own in key.items())]
     # A value's place in its array is the number of positions present before it.

@@ -67,8 +67,8 @@ def with_file_status(airport_months: DataFrame, stations: DataFrame, lines: Data
 
 def with_file_name(airport_months: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the name of the annual file for each ``airport`` and ``month``; null if the airport has no station."""
-    file_name = station_file_name(F.col("usaf"), F.col("wban"), F.year("month"))
-    return airport_months.join(stations, "airport", "left").select(*airport_months.columns, file_name.alias("file_name"))
+    file_name = station_file_name(F.col("usaf"), F.col("wban"), F.year("month")).alias("file_name")
+    return airport_months.join(stations, "airport", "left").select(*airport_months.columns, file_name)
 
 
 def unmatched_reasons(flagged: DataFrame, stations: DataFrame, lines: DataFrame) -> DataFrame:
@@ -121,7 +121,9 @@ def repeated_hours(weather: DataFrame, flights: DataFrame) -> DataFrame:
         .withColumnRenamed("airport", "station")
         .join(repeated, hour, "left_semi")
         .groupBy(hour)
-        .agg(F.expr("count_if(flight_end = 'origin') AS departures"), F.expr("count_if(flight_end = 'dest') AS arrivals"))
+        .agg(
+            F.expr("count_if(flight_end = 'origin') AS departures"), F.expr("count_if(flight_end = 'dest') AS arrivals")
+        )
     )
     return (
         repeated.join(traffic, hour, "left")
@@ -148,5 +150,7 @@ def reconcile_datasets(unpacked: Unpacked) -> DataFrame:
         .groupBy(*VOLUME)
         .agg(*totals("matched", "reporting", "marketing", "reporting_is_sound", "marketing_is_sound"))
         .where("reporting_is_sound > 0 AND marketing_is_sound > 0")
-        .selectExpr(*VOLUME, "matched", "reporting - matched AS only_reporting", "marketing - matched AS only_marketing")
+        .selectExpr(
+            *VOLUME, "matched", "reporting - matched AS only_reporting", "marketing - matched AS only_marketing"
+        )
     )

@@ -93,7 +93,10 @@ def delay_correlation(flights: DataFrame, readings: DataFrame) -> DataFrame:
         F.count("*").alias("pairs"),
         F.covar_pop("value", "dep_delay").alias("covariance"),
         # Comparing extremes tells a constant exactly, where a variance may keep a rounding error.
-        *(F.when(F.min(name) < F.max(name), F.var_pop(name)).alias(f"{name}_variance") for name in ("value", "dep_delay")),
+        *(
+            F.when(F.min(name) < F.max(name), F.var_pop(name)).alias(f"{name}_variance")
+            for name in ("value", "dep_delay")
+        ),
     )
     return moments.selectExpr(
         "origin",

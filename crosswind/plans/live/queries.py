@@ -106,7 +106,9 @@ def stream_enrich_arrivals(spark: SparkSession, data_dir: str, out_dir: str | No
     data, out_dir = _setup(spark, data_dir, out_dir)
     stored_aircraft_lookup(data, out_dir)
     masks, aircraft = _stored_masks(data, out_dir), aircraft_table(data, out_dir)
-    _replay(data, out_dir, ["flight_feed"], lambda feed: enrich.start_arrival_enrichment(feed, masks, aircraft, out_dir))
+    _replay(
+        data, out_dir, ["flight_feed"], lambda feed: enrich.start_arrival_enrichment(feed, masks, aircraft, out_dir)
+    )
     return batch_log(spark, out_dir, "arrivals").read().drop("batch_id")
 
 
@@ -114,7 +116,9 @@ def stream_running_crosstab(spark: SparkSession, data_dir: str, out_dir: str | N
     """The cross-tab of weather and delay, kept current as the nightly loads arrive."""
     data, out_dir = _setup(spark, data_dir, out_dir)
     masks = _stored_masks(data, out_dir)
-    _replay(data, out_dir, ["flight_logs"], lambda feed: enrich.start_running_crosstab(feed, masks, out_dir), "loaded_at")
+    _replay(
+        data, out_dir, ["flight_logs"], lambda feed: enrich.start_running_crosstab(feed, masks, out_dir), "loaded_at"
+    )
     return VersionedTable(spark, f"{out_dir}/crosstab").read()
 
 

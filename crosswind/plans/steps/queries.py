@@ -91,7 +91,7 @@ def filter_us_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport code that each of those rows stands for."""
+    """The airport code that each history row of the contiguous United States stands for."""
     rows = stations.us_airport_stations(read_table(spark, data_dir, "station_history"))
     return rows.select("row_ord", "icao", "airport")
 
@@ -233,7 +233,7 @@ def join_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with a missing maker named, as the enriched table has it."""
+    """Each record with its aircraft as the enriched table has it, a missing maker being UNKNOWN."""
     joined = aircraft.with_aircraft(_keyed_records(spark, data_dir), lookup_table(aircraft_keep_first(spark, data_dir)))
     return joined.select("row_ord", "tail_std", *aircraft.AIRCRAFT_FIELDS)
 

@@ -17,7 +17,7 @@ SETTINGS = {
     # A hub or a placeholder tail can hold a third of the rows: split it even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression triples the time taken to build a plan.
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

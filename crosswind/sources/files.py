@@ -35,20 +35,20 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file. A stop may leave it empty."""
     file_system, location = locate(spark, path)
-    file_system.create(location).close()
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
     file_system, draft = locate(spark, f"{path}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
     if not file_system.rename(draft, locate(spark, path)[1]):
         raise OSError(f"Could not create {path}")
 

@@ -132,7 +132,7 @@ class PartitionedTable:
             self.replace(rows)
             return self.read()
         saved = write_table(self._gathered(rows), self._pending)
-        files.touch(self.spark, f"{self._pending}/_saved")
+        files.write_text(self.spark, f"{self._pending}.state", "saved")
         self._finish_rewrite()
         return saved
 
@@ -163,10 +163,10 @@ class PartitionedTable:
         return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
     def _finish_rewrite(self) -> None:
-        saved, applied = f"{self._pending}/_saved", f"{self._pending}/_applied"
-        if files.exists(self.spark, saved) and not files.exists(self.spark, applied):
+        state = f"{self._pending}.state"
+        if files.exists(self.spark, state) and files.read_text(self.spark, state) == "saved":
             self._overwrite(_read(self.spark, self.path, self._pending))
-            files.touch(self.spark, applied)
+            files.write_text(self.spark, state, "applied")
 
     def _overwrite(self, rows: DataFrame) -> None:
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -9,9 +9,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 
 from crosswind.sources import files
@@ -32,7 +32,8 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="crosswind-")
-    if context.getCheckpointDir() is None:
+    checkpoints = context.getCheckpointDir()
+    if not checkpoints or urlparse(root).path.rstrip("/") not in checkpoints:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -42,4 +42,6 @@ def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def start_archive_ingest(feed: Feed, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``flights_table`` equal to what the batch ingest would give for all archives published so far."""
-    return for_each_batch(feed.stream(), lambda batch, batch_id: merge_archives(batch, batch_id, out_dir), out_dir, every)
+    return for_each_batch(
+        feed.stream(), lambda batch, batch_id: merge_archives(batch, batch_id, out_dir), out_dir, every
+    )

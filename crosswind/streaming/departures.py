@@ -32,15 +32,17 @@ def _hourly_cover(weather: Feed, stations: DataFrame, rule: WeatherRule) -> Data
         scored_reports(weather.stream(), rule)
         .where(is_timely("observed_at"))
         .join(airports_by_station_key(stations), "station_key")
-        .select("station", "wx_score", F.posexplode(F.array(observed, plus_minutes(observed, 60))).alias("is_end", "edge"))
+        .select(
+            "station", "wx_score", F.posexplode(F.array(observed, plus_minutes(observed, 60))).alias("is_end", "edge")
+        )
     )
     bounds = [
         F.expr(f"{extreme}(if(is_end = {is_end} AND wx_score >= {score}, unix_micros(edge), NULL)) AS {fact}_{bound}")
         for fact, score in (("known", 0), ("bad", 1))
         for bound, extreme, is_end in (("from", "min", 0), ("until", "max", 1))
     ]
-    hours = timed_by(edges, weather.clock(), "edge").groupBy(F.col("station").alias("airport"), F.window("edge", "1 hour"))
-    return hours.agg(*bounds)
+    timed = timed_by(edges, weather.clock(), "edge")
+    return timed.groupBy(F.col("station").alias("airport"), F.window("edge", "1 hour")).agg(*bounds)
 
 
 def departures_with_weather(

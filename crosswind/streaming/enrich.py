@@ -48,7 +48,9 @@ def start_arrival_enrichment(
     return for_each_batch(drop_redeliveries(valid_messages(feed.stream(), "arrived")), store, out_dir, every)
 
 
-def start_running_crosstab(loads: Feed, masks: VersionedTable, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_running_crosstab(
+    loads: Feed, masks: VersionedTable, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Publish a new version of ``crosstab`` after each batch of flight records.
 
     The state is two rows per month and needs no watermark, so a record counts however late it is loaded.
@@ -79,6 +81,7 @@ def start_risk_scoring(
     scheduled = drop_redeliveries(valid_messages(feed.stream(), "scheduled"))
     utc_clock = F.expr("timestampadd(SECOND, unix_seconds(sched_dep), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
     local = F.convert_timezone(F.lit("UTC"), F.col("zone_name"), utc_clock)
-    flights = with_origin_zone(scheduled, airport_zones).withColumns({"flight_date": local.cast("date"), "hour": F.hour(local)})
+    zoned = with_origin_zone(scheduled, airport_zones)
+    flights = zoned.withColumns({"flight_date": local.cast("date"), "hour": F.hour(local)})
     scored = with_risk(with_schedule_features(flights, lookup), PipelineModel.load(model_path))
     return append_to(scored.select("message_id", "flight_id", "risk"), out_dir, "risks", every)

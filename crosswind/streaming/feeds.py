@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -103,16 +104,19 @@ def in_order_of(recorded: DataFrame, column: str, deliveries: int = 2) -> list[D
     seconds = F.unix_seconds(column)
     first, last, rows = (value or 0 for value in recorded.agg(F.min(seconds), F.max(seconds), F.count("*")).first())
     deliveries = max(deliveries, math.ceil(rows / _ROWS_PER_DELIVERY))
-    cuts = [F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // deliveries)) for part in range(deliveries + 1)]
-    return [recorded.where((F.col(column) >= start) & (F.col(column) < end)) for start, end in zip(cuts, cuts[1:])]
+    cuts = [
+        F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // deliveries)) for part in range(deliveries + 1)
+    ]
+    return [recorded.where((F.col(column) >= start) & (F.col(column) < end)) for start, end in pairwise(cuts)]
 
 
 def replay(start: Callable[[], StreamingQuery], deliveries: Mapping[Feed, Sequence[DataFrame]]) -> None:
     """Hand recorded deliveries to a job one by one, restarting it in between, and close the feeds with the last."""
-    steps = list(zip(*deliveries.values(), strict=True))
+    steps = list(zip_longest(*deliveries.values()))
     for number, step in enumerate(steps, start=1):
         for feed, rows in zip(deliveries, step):
-            feed.deliver(rows)
+            if rows is not None:
+                feed.deliver(rows)
             if number == len(steps):
                 feed.close()
         wait_for(start())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,7 @@ STATUS_COLUMNS = (
     "dep_delay",
     "arr_delay",
 )
+ALERT_COLUMNS = ("flight_id", "departed_at", "deadline", "closed_at")
 CLOSING_STATUSES = ("arrived", "diverted", "cancelled")
 OVERDUE_AFTER_MINUTES = 8 * 60
 
@@ -73,13 +74,38 @@ def start_flight_status(feed: Feed, out_dir: str, every: str | None = None) -> S
     return for_each_batch(valid_messages(feed.stream()), lambda batch, _: upsert_status(table, batch), out_dir, every)
 
 
-def _milestones(rows: DataFrame) -> DataFrame:
-    earliest = (F.min(name).alias(name) for name in ("departed_at", "closed_at", "day"))
-    return rows.groupBy("flight_id").agg(*earliest, F.max("heard_at").alias("heard_at"), F.max("alerted").alias("alerted"))
+def _milestones(messages: DataFrame) -> DataFrame:
+    """What each message tells about its flight. ``heard_at`` is in microseconds, which Parquet can filter on."""
+    status = F.col("status")
+    return messages.select(
+        "flight_id",
+        F.when((status == "departed") & ~F.col("late"), F.col("event_time")).alias("departed_at"),
+        F.when(status.isin(*CLOSING_STATUSES), F.col("sent_at")).alias("closed_at"),
+        utc_date(F.col("sent_at")).alias("day"),
+        F.unix_micros("sent_at").alias("heard_at"),
+        F.lit(False).alias("alerted"),
+    )
+
 
+def _per_flight(milestones: DataFrame) -> DataFrame:
+    lowest = (F.min(name).alias(name) for name in ("departed_at", "closed_at", "day"))
+    highest = (F.max(name).alias(name) for name in ("heard_at", "alerted"))
+    return milestones.groupBy("flight_id").agg(*lowest, *highest)
 
-def _deadline() -> Column:
-    return plus_minutes(F.col("departed_at"), OVERDUE_AFTER_MINUTES)
+
+def _judged(flights: DataFrame, now: int | None) -> DataFrame:
+    """Add the ``deadline``, whether the flight is ``overdue``, and ``due_at`` for one that may still become so."""
+    deadline = plus_minutes(F.col("departed_at"), OVERDUE_AFTER_MINUTES)
+    open_deadline = F.when(F.col("closed_at") <= deadline, None).otherwise(F.unix_micros(deadline))
+    overdue = F.coalesce(open_deadline < now, F.lit(False))
+    return flights.withColumns(
+        {
+            "deadline": deadline,
+            "overdue": overdue,
+            "alerted": F.col("alerted") | overdue,
+            "due_at": F.when(~overdue, open_deadline),
+        }
+    )
 
 
 def update_alerts(messages: DataFrame, out_dir: str) -> None:
@@ -88,32 +114,18 @@ def update_alerts(messages: DataFrame, out_dir: str) -> None:
     Time is the latest ``sent_at`` heard so far, never the wall clock, so a replay gives the same alerts.
     """
     watch, alerts = (_by_day(messages.sparkSession, out_dir, name) for name in ("watched_flights", "alerts"))
-    status = F.col("status")
-    changes = messages.select(
-        "flight_id",
-        F.when((status == "departed") & ~F.col("late"), F.col("event_time")).alias("departed_at"),
-        F.when(status.isin(*CLOSING_STATUSES), F.col("sent_at")).alias("closed_at"),
-        utc_date(F.col("sent_at")).alias("day"),
-        F.unix_micros("sent_at").alias("heard_at"),
-        F.lit(False).alias("alerted"),
-    )
-    changes = _filed_by_first_day(changes, watch, _milestones)
-    now = changes.agg(F.max("heard_at")).first()[0]
+    rows = _filed_by_first_day(_milestones(messages), watch, _per_flight)
+    now = rows.agg(F.max("heard_at")).first()[0]
     if watch.exists():
         # Both filters reach the Parquet reader, which skips all but the most recent row groups.
         stored = watch.read_for_update()
         now = stored.where(F.col("heard_at") > now).agg(F.max("heard_at")).first()[0] or now
-        changes = changes.unionByName(stored.where(F.col("due_at") < now).select(changes.columns))
-        changes = changes.unionByName(watch.read_for_update(changes).select(changes.columns))
-
-    closed_in_time = F.coalesce(F.col("closed_at") <= _deadline(), F.lit(False))
-    open_deadline = F.when(~closed_in_time, F.unix_micros(_deadline()))
-    overdue = F.coalesce(open_deadline < now, F.lit(False))
-    judged = _milestones(changes).withColumns(
-        {"overdue": overdue, "alerted": F.col("alerted") | overdue, "due_at": F.when(~overdue, open_deadline)}
-    )
-    raised = watch.rewrite(judged).where("alerted")
-    alerts.replace(raised.select("flight_id", "departed_at", _deadline().alias("deadline"), "closed_at", "overdue", "day"))
+        rows = rows.unionByName(stored.where(F.col("due_at") < now).select(rows.columns))
+        rows = rows.unionByName(stored.where(watch.in_partitions_of(rows)).select(rows.columns))
+    judged = _judged(_per_flight(rows), now)
+    # Alerts go first: once the watch list is written, a repeated batch no longer finds these flights due.
+    alerts.replace(judged.where("alerted").select(*ALERT_COLUMNS, "overdue", "day"))
+    watch.rewrite(judged)
 
 
 def start_overdue_alerts(feed: Feed, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -123,4 +135,4 @@ def start_overdue_alerts(feed: Feed, out_dir: str, every: str | None = None) ->
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alerts that stand. One is withdrawn if a message sent before the deadline is delivered after it."""
-    return _by_day(spark, out_dir, "alerts").read().where("overdue").drop("overdue", "day")
+    return _by_day(spark, out_dir, "alerts").read().where("overdue").select(*ALERT_COLUMNS)

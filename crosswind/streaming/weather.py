@@ -65,7 +65,9 @@ def start_weather_hours(
     return for_each_batch(arriving, store, out_dir, every)
 
 
-def start_episodes(feed: Feed, out_dir: str, rule: WeatherRule = CURRENT_RULE, every: str | None = None) -> StreamingQuery:
+def start_episodes(
+    feed: Feed, out_dir: str, rule: WeatherRule = CURRENT_RULE, every: str | None = None
+) -> StreamingQuery:
     """Append each station's episodes of timely bad reports to ``episodes``, once no report can extend them."""
     bad = scored_reports(feed.stream(), rule).where(is_timely("observed_at") & (F.col("wx_score") == 1))
     episodes = (

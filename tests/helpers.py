@@ -31,7 +31,9 @@ def utc(text):
 def arrow_table(schema, rows):
     """Rows as tuples, or as dicts in which absent columns are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema, rows):
@@ -81,7 +83,9 @@ def rows_of(result, *columns):
 def assert_same_rows(actual, expected):
     """Both results have the same columns, types and rows, in any order and up to rounding errors."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(zip(actual.column_names, actual.schema.types)) == list(
+        zip(expected.column_names, expected.schema.types)
+    )
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows

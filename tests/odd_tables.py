@@ -6,7 +6,15 @@ from datetime import date, datetime, timedelta
 from tests.helpers import utc, write_tables
 
 # AAA and SHR share a station, NOF's station has no file, and NOS has no station.
-STATIONS = {"AAA": (1, 1), "SHR": (1, 1), "BBB": (722950, 23174), "CCC": (3, 3), "DDD": (4, 4), "EEE": (5, 5), "NOF": (6, 6)}
+STATIONS = {
+    "AAA": (1, 1),
+    "SHR": (1, 1),
+    "BBB": (722950, 23174),
+    "CCC": (3, 3),
+    "DDD": (4, 4),
+    "EEE": (5, 5),
+    "NOF": (6, 6),
+}
 AIRPORTS = ["AAA"] * 5 + [*STATIONS, "NOS", "aaa", "", None]
 TAILS = ["N1", "N1", "N1", " n1\t", "\N{NO-BREAK SPACE}N2", "N3", "3", "N4", "4", "N5", "N", "", "  ", None]
 TOWNS = ["New York", "new york", "York New", "Newark", " Newark ", "São Tomé", "Sao Tome", "Bri", "a", "  ", "", None]
@@ -27,7 +35,13 @@ def write_odd_tables(folder, seed=0):
         weather_lines=_weather_lines(draw),
         station_history=_station_history(draw),
         airport_codes=_airport_codes(draw),
-        airport_zones=[("AAA", "America/New_York"), ("BBB", "Asia/Kolkata"), ("CCC", "+01:00"), ("DDD", None), ("SHR", "UTC")],
+        airport_zones=[
+            ("AAA", "America/New_York"),
+            ("BBB", "Asia/Kolkata"),
+            ("CCC", "+01:00"),
+            ("DDD", None),
+            ("SHR", "UTC"),
+        ],
         registry_national=[(row, *_aircraft(draw, 2), _listed_on(draw)) for row in draw.sample(range(99), 8)],
         registry_global=[(row, *_aircraft(draw, 3), None, _listed_on(draw)) for row in draw.sample(range(99), 30)],
         airport_requests=_requests(draw),
@@ -41,7 +55,16 @@ def _flight_logs(draw):
     for _ in range(1500):
         day = draw.choice(DAYS)
         readable = [f"{day}", f" {day} ", f"{day.month}/{day.day}/{day.year} 12:00:00 AM", f"{day:%m/%d/%Y} 1:02:03 pm"]
-        unreadable = [None, "", "unknown", "2023-02-30", "2023-12-1", f"{day}T00:00", f"{day}\n", "13/1/2023 12:00:00 AM"]
+        unreadable = [
+            None,
+            "",
+            "unknown",
+            "2023-02-30",
+            "2023-12-1",
+            f"{day}T00:00",
+            f"{day}\n",
+            "13/1/2023 12:00:00 AM",
+        ]
         usual_time = draw.randrange(24) * 100 + draw.choice([0, 30, 59])
         odd_time = draw.choice([None, -5, 130, 230, 960, 2400, 2401, 2**31 - 1])
         records.append(
@@ -64,13 +87,21 @@ def _flight_logs(draw):
 
 
 def _archives():
-    offers = [("reporting", 1, b"r"), ("marketing", 1, b"mm"), ("reporting", 2, b""), ("marketing", 2, b"mm"), ("other", 3, b"o")]
+    offers = [
+        ("reporting", 1, b"r"),
+        ("marketing", 1, b"mm"),
+        ("reporting", 2, b""),
+        ("marketing", 2, b"mm"),
+        ("other", 3, b"o"),
+    ]
     return [(f"{dataset}_{volume}.zip", dataset, 2023, 12, volume, content) for dataset, volume, content in offers]
 
 
 def _aircraft(draw, fields):
     registered = [tail for tail in TAILS if tail not in ("3", "N4", "N5")]
-    return draw.choice(registered), *(draw.choice(["ORSKELL", " Orskell ", "VELTRANO", "UNKNOWN", "", None]) for _ in range(fields))
+    return draw.choice(registered), *(
+        draw.choice(["ORSKELL", " Orskell ", "VELTRANO", "UNKNOWN", "", None]) for _ in range(fields)
+    )
 
 
 def _listed_on(draw):
@@ -78,7 +109,11 @@ def _listed_on(draw):
 
 
 def _weather_lines(draw):
-    files = {"readme.txt": ["2023 12 30 01"], "000003-00003-2022.gz": ["2023 12 30 01"], "000001-00001-1969.gz": ["1969 12 31 23"]}
+    files = {
+        "readme.txt": ["2023 12 30 01"],
+        "000003-00003-2022.gz": ["2023 12 30 01"],
+        "000001-00001-1969.gz": ["1969 12 31 23"],
+    }
     for usaf, wban in sorted({*STATIONS.values(), (7, 7)} - {STATIONS["NOF"]}):
         for day in DAYS[: 9 if usaf == 4 else None]:
             lines = files.setdefault(f"{usaf:06d}-{wban:05d}-{day.year}.gz", [])
@@ -86,10 +121,23 @@ def _weather_lines(draw):
                 # Station 5 is in one storm throughout, which spans several blocks of hours.
                 for _ in range(1 if usaf == 5 else draw.choice([0, 1, 1, 1, 1, 1, 2, 3])):
                     sky = 8 if usaf == 5 else draw.choice(SKIES)
-                    measures = [draw.choice([-9999, -31, 104]), 1, 10132, 270, draw.choice(WINDS), sky, draw.choice(PRECIPITATIONS), 5]
+                    measures = [
+                        draw.choice([-9999, -31, 104]),
+                        1,
+                        10132,
+                        270,
+                        draw.choice(WINDS),
+                        sky,
+                        draw.choice(PRECIPITATIONS),
+                        5,
+                    ]
                     line = f"{day:%Y %m %d} {hour:02d}" + "".join(f"{measure:6d}" for measure in measures)
                     lines.append(line if usaf == 5 or draw.random() < 0.85 else _damaged(draw, line))
-    return [(name, number, line) for name, lines in files.items() for number, line in enumerate(draw.sample(lines, len(lines)), 1)]
+    return [
+        (name, number, line)
+        for name, lines in files.items()
+        for number, line in enumerate(draw.sample(lines, len(lines)), 1)
+    ]
 
 
 def _damaged(draw, line):
@@ -118,34 +166,60 @@ def _damaged(draw, line):
 
 def _station_history(draw):
     def row(usaf, wban, icao, ctry="US"):
-        period = draw.choice([("20000101", "20231229"), ("20231230", None), ("2023", "20240230"), ("20240102", "20240104")])
-        place = (f"{draw.uniform(25, 48):+07.3f}", f"{draw.uniform(-120, -70):+08.3f}")
+        period = draw.choice(
+            [("20000101", "20231229"), ("20231230", None), ("2023", "20240230"), ("20240102", "20240104")]
+        )
+        place = (f"{draw.uniform(39, 41):+07.3f}", f"{draw.uniform(-101, -99):+08.3f}")
         return (usaf, wban, None, ctry, None, icao, *(("north", None) if icao == "KCCC" else place), None, *period)
 
     superseded = [row("000007", "00007", f"K{airport}") for airport in STATIONS]
     current = [row(f"{usaf:06d}", f"{wban:05d}", f"K{airport}") for airport, (usaf, wban) in STATIONS.items()]
     ids = [("999999", "1"), ("1", "99999"), ("A1", "1"), (" 1", "1"), ("1\n", "1"), ("1234567890", "1"), (None, "1")]
-    rejected = [row(*pair, "KBBB") for pair in ids] + [row("9", "9", "KNOS", "CA"), row("9", "9", "kNOS"), row("9", "9", None)]
+    rejected = [row(*pair, "KBBB") for pair in ids] + [
+        row("9", "9", "KNOS", "CA"),
+        row("9", "9", "kNOS"),
+        row("9", "9", None),
+    ]
     return [(number, *fields) for number, fields in enumerate(superseded + current + rejected)]
 
 
 def _airport_codes(draw):
-    rows = []
+    rows = [("A1", "heliport", "Among the stations", None, "US", "NOS", "-100, 40")]
     for number in range(120):
         place = f"{draw.uniform(-180, 180):.4f}, {draw.uniform(-90, 90):.4f}"
-        odd_place = draw.choice([None, "40.0", "a, b", "1, 2, 3", "NaN, 1", "1d, 2", "1e999, 2", f" {place.replace(' ', '')} "])
+        odd_place = draw.choice(
+            [None, "40.0", "a, b", "1, 2, 3", "NaN, 1", "1d, 2", "1e999, 2", f" {place.replace(' ', '')} "]
+        )
         kind = draw.choice(["large_airport", "medium_airport", "medium_airport", "Large_Airport", "heliport", None])
         code = draw.choice([*STATIONS, "NOS", "ZZZ", None])
-        rows.append((f"I{number}", kind, f"Field {number}", draw.choice(TOWNS), "US", code, place if number % 4 else odd_place))
+        rows.append(
+            (f"I{number}", kind, f"Field {number}", draw.choice(TOWNS), "US", code, place if number % 4 else odd_place)
+        )
     return rows
 
 
 def _requests(draw):
-    texts = [*TOWNS, "aaa", " kbbb\t", "EGLL", "shr", "éèê", "york", "new  yrok", "tomé", "空港の町です", "??", "newark " * 12]
+    texts = [
+        *TOWNS,
+        "aaa",
+        " kbbb\t",
+        "EGLL",
+        "shr",
+        "éèê",
+        "york",
+        "new  yrok",
+        "tomé",
+        "空港の町です",
+        "??",
+        "newark " * 12,
+    ]
     months = [(2023, 12), (2023, 12), (2024, 1), (2024, 5), (2022, 1), (2023, 13), (99, 1), (None, 1), (2023, None)]
     places = [(None, None), (40.7, -73.9), (-33.0, 179.9), (float("nan"), 0.0), (1.0, None)]
     picks = [None, None, 0, 1, 2, 5, 6, -1]
-    return [(number, *draw.choice(months), draw.choice(texts), draw.choice(picks), *draw.choice(places)) for number in range(200)]
+    return [
+        (number, *draw.choice(months), draw.choice(texts), draw.choice(picks), *draw.choice(places))
+        for number in range(200)
+    ]
 
 
 def _happened_and_sent(draw):
@@ -157,7 +231,18 @@ def _happened_and_sent(draw):
 
 
 def _flight_messages(draw):
-    statuses = ["scheduled", "delayed", "departed", "departed", " Departed\t", "arrived", "cancelled", "diverted", "TEST", None]
+    statuses = [
+        "scheduled",
+        "delayed",
+        "departed",
+        "departed",
+        " Departed\t",
+        "arrived",
+        "cancelled",
+        "diverted",
+        "TEST",
+        None,
+    ]
     return [
         (
             draw.choice([None, *range(-3, 160)]),
@@ -179,7 +264,12 @@ def _flight_messages(draw):
 def _weather_reports(draw):
     keys = [f"{usaf:06d}-{wban:05d}" for usaf, wban in STATIONS.values()] + ["1-1", None]
     return [
-        (draw.choice(keys), *_happened_and_sent(draw), 50, *(draw.choice([*values, None]) for values in (WINDS, SKIES, PRECIPITATIONS)))
+        (
+            draw.choice(keys),
+            *_happened_and_sent(draw),
+            50,
+            *(draw.choice([*values, None]) for values in (WINDS, SKIES, PRECIPITATIONS)),
+        )
         for _ in range(500)
     ]
 

@@ -36,7 +36,9 @@ def test_every_verdict(spark):
     bad_checksum = SOUND.replace(SOUND[14:18], b"\0\0\0\0")
     contents = [b"", SOUND[:-30], late_damage, bad_checksum, zipped({"readme.html": ""}), zipped({"a.csv": ""}), SOUND]
     archives = frame(spark, "flight_archives", [archive(content, volume=n) for n, content in enumerate(contents)])
-    assert rows_of(audit_archives(archives), "volume_id", "status", "member_name", "source_headers", "missing_fields") == [
+    assert rows_of(
+        audit_archives(archives), "volume_id", "status", "member_name", "source_headers", "missing_fields"
+    ) == [
         (0, "empty", None, None, None),
         (1, "corrupt", None, None, None),
         (2, "corrupt", None, None, None),
@@ -73,17 +75,26 @@ def test_long_members_and_long_fields_are_read_whole(spark):
 
 
 def test_a_ragged_record_deep_in_a_member_loses_and_repeats_nothing(spark):
-    records = [f'2023-12-01,"Q\n0",N5",AAA,BBB,{number},900,5' + ("" if number == 70_000 else ",31") for number in range(90_000)]
+    records = [
+        f'2023-12-01,"Q\n0",N5",AAA,BBB,{number},900,5' + ("" if number == 70_000 else ",31")
+        for number in range(90_000)
+    ]
     flights = unpacked(spark, {"a.csv": "\r\n\r\n".join([HEADER, *records])})
-    assert flights == [("2023-12-01", "Q\n0", 'N5"', "AAA", "BBB", n, 900, 5, None if n == 70_000 else 31) for n in range(90_000)]
+    assert flights == [
+        ("2023-12-01", "Q\n0", 'N5"', "AAA", "BBB", n, 900, 5, None if n == 70_000 else 31) for n in range(90_000)
+    ]
 
 
 def test_a_rejected_pick_is_quarantined_and_not_replaced(spark, out):
     partial = zipped({"a.csv": HEADER.replace("TAIL_NUM", "X").replace("ARR_DELAY", "Y")})
     offers = [archive(partial), archive(SOUND, "marketing"), archive(b"", volume=2), archive(SOUND, "marketing", 2)]
-    assert rows_of(ingest_archives(frame(spark, "flight_archives", offers), out)) == [("marketing_2", 2023, 12, *FLIGHT)]
+    assert rows_of(ingest_archives(frame(spark, "flight_archives", offers), out)) == [
+        ("marketing_2", 2023, 12, *FLIGHT)
+    ]
     rejected = spark.read.parquet(f"{out}/rejected_archives")
-    assert rows_of(rejected, "archive_name", "status", "missing_fields") == [("reporting_1", "missing_fields", "tail_num,arr_delay")]
+    assert rows_of(rejected, "archive_name", "status", "missing_fields") == [
+        ("reporting_1", "missing_fields", "tail_num,arr_delay")
+    ]
 
 
 def test_header_steps(spark, tmp_path):
@@ -93,12 +104,20 @@ def test_header_steps(spark, tmp_path):
 
 
 def test_a_folder_of_zip_files_is_an_archive_table(spark, tmp_path):
-    names = ["On_Time_Reporting_(1987_present)_2023_12.zip", "Marketing_2018_2023_12.zip", "marketing_2024_1_v7.ZIP", "notes.txt"]
+    names = [
+        "On_Time_Reporting_(1987_present)_2023_12.zip",
+        "Marketing_2018_2023_12.zip",
+        "marketing_2024_1_v7.ZIP",
+        "notes.txt",
+    ]
     for name in names:
         (tmp_path / name).write_bytes(SOUND)
     archives = read_archive_folder(spark, str(tmp_path))
     picks = choose_archives(archives)
-    assert rows_of(picks, "data_year", "data_month", "volume_id", "dataset") == [(2023, 12, 1, "reporting"), (2024, 1, 7, "marketing")]
+    assert rows_of(picks, "data_year", "data_month", "volume_id", "dataset") == [
+        (2023, 12, 1, "reporting"),
+        (2024, 1, 7, "marketing"),
+    ]
     assert unpack_archives(archives).flights.count() == 3
 
 
@@ -123,7 +142,9 @@ def read_with_pandas(content):
     try:
         opened = zipfile.ZipFile(io.BytesIO(content))
         member = [name for name in opened.namelist() if name.lower().endswith(".csv")][0]
-        table = pd.read_csv(opened.open(member), dtype=str, index_col=False).rename(columns=lambda name: name.strip().upper())
+        table = pd.read_csv(opened.open(member), dtype=str, index_col=False).rename(
+            columns=lambda name: name.strip().upper()
+        )
         table = table[[[name for name in choices if name in table][0] for choices in FLIGHT_HEADERS.values()]].copy()
     except (zipfile.BadZipFile, IndexError):
         return None
@@ -142,7 +163,9 @@ def sample(medium_dir):
 
 def test_all_sample_archives_read_as_pandas_reads_them(spark, medium_dir, sample):
     actual = rows_of(steps.scan_flights_zip(spark, medium_dir), "archive_name", *FLIGHT_FIELDS)
-    assert Counter(actual) == Counter((row.archive_name, *flight) for row in sample.itertuples() for flight in row.flights)
+    assert Counter(actual) == Counter(
+        (row.archive_name, *flight) for row in sample.itertuples() for flight in row.flights
+    )
 
 
 def test_batch_and_stream_store_the_chosen_sample_archives(spark, medium_dir, sample):

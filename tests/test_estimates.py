@@ -59,6 +59,8 @@ def test_the_sample_ignores_how_the_input_is_split(spark, small_dir):
 
 
 def test_delayed_flights_are_as_likely_to_be_drawn_as_others(spark):
-    strata = spark.range(40_000).selectExpr("id AS row_ord", "string(id div 10) AS origin", "0 AS bad_wx_flag", "id % 10 = 0 AS delayed")
+    strata = spark.range(40_000).selectExpr(
+        "id AS row_ord", "string(id div 10) AS origin", "0 AS bad_wx_flag", "id % 10 = 0 AS delayed"
+    )
     draws = preview_sample(strata, per_stratum=3).selectExpr("row_ord % 10 AS place").groupBy("place").count()
     assert [count for _, count in rows_of(draws)] == pytest.approx([1200] * 10, rel=0.1)

@@ -23,7 +23,17 @@ def check(request, spark):
 def test_flight_dates(check):
     first = date(2023, 12, 1)
     readable = dict.fromkeys(["2023-12-01", " 2023-12-01 ", "12/1/2023 12:00:00 AM", "12/01/2023 1:00:00 pm"], first)
-    others = ["2023-02-29", "2023-12-1", "2023", "12/1/2023", "2023-12-01\n", "2023-12-01 00:00", "0000-01-01", "", None]
+    others = [
+        "2023-02-29",
+        "2023-12-1",
+        "2023",
+        "12/1/2023",
+        "2023-12-01\n",
+        "2023-12-01 00:00",
+        "0000-01-01",
+        "",
+        None,
+    ]
     check(times.parse_flight_date, "text string", {**readable, **dict.fromkeys(others)})
 
 
@@ -33,7 +43,12 @@ def test_hours_are_floored(check):
 
 def test_local_times(check):
     day = date(2023, 12, 31)
-    answers = {(day, 5): datetime(2023, 12, 31, 0, 5), (day, 2400): datetime(2024, 1, 1), (day, 960): None, (None, 5): None}
+    answers = {
+        (day, 5): datetime(2023, 12, 31, 0, 5),
+        (day, 2400): datetime(2024, 1, 1),
+        (day, 960): None,
+        (None, 5): None,
+    }
     check(times.local_time, "day date, hhmm int", answers)
 
 
@@ -74,7 +89,11 @@ def test_unknown_weather_is_good_and_an_unknown_delay_is_none(check):
 
 
 def test_station_file_names(check):
-    answers = {(722590, 3927, 2023): "722590-03927-2023.gz", (1234567, 1, 2024): "1234567-00001-2024.gz", (None, 1, 1): None}
+    answers = {
+        (722590, 3927, 2023): "722590-03927-2023.gz",
+        (1234567, 1, 2024): "1234567-00001-2024.gz",
+        (None, 1, 1): None,
+    }
     check(weather.station_file_name, "usaf int, wban int, year int", answers)
 
 

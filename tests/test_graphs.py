@@ -14,7 +14,9 @@ from tests.helpers import frame, rows_of
 
 def kilometres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = np.radians([a, b])
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    haversine = math.sin(
+        (lat_b - lat_a) / 2
+    ) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
     return 2 * 6371.0088 * math.asin(min(1, math.sqrt(haversine)))
 
 
@@ -25,17 +27,23 @@ def test_nearest_among_clusters_poles_and_the_date_line(spark, count, targets_ke
     def places():
         anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(40)]
         city = [(draw.gauss(40, 0.001), draw.gauss(-74, 0.001)) for _ in range(40)]
-        return list(enumerate([*city, *anywhere, *[(10.0, 10.0)] * 9, (90.0, 0.0), (0.0, draw.choice([-1, 1]) * 179.99)]))
+        return list(
+            enumerate([*city, *anywhere, *[(10.0, 10.0)] * 9, (90.0, 0.0), (0.0, draw.choice([-1, 1]) * 179.99)])
+        )
 
     points, targets = places(), places()[:targets_kept]
     found = nearest(
-        frame(spark, "point int, latitude double, longitude double", [(-1, None, None)] + [(n, *at) for n, at in points]),
+        frame(
+            spark, "point int, latitude double, longitude double", [(-1, None, None)] + [(n, *at) for n, at in points]
+        ),
         ["point"],
         frame(spark, "target int, latitude double, longitude double", [(n, *at) for n, at in targets]),
         ["target"],
         count,
     )
-    expected = [(n, m) for n, at in points for m, _ in sorted(targets, key=lambda target: kilometres(at, target[1]))[:count]]
+    expected = [
+        (n, m) for n, at in points for m, _ in sorted(targets, key=lambda target: kilometres(at, target[1]))[:count]
+    ]
     assert rows_of(found, "point", "target") == [(-1, None), *sorted(expected)]
 
 
@@ -56,7 +64,9 @@ def exact_page_rank(links):
         weights[nodes.index(source), nodes.index(target)] += weight
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    return dict(
+        zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))))
+    )
 
 
 def test_page_rank_where_most_nodes_lead_nowhere(spark):
@@ -76,13 +86,19 @@ def test_delay_sources(flagged):
     expected = exact_page_rank([(dest, origin, 1) for origin, dest in kept])
     assert {row.airport: row.score for row in result} == pytest.approx(expected, abs=1e-9)
     for row in result:
-        assert [row.delays_sent, row.delays_received] == [sum(route[end] == row.airport for route in kept) for end in (0, 1)]
+        assert [row.delays_sent, row.delays_received] == [
+            sum(route[end] == row.airport for route in kept) for end in (0, 1)
+        ]
 
 
 def test_best_paths_take_long_detours_when_they_pay(spark):
     links = [(n, n + 1, 0.99) for n in range(9)] + [(0, 9, 0.9), (9, 0, 0.5), (20, 21, 0.5)]
-    paths = graphs.best_paths(frame(spark, "source int, target int, chance double", links), frame(spark, "node int", [(0,)]))
-    assert rows_of(paths, "node", "chance", "previous") == [(n, pytest.approx(0.99**n), n - 1 if n else None) for n in range(10)]
+    paths = graphs.best_paths(
+        frame(spark, "source int, target int, chance double", links), frame(spark, "node int", [(0,)])
+    )
+    assert rows_of(paths, "node", "chance", "previous") == [
+        (n, pytest.approx(0.99**n), n - 1 if n else None) for n in range(10)
+    ]
 
 
 def test_reliable_connections(flagged):

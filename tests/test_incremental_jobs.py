@@ -26,8 +26,12 @@ def test_backfill_skips_complete_months_and_replaces_half_written_ones(data, odd
     assert backfill.backfill(data, out)[0] == date(2023, 12, 1)
     assert backfill.backfill(data, out) == []
     assert data_files(table.folder_of(2023, 11)) == november
-    assert_same_rows(backfill.stored_month_totals(table.read()), run_sql(sql_for("backfill_months_with_restart"), odd_dir))
-    assert data.spark.read.parquet(f"{out}/undated_flights").count() == data.table("flight_logs").count() - data.flights.count()
+    assert_same_rows(
+        backfill.stored_month_totals(table.read()), run_sql(sql_for("backfill_months_with_restart"), odd_dir)
+    )
+    assert data.spark.read.parquet(
+        f"{out}/undated_flights"
+    ).count() == data.table("flight_logs").count() - data.flights.count()
 
 
 def test_rerunning_a_month_leaves_the_others(data, out):
@@ -70,7 +74,10 @@ def test_reflagging_updates_the_stored_flights_of_one_month(spark, data, out):
     upserts.store_flags(table, data.flagged_flights)
     flight = table.read().where("origin = 'NOS' AND bad_wx_flag = 0 AND month = 1 AND epoch_hour IS NOT NULL").first()
     late = spark.range(1).selectExpr(
-        "'NOS' AS station", f"{flight.epoch_hour} AS epoch_hour", "timestamp_seconds(epoch_hour * 3600) AS ts_utc", "1 AS wx_score"
+        "'NOS' AS station",
+        f"{flight.epoch_hour} AS epoch_hour",
+        "timestamp_seconds(epoch_hour * 3600) AS ts_utc",
+        "1 AS wx_score",
     )
     december = data_files(table.folder_of(2023, 12))
 

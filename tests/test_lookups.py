@@ -26,7 +26,9 @@ def raw(tmp_path):
 
 
 def lookup(spark, folder, out, **options):
-    return rows_of(lookups.stored_aircraft_lookup(Catalog(spark, str(folder)), out, **options), *aircraft.LOOKUP_COLUMNS)
+    return rows_of(
+        lookups.stored_aircraft_lookup(Catalog(spark, str(folder)), out, **options), *aircraft.LOOKUP_COLUMNS
+    )
 
 
 def test_station_map_is_stored_and_reused(spark, raw, out):
@@ -54,7 +56,10 @@ def test_one_error_names_every_missing_column(spark, tmp_path):
 def test_airport_list_in_both_layouts(spark, raw, tmp_path):
     assert rows_of(Catalog(spark, str(raw)).airports, "iata_code") == [("EWR",), ("JFK",), ("LAX",), ("LGA",), ("NUL",)]
     older = tmp_path / "older.csv"
-    older.write_text("ident,type,name,latitude_deg,longitude_deg,iso_country,municipality,iata_code\nI,large_airport,N,1.5,-2,US,M,AAA\n")
+    older.write_text(
+        "ident,type,name,latitude_deg,longitude_deg,iso_country,municipality,iata_code\n"
+        "I,large_airport,N,1.5,-2,US,M,AAA\n"
+    )
     codes = csv_files.read_airport_codes(spark, str(older))
     assert rows_of(airport_list(codes)) == [("I", "AAA", "N", "M", "US", 1.5, -2.0)]
     assert rows_of(airport_list(codes, longitude_first=False), "latitude") == [(-2.0,)]

@@ -31,7 +31,9 @@ def test_classifier_on_held_out_flights(spark, medium_dir, features, out):
     assert sorted(scored.row_ord) == sorted(features.row_ord[features.split == "test"])
     assert rank_auc(scored.risk, scored.delayed) >= 0.60
     assert scored.risk.mean() == pytest.approx(scored.delayed.mean(), abs=0.03)
-    assert spark.read.parquet(f"{out}/model_quality").first().auc == pytest.approx(rank_auc(scored.risk, scored.delayed))
+    assert spark.read.parquet(f"{out}/model_quality").first().auc == pytest.approx(
+        rank_auc(scored.risk, scored.delayed)
+    )
 
     schema = spark.read.parquet(f"{out}/features").schema
     unseen = [{}, {"carrier": "new", "origin": "new", "hour": 2**31 - 1, "wind_kt": 1e9, "precip_1hr_mm_tenths": -7}]
@@ -69,7 +71,9 @@ def test_backtest_copes_with_tiny_and_odd_months(spark, odd_dir):
 
 def test_live_risk_separates_late_arrivals(spark, medium_dir):
     risks = stream_delay_risk(spark, medium_dir).toPandas()
-    messages, final = (run_sql(sql_for(name), medium_dir).to_pandas() for name in ("stream_flight_messages", "stream_flight_status"))
+    messages, final = (
+        run_sql(sql_for(name), medium_dir).to_pandas() for name in ("stream_flight_messages", "stream_flight_status")
+    )
     assert sorted(risks.message_id) == sorted(messages.message_id[messages.status == "scheduled"])
     arrived = risks.merge(final[final.status == "arrived"], on="flight_id")
     assert risks.risk.between(0, 1).all() and rank_auc(arrived.risk, arrived.arr_delay > 30) >= 0.55
@@ -84,17 +88,25 @@ def test_auc_counts_ties_half_and_needs_both_labels(spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_effects_match_the_exact_ridge_solution(spark, request, folder):
     flagged = Catalog(spark, request.getfixturevalue(folder)).flagged_flights
-    flights = flagged.where("bad_wx_flag = 1").selectExpr("carrier", "origin", "tail_std AS tail", "arr_delay").toPandas().dropna()
+    flights = flagged.where("bad_wx_flag = 1").selectExpr(
+        "carrier", "origin", "tail_std AS tail", "arr_delay"
+    ).toPandas().dropna()
     design = pd.get_dummies(flights[["carrier", "origin", "tail"]], prefix_sep=":", dtype=float)
-    exact = np.linalg.solve(design.T @ design + 50 * np.eye(design.shape[1]), design.T @ (flights.arr_delay - flights.arr_delay.mean()))
+    exact = np.linalg.solve(
+        design.T @ design + 50 * np.eye(design.shape[1]), design.T @ (flights.arr_delay - flights.arr_delay.mean())
+    )
     found = {f"{row.factor}:{row.member}": row for row in effects.delay_effects(flagged).collect()}
-    assert {name: row.effect_minutes for name, row in found.items()} == pytest.approx(dict(zip(design, exact)), abs=0.04)
+    assert {name: row.effect_minutes for name, row in found.items()} == pytest.approx(
+        dict(zip(design, exact)), abs=0.04
+    )
     assert {name: row.flights for name, row in found.items()} == design.sum().to_dict()
 
 
 def test_odds_zero_the_gradient_of_the_likelihood(spark, small_dir):
     flagged = Catalog(spark, small_dir).flagged_flights
-    flights = flagged.where("hour BETWEEN 0 AND 23").select("origin_score", "dest_score", "hour", "delayed").toPandas().fillna(0)
+    flights = flagged.where("hour BETWEEN 0 AND 23").select(
+        "origin_score", "dest_score", "hour", "delayed"
+    ).toPandas().fillna(0)
     design = np.column_stack([np.ones(len(flights)), flights.origin_score, flights.dest_score, flights.hour])
     fitted = odds.delay_odds(flagged).collect()
     predicted = 1 / (1 + np.exp(-design @ [math.log(row.odds_ratio) for row in fitted]))
@@ -116,8 +128,12 @@ def test_odds_zero_the_gradient_of_the_likelihood(spark, small_dir):
     ],
 )
 def test_odds_are_null_without_a_unique_finite_fit(spark, keep, has_fit):
-    cells = [(origin, dest, hour, late) for origin in (0, 1) for dest in (0, 1) for hour in (6, 7, 8) for late in (0, 1)]
-    flights = frame(spark, "origin_score int, dest_score int, hour int, late int", cells).selectExpr("*", "late = 1 AS delayed")
+    cells = [
+        (origin, dest, hour, late) for origin in (0, 1) for dest in (0, 1) for hour in (6, 7, 8) for late in (0, 1)
+    ]
+    flights = frame(spark, "origin_score int, dest_score int, hour int, late int", cells).selectExpr(
+        "*", "late = 1 AS delayed"
+    )
     assert [row.odds_ratio is not None for row in odds.delay_odds(flights.where(keep)).collect()] == [has_fit] * 4
 
 

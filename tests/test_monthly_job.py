@@ -96,7 +96,10 @@ def test_a_file_without_the_month_only_stops_a_strict_run(spark, tmp_path, out):
 def test_station_files_are_scored_and_bad_lines_quarantined(spark, raw, out):
     assert hourly_weather(spark, str(raw), out).count() == 9
     quarantined = spark.read.parquet(f"{out}/weather_lines/verdict=quarantined")
-    assert rows_of(quarantined, "file_name", "reason") == [("722190-13874-2023.gz", "bad_fields"), ("722950-23174-2023.gz", "bad_time")]
+    assert rows_of(quarantined, "file_name", "reason") == [
+        ("722190-13874-2023.gz", "bad_fields"),
+        ("722950-23174-2023.gz", "bad_time"),
+    ]
     assert spark.read.parquet(f"{out}/hourly_weather/year=2023/month=11").count() == 1
 
 

@@ -25,7 +25,9 @@ def test_enriching_neither_shuffles_flights_nor_runs_python(data):
         delay_features(data.flights, data.readings, data.aircraft, date(2024, 1, 1)),
     ]
     for result in results:
-        assert not re.search(r"Exchange (hash|range|Single)|Python|Arrow|NestedLoop|Cartesian", plan_of(result, "simple"))
+        assert not re.search(
+            r"Exchange (hash|range|Single)|Python|Arrow|NestedLoop|Cartesian", plan_of(result, "simple")
+        )
 
 
 def test_a_report_reads_only_its_columns_and_parses_each_date_once(data):

@@ -114,6 +114,23 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, flight_feed, out):
     assert alerts_after(message(6, 7, "diverted", 480)) == []
 
 
+@pytest.mark.parametrize("failing_table", ["alerts", "watched_flights"])
+def test_no_alert_is_lost_when_a_batch_fails_between_its_tables(spark, out, monkeypatch, failing_table):
+    def update(*rows):
+        flight_state.update_alerts(messages.valid_messages(frame(spark, "flight_feed", rows)), out)
+
+    def fail_at_one_table(table, rows, overwrite=PartitionedTable._overwrite):
+        assert not table.path.endswith(failing_table)
+        overwrite(table, rows)
+
+    update(message(1, 7, "departed", 0))
+    with monkeypatch.context() as patch, pytest.raises(AssertionError):
+        patch.setattr(PartitionedTable, "_overwrite", fail_at_one_table)
+        update(message(2, 8, "scheduled", 5000))
+    update(message(2, 8, "scheduled", 5000))
+    assert rows_of(flight_state.read_alerts(spark, out), "flight_id") == [(7,)]
+
+
 def test_a_status_batch_only_rewrites_the_days_of_its_flights(spark, out):
     table = flight_state.status_table(spark, out)
 
@@ -123,7 +140,10 @@ def test_a_status_batch_only_rewrites_the_days_of_its_flights(spark, out):
     upsert(message(1, 7, "scheduled", 0), message(2, 8, "scheduled", 2000))
     untouched = data_files(table.folder_of("2024-01-11"))
     upsert(message(3, 7, "arrived", 9000))
-    assert rows_of(table.read(), "flight_id", "status", "first_event_time") == [(7, "arrived", at(0)), (8, "scheduled", at(2000))]
+    assert rows_of(table.read(), "flight_id", "status", "first_event_time") == [
+        (7, "arrived", at(0)),
+        (8, "scheduled", at(2000)),
+    ]
     assert untouched and data_files(table.folder_of("2024-01-11")) == untouched
 
 
@@ -155,12 +175,23 @@ def test_tables_end_the_same_when_the_feeds_run_backwards(spark, odd_dir, flight
 @pytest.mark.parametrize("order", [1, -1], ids=["marketing first", "reporting first"])
 def test_a_reporting_archive_displaces_marketing_even_if_rejected(spark, tmp_path, out, order):
     sound = zipped({"a.csv": FLIGHTS})
-    marketing = [(f"m{month}.{volume}", "marketing", 2023, month, volume, sound) for month, volume in ((11, 1), (12, 1), (12, 2))]
+    marketing = [
+        (f"m{month}.{volume}", "marketing", 2023, month, volume, sound) for month, volume in ((11, 1), (12, 1), (12, 2))
+    ]
     # The first of these is deliberately not a ZIP file.
-    reporting = [("r11.1", "reporting", 2023, 11, 1, b"cut off"), ("r12.1", "reporting", 2023, 12, 1, sound), ("r12.2", "reporting", 2023, 12, 2, b"")]
+    reporting = [
+        ("r11.1", "reporting", 2023, 11, 1, b"cut off"),
+        ("r12.1", "reporting", 2023, 12, 1, sound),
+        ("r12.2", "reporting", 2023, 12, 2, b""),
+    ]
     feed = Feed(spark, str(tmp_path / "archives"), "flight_archives")
     deliveries = [frame(spark, "flight_archives", rows) for rows in (marketing, reporting)[::order]]
     replay(lambda: archives.start_archive_ingest(feed, out), {feed: deliveries})
 
-    assert rows_of(archives.flights_table(spark, out).read().groupBy("archive_name").count()) == [("m12.2", 8), ("r12.1", 8)]
-    assert rows_of(batch_log(spark, out, "rejected_archives").read(), "archive_name", "status") == [("r11.1", "corrupt")]
+    assert rows_of(archives.flights_table(spark, out).read().groupBy("archive_name").count()) == [
+        ("m12.2", 8),
+        ("r12.1", 8),
+    ]
+    assert rows_of(
+        batch_log(spark, out, "rejected_archives").read(), "archive_name", "status"
+    ) == [("r11.1", "corrupt")]
