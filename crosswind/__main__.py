@@ -13,7 +13,7 @@ from crosswind.catalog import Catalog
 from crosswind.errors import InputError
 from crosswind.functions.weather import CURRENT_RULE, LEGACY_RULE
 from crosswind.jobs.backfill import backfill
-from crosswind.jobs.monthly import MonthOptions, run_month_from_archives
+from crosswind.jobs.monthly import MonthOptions, run_month_from_archives, run_month_from_logs
 from crosswind.operators.resolve import airport_candidates, classify_requests
 from crosswind.plans import all_queries
 from crosswind.session import build_session
@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("month", type=int, choices=range(1, 13))
     month.add_argument("airport", nargs="?", default="ATL", help="a code or a town; it names the output")
     month.add_argument("--pick", type=int, default=1, help="which of a town's candidates to take, from 1")
+    month.add_argument("--from-logs", action="store_true", help="take flight_logs and write to OUT/enriched")
     month.add_argument("--only-airport", action="store_true", help="keep only the flights from or to the airport")
     month.add_argument("--utc", action="store_true", help="match weather at the true UTC hour of departure")
     month.add_argument("--legacy", action="store_true", help="rebuild an earlier output: unconverted wind, no aircraft")
@@ -72,7 +73,10 @@ def _run_month(arguments: argparse.Namespace) -> None:
         strict=arguments.strict,
         refresh_lookups=arguments.refresh,
     )
-    run = run_month_from_archives(data, arguments.year, arguments.month, label, arguments.out, options)
+    if arguments.from_logs:
+        run = run_month_from_logs(data, arguments.year, arguments.month, arguments.out, options)
+    else:
+        run = run_month_from_archives(data, arguments.year, arguments.month, label, arguments.out, options)
     print(f"{run.report}\nStored in {run.path}")
 
 

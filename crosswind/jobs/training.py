@@ -11,6 +11,8 @@ from crosswind.sources.storage import write_table
 
 log = logging.getLogger(__name__)
 
+SCORED_COLUMNS = ("row_ord", "carrier", "origin", "dest", "tail_std", "bad_wx_flag", "delayed", "risk")
+
 
 def train_and_score(features: DataFrame, out_dir: str) -> DataFrame:
     """Fit on the 'train' rows, and return the 'test' rows with the ``risk`` that the stored model gives them.
@@ -19,7 +21,8 @@ def train_and_score(features: DataFrame, out_dir: str) -> DataFrame:
     """
     features = write_table(features, f"{out_dir}/features")
     model = store_and_load(fit_delay_model(features.where("split = 'train'")), f"{out_dir}/model")
-    return write_table(with_risk(features.where("split = 'test'"), model), f"{out_dir}/scored_flights")
+    scored = with_risk(features.where("split = 'test'"), model).select(*SCORED_COLUMNS)
+    return write_table(scored, f"{out_dir}/scored_flights")
 
 
 def report_quality(scored: DataFrame, out_dir: str) -> float | None:

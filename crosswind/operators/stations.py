@@ -9,6 +9,8 @@ from crosswind.functions.codes import US_ICAO_PREFIX, airport_of_icao
 from crosswind.functions.text import to_decimal
 from crosswind.functions.times import parse_compact_date
 from crosswind.operators.nearest import nearest
+from crosswind.operators.periods import TILE, tiles_of_day, tiles_of_period
+from crosswind.sources.workspace import materialize
 
 # The ids that the station history lists for a station that has none.
 NO_USAF = "999999"
@@ -65,24 +67,19 @@ def stations_in_service(airport_days: DataFrame, history: DataFrame) -> DataFram
 
     A bound that is not a date is open. Among several stations in service, the last row wins.
     """
-    periods = (
-        station_candidates(history)
-        .withColumns({name: parse_compact_date(F.col(name)) for name in ("begin_date", "end_date")})
-        .groupBy("airport", "begin_date", "end_date")
-        .agg(*_of_last_row("usaf", "wban", "row_ord"))
-    )
-    day = F.col("flight_date")
-    in_service = day.between(F.coalesce("begin_date", day), F.coalesce("end_date", day))
-    ids = F.struct("usaf", "wban")
-    return (
-        airport_days.join(periods, "airport", "left")
+    days = materialize(airport_days.select("airport", "flight_date"))
+    candidates = station_candidates(history).join(days.select("airport").distinct(), "airport")
+    begin, end = (parse_compact_date(F.col(name)) for name in ("begin_date", "end_date"))
+    tiles = tiles_of_period(candidates, begin, end).groupBy("airport", *TILE)
+    serving = (
+        tiles_of_day(days, "flight_date")
+        .join(tiles.agg(*_of_last_row("usaf", "wban", "row_ord")), ["airport", *TILE], "left")
         .groupBy("airport", "flight_date")
-        .agg(
-            F.max_by(ids, F.when(in_service, F.col("row_ord"))).alias("serving"),
-            F.max_by(ids, "row_ord").alias("mapped"),
-        )
-        .select("airport", "flight_date", "serving.*", (~F.col("serving").eqNullSafe(F.col("mapped"))).alias("differs"))
+        .agg(*_of_last_row("usaf", "wban"))
     )
+    mapped = station_map(history).toDF("airport", "mapped_usaf", "mapped_wban")
+    differs = "NOT (usaf <=> mapped_usaf AND wban <=> mapped_wban) AS differs"
+    return serving.join(mapped, "airport", "left").selectExpr(*serving.columns, differs)
 
 
 def substitute_stations(

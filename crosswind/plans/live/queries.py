@@ -128,7 +128,7 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out_dir: str | None
     feed, published = _feed(data, out_dir, "flight_archives"), data.table("flight_archives")
     comes_first = F.col("dataset") == "marketing"
     deliveries = [published.where(comes_first), published.where(~comes_first)]
-    replay(lambda: archives.start_archive_ingest(feed, out_dir), {feed: deliveries})
+    replay(lambda: archives.start_archive_ingest(feed.stream(), out_dir), {feed: deliveries})
     stored = archives.flights_table(spark, out_dir).read().groupBy(*VOLUME, "archive_name")
     return stored.agg(flight_count(), F.count_if(is_delayed(F.col("arr_delay"))).alias("delayed_flights"))
 

@@ -27,7 +27,16 @@ _ARCHIVE_NAME = r"(?i)(reporting|marketing).*_([0-9]{4})_([0-9]{1,2})(?:_v([0-9]
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """List a folder of ZIP files as an archive table. Only the files that a job unpacks are opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _as_archives(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def stream_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ZIP files of a folder as a stream. Each must appear there whole, as it does when it is moved in."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_archives(spark.readStream.load(path, "binaryFile", schema, recursiveFileLookup=True))
+
+
+def _as_archives(listing: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     dataset, year, month, volume = (F.regexp_extract(name, _ARCHIVE_NAME, group) for group in range(1, 5))
     return listing.where(name.rlike(_ARCHIVE_NAME)).select(

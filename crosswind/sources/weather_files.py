@@ -28,9 +28,9 @@ _MOST_NAMES_IN_FILTER = 5_000
 
 
 def read_weather_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read all ``.gz`` files below a folder as ``file_name`` and ``line_text``."""
+    """Read all ``.gz`` files below a folder as lines. Spark does not number them, so ``line_no`` is null."""
     text = spark.read.text(path, pathGlobFilter="*.gz", recursiveFileLookup=True)
-    return text.select("_metadata.file_name", F.col("value").alias("line_text"))
+    return text.selectExpr("_metadata.file_name", "bigint(NULL) AS line_no", "value AS line_text")
 
 
 def lines_of_files(lines: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crosswind.jobs.ingest import ARCHIVE_MONTH
 from crosswind.sources.archives import VOLUME, Unpacked, choose_archives, unpack_archives
 from crosswind.sources.storage import PartitionedTable, write_table
-from crosswind.streaming.feeds import Feed
 from crosswind.streaming.sinks import batch_log, for_each_batch
 
 
@@ -40,8 +41,9 @@ def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
     table.clear_unfilled(wanted=unpacked.audit, written=table.rewrite(rows))
 
 
-def start_archive_ingest(feed: Feed, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``flights_table`` equal to what the batch ingest would give for all archives published so far."""
-    return for_each_batch(
-        feed.stream(), lambda batch, batch_id: merge_archives(batch, batch_id, out_dir), out_dir, every
-    )
+def start_archive_ingest(published: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``flights_table`` equal to what the batch ingest would give for all archives published so far.
+
+    ``published`` is a stream of archives, from a feed or from ``stream_archive_folder``.
+    """
+    return for_each_batch(published, partial(merge_archives, out_dir=out_dir), out_dir, every)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from crosswind.catalog import Catalog
 from crosswind.plans.sql import sql_for
+from crosswind.sources.archives import stream_archive_folder
 from crosswind.sources.storage import PartitionedTable
 from crosswind.streaming import archives, departures, flight_state, messages, weather
-from crosswind.streaming.feeds import Feed, in_order_of, replay, wait_for
+from crosswind.streaming.feeds import Feed, in_order_of, wait_for
 from crosswind.streaming.sinks import batch_log
 from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, settings, utc, zipped
 from tests.raw_month import FLIGHTS
@@ -175,23 +176,17 @@ def test_tables_end_the_same_when_the_feeds_run_backwards(spark, odd_dir, flight
 @pytest.mark.parametrize("order", [1, -1], ids=["marketing first", "reporting first"])
 def test_a_reporting_archive_displaces_marketing_even_if_rejected(spark, tmp_path, out, order):
     sound = zipped({"a.csv": FLIGHTS})
-    marketing = [
-        (f"m{month}.{volume}", "marketing", 2023, month, volume, sound) for month, volume in ((11, 1), (12, 1), (12, 2))
-    ]
+    marketing = dict.fromkeys(["marketing_2023_11.zip", "marketing_2023_12.zip", "marketing_2023_12_v2.zip"], sound)
     # The first of these is deliberately not a ZIP file.
-    reporting = [
-        ("r11.1", "reporting", 2023, 11, 1, b"cut off"),
-        ("r12.1", "reporting", 2023, 12, 1, sound),
-        ("r12.2", "reporting", 2023, 12, 2, b""),
-    ]
-    feed = Feed(spark, str(tmp_path / "archives"), "flight_archives")
-    deliveries = [frame(spark, "flight_archives", rows) for rows in (marketing, reporting)[::order]]
-    replay(lambda: archives.start_archive_ingest(feed, out), {feed: deliveries})
-
-    assert rows_of(archives.flights_table(spark, out).read().groupBy("archive_name").count()) == [
-        ("m12.2", 8),
-        ("r12.1", 8),
-    ]
-    assert rows_of(
-        batch_log(spark, out, "rejected_archives").read(), "archive_name", "status"
-    ) == [("r11.1", "corrupt")]
+    reporting = {"reporting_2023_11.zip": b"cut off", "reporting_2023_12.zip": sound, "reporting_2023_12_v2.zip": b""}
+    folder = tmp_path / "published"
+    folder.mkdir()
+    for delivery in (marketing, reporting)[::order]:
+        for name, content in delivery.items():
+            (folder / name).write_bytes(content)
+        wait_for(archives.start_archive_ingest(stream_archive_folder(spark, str(folder)), out))
+
+    stored = archives.flights_table(spark, out).read().groupBy("archive_name").count()
+    assert rows_of(stored) == [("marketing_2023_12_v2.zip", 8), ("reporting_2023_12.zip", 8)]
+    rejected = batch_log(spark, out, "rejected_archives").read()
+    assert rows_of(rejected, "archive_name", "status") == [("reporting_2023_11.zip", "corrupt")]
