@@ -12,6 +12,7 @@ from crosswind.catalog import Catalog
 from crosswind.functions.delays import in_bad_weather, is_delayed
 from crosswind.jobs.monthly import enriched_table, set_aside_undated, store_months
 from crosswind.operators.aircraft import UNKNOWN_MAKER
+from crosswind.session import concurrently
 from crosswind.sources import files
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,9 @@ def backfill(data: Catalog, out_dir: str, months_per_step: int = 12, stop_after:
     A month is recorded as complete only after its rows are in place, so a half-written one is replaced by
     the next run. ``stop_after`` ends the run after that many months, leaving the rest for later.
     """
-    flown = {row.month for row in data.flights.select("month").distinct().collect()}
-    pending = sorted(flown - completed_months(data, out_dir))[:stop_after]
-    set_aside_undated(data, out_dir)
+    months = data.flights.select("month").distinct()
+    flown, _ = concurrently(data.spark, months.collect, lambda: set_aside_undated(data, out_dir))
+    pending = sorted({row.month for row in flown} - completed_months(data, out_dir))[:stop_after]
     for first in range(0, len(pending), months_per_step):
         step = pending[first : first + months_per_step]
         store_months(data, step, out_dir)

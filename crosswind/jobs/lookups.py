@@ -24,6 +24,7 @@ def stored_station_map(data: Catalog, out_dir: str, refresh: bool = False) -> Da
 
 
 def aircraft_table(data: Catalog, out_dir: str) -> VersionedTable:
+    """Where the aircraft lookup is stored."""
     return VersionedTable(data.spark, f"{out_dir}/aircraft_lookup")
 
 

@@ -32,7 +32,8 @@ def merge_flight_load(records: DataFrame, out_dir: str) -> PartitionedTable:
     spark = records.sparkSession
     undated = with_year_month(undated_records(records), utc_date(F.col("loaded_at")))
     dated = dated_flights(records).withColumn("first_loaded_at", F.col("loaded_at")).select(*MERGED_COLUMNS)
-    table, set_aside = (PartitionedTable(spark, f"{out_dir}/{name}") for name in ("merged_flights", "undated_loads"))
+    table = PartitionedTable(spark, f"{out_dir}/merged_flights", files_per_partition=4)
+    set_aside = PartitionedTable(spark, f"{out_dir}/undated_loads", files_per_partition=1)
     concurrently(
         spark,
         lambda: table.merge(with_year_month(dated, F.col("flight_date")), _latest_records),

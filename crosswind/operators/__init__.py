@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They read no input paths and write no result tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They read no input paths and write no result tables. Those that iterate, or that use an intermediate result
+twice, compute it into the shared workspace when they are called; all others are lazy.
+"""

@@ -7,10 +7,11 @@ the shared folder, and only a few totals per step are fetched to decide whether
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crosswind.sources.workspace import checkpoint, join_strategy, materialize
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) ->
                 parent = parent[parent]
         return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -50,7 +51,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) ->
 
     passes = []
     while True:
-        roots = materialize(links.select("source", "target").mapInArrow(contract, "node bigint, root bigint"))
+        roots = materialize(links.select("source", "target").mapInArrow(shrink, "node bigint, root bigint"))
         lowest = roots.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(lowest)
         between_roots = roots.join(lowest, "node").where("root != component")
@@ -69,43 +70,48 @@ def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) ->
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node`` and ``score`` at the fixed point of PageRank over links with a ``weight``. Scores add up to 1.
 
-    Restarts, and the score of nodes without outgoing links, pass through one extra node, null. That makes
-    each step a single join and sum, with no global total to fetch in between.
+    ``links`` is read twice, so it should be cheap to scan.
     """
-    links = materialize(links.select("source", "target", "weight"))
-    nodes, found = checkpoint(
-        links.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, sent)")
-        .groupBy("node")
-        .agg(F.sum("sent").alias("sent")),
-        count=F.count("*"),
-    )
+    ends = links.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, sent)")
+    nodes, found = checkpoint(ends.groupBy("node").agg(F.sum("sent").alias("sent")), count=F.count("*"))
     even_share = 1 / max(found["count"], 1)
-    followed = links.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
-    # The extra node keeps half of what it holds; otherwise the walk could swing to and fro for a long time.
-    around_restart = nodes.selectExpr(
-        f"stack(3, node, NULL, if(sent > 0, 1 - {damping}D, 1D), NULL, node, {even_share / 2}D, node, node, 0D)"
-    ).union(nodes.limit(1).selectExpr("NULL", "NULL", "0.5D"))
-    moves = materialize(followed.union(around_restart))
+    moves = materialize(_random_walk(links, nodes, damping, even_share))
 
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     strategy = join_strategy(scores)
+    step = [F.expr("sum(share * score) AS score"), F.expr("max(if(source <=> target, score, 0)) AS before")]
+    progress = {"change": F.expr("sum(abs(score - before))"), "mass": F.expr("sum(if(node IS NULL, 0, score))")}
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                moves.join(scores.hint(strategy), F.expr("source <=> node"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.expr("sum(share * score) AS next"), F.expr("max(if(source <=> target, score, 0)) AS before"))
-                .withColumnRenamed("next", "score")
-            )
-        scores, found = checkpoint(
-            scores, change=F.expr("sum(abs(score - before))"), mass=F.expr("sum(if(node IS NULL, 0, score))")
-        )
+            scores = _sent_along(moves, scores, strategy).agg(*step)
+        scores, found = checkpoint(scores, **progress)
         if (found["change"] or 0) < tolerance:
             return scores.where("node IS NOT NULL").select("node", (F.col("score") / found["mass"]).alias("score"))
 
 
+def _random_walk(links: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` hands to each ``target`` in one step.
+
+    Restarts, and the score of nodes without outgoing links, pass through one extra node, null. That makes a step
+    a single join and sum, with no global total to fetch in between. The extra node keeps half of what it holds,
+    or the walk could swing to and fro for a long time. Every node's empty move to itself keeps it in the table.
+    """
+    followed = links.join(nodes.withColumnRenamed("node", "source"), "source")
+    moves = [
+        followed.select("source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")),
+        nodes.select("node", F.lit(None), F.when(F.col("sent") > 0, 1 - damping).otherwise(1.0)),
+        nodes.select(F.lit(None), "node", F.lit(even_share / 2)),
+        nodes.limit(1).select(F.lit(None), F.lit(None), F.lit(0.5)),
+        nodes.select("node", "node", F.lit(0.0)),
+    ]
+    return reduce(DataFrame.union, moves)
+
+
+def _sent_along(links: DataFrame, state: DataFrame, strategy: str) -> GroupedData:
+    """Each link with the state of its source, grouped by its target as the next state's ``node``."""
+    return links.join(state.hint(strategy), F.expr("source <=> node")).groupBy(F.expr("target AS node"))
+
+
 def best_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     """``node``, ``chance`` and ``previous`` for the likeliest path from the ``node`` of ``start`` to each other.
 
@@ -116,15 +122,14 @@ def best_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     stays = links.select("target").union(start.select("node")).distinct().selectExpr("target", "target", "1D")
     moves = materialize(moves.union(stays))
     strategy = join_strategy(moves.where("source = target"))
-    paths = start.selectExpr("node", "1D AS chance", "if(false, node, NULL) AS previous")
+    paths = materialize(start.selectExpr("node", "1D AS chance", "if(false, node, NULL) AS previous"))
     # Staying put wins ties, so a node only moves when a strictly better path reaches it.
     offer = F.expr(
         "struct(chance * step AS chance, source = target AS stayed, if(source = target, previous, source) AS previous)"
     )
     while True:
         for _ in range(_RELAXATIONS_PER_CHECKPOINT):
-            offers = moves.join(paths.hint(strategy), F.expr("source = node")).groupBy(F.col("target").alias("node"))
-            paths = offers.agg(F.max(offer).alias("best")).select("node", "best.*")
+            paths = _sent_along(moves, paths, strategy).agg(F.max(offer).alias("best")).select("node", "best.*")
         paths, found = checkpoint(paths, improved=F.count_if(~F.col("stayed")))
         if not found["improved"]:
             return paths.drop("stayed")
@@ -151,11 +156,12 @@ def solve_symmetric(matrix: DataFrame, right_side: DataFrame, residual_norm: flo
         "squared": F.expr("sum(product * product / diagonal)"),
     }
     while True:
-        rows = matrix.join(state.hint(strategy), F.expr("source = node")).groupBy(F.col("target").alias("node"))
-        state, dot = checkpoint(rows.agg(F.expr("sum(weight * direction) AS product"), *carried), **dot_products)
+        rows = _sent_along(matrix, state, strategy).agg(F.expr("sum(weight * direction) AS product"), *carried)
+        state, dot = checkpoint(rows, **dot_products)
         if (dot["norm"] or 0) <= residual_norm:
             return state.select("node", "solution")
         step = dot["scaled"] / dot["curvature"]
+        # The next residual's norm follows from this pass's dot products, which saves a second pass.
         turn = 1 + step * (step * dot["squared"] - 2 * dot["mixed"]) / dot["scaled"]
         if not np.isfinite([step, turn]).all():
             raise ArithmeticError("The system's values are too large to solve in double precision")

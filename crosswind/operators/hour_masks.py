@@ -21,6 +21,7 @@ _KEY = ("station", "block")
 
 
 def block_of(hour: Column | str) -> Column:
+    """The block that holds an epoch hour."""
     return F.shiftright(hour, 6)
 
 

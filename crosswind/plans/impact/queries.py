@@ -72,7 +72,9 @@ def tail_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """About how many aircraft left each airport in bad weather, per month and overall, from stored sketches."""
     sketches = fleet.aircraft_sketches(Catalog(spark, data_dir).flagged_flights)
-    table = PartitionedTable(spark, f"{out_dir or new_folder(spark, 'sketches')}/aircraft_sketches", gather=True)
+    table = PartitionedTable(
+        spark, f"{out_dir or new_folder(spark, 'sketches')}/aircraft_sketches", files_per_partition=1
+    )
     table.replace(with_year_month(sketches, F.col("month")))
     return fleet.distinct_aircraft(table.read())
 

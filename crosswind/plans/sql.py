@@ -17,6 +17,7 @@ def _files() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL can state the query's result; it cannot for archives, estimates and fitted models."""
     return name in _files()
 
 

@@ -35,7 +35,7 @@ def merge_flight_loads(
 def upsert_weather_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One stored row per airport and hour, in which the annual files replace the provisional live reports."""
     data = Catalog(spark, data_dir)
-    table = PartitionedTable(spark, f"{out_dir or new_folder(spark, 'hours')}/weather_hours")
+    table = PartitionedTable(spark, f"{out_dir or new_folder(spark, 'hours')}/weather_hours", files_per_partition=2)
     upserts.merge_weather_hours(table, _live_hours(data), "live")
     upserts.merge_weather_hours(table, data.readings, "file")
     return table.read().select("station", "ts_utc", "wx_score", "source", "live_score")

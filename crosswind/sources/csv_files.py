@@ -53,11 +53,14 @@ GLOBAL_REGISTER_HEADERS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a CSV file, or a folder of files with one header, as text columns.
 
-    Allowing line breaks inside quotes makes each file one task; turn that off to split very large files.
+    Allowing for line breaks inside quotes makes each file one task, so that is only done if a line leaves a
+    quote open.
     """
+    open_quote = F.pmod(F.length("value") - F.length(F.replace("value", F.lit('"'))), 2) == 1
+    quoted_line_breaks = not spark.read.text(path).where(open_quote).isEmpty()
     return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=quoted_line_breaks)
 
 
@@ -81,14 +84,15 @@ def select_by_header(
     return by_position.select("row_ord", *(values.get(field, absent).alias(field) for field in headers))
 
 
-def read_station_history(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_station_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read the station history. Only the ids, the country and the ICAO code are required."""
     optional = set(STATION_HEADERS) - {"usaf", "wban", "ctry", "icao"}
-    return select_by_header(scan_csv(spark, path, quoted_line_breaks), STATION_HEADERS, path, optional)
+    return select_by_header(scan_csv(spark, path), STATION_HEADERS, path, optional)
 
 
-def read_airport_codes(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_airport_codes(spark: SparkSession, path: str) -> DataFrame:
     """Read either layout of the airport list: one ``coordinates`` column, or one column for each degree value."""
-    table = scan_csv(spark, path, quoted_line_breaks)
+    table = scan_csv(spark, path)
     has_degrees = len(match_headers(table.columns, DEGREE_HEADERS)) == len(DEGREE_HEADERS)
     optional = {"ident", "coordinates"} if has_degrees else {"ident", *DEGREE_HEADERS}
     airports = select_by_header(table, {**AIRPORT_HEADERS, **DEGREE_HEADERS}, path, optional)
@@ -101,16 +105,19 @@ def read_airport_codes(spark: SparkSession, path: str, quoted_line_breaks: bool
     return completed.select(*AIRPORT_HEADERS)
 
 
-def read_airport_zones(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    return select_by_header(scan_csv(spark, path, quoted_line_breaks), ZONE_HEADERS, path).drop("row_ord")
+def read_airport_zones(spark: SparkSession, path: str) -> DataFrame:
+    """Read the list of airports' time zones."""
+    return select_by_header(scan_csv(spark, path), ZONE_HEADERS, path).drop("row_ord")
 
 
-def read_national_register(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    return _as_register(scan_csv(spark, path, quoted_line_breaks), NATIONAL_REGISTER_HEADERS, path)
+def read_national_register(spark: SparkSession, path: str) -> DataFrame:
+    """Read tail, model code and maker from the national aircraft register, wherever they stand."""
+    return _as_register(scan_csv(spark, path), NATIONAL_REGISTER_HEADERS, path)
 
 
-def read_global_register(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    return _as_register(scan_csv(spark, path, quoted_line_breaks), GLOBAL_REGISTER_HEADERS, path)
+def read_global_register(spark: SparkSession, path: str) -> DataFrame:
+    """Read tail, maker, model and type code from the global aircraft register, wherever they stand."""
+    return _as_register(scan_csv(spark, path), GLOBAL_REGISTER_HEADERS, path)
 
 
 def _as_register(table: DataFrame, headers: Mapping[str, Sequence[str]], source: str) -> DataFrame:
@@ -118,7 +125,7 @@ def _as_register(table: DataFrame, headers: Mapping[str, Sequence[str]], source:
     return register.withColumn("listed_on", F.col("listed_on").try_cast("date"))
 
 
-def read_flights(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """Read unzipped flight files that share one header layout as the nine typed flight fields."""
-    table = scan_csv(spark, path, quoted_line_breaks)
+    table = scan_csv(spark, path)
     return with_flight_types(select_by_header(table, FLIGHT_HEADERS, path).drop("row_ord"))

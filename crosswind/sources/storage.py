@@ -78,15 +78,16 @@ class VersionedTable:
 class PartitionedTable:
     """A table that changes a few partitions at a time and leaves the files of all others alone.
 
-    A task writes one file for each partition that it has rows for. Where partitions are many and small, as
-    days are, ``gather`` brings each one's rows together first; a large one is still written by many tasks.
+    A task writes one file for each partition that it has rows for, which suits rows that come roughly in time
+    order. For others, ``files_per_partition`` gathers each partition's rows into that many tasks first; adaptive
+    execution still splits a large partition among more.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = YEAR_MONTH
     sort_by: tuple[str, ...] = ()
-    gather: bool = False
+    files_per_partition: int | None = None
 
     def exists(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}")
@@ -160,7 +161,10 @@ class PartitionedTable:
         return f"{self.path}/_pending/rows"
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
+        if not self.files_per_partition:
+            return rows
+        dealt = rows.withColumn("file_number", F.pmod(F.hash(*rows.columns), self.files_per_partition))
+        return dealt.hint("rebalance", *self.partition_by, "file_number").drop("file_number")
 
     def _finish_rewrite(self) -> None:
         state = f"{self._pending}.state"

@@ -15,6 +15,7 @@ from crosswind.streaming.sinks import batch_log, for_each_batch
 
 
 def flights_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """The flights of each volume's current pick, by month."""
     return PartitionedTable(spark, f"{out_dir}/flights", ARCHIVE_MONTH)
 
 

@@ -80,6 +80,7 @@ class Feed:
 
 
 def is_timely(happened_at: str) -> Column:
+    """Whether a message was sent soon enough after the time in the named column."""
     return F.col("sent_at") <= plus_minutes(F.col(happened_at), TIMELY_MINUTES)
 
 

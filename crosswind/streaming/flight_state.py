@@ -38,7 +38,7 @@ OVERDUE_AFTER_MINUTES = 8 * 60
 
 
 def _by_day(spark: SparkSession, out_dir: str, table: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{out_dir}/{table}", ("day",), sort_by=("flight_id",), gather=True)
+    return PartitionedTable(spark, f"{out_dir}/{table}", ("day",), sort_by=("flight_id",), files_per_partition=1)
 
 
 def _filed_by_first_day(
@@ -55,6 +55,7 @@ def _filed_by_first_day(
 
 
 def status_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """One row per flight, with its current message."""
     return _by_day(spark, out_dir, "flight_status")
 
 

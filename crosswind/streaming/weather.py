@@ -42,7 +42,10 @@ def live_hours(standing: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def hours_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{out_dir}/weather_hours", ("day",), sort_by=("station", "ts_utc"), gather=True)
+    """The ``live_hours`` of all reports so far, by UTC day."""
+    return PartitionedTable(
+        spark, f"{out_dir}/weather_hours", ("day",), sort_by=("station", "ts_utc"), files_per_partition=1
+    )
 
 
 def start_weather_hours(
@@ -53,7 +56,7 @@ def start_weather_hours(
     A correction counts however late it comes and may lower a score, so the standing reports are stored as
     well, and the hours of each day that a batch touches are derived from them again.
     """
-    reports = PartitionedTable(feed.spark, f"{out_dir}/standing_reports", ("day",), gather=True)
+    reports = PartitionedTable(feed.spark, f"{out_dir}/standing_reports", ("day",), files_per_partition=1)
 
     def store(batch: DataFrame, _: int) -> None:
         touched_days = reports.merge(batch, standing_reports)

@@ -41,7 +41,7 @@ def test_row_order_survives_splitting_a_csv_file(spark, tmp_path):
     path = tmp_path / "history.csv"
     path.write_text("USAF,WBAN,CTRY,ICAO\n" + "".join(f"{9000 - row},1,US,KA{row % 7}\n" for row in range(7000)))
     with settings(spark, files_maxPartitionBytes="4096"):
-        history = csv_files.read_station_history(spark, str(path), quoted_line_breaks=False)
+        history = csv_files.read_station_history(spark, str(path))
         assert history.selectExpr("spark_partition_id()").distinct().count() > 10
         assert rows_of(station_map(history)) == [(f"A{last % 7}", 9000 - last, 1) for last in range(6993, 7000)]
 
