@@ -54,6 +54,8 @@ def best_towns(texts: pa.Table, towns: pa.Table, count: int, exact_from: float)
 
 
 class _Search:
+    """A block's texts and a shard's towns as character codes, with the towns indexed by their characters."""
+
     def __init__(self, texts: pa.Table, towns: pa.Table):
         columns = [texts["text"], texts["sorted_words"], towns["town"], towns["sorted_words"]]
         strings = [string for column in columns for string in column.to_pylist()]
@@ -72,6 +74,7 @@ class _Search:
         self.postings = {token: np.array(town_rows) for token, town_rows in postings.items()}
 
     def best(self, texts: np.ndarray, count: int, exact_from: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text row, town row and score of the winners for some rows of the texts."""
         shared = np.stack([self._shared_characters(self.text_strings[text]) for text in texts])
         text_length = self.text.length[texts, None]
         longer, shorter = np.maximum(text_length, self.town.length), np.minimum(text_length, self.town.length)
@@ -92,13 +95,16 @@ class _Search:
                 scores[rows, towns] = np.maximum(scores[rows, towns], np.floor(exact * 1e6 + 0.5) / 1e6)
             return np.maximum(_nth_highest(scores, count), exact_from) - _ROUNDING_ALLOWANCE
 
+        # The most promising towns set a first mark. How many are tried affects only the speed.
         needed = score(_highest(whole_bound + slice_bound, 3 * count + 8), 0)
+        # A long string shares characters with nearly everything, so the slice bounds still in reach are tightened.
         rows, towns = np.nonzero((slice_bound >= needed) & (slice_bound > scores))
         contenders = self.text.take(texts[rows]), self.town.take(towns)
         slice_bound[rows, towns] = SLICE_WEIGHT * _substring_similarity(self.codes, *contenders)
         needed = score(_highest(slice_bound, 2 * count), needed)
         score(True, needed)
 
+        # Towns are in tie order, so the places that are left go to the first of those tied for the last one.
         last_place = _nth_highest(scores, count)
         ahead, tied = scores > last_place, scores == last_place
         places_left = count - ahead.sum(axis=1, keepdims=True)
@@ -114,6 +120,7 @@ class _Search:
 
 
 def _character_tokens(string: str) -> list[tuple[str, int]]:
+    """Each character with the number of its occurrence, so that repeats are shared only as often as both have them."""
     return [(character, nth) for character, times in Counter(string).items() for nth in range(times)]
 
 
@@ -169,6 +176,8 @@ def _edit_distances(codes: np.ndarray, shorter: Spans, longer: Spans, anywhere:
         alike = np.flatnonzero(shapes == shape)
         height, width = shorter.length[alike[0]], longer.length[alike].max()
         columns = np.arange(width + 1, dtype=np.min_scalar_type(-width - 2))[:, None]
+        # A match that may begin anywhere never gains from more insertions than it has characters.
+        shifts = 1 << np.arange(int(height if anywhere else width).bit_length())
         for pairs in np.array_split(alike, 1 + len(alike) * width // (_CELLS_AT_A_TIME // 4)):
             across = codes.take(longer.start[pairs] + columns[:-1], mode="clip")
             # Each cell holds its distance minus its column, which makes insertions a running minimum.
@@ -177,7 +186,7 @@ def _edit_distances(codes: np.ndarray, shorter: Spans, longer: Spans, anywhere:
                 substituted = row[:-1] - (across == down)
                 row += 1
                 np.minimum(row[1:], substituted, out=row[1:])
-                for shift in 1 << np.arange(int(width).bit_length()):
+                for shift in shifts:
                     row[shift:] = np.minimum(row[shift:], row[:-shift])
             may_end = columns <= longer.length[pairs] if anywhere else columns == longer.length[pairs]
             distances[pairs] = np.where(may_end, row + columns, columns[-1]).min(axis=0)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.catalog import Catalog
+from crosswind.errors import InputError
 from crosswind.functions.delays import flight_count, is_delayed
 from crosswind.jobs.lookups import aircraft_table, stored_aircraft_lookup, stored_station_map
 from crosswind.models.classifier import SCHEDULE_TERMS, fit_delay_model
 from crosswind.models.features import SCHEDULE_FEATURES, with_schedule_features
 from crosswind.plans.modelling.queries import DEFAULT_TEST_FROM
+from crosswind.sources import files
 from crosswind.sources.archives import VOLUME
 from crosswind.sources.storage import VersionedTable
 from crosswind.sources.workspace import materialize, new_folder
@@ -28,6 +30,8 @@ from crosswind.streaming.sinks import batch_log
 
 
 def _setup(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Catalog, str]:
+    if out_dir and files.exists(spark, f"{out_dir}/feeds"):
+        raise InputError(f"{out_dir} holds an earlier replay; a second one would deliver every row again")
     return Catalog(spark, data_dir), out_dir or new_folder(spark, "stream")
 
 

@@ -5,7 +5,6 @@ What is written there survives the loss of any executor, which cached blocks and
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 
+from crosswind.session import is_local
 from crosswind.sources import files
 
 # The most memory that a lookup may take on each executor.
@@ -29,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="crosswind-")
     checkpoints = context.getCheckpointDir()

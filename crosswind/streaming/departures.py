@@ -24,6 +24,9 @@ from crosswind.streaming.messages import valid_messages
 from crosswind.streaming.sinks import append_to, has_run_before
 from crosswind.streaming.weather import scored_reports
 
+# A live batch holds about one hour, so a hub's share of it is dealt out over this many join keys.
+_SALTS = 4
+
 
 def _hourly_cover(weather: Feed, stations: DataFrame, rule: WeatherRule) -> DataFrame:
     """Per airport and hour, in microseconds: from when its own reports cover it, and until when the last hour's do."""
@@ -55,12 +58,14 @@ def departures_with_weather(
     ends = flight_ends(departures).select(
         *fields, "flight_end", "airport", F.window("event_time", "1 hour"), F.unix_micros("event_time").alias("left_at")
     )
+    salted = ends.withColumn("salt", F.pmod(F.hash("message_id"), _SALTS))
+    cover = _hourly_cover(weather, stations, rule).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     score = F.expr(
         "CASE WHEN left_at >= bad_from OR left_at <= bad_until THEN 1"
         " WHEN left_at >= known_from OR left_at <= known_until THEN 0 END"
     )
     return (
-        ends.join(_hourly_cover(weather, stations, rule), ["airport", "window"], "left")
+        salted.join(cover, ["airport", "window", "salt"], "left")
         .groupBy("window", *fields, "left_at")
         .agg(*(F.max(F.when(F.col("flight_end") == end, score)).alias(f"{end}_score") for end in ENDS))
         .withColumns(

@@ -2,6 +2,7 @@
 
 import gzip
 
+import pandas as pd
 import pytest
 
 from crosswind.__main__ import main
@@ -14,7 +15,7 @@ from crosswind.plans.ingest.queries import hourly_weather, ingest_flight_archive
 from crosswind.plans.monthly.queries import monthly_job_from_raw_files
 from crosswind.plans.sql import sql_for
 from crosswind.sources.schemas import FLIGHT_FIELDS
-from tests.helpers import assert_same_rows, rows_of, run_sql, zipped
+from tests.helpers import assert_same_rows, data_files, rows_of, run_sql, zipped
 from tests.raw_month import WEATHER, write_raw_month
 
 NOVEMBER_ONLY = "2023 11 01 00\n"
@@ -103,6 +104,12 @@ def test_station_files_are_scored_and_bad_lines_quarantined(spark, raw, out):
     assert spark.read.parquet(f"{out}/hourly_weather/year=2023/month=11").count() == 1
 
 
+def test_stored_weather_has_each_station_in_time_order(spark, odd_dir, out):
+    hourly_weather(spark, odd_dir, out)
+    december = pd.concat(map(pd.read_parquet, data_files(f"{out}/hourly_weather/year=2023/month=12")))
+    assert december.set_index(["station", "ts_utc"]).index.is_monotonic_increasing
+
+
 def test_command_line_resolves_a_town(spark, raw, out, capsys, monkeypatch):
     monkeypatch.setattr("crosswind.__main__.build_session", lambda: spark)
     folders = ["--data", str(raw), "--out", out]

@@ -1,8 +1,8 @@
 """Result tables and the shared workspace, including stops at the worst moments."""
 
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -56,14 +56,20 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, out, monkeypatch):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(name.startswith(shared) for name in workspace.materialize(spark.range(3)).inputFiles())
+    shared = urlparse(workspace.shared_root(spark)).path
+    assert all(urlparse(name).path.startswith(shared) for name in workspace.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_never_gets_a_temporary_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    def root(master, conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        return workspace.shared_root(SimpleNamespace(sparkContext=context, conf=conf))
+
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert root("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}) == "hdfs:///shared"
+    assert root("local[2]", {}).startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        root("yarn", {})
 
 
 def test_a_lookup_is_only_broadcast_while_its_values_are_small(spark, monkeypatch):

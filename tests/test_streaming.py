@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crosswind.catalog import Catalog
+from crosswind.errors import InputError
+from crosswind.plans.live.queries import stream_running_crosstab
 from crosswind.plans.sql import sql_for
 from crosswind.sources.archives import stream_archive_folder
 from crosswind.sources.storage import PartitionedTable
@@ -70,6 +72,23 @@ def test_a_batch_that_fails_half_way_is_stored_once(spark, flight_feed, out, mon
     assert rows_of(quarantine, "message_id", "reason") == [(2, "no_flight_id"), (3, "unknown_status")]
 
 
+def test_a_replay_refuses_a_folder_that_it_has_delivered_to(spark, odd_dir, out):
+    deliver(Feed(spark, f"{out}/feeds/flight_logs", "flight_logs"))
+    with pytest.raises(InputError, match="earlier replay"):
+        stream_running_crosstab(spark, odd_dir, out)
+
+
+def test_a_running_job_picks_up_new_deliveries(spark, flight_feed, out):
+    query = flight_state.start_flight_status(flight_feed, out, every="100 milliseconds")
+    try:
+        for number, status in enumerate(["departed", "arrived"]):
+            deliver(flight_feed, message(number, 7, status, number))
+            query.processAllAvailable()
+            assert rows_of(flight_state.status_table(spark, out).read(), "status") == [(status,)]
+    finally:
+        query.stop()
+
+
 def test_an_episode_is_stored_once_it_has_ended(spark, weather_feed, out):
     def stored():
         wait_for(weather.start_episodes(weather_feed, out))
