@@ -6,38 +6,50 @@ the shared folder, and only a few totals per step are fetched to decide whether
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from crosswind.sources.workspace import checkpoint, join_strategy, materialize
+from crosswind.sources.workspace import checkpoint, join_strategy, lookup_table, materialize, measured
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STEPS_PER_CHECKPOINT = 6
 _RELAXATIONS_PER_CHECKPOINT = 3
 
 
+def local_components(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links that one task holds, and the lowest node that these links connect each of them to."""
+    nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
+    sources, targets = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while (parent[sources] != parent[targets]).any():
+        left, right = parent[sources], parent[targets]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return nodes, nodes[parent]
+
+
 def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) -> DataFrame:
     """``node`` and ``component``, the lowest node it is connected to, for every bigint node that has a link.
 
     Each pass shrinks every chunk of links to one root per local component. Nodes that turn up under two
-    roots link those roots in the next pass, until no links are left.
+    roots link those roots in the next pass, until no links are left. Later passes deal their links out in
+    ranges of about ``links_per_chunk``, so that every task has enough of them to shrink.
     """
 
     def local_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        chunk = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in chunk.columns]), return_inverse=True)
-        sources, targets = ends.reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (parent[sources] != parent[targets]).any():
-            left, right = parent[sources], parent[targets]
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        return pa.record_batch({"node": nodes, "root": nodes[parent]})
+        ends = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        return pa.record_batch(list(local_components(*ends)), ["node", "root"])
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
@@ -51,18 +63,22 @@ def connected_components(links: DataFrame, links_per_chunk: int = 1_000_000) ->
 
     passes = []
     while True:
-        roots = materialize(links.select("source", "target").mapInArrow(shrink, "node bigint, root bigint"))
-        lowest = roots.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(lowest)
-        between_roots = roots.join(lowest, "node").where("root != component")
-        links = materialize(between_roots.selectExpr("root AS source", "component AS target").distinct())
-        if links.isEmpty():
+        roots = links.select("source", "target").mapInArrow(shrink, "node bigint, root bigint")
+        # A node has at most one root per chunk, so this window never sees a hot key.
+        by_root = Window.partitionBy("node").orderBy("root")
+        roots, found = measured(
+            roots.withColumn("component", F.first("root").over(by_root)),
+            open=F.count(F.when(F.expr("root != component"), 1)),
+        )
+        passes.append(roots.select("node", "component").distinct())
+        if not found["open"]:
             break
-        links = links.orderBy("source", "target")
+        links = roots.where("root != component").selectExpr("root AS source", "component AS target").distinct()
+        links = links.orderBy("source", "target").coalesce(math.ceil(found["open"] / links_per_chunk))
 
     components = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(materialize(components.toDF("component", "merged_into")), "component", "left")
+        merged = earlier.join(lookup_table(components.toDF("component", "merged_into")), "component", "left")
         components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return components
 

@@ -10,8 +10,9 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
 
 from crosswind.session import is_local
 from crosswind.sources import files
@@ -54,13 +55,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and return them with the named aggregates, which are taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the right side of a lookup join, and choose the join by its measured size.
 
     Join the result as it is: the choice would outlive a step that adds rows.
     """
-    stored = materialize(rows)
-    return stored.hint(join_strategy(stored))
+    stored, found = measured(rows, size=_hashed_bytes(rows))
+    return stored.hint(_strategy(rows.sparkSession, found["size"]))
 
 
 def join_strategy(stored: DataFrame) -> str:
@@ -69,16 +77,22 @@ def join_strategy(stored: DataFrame) -> str:
     A small lookup is broadcast, so the large side is never shuffled. A larger one is joined by sort and merge,
     where adaptive execution splits the hot keys. A session that has turned broadcasts off gets none.
     """
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return "merge"
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_value_bytes, stored.schema.fields)])
-    size = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()[0][0]
-    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
+    return _strategy(stored.sparkSession, stored.select(_hashed_bytes(stored)).collect()[0][0])
+
+
+def _strategy(spark: SparkSession, size: int) -> str:
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return "broadcast" if allowed and size <= BROADCAST_LIMIT_BYTES else "merge"
+
+
+def _hashed_bytes(rows: DataFrame) -> Column:
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_value_bytes, rows.schema.fields)])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def _value_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16 + zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
     if type(field.dataType) in _ENTRY_BYTES:
         return f"32 + {_ENTRY_BYTES[type(field.dataType)]}L * greatest(size(`{field.name}`), 0)"
     return "8"
