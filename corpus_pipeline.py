@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosswind.llm.decontamination import remove_contaminated
 from crosswind.llm.near_duplicates import Similarity, remove_near_duplicates
-from crosswind.llm.pieces import decode_pieces, encode_pieces
+from crosswind.llm.pieces import encode_pieces
 from crosswind.llm.pseudonyms import pseudonymize
 from crosswind.llm.quality import fit_quality_classifier, remove_poor_documents
 from crosswind.llm.queries import PIECE_MODEL, corpus_table, document_site, pseudonym_secret
@@ -43,8 +43,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's piece ids with their byte spans, and whether the ids decode to the text. Null has no pieces."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = decode_pieces(encode_pieces(docs, model), model)
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True)
     summary = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": F.col("decoded") == F.coalesce("text", F.lit(""))}
     return encoded.withColumns(summary).drop("decoded")
 

@@ -35,16 +35,23 @@ _BPE = 2
 _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """Add ``ids``, the library's ids for the whole ``text``, and each piece's span as ``starts`` and ``ends``.
 
     A span is a half-open range of bytes in the original UTF-8 text. Where one character or rule gives several pieces,
     the last has the span and the others are empty. There are no begin or end ids. Null and empty texts give empty
     lists. Every row is encoded by itself, so repeated rows and null ids pass through.
+
+    With ``decode``, the ids are turned back into the text ``decoded`` at once, which saves ``decode_pieces`` a pass.
     """
     model = share(docs.sparkSession, PieceModel(Path(model_path).read_bytes()))
-    schema = "ids array<int>, starts array<int>, ends array<int>"
-    return annotate(docs, valid_text(), schema, lambda texts: model.value.encode(texts))
+
+    def encode(texts: pa.Array) -> Columns:
+        encoded = model.value.encode(texts)
+        return {**encoded, "decoded": model.value.decode(encoded["ids"])} if decode else encoded
+
+    schema = "ids array<int>, starts array<int>, ends array<int>" + (", decoded string" if decode else "")
+    return annotate(docs, valid_text(), schema, encode)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -90,7 +97,7 @@ class PieceModel:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(partial(self._segmenter.encode, num_threads=1))
+        return WordCache(partial(self._segmenter.encode, num_threads=1), capacity=170_000)
 
     def encode(self, texts: pa.Array) -> Columns:
         normalized, alignments = zip(*map(self._normalize, Ragged.of_bytes(texts)))

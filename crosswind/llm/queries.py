@@ -11,7 +11,7 @@ from crosswind.llm.decontamination import find_contamination
 from crosswind.llm.language import fit_languages, identify_languages
 from crosswind.llm.main_text import extract_main_text
 from crosswind.llm.near_duplicates import Similarity, near_duplicate_groups
-from crosswind.llm.pieces import decode_pieces, encode_pieces
+from crosswind.llm.pieces import encode_pieces
 from crosswind.llm.pseudonyms import pseudonymize
 from crosswind.llm.quality import fit_quality_classifier, host_of, path_of, score_quality
 from crosswind.llm.sharding import assign_shards
@@ -48,14 +48,14 @@ def pseudonym_secret(spark: SparkSession) -> str:
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of pieces, digests of its ids and of their decoding, and the bytes that they span."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), model)
+    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), model, decode=True)
     spanned = F.zeroifnull(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0)).cast("bigint")
-    return decode_pieces(encoded.select("doc_id", "ids", spanned.alias("spanned_bytes")), model).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "spanned_bytes",
+        spanned.alias("spanned_bytes"),
     )
 
 

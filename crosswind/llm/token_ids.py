@@ -45,7 +45,7 @@ class TokenEncoder:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode)
+        return WordCache(self._encode, capacity=690_000)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text is an empty one."""

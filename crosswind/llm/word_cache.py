@@ -12,7 +12,6 @@ import pyarrow as pa
 from crosswind.errors import InputError
 from crosswind.llm.ragged import Ragged
 
-_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 4096
 
@@ -26,10 +25,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Remembers the ids of a bounded number of short words. All others are encoded whenever they turn up."""
+    """Remembers the ids of up to ``capacity`` short words. All others are encoded whenever they turn up."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, words: pa.Array, text_offsets: np.ndarray) -> Ragged:
@@ -42,7 +41,7 @@ class WordCache:
             places = missing[first : first + _WORDS_PER_CALL]
             for place, ids in zip(places, self._encode([distinct[place].decode() for place in places])):
                 packed[place] = array("i", ids).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(distinct[place]) <= _LONGEST_REMEMBERED_BYTES:
+                if len(self._known) < self._capacity and len(distinct[place]) <= _LONGEST_REMEMBERED_BYTES:
                     self._known[distinct[place]] = packed[place]
 
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
