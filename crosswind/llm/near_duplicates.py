@@ -8,7 +8,7 @@
    What is still large on the last level is cut into tiles. Documents of one group are never compared again.
 5. Wherever signatures agree well enough, the full sets are compared, block against block.
 
-Tasks pass on spanning links and the names of documents to compare, never all pairs, and none holds more than two
+Tasks pass on spanning links and bit masks of the documents to compare, never all pairs, and none holds more than two
 blocks. The work is only quadratic among many distinct documents that all stay just below the threshold.
 """
 
@@ -32,6 +32,7 @@ from crosswind.sources.workspace import lookup_table, materialize, measured
 
 _BLOCK_SHINGLES = 500_000
 _GLANCE_TOKENS = 32
+_SEATS = 64
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -183,12 +184,17 @@ def _leaves(paths: DataFrame, members: DataFrame, forest: Forest, leaf_size: int
 
 
 def _compare_leaves(leaves: DataFrame, members: DataFrame, forest: Forest, similarity: Similarity) -> DataFrame:
-    """Compare all signatures within each leaf. Both sides of a likely pair go to the ``tile`` of their two blocks."""
+    """Compare all signatures within each leaf. Both sides of a likely pair go to the ``tile`` of their two blocks.
+
+    The same documents are asked for by many leaves. So each has one of 64 seats in its block, and a task only reports
+    which seats of a block a tile needs. Documents that share a seat with a wanted one are compared too.
+    """
     least_agreement = forest.least_agreement
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         batch = batch.sort_by([("leaf", "ascending"), ("settled", "ascending")])
-        doc_id, label, block, size = (batch[name].to_numpy() for name in ("doc_id", "label", "block", "n_shingles"))
+        seat, label, size = (batch[name].to_numpy() for name in ("seat", "label", "n_shingles"))
+        blocks, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
         tokens = Ragged.of_bytes(batch["signature"]).values.view(np.uint16).reshape(-1, TOKENS)
         leaf_end = np.repeat(offsets[1:], np.diff(offsets))
         open_rows, distance, wanted = np.flatnonzero(~batch["settled"].to_numpy(zero_copy_only=False)), 1, []
@@ -197,14 +203,19 @@ def _compare_leaves(leaves: DataFrame, members: DataFrame, forest: Forest, simil
             sizes_allow = similarity.reached(np.minimum(size[left], size[right]), np.maximum(size[left], size[right]))
             left = left[sizes_allow & (label[left] != label[right]) & (block[left] != block[right])]
             left = left[(tokens[left] == tokens[left + distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
-            tile = block[left] ^ block[left + distance]
-            wanted += [pa.table({"tile": tile, "doc_id": doc_id[side]}) for side in (left, left + distance)]
+            for own, other in ((left, left + distance), (left + distance, left)):
+                wanted.append((block[own] * len(blocks) + block[other]) * _SEATS + seat[own])
             distance += 1
         if wanted:
-            distinct = pa.concat_tables(wanted).group_by(["tile", "doc_id"], use_threads=False).aggregate([])
-            yield {name: distinct[name].to_numpy() for name in ("tile", "doc_id")}
-
-    return map_groups(leaves.join(members.drop("pivots"), "doc_id"), "leaf", "tile bigint, doc_id bigint", compare)
+            meetings, taken = np.divmod(np.unique(np.concatenate(wanted)), _SEATS)
+            meetings, firsts = np.unique(meetings, return_index=True)
+            own, other = (blocks[side] for side in np.divmod(meetings, len(blocks)))
+            yield {"tile": own ^ other, "block": own, "seats": np.bitwise_or.reduceat(1 << taken, firsts)}
+
+    seated = members.drop("pivots").withColumn("seat", F.pmod(F.hash("doc_id"), F.lit(_SEATS)))
+    wanted = map_groups(leaves.join(seated, "doc_id"), "leaf", "tile bigint, block bigint, seats bigint", compare)
+    wanted = wanted.groupBy("tile", "block").agg(F.bit_or("seats").alias("seats"))
+    return seated.join(wanted, "block").where(F.bit_get("seats", "seat") == 1).select("tile", "doc_id")
 
 
 def _confirm(wanted: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
