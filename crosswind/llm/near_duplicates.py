@@ -235,7 +235,8 @@ def _confirm(wanted: DataFrame, docs: DataFrame, similarity: Similarity) -> Data
             yield {"source": nodes[nodes != roots], "target": roots[nodes != roots]}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text()).join(lookup_table(wanted.distinct()), "doc_id")
-    return map_groups(texts.repartition("tile").distinct(), "tile", "source bigint, target bigint", confirm)
+    links = map_groups(texts.repartition("tile").distinct(), "tile", "source bigint, target bigint", confirm)
+    return materialize(links)
 
 
 def _similar_pairs(sets: Ragged, similarity: Similarity) -> np.ndarray:

@@ -18,9 +18,17 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send tasks 4 MB at a time, unless the session has its own limit. Spark's default holds far more memory."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
@@ -41,6 +49,7 @@ def annotate(
     rows: DataFrame, text: Column, schema: str, compute: Callable[[pa.Array], Columns], chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` works out for a chunk of texts. Only the texts leave the JVM."""
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -64,6 +73,7 @@ def on_text_alone(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
 
 def map_batches(rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterator[Columns]]) -> DataFrame:
     """Replace every batch of rows by the rows that ``compute`` yields for it."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches):
@@ -80,6 +90,7 @@ def map_groups(
     This suits millions of small groups, where a call per group would cost more than the work. ``key`` is a bigint
     column without nulls, and the caller must have bounded the size of a group.
     """
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def whole_groups(batches):
