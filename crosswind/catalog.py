@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,28 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswind.errors import InputError
 from crosswind.functions.weather import CURRENT_RULE, WeatherRule
 from crosswind.operators import aircraft, airports, enrich, flights, hour_masks, stations, weather
-from crosswind.sources.inputs import read_table
-from crosswind.sources.workspace import lookup_table
+from crosswind.sources import files
+from crosswind.sources.inputs import read_table, table_path
+from crosswind.sources.storage import VersionedTable
+from crosswind.sources.workspace import join_strategy, lookup_table
 
 log = logging.getLogger(__name__)
 
+# If this setting names a folder, packed weather is kept there and reused for as long as its inputs and rule stay.
+WEATHER_STORE_SETTING = "spark.crosswind.weather.store"
+
 
 @dataclass(frozen=True)
 class Catalog:
-    """The inputs below ``data_dir``, scored by ``rule``. ``elsewhere`` names other folders for single tables."""
+    """The inputs below ``data_dir``, scored by ``rule``. ``elsewhere`` names other folders for single tables.
+
+    ``multi_line`` names the CSV tables whose quoted fields may span lines, and ``longitude_first`` tells the order of
+    the airports' coordinates.
+    """
 
     spark: SparkSession
     data_dir: str
     rule: WeatherRule = CURRENT_RULE
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    multi_line: Collection[str] = ()
+    longitude_first: bool = True
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.elsewhere.get(name, self.data_dir), name)
+        return read_table(self.spark, self.elsewhere.get(name, self.data_dir), name, name in self.multi_line)
+
+    def stamp(self, name: str) -> str:
+        """A text that changes whenever a table is loaded anew."""
+        return files.stamp(self.spark, table_path(self.spark, self.elsewhere.get(name, self.data_dir), name))
 
     @cached_property
     def airports(self) -> DataFrame:
         """The airports that a town search can return."""
-        return airports.airport_list(self.table("airport_codes"))
+        return airports.airport_list(self.table("airport_codes"), self.longitude_first)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -68,12 +84,21 @@ class Catalog:
     @cached_property
     def weather_lookup(self) -> DataFrame:
         """``weather_masks``, computed now and ready to be joined to flights."""
-        return lookup_table(self.weather_masks)
+        return self._packed_weather("masks", hour_masks.score_masks)
 
     @cached_property
     def reading_counts(self) -> DataFrame:
         """Like ``weather_lookup``, but with the number of readings in each hour."""
-        return lookup_table(hour_masks.reading_counts(self.readings))
+        return self._packed_weather("counts", hour_masks.reading_counts)
+
+    def _packed_weather(self, kind: str, pack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        store = self.spark.conf.get(WEATHER_STORE_SETTING, None)
+        if not store:
+            return lookup_table(pack(self.readings))
+        origin = repr((self.stamp("weather_lines"), self.stamp("station_history"), self.rule))
+        table = VersionedTable(self.spark, f"{store}/{kind}-{hashlib.sha256(origin.encode()).hexdigest()[:32]}")
+        stored = table.read_or_build(lambda: pack(self.readings))
+        return stored.hint(join_strategy(stored))
 
     @cached_property
     def flights(self) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswind.errors import MissingFieldsError
+from crosswind.errors import InputError, MissingFieldsError
 from crosswind.functions.text import missing_to_null
 from crosswind.sources.archives import with_flight_types
 from crosswind.sources.schemas import FLIGHT_HEADERS
@@ -52,16 +57,26 @@ GLOBAL_REGISTER_HEADERS = {
     "listed_on": ("LISTED_ON",),
 }
 
+# Any number of finished fields, and then one whose opening quote is never closed.
+_LEAVES_QUOTE_OPEN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a CSV file, or a folder of files with one header, as text columns.
 
-    Allowing for line breaks inside quotes makes each file one task, so that is only done if a line leaves a
-    quote open.
+def scan_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Scan CSV files with one header as text columns, and fail if one has an unclosed quote.
+
+    Such a quote would swallow the records after it. Only with ``multi_line`` may a quoted field span lines, which
+    makes each file one task; the file's quotes must then pair up.
     """
-    open_quote = F.pmod(F.length("value") - F.length(F.replace("value", F.lit('"'))), 2) == 1
-    quoted_line_breaks = not spark.read.text(path).where(open_quote).isEmpty()
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=quoted_line_breaks)
+    lines = spark.read.text(path).select("value", "_metadata.file_path").where(F.col("value").contains('"'))
+    if multi_line:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        broken = lines.groupBy("file_path").agg(F.sum(quotes).alias("quotes")).where("quotes % 2 = 1").first()
+    else:
+        broken = lines.where(F.col("value").rlike(_LEAVES_QUOTE_OPEN)).first()
+    if broken:
+        advice = "" if multi_line else f" in {broken.value[:200]!r}; read it as multi-line if its fields span lines"
+        raise InputError(f"{broken.file_path} has an unclosed quote{advice}")
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
 
 
 def select_by_header(
@@ -84,15 +99,15 @@ def select_by_header(
     return by_position.select("row_ord", *(values.get(field, absent).alias(field) for field in headers))
 
 
-def read_station_history(spark: SparkSession, path: str) -> DataFrame:
+def read_station_history(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read the station history. Only the ids, the country and the ICAO code are required."""
     optional = set(STATION_HEADERS) - {"usaf", "wban", "ctry", "icao"}
-    return select_by_header(scan_csv(spark, path), STATION_HEADERS, path, optional)
+    return select_by_header(scan_csv(spark, path, multi_line), STATION_HEADERS, path, optional)
 
 
-def read_airport_codes(spark: SparkSession, path: str) -> DataFrame:
+def read_airport_codes(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read either layout of the airport list: one ``coordinates`` column, or one column for each degree value."""
-    table = scan_csv(spark, path)
+    table = scan_csv(spark, path, multi_line)
     has_degrees = len(match_headers(table.columns, DEGREE_HEADERS)) == len(DEGREE_HEADERS)
     optional = {"ident", "coordinates"} if has_degrees else {"ident", *DEGREE_HEADERS}
     airports = select_by_header(table, {**AIRPORT_HEADERS, **DEGREE_HEADERS}, path, optional)
@@ -105,19 +120,19 @@ def read_airport_codes(spark: SparkSession, path: str) -> DataFrame:
     return completed.select(*AIRPORT_HEADERS)
 
 
-def read_airport_zones(spark: SparkSession, path: str) -> DataFrame:
+def read_airport_zones(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read the list of airports' time zones."""
-    return select_by_header(scan_csv(spark, path), ZONE_HEADERS, path).drop("row_ord")
+    return select_by_header(scan_csv(spark, path, multi_line), ZONE_HEADERS, path).drop("row_ord")
 
 
-def read_national_register(spark: SparkSession, path: str) -> DataFrame:
+def read_national_register(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read tail, model code and maker from the national aircraft register, wherever they stand."""
-    return _as_register(scan_csv(spark, path), NATIONAL_REGISTER_HEADERS, path)
+    return _as_register(scan_csv(spark, path, multi_line), NATIONAL_REGISTER_HEADERS, path)
 
 
-def read_global_register(spark: SparkSession, path: str) -> DataFrame:
+def read_global_register(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read tail, maker, model and type code from the global aircraft register, wherever they stand."""
-    return _as_register(scan_csv(spark, path), GLOBAL_REGISTER_HEADERS, path)
+    return _as_register(scan_csv(spark, path, multi_line), GLOBAL_REGISTER_HEADERS, path)
 
 
 def _as_register(table: DataFrame, headers: Mapping[str, Sequence[str]], source: str) -> DataFrame:
@@ -125,7 +140,31 @@ def _as_register(table: DataFrame, headers: Mapping[str, Sequence[str]], source:
     return register.withColumn("listed_on", F.col("listed_on").try_cast("date"))
 
 
-def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Read unzipped flight files that share one header layout as the nine typed flight fields."""
-    table = scan_csv(spark, path)
-    return with_flight_types(select_by_header(table, FLIGHT_HEADERS, path).drop("row_ord"))
+def read_flights(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read unzipped flight files as ``flight_logs``, however their headers differ.
+
+    Files with the same header are scanned together. ``row_ord`` follows the files' names and then their lines, and
+    ``loaded_at`` is the time at which a file was last changed.
+    """
+    openings = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    openings = openings.selectExpr(
+        "value", "_metadata.file_path", "_metadata.file_modification_time", "monotonically_increasing_id() AS line"
+    )
+    listing = openings.groupBy("file_path", F.unix_micros("file_modification_time")).agg(F.min_by("value", "line"))
+    listing = sorted(listing.collect())
+    if not listing:
+        raise InputError(f"{path} holds no flight file")
+
+    paths_by_header = defaultdict(list)
+    for file_path, _, header in listing:
+        paths_by_header[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file_path)))
+    layouts = (
+        select_by_header(scan_csv(spark, paths, multi_line), FLIGHT_HEADERS, paths[0])
+        for paths in paths_by_header.values()
+    )
+    numbered = [(file_path, changed, number) for number, (file_path, changed, _) in enumerate(listing)]
+    numbered = spark.createDataFrame(pa.table(list(zip(*numbered)), ["file_path", "changed", "file_number"]))
+    records = reduce(DataFrame.union, layouts).select("row_ord.*", *FLIGHT_HEADERS).join(numbered, "file_path")
+    # The low 33 bits of ``row`` count the rows of a task, and a block has fewer rows than bytes.
+    row_ord = f"file_number * {1 << 42} + file_block_start + row % {1 << 33} AS row_ord"
+    return with_flight_types(records.selectExpr(row_ord, *FLIGHT_HEADERS, "timestamp_micros(changed) AS loaded_at"))

@@ -16,11 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file_sized(spark: SparkSession, path: str, sizes: range) -> bool:
-    """Whether a path is a single file whose size in bytes lies in ``sizes``."""
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is replaced, or gains or loses data."""
     file_system, location = locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.isFile() and status.getLen() in sizes
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -60,3 +60,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a file that ``write_text`` keeps up to date; empty if there is none yet."""
+    return read_text(spark, path) if exists(spark, path) else ""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crosswind.errors import InputError
 from crosswind.sources import csv_files, files
@@ -14,6 +13,7 @@ from crosswind.sources.weather_files import read_weather_folder
 # Tables that may come as raw files instead: what follows the table's name in the path, and the reader.
 _RAW_FORMS = {
     "flight_archives": ("", read_archive_folder),
+    "flight_logs": (".csv", csv_files.read_flights),
     "weather_lines": ("", read_weather_folder),
     "station_history": (".csv", csv_files.read_station_history),
     "airport_codes": (".csv", csv_files.read_airport_codes),
@@ -22,35 +22,22 @@ _RAW_FORMS = {
     "registry_global": (".csv", csv_files.read_global_register),
 }
 
-# Spark gives a file of a few megabytes to one or two tasks, although parsing it takes seconds. Such a file is
-# dealt out in runs of neighbouring rows. Larger files and folders are never shuffled for this.
-_COSTLY_TO_PARSE = {
-    "flight_logs": "row_ord div 4096",
-    "flight_archives": "archive_name",
-    "weather_lines": "hash(file_name, line_no div 512)",
-}
-_SIZES_WORTH_SPREADING = range(1 << 20, 12 << 20)
-_MOST_TASKS_FOR_A_SMALL_FILE = 16
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` with its declared schema, else the table's raw form."""
-    parquet = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, parquet):
-        return _read_parquet(spark, parquet, name)
-    if name in _RAW_FORMS:
-        suffix, reader = _RAW_FORMS[name]
-        if files.exists(spark, raw := f"{data_dir}/{name}{suffix}"):
-            return reader(spark, raw)
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``NAME.parquet``, else the table's raw form."""
+    for suffix in (".parquet", *_RAW_FORMS.get(name, ())[:1]):
+        if files.exists(spark, path := f"{data_dir}/{name}{suffix}"):
+            return path
     raise InputError(f"No table {name} in {data_dir}")
 
 
-def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    if name in _COSTLY_TO_PARSE and files.is_file_sized(spark, path, _SIZES_WORTH_SPREADING):
-        tasks = min(spark.sparkContext.defaultParallelism, _MOST_TASKS_FOR_A_SMALL_FILE)
-        return table.repartition(tasks, F.expr(_COSTLY_TO_PARSE[name]))
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read a table with its declared schema. ``multi_line`` allows line breaks inside the quotes of a CSV form."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    suffix, reader = _RAW_FORMS[name]
+    return reader(spark, path, multi_line) if suffix == ".csv" else reader(spark, path)
 
 
 def blames_table(error: Exception, name: str) -> bool:

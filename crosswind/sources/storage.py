@@ -6,10 +6,12 @@ Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,10 @@ YEAR_MONTH = ("year", "month")
 # Written after the data. It marks a folder as complete and lets a table without rows be read.
 _SCHEMA_FILE = "_schema.json"
 
+# How Spark spells partition values in folder names: the characters that it escapes, and null.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at ``path`` and return the stored rows."""
@@ -37,9 +43,16 @@ def _record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     files.create_text(spark, f"{path}/{_SCHEMA_FILE}", schema.json())
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    return spark.read.schema(StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}"))))
+
+
 def _read(spark: SparkSession, path: str, data_path: str | None = None) -> DataFrame:
-    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
-    return spark.read.schema(schema).parquet(data_path or path)
+    return _reader(spark, path).parquet(data_path or path)
+
+
+def _in_folder_name(value) -> str:
+    return _NULL_PARTITION if value in (None, "") else _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
 
 
 @dataclass(frozen=True)
@@ -50,8 +63,11 @@ class VersionedTable:
     path: str
 
     def _last_version(self) -> int:
-        complete = files.matching(self.spark, f"{self.path}/v[0-9]*/{_SCHEMA_FILE}")
-        return max((int(marker.split("/")[-2][1:]) for marker in complete), default=0)
+        """Count on from the last version that was noted, so that old versions are never listed."""
+        version = int(files.read_note(self.spark, f"{self.path}/_noted_version") or 0)
+        while files.exists(self.spark, f"{self._folder(version + 1)}/{_SCHEMA_FILE}"):
+            version += 1
+        return version
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -64,9 +80,10 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next version and return them. They may be derived from the current one."""
-        folder = self._folder(self._last_version() + 1)
-        stored = write_table(rows, folder)
-        _record_schema(self.spark, folder, rows.schema)
+        version = self._last_version() + 1
+        stored = write_table(rows, self._folder(version))
+        _record_schema(self.spark, self._folder(version), rows.schema)
+        files.write_text(self.spark, f"{self.path}/_noted_version", str(version))
         return stored
 
     def read_or_build(self, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
@@ -96,8 +113,9 @@ class PartitionedTable:
         return _read(self.spark, self.path)
 
     def folder_of(self, *values) -> str:
-        """The folder of the partition with these numbers or dates."""
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
+        """The folder with these values of the leading partition columns."""
+        levels = (f"{name}={_in_folder_name(value)}" for name, value in zip(self.partition_by, values))
+        return "/".join([self.path, *levels])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into."""
@@ -114,9 +132,14 @@ class PartitionedTable:
         return stored
 
     def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or only the partitions that rows of ``touched_by`` fall into."""
+        """The stored rows, or only the partitions that rows of ``touched_by`` fall into.
+
+        ``touched_by`` has the leading partition columns, or all of them. No other folder is even listed.
+        """
         self._finish_rewrite()
-        return self.read() if touched_by is None else self.read().where(self.in_partitions_of(touched_by))
+        if touched_by is None:
+            return self.read()
+        return _reader(self.spark, self.path).option("basePath", self.path).parquet(*self._stored_folders(touched_by))
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A filter that prunes a scan to the partitions of ``rows``: days or months, so never very many."""
@@ -152,9 +175,14 @@ class PartitionedTable:
         """
         key = list(self.partition_by)
         unfilled = wanted.select(key).distinct().join(written.select(key).distinct(), key, "left_anti")
-        for values in unfilled.collect():
-            if files.exists(self.spark, self.folder_of(*values)):
-                self.replace_partition(written.drop(*key).limit(0), *values)
+        self._finish_rewrite()
+        for folder in self._stored_folders(unfilled):
+            write_table(written.drop(*key).limit(0), folder)
+
+    def _stored_folders(self, rows: DataFrame) -> list[str]:
+        levels = [F.col(name).cast("string") for name in takewhile(rows.columns.__contains__, self.partition_by)]
+        folders = (self.folder_of(*values) for values in rows.select(levels).distinct().collect())
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     @property
     def _pending(self) -> str:

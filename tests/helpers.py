@@ -6,10 +6,12 @@ import zipfile
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from crosswind.sources.schemas import TABLE_SCHEMAS
 
@@ -117,6 +119,19 @@ def plan_of(result, mode="formatted"):
     return text.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """Gather the physical plans of all Parquet writes, by their paths."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 def data_files(folder):
     """The Parquet files below a folder. Their names are unique to the write that made them."""
     return sorted(str(path) for path in Path(folder).rglob("part-*.parquet"))

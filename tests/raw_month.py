@@ -49,8 +49,7 @@ FlightDate,Reporting_Airline,Tail_Number,Origin,Dest,DepTime,CRSDepTime,DepDelay
 NATIONAL_REGISTER = "MFR NAME,N-NUMBER,MFR MDL CODE\nBOEING,N101AA,1384001\nCESSNA,999UA,2072701\n"
 GLOBAL_REGISTER = """\
 registration,manufacturericao,model,typecode,notes
-n101aa ,AIRBUS,A321-231,A321,"two
-lines, and ""quotes""!"
+n101aa ,AIRBUS,A321-231,A321,"a comma, and ""quotes""!"
 N202DL,BOEING,737-932ER,B739,
 N202DL,EMBRAER,ERJ 170,E170,
 N303DL,N/A,757-232,B752,

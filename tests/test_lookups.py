@@ -46,6 +46,22 @@ def test_row_order_survives_splitting_a_csv_file(spark, tmp_path):
         assert rows_of(station_map(history)) == [(f"A{last % 7}", 9000 - last, 1) for last in range(6993, 7000)]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_unclosed_quote_fails_and_loses_no_rows_unseen(spark, tmp_path, multi_line):
+    (tmp_path / "zones.csv").write_text('iata_code,zone_name\nAAA,"cut ""off""\nBBB,UTC\n')
+    with pytest.raises(InputError, match="zones.csv has an unclosed quote"):
+        csv_files.read_airport_zones(spark, str(tmp_path / "zones.csv"), multi_line)
+
+
+def test_stray_quotes_are_text_and_fields_span_lines_on_request(spark, tmp_path):
+    path = tmp_path / "airport_zones.csv"
+    path.write_text('iata_code,zone_name\nA"A,"x,""y"""\nBBB,UTC\n')
+    assert rows_of(Catalog(spark, str(tmp_path)).table("airport_zones")) == [('A"A', 'x,"y"'), ("BBB", "UTC")]
+    path.write_text('iata_code,zone_name\nAAA,"two\nlines"\nBBB,UTC\n')
+    zones = Catalog(spark, str(tmp_path), multi_line=["airport_zones"]).table("airport_zones")
+    assert rows_of(zones) == [("AAA", "two\nlines"), ("BBB", "UTC")]
+
+
 def test_one_error_names_every_missing_column(spark, tmp_path):
     (tmp_path / "history.csv").write_text("usaf,ctry\n1,US\n")
     with pytest.raises(MissingFieldsError) as raised:
