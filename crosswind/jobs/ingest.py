@@ -21,7 +21,7 @@ def ingest_archives(archives: DataFrame, out_dir: str) -> DataFrame:
 
     A rejected reporting archive is not replaced by the marketing one.
     """
-    unpacked = unpack_archives(chosen_archives(archives)).materialized()
+    unpacked = unpack_archives(chosen_archives(archives))
     write_table(unpacked.rejected, f"{out_dir}/rejected_archives", partition_by=ARCHIVE_MONTH)
     columns = ("archive_name", *ARCHIVE_MONTH, *FLIGHT_FIELDS)
     table = PartitionedTable(archives.sparkSession, f"{out_dir}/flights", ARCHIVE_MONTH)
@@ -56,7 +56,7 @@ def store_hourly_weather(
     scored = with_score(at_airports(ingest_weather_lines(lines, out_dir), stations), rule)
     table = PartitionedTable(lines.sparkSession, f"{out_dir}/hourly_weather", sort_by=("station", "ts_utc"))
     hours = with_year_month(scored.select(*HOURLY_COLUMNS), F.col("flight_date"))
-    table.replace(hours.repartitionByRange(*table.partition_by, *table.sort_by))
+    table.replace(hours.repartition(*table.partition_by, "station"))
     return table.read().select(*HOURLY_COLUMNS)
 
 

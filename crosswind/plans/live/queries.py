@@ -1,7 +1,7 @@
 """The streaming jobs, run over the recorded feeds.
 
-Each query delivers a whole recorded table to its job in two parts, stops and restarts the job in between, and
-returns what the job has stored at the end. ``out_dir`` must not have been used for a replay before.
+Each stream query delivers a whole recorded table to its job in two parts, stops and restarts the job in between,
+and returns what the job has stored at the end. ``out_dir`` must not have been used for a replay before.
 """
 
 from __future__ import annotations
@@ -82,11 +82,18 @@ def stream_weather_hours(spark: SparkSession, data_dir: str, out_dir: str | None
     return weather.hours_table(spark, out_dir).read().select("station", "ts_utc", "reports", "wx_score")
 
 
+def live_weather_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport, how often the annual files overturn the provisional live score."""
+    data = Catalog(spark, data_dir)
+    standing = weather.standing_reports(weather.scored_reports(data.table("weather_feed")))
+    return weather.live_accuracy(weather.live_hours(standing, data.stations), data.weather_lookup)
+
+
 def stream_bad_weather_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The episodes of bad weather that each station reported live."""
     data, out_dir = _setup(spark, data_dir, out_dir)
     _replay(data, out_dir, ["weather_feed"], lambda feed: weather.start_episodes(feed, out_dir))
-    return spark.read.parquet(f"{out_dir}/episodes")
+    return weather.read_episodes(spark, out_dir)
 
 
 def stream_departure_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +101,7 @@ def stream_departure_weather(spark: SparkSession, data_dir: str, out_dir: str |
     data, out_dir = _setup(spark, data_dir, out_dir)
     stations, both = stored_station_map(data, out_dir), ["flight_feed", "weather_feed"]
     _replay(data, out_dir, both, lambda *feeds: departures.start_departure_weather(*feeds, stations, out_dir))
-    return spark.read.parquet(f"{out_dir}/departures")
+    return departures.departures_table(spark, out_dir).read().drop("day")
 
 
 def stream_hourly_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +109,7 @@ def stream_hourly_impact(spark: SparkSession, data_dir: str, out_dir: str | None
     data, out_dir = _setup(spark, data_dir, out_dir)
     stations, both = stored_station_map(data, out_dir), ["flight_feed", "weather_feed"]
     _replay(data, out_dir, both, lambda *feeds: departures.start_hourly_impact(*feeds, stations, out_dir))
-    return spark.read.parquet(f"{out_dir}/hourly_impact")
+    return departures.impact_table(spark, out_dir).read().drop("day")
 
 
 def stream_enrich_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,4 +153,4 @@ def stream_delay_risk(
     history = with_schedule_features(data.flights.where(F.col("flight_date") < learn_before), lookup)
     fit_delay_model(materialize(history.select(*SCHEDULE_FEATURES, "delayed")), SCHEDULE_TERMS).save(model)
     _replay(data, out_dir, ["flight_feed"], lambda feed: enrich.start_risk_scoring(feed, model, lookup, zones, out_dir))
-    return spark.read.parquet(f"{out_dir}/risks")
+    return batch_log(spark, out_dir, "risks").read().drop("batch_id")

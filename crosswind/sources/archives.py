@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from crosswind.functions.text import missing_to_null, to_decimal, to_whole
 from crosswind.sources import zip_reader
 from crosswind.sources.schemas import FLIGHT_FIELDS
-from crosswind.sources.workspace import lookup_table, materialize
+from crosswind.sources.workspace import join_strategy, lookup_table, materialize
 
 # The two accounts of a month's flights, the preferred one first.
 DATASETS = ("reporting", "marketing")
@@ -96,18 +97,19 @@ class Unpacked:
     def rejected(self) -> DataFrame:
         return self.audit.where(F.col("status") != "ok")
 
-    @property
+    @cached_property
     def flights(self) -> DataFrame:
-        return self.rows.where(F.col("status").isNull()).select(*_LABELS, *FLIGHT_FIELDS)
+        corrupt = self.rows.where(F.col("status") == "corrupt").select("archive_name")
+        records = self.rows.where(F.col("status").isNull()).select(*_LABELS, *FLIGHT_FIELDS)
+        return records.join(corrupt.hint(join_strategy(corrupt)), "archive_name", "left_anti")
 
-    def materialized(self) -> Unpacked:
-        """Unzip now, so that all later uses share one pass over the archives."""
-        return Unpacked(materialize(self.rows))
 
+def unpack_archives(archives: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Unpacked:
+    """Audit every archive and read the first CSV member of the sound ones as typed flights.
 
-def unpack_archives(archives: DataFrame) -> Unpacked:
-    """Audit every archive and read the first CSV member of the sound ones as typed flights."""
-    return Unpacked(with_flight_types(_open(archives, with_records=True)))
+    ``store`` writes the rows and scans them again, so that all later uses share one pass over the archives.
+    """
+    return Unpacked(store(with_flight_types(_open(archives, with_records=True))))
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:

@@ -41,37 +41,38 @@ def match_headers(header_row: Sequence[str], accepted: Mapping[str, Sequence[str
 
 
 def unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_records: bool) -> Iterator[pa.RecordBatch]:
-    """Give one audit row for each archive, followed by the raw records of those that pass.
+    """Give the raw records of each archive whose header passes, followed by one audit row for every archive.
 
-    Members are streamed, so a task holds one compressed archive and one batch of records at a time.
+    Members are inflated once, as a stream, so a task holds one compressed archive and one batch of records at a time.
+    A bad checksum or bad UTF-8 may only show at the end, so the records of a corrupt archive must be dropped later.
     """
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
         for index in range(batch.num_rows):
             labels = batch.slice(index, 1).to_pylist()[0]
             content = labels.pop("zip_bytes")
-            audit, header_row = _audit(content)
+            try:
+                audit, header_row = _audit_header(content)
+                if with_records and audit["status"] == "ok":
+                    for columns in _flight_columns(content, audit["member_name"], header_row):
+                        yield _record_batch(schema, labels, dict(zip(FLIGHT_FIELDS, columns)), len(columns[0]))
+                elif "member_name" in audit:
+                    with _open_member(content, audit["member_name"]) as text:
+                        while text.read(_CHARACTERS_PER_READ):
+                            pass
+            except _UNPACK_ERRORS:
+                audit = {"status": "corrupt"}
             yield _record_batch(schema, {**labels, **audit}, {}, 1)
-            if with_records and audit["status"] == "ok":
-                for columns in _flight_columns(content, audit["member_name"], header_row):
-                    yield _record_batch(schema, labels, dict(zip(FLIGHT_FIELDS, columns)), len(columns[0]))
 
 
-def _audit(content: bytes) -> tuple[dict[str, str], list[str]]:
+def _audit_header(content: bytes) -> tuple[dict[str, str], list[str]]:
     if not content:
         return {"status": "empty"}, []
-    try:
-        names = zipfile.ZipFile(io.BytesIO(content)).namelist()
-        members = [name for name in names if name.lower().endswith(".csv")]
-        if not members:
-            return {"status": "no_csv"}, []
-        with _open_member(content, members[0]) as text:
-            header_row = next(_csv_records(text), [])
-            # A bad checksum or bad UTF-8 only shows at the end, and must be known before any record is given.
-            while text.read(_CHARACTERS_PER_READ):
-                pass
-    except _UNPACK_ERRORS:
-        return {"status": "corrupt"}, []
+    members = [name for name in zipfile.ZipFile(io.BytesIO(content)).namelist() if name.lower().endswith(".csv")]
+    if not members:
+        return {"status": "no_csv"}, []
+    with _open_member(content, members[0]) as text:
+        header_row = next(_csv_records(text), [])
     headers = match_headers(header_row, FLIGHT_HEADERS)
     missing = [field for field in FLIGHT_FIELDS if field not in headers]
     audit = {
@@ -117,7 +118,8 @@ def _flight_columns(content: bytes, member: str, header_row: list[str]) -> Itera
 def _arrow_reader(text: io.TextIOWrapper, width: int, positions: list[int]) -> pa.RecordBatchReader:
     wanted = {str(position): pa.string() for position in positions}
     return arrow_csv.open_csv(
-        text.buffer,
+        # Arrow itself only checks the encoding of the columns that it returns.
+        pa.transcoding_input_stream(pa.PythonFile(text.buffer, "r"), "utf-8-sig", "utf-8"),
         arrow_csv.ReadOptions(column_names=list(map(str, range(width))), use_threads=False),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(include_columns=list(wanted), column_types=wanted),

@@ -15,8 +15,8 @@ from crosswind.streaming.sinks import batch_log, for_each_batch
 
 
 def flights_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
-    """The flights of each volume's current pick, by month."""
-    return PartitionedTable(spark, f"{out_dir}/flights", ARCHIVE_MONTH)
+    """The flights of each volume's current pick, by year, month and volume."""
+    return PartitionedTable(spark, f"{out_dir}/flights", VOLUME)
 
 
 def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -26,20 +26,18 @@ def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
     ``offers`` remembers every archive seen, so an archive that loses is never unzipped.
     """
     spark = arrived.sparkSession
-    offers = batch_log(spark, out_dir, "offers")
+    offers = PartitionedTable(spark, f"{out_dir}/offers", (*ARCHIVE_MONTH, "batch_id"), files_per_partition=1)
     size = F.length("zip_bytes").alias("size_bytes")
-    offers.replace_partition(arrived.select("archive_name", "dataset", *VOLUME, size), batch_id)
-    seen_before = offers.read().where(F.col("batch_id") < batch_id)
-    new_picks = choose_archives(offers.read()).join(seen_before, "archive_name", "left_anti")
+    offers.replace(arrived.select("archive_name", "dataset", *VOLUME, size, F.lit(batch_id).alias("batch_id")))
+    rivals = offers.read_for_update(arrived)
+    new_picks = choose_archives(rivals).join(rivals.where(F.col("batch_id") < batch_id), "archive_name", "left_anti")
     winners = arrived.join(new_picks, "archive_name", "left_semi")
-    unpacked = Unpacked(write_table(unpack_archives(winners).rows, f"{out_dir}/_batch/rows"))
+    unpacked = unpack_archives(winners, partial(write_table, path=f"{out_dir}/_batch/rows"))
     batch_log(spark, out_dir, "rejected_archives").replace_partition(unpacked.rejected, batch_id)
 
-    table, rows = flights_table(spark, out_dir), unpacked.flights
-    if table.exists():
-        untouched = table.read_for_update(unpacked.audit).join(unpacked.audit, list(VOLUME), "left_anti")
-        rows = rows.unionByName(untouched)
-    table.clear_unfilled(wanted=unpacked.audit, written=table.rewrite(rows))
+    table = flights_table(spark, out_dir)
+    table.replace(unpacked.flights)
+    table.clear_unfilled(wanted=unpacked.audit, written=unpacked.flights)
 
 
 def start_archive_ingest(published: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:

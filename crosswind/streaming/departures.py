@@ -2,114 +2,131 @@
 
 A report stands for the 60 minutes after it was observed. Joining departures to single reports would pair every
 departure of an airport with every report around it. Instead, reports are reduced to one row per airport and
-hour that says from when and until when they cover it, and each departure meets just that row. An hour is
-settled, and its state dropped, once both feeds' clocks show that no timely message can still belong to it.
+hour that says from when and until when they cover it, and each departure meets just that row.
+
+The timely messages of both feeds are logged by day. A departure is stored at once, with the weather known so far, and
+the days that a batch touches are matched again. So a message counts however far out of order it is delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions.delays import bad_weather_flag, in_bad_weather, is_delayed
-from crosswind.functions.times import plus_minutes
+from crosswind.functions.times import epoch_hour_of, hour_start, plus_minutes, utc_date
 from crosswind.functions.weather import CURRENT_RULE, WeatherRule
-from crosswind.operators.flights import ENDS, flight_ends
+from crosswind.operators.flights import ENDS
 from crosswind.operators.weather import airports_by_station_key
-from crosswind.streaming.feeds import Feed, is_timely, timed_by
+from crosswind.sources.storage import PartitionedTable, write_table
+from crosswind.sources.workspace import join_strategy
+from crosswind.streaming.feeds import Feed, is_timely
 from crosswind.streaming.messages import valid_messages
-from crosswind.streaming.sinks import append_to, has_run_before
+from crosswind.streaming.sinks import MessageLog, for_each_batch, rows_from, side_by_side
 from crosswind.streaming.weather import scored_reports
 
-# A live batch holds about one hour, so a hub's share of it is dealt out over this many join keys.
-_SALTS = 4
+
+def departures_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """Every timely departure once, with or without weather, by UTC day."""
+    return PartitionedTable(spark, f"{out_dir}/departures", ("day",), files_per_partition=1)
+
+
+def impact_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """The ``hourly_impact`` of all departures so far, by UTC day."""
+    return PartitionedTable(spark, f"{out_dir}/hourly_impact", ("day",), files_per_partition=1)
 
 
-def _hourly_cover(weather: Feed, stations: DataFrame, rule: WeatherRule) -> DataFrame:
-    """Per airport and hour, in microseconds: from when its own reports cover it, and until when the last hour's do."""
+def _with_edges(reports: DataFrame) -> DataFrame:
+    """Each report twice, with the first and the last instant that it covers as ``edge``."""
     observed = F.col("observed_at")
-    edges = (
-        scored_reports(weather.stream(), rule)
-        .where(is_timely("observed_at"))
-        .join(airports_by_station_key(stations), "station_key")
-        .select(
-            "station", "wx_score", F.posexplode(F.array(observed, plus_minutes(observed, 60))).alias("is_end", "edge")
-        )
-    )
+    return reports.select("*", F.posexplode(F.array(observed, plus_minutes(observed, 60))).alias("is_end", "edge"))
+
+
+def hourly_cover(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per airport and hour: from when its own reports cover it, and until when the last hour's do."""
     bounds = [
-        F.expr(f"{extreme}(if(is_end = {is_end} AND wx_score >= {score}, unix_micros(edge), NULL)) AS {fact}_{bound}")
+        F.expr(f"{extreme}(if(is_end = {is_end} AND wx_score >= {score}, edge, NULL)) AS {fact}_{bound}")
         for fact, score in (("known", 0), ("bad", 1))
         for bound, extreme, is_end in (("from", "min", 0), ("until", "max", 1))
     ]
-    timed = timed_by(edges, weather.clock(), "edge")
-    return timed.groupBy(F.col("station").alias("airport"), F.window("edge", "1 hour")).agg(*bounds)
-
-
-def departures_with_weather(
-    flights: Feed, weather: Feed, stations: DataFrame, rule: WeatherRule = CURRENT_RULE
-) -> DataFrame:
-    """A stream of the timely departures, each once, with its hour as ``window``, both scores and the flag."""
-    fields = ("message_id", "flight_id", "origin", "dep_delay")
-    timely = valid_messages(flights.stream(), "departed").where("NOT late").select(*fields, "dest", "event_time")
-    departures = timed_by(timely, flights.clock(), "event_time").dropDuplicates(["message_id", "event_time"])
-    ends = flight_ends(departures).select(
-        *fields, "flight_end", "airport", F.window("event_time", "1 hour"), F.unix_micros("event_time").alias("left_at")
-    )
-    salted = ends.withColumn("salt", F.pmod(F.hash("message_id"), _SALTS))
-    cover = _hourly_cover(weather, stations, rule).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    score = F.expr(
-        "CASE WHEN left_at >= bad_from OR left_at <= bad_until THEN 1"
-        " WHEN left_at >= known_from OR left_at <= known_until THEN 0 END"
+    hours = _with_edges(reports).groupBy("station_key", epoch_hour_of(F.col("edge")).alias("epoch_hour")).agg(*bounds)
+    return hours.join(airports_by_station_key(stations), "station_key").drop("station_key")
+
+
+def with_live_weather(departures: DataFrame, cover: DataFrame) -> DataFrame:
+    """Add each departure's ``epoch_hour``, the scores at both ends and the flag."""
+    score = (
+        "CASE WHEN event_time >= bad_from OR event_time <= bad_until THEN 1"
+        " WHEN event_time >= known_from OR event_time <= known_until THEN 0 END"
     )
+    rows = departures.withColumn("epoch_hour", epoch_hour_of(F.col("event_time")))
+    for end in ENDS:
+        covered = rows.join(cover.withColumnRenamed("station", end), [end, "epoch_hour"], "left")
+        rows = covered.selectExpr(*rows.columns, f"{score} AS {end}_score")
+    return rows.withColumn("bad_wx_flag", bad_weather_flag(F.col("origin_score"), F.col("dest_score")))
+
+
+def hourly_impact(matched: DataFrame) -> DataFrame:
+    """Per origin and hour: the departures, their exposure to bad weather and their delay."""
+    delayed = is_delayed(F.col("dep_delay"))
     return (
-        salted.join(cover, ["airport", "window", "salt"], "left")
-        .groupBy("window", *fields, "left_at")
-        .agg(*(F.max(F.when(F.col("flight_end") == end, score)).alias(f"{end}_score") for end in ENDS))
-        .withColumns(
-            {
-                "event_time": F.timestamp_micros("left_at"),
-                "bad_wx_flag": bad_weather_flag(F.col("origin_score"), F.col("dest_score")),
-            }
+        matched.where("origin IS NOT NULL")
+        .groupBy("origin", hour_start(F.col("epoch_hour")).alias("window_start"), "day")
+        .agg(
+            F.count("*").alias("departures"),
+            F.count_if(in_bad_weather()).alias("bad_departures"),
+            F.count_if(delayed).alias("delayed_departures"),
+            F.count_if(in_bad_weather() & delayed).alias("bad_delayed"),
+            F.avg("dep_delay").alias("mean_dep_delay"),
         )
     )
 
 
-def _append(stream: DataFrame, feeds: Iterable[Feed], out_dir: str, table: str, every: str | None) -> StreamingQuery:
-    if has_run_before(stream.sparkSession, out_dir):
-        for feed in feeds:
-            feed.repeat_last_tick()
-    return append_to(stream, out_dir, table, every)
+def start_matching(
+    flights: Feed,
+    weather: Feed,
+    stations: DataFrame,
+    publish: Callable[[DataFrame], None],
+    out_dir: str,
+    every: str | None = None,
+    rule: WeatherRule = CURRENT_RULE,
+) -> StreamingQuery:
+    """After each batch, hand ``publish`` all matched departures of every ``day`` that the batch can have changed."""
+    departures = MessageLog(flights.spark, f"{out_dir}/departure_log", "event_time")
+    reports = MessageLog(flights.spark, f"{out_dir}/report_log", "observed_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        departed = departures.add(rows_from(batch, "departure"), batch_id)
+        reported = reports.add(rows_from(batch, "report"), batch_id)
+        days = departed.select("day").union(_with_edges(reported).select(utc_date(F.col("edge"))))
+        with_eves = days.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day"))
+        cover = write_table(hourly_cover(reports.of_days(with_eves), stations), f"{out_dir}/_batch/cover")
+        publish(with_live_weather(departures.of_days(days), cover.hint(join_strategy(cover))))
+
+    departing = valid_messages(flights.stream(), "departed").where("NOT late")
+    reporting = scored_reports(weather.stream(), rule).where(is_timely("observed_at"))
+    both = side_by_side(
+        departure=departing.select("message_id", "flight_id", "origin", "dest", "event_time", "dep_delay"),
+        report=reporting.select("message_id", "station_key", "observed_at", "wx_score"),
+    )
+    return for_each_batch(both, store, out_dir, every)
 
 
 def start_departure_weather(
     flights: Feed, weather: Feed, stations: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append every timely departure to ``departures``, with or without weather, once its hour is settled."""
-    matched = departures_with_weather(flights, weather, stations).select(
-        "message_id", "flight_id", "origin", "event_time", "origin_score", "dest_score", "bad_wx_flag"
-    )
-    return _append(matched, (flights, weather), out_dir, "departures", every)
+    """Keep ``departures_table`` current."""
+    table = departures_table(flights.spark, out_dir)
+    columns = ["message_id", "flight_id", "origin", "event_time", "origin_score", "dest_score", "bad_wx_flag", "day"]
+    return start_matching(flights, weather, stations, lambda rows: table.replace(rows.select(columns)), out_dir, every)
 
 
 def start_hourly_impact(
     flights: Feed, weather: Feed, stations: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each airport's departures, weather exposure and delay to ``hourly_impact`` as each hour is settled."""
-    delayed = is_delayed(F.col("dep_delay"))
-    hours = (
-        departures_with_weather(flights, weather, stations)
-        .where("origin IS NOT NULL")
-        .groupBy("origin", "window")
-        .agg(
-            F.count("*").alias("departures"),
-            F.count_if(in_bad_weather()).alias("bad_departures"),
-            F.count_if(delayed).alias("delayed_departures"),
-            F.count_if(in_bad_weather() & delayed).alias("bad_delayed"),
-            F.avg("dep_delay").alias("mean_dep_delay"),
-        )
-    )
-    figures = hours.select("origin", F.col("window.start").alias("window_start"), *hours.columns[2:])
-    return _append(figures, (flights, weather), out_dir, "hourly_impact", every)
+    """Keep ``impact_table`` current."""
+    table = impact_table(flights.spark, out_dir)
+    return start_matching(flights, weather, stations, lambda rows: table.replace(hourly_impact(rows)), out_dir, every)

@@ -18,8 +18,8 @@ from crosswind.operators.hour_masks import with_hour_score
 from crosswind.operators.time_zones import with_origin_zone
 from crosswind.sources.storage import VersionedTable
 from crosswind.streaming.feeds import Feed
-from crosswind.streaming.messages import drop_redeliveries, valid_messages
-from crosswind.streaming.sinks import append_to, batch_log, for_each_batch
+from crosswind.streaming.messages import first_deliveries, valid_messages
+from crosswind.streaming.sinks import batch_log, for_each_batch
 
 
 def enrich_arrivals(arrivals: DataFrame, masks: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ def start_arrival_enrichment(
     """Append each arrival once to ``arrivals``. Every batch uses the latest version of weather and aircraft."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_arrivals(batch, masks.read(), aircraft.read())
+        enriched = enrich_arrivals(first_deliveries(batch, batch_id, out_dir), masks.read(), aircraft.read())
         batch_log(feed.spark, out_dir, "arrivals").replace_partition(enriched, batch_id)
 
-    return for_each_batch(drop_redeliveries(valid_messages(feed.stream(), "arrived")), store, out_dir, every)
+    return for_each_batch(valid_messages(feed.stream(), "arrived"), store, out_dir, every)
 
 
 def start_running_crosstab(
@@ -78,10 +78,15 @@ def start_risk_scoring(
 
     The model learned local hours and weekdays, so both are unknown at an airport without a valid zone.
     """
-    scheduled = drop_redeliveries(valid_messages(feed.stream(), "scheduled"))
+    model = PipelineModel.load(model_path)
     utc_clock = F.expr("timestampadd(SECOND, unix_seconds(sched_dep), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
     local = F.convert_timezone(F.lit("UTC"), F.col("zone_name"), utc_clock)
-    zoned = with_origin_zone(scheduled, airport_zones)
+    zoned = with_origin_zone(valid_messages(feed.stream(), "scheduled"), airport_zones)
     flights = zoned.withColumns({"flight_date": local.cast("date"), "hour": F.hour(local)})
-    scored = with_risk(with_schedule_features(flights, lookup), PipelineModel.load(model_path))
-    return append_to(scored.select("message_id", "flight_id", "risk"), out_dir, "risks", every)
+    scored = with_risk(with_schedule_features(flights, lookup), model)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, batch_id, out_dir)
+        batch_log(feed.spark, out_dir, "risks").replace_partition(new.drop("sent_at"), batch_id)
+
+    return for_each_batch(scored.select("message_id", "flight_id", "risk", "sent_at"), store, out_dir, every)

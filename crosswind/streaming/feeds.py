@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions.times import plus_minutes
 from crosswind.sources import files
 from crosswind.sources.schemas import TABLE_SCHEMAS
 
-log = logging.getLogger(__name__)
-
 # A message is timely if it was sent at most this long after what it reports.
 TIMELY_MINUTES = 120
-# How far behind later messages a message's first delivery may fall.
-DELIVERY_GRACE_MINUTES = 30
 
 _END_OF_TIME_SECONDS = 10**12
-_ROWS_PER_DELIVERY = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -41,11 +33,12 @@ class Feed:
 
         A batch takes all that has been delivered. A rate limit would let heartbeats overtake messages.
         """
-        return self._messages(self.spark.readStream)
+        return self.spark.readStream.schema(TABLE_SCHEMAS[self.table]).parquet(self._folder("messages"))
 
     def clock(self) -> DataFrame:
         """A stream of ``sent_at``: how far the feed has got, as its messages and its heartbeats tell."""
-        return self._ticks(self.spark.readStream)
+        sent = self.stream().select("sent_at")
+        return sent.union(self.spark.readStream.schema(sent.schema).parquet(self._folder("heartbeats")))
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self._folder("messages"), mode="append")
@@ -55,26 +48,10 @@ class Feed:
         beat = self.spark.range(1, numPartitions=1).select(now.alias("sent_at"))
         beat.write.parquet(self._folder("heartbeats"), mode="append")
 
-    def repeat_last_tick(self) -> None:
-        """Send the clock's latest time again, as a heartbeat.
-
-        Across a restart, Spark remembers only the lowest watermark of a job's feeds. A feed that was ahead
-        and has been quiet since would otherwise hold the job up.
-        """
-        latest = self._ticks(self.spark.read).agg(F.max("sent_at").alias("sent_at")).dropna()
-        latest.write.parquet(self._folder("heartbeats"), mode="append")
-
     def close(self) -> None:
         """Declare that nothing more will come, which makes jobs finish all that they still hold open."""
         self.heartbeat(F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)))
 
-    def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(TABLE_SCHEMAS[self.table]).parquet(self._folder("messages"))
-
-    def _ticks(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        sent = self._messages(reader).select("sent_at")
-        return sent.union(reader.schema(sent.schema).parquet(self._folder("heartbeats")))
-
     def _folder(self, name: str) -> str:
         return files.make_folder(self.spark, f"{self.path}/{name}")
 
@@ -84,27 +61,10 @@ def is_timely(happened_at: str) -> Column:
     return F.col("sent_at") <= plus_minutes(F.col(happened_at), TIMELY_MINUTES)
 
 
-def timed_by(timely: DataFrame, clock: DataFrame, column: str) -> DataFrame:
-    """Make ``column`` the event time of timely messages, with a watermark that only the feed's clock moves.
-
-    A watermark on the event times themselves would stand still while no such message comes, and one garbled
-    time in the future would push it past all the sound messages that follow. Here the clock's ticks set the
-    watermark and are then dropped, and the union hands it on to the messages.
-    """
-    ticks = clock.toDF(column).withWatermark(column, f"{TIMELY_MINUTES + DELIVERY_GRACE_MINUTES} minutes")
-    # A filter would be pushed below the watermark and starve it; a generator of no rows stays above it.
-    no_rows = F.inline(F.array().cast(ArrayType(timely.drop(column).schema)))
-    return ticks.select(column, no_rows).unionByName(timely)
-
-
 def in_order_of(recorded: DataFrame, column: str, deliveries: int = 2) -> list[DataFrame]:
-    """Cut recorded rows into deliveries that cover equal stretches of the timestamp ``column``.
-
-    A long recording gets more deliveries than asked for, which bounds the state that one batch builds up.
-    """
+    """Cut recorded rows into deliveries that cover equal stretches of the timestamp ``column``."""
     seconds = F.unix_seconds(column)
-    first, last, rows = (value or 0 for value in recorded.agg(F.min(seconds), F.max(seconds), F.count("*")).first())
-    deliveries = max(deliveries, math.ceil(rows / _ROWS_PER_DELIVERY))
+    first, last = (value or 0 for value in recorded.agg(F.min(seconds), F.max(seconds)).first())
     cuts = [
         F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // deliveries)) for part in range(deliveries + 1)
     ]
@@ -124,11 +84,8 @@ def replay(start: Callable[[], StreamingQuery], deliveries: Mapping[Feed, Sequen
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Wait until a job has ended, and warn if rows came too late for it."""
+    """Wait until a job has ended, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        log.warning("%d rows arrived behind the watermark; that is harmless only for redeliveries", dropped)

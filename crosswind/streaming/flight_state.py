@@ -2,7 +2,8 @@
 
 A message may change a flight at any later time, so there is no moment at which stream state could be dropped.
 The state is therefore kept in tables. Each flight stays in the partition of the day on which it was first seen,
-and a batch rewrites only the days of the flights that it mentions.
+and a batch rewrites only the days of the flights that it mentions. It finds those days in an index from id to day
+that is partitioned by ranges of ids, so an old flight costs one more range and one more day.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ ALERT_COLUMNS = ("flight_id", "departed_at", "deadline", "closed_at")
 CLOSING_STATUSES = ("arrived", "diverted", "cancelled")
 OVERDUE_AFTER_MINUTES = 8 * 60
 
+# The ranges wrap around, which bounds the number of the index's folders even if ids are drawn at random.
+_IDS_PER_RANGE = 1 << 20
+_ID_RANGES = 4096
+
 
 def _by_day(spark: SparkSession, out_dir: str, table: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{out_dir}/{table}", ("day",), sort_by=("flight_id",), files_per_partition=1)
@@ -45,13 +50,15 @@ def _filed_by_first_day(
     changes: DataFrame, table: PartitionedTable, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Reduce a batch to one row per flight, and give each flight that is already stored its stored ``day``."""
-    if not table.exists():
-        return changes
-    changes = write_table(combine(changes), f"{table.path}/_batch/rows")
-    lowest, highest = changes.agg(F.min("flight_id"), F.max("flight_id")).first()
-    filed = table.read_for_update().where(F.col("flight_id").between(lowest, highest))
-    known = changes.join(filed.selectExpr("flight_id", "day AS filed_day"), "flight_id", "left")
-    return known.withColumn("day", F.coalesce("filed_day", "day")).drop("filed_day")
+    index = PartitionedTable(table.spark, f"{table.path}_days", ("id_range",), ("flight_id",), files_per_partition=1)
+    id_range = F.pmod(F.expr(f"flight_id div {_IDS_PER_RANGE}"), F.lit(_ID_RANGES)).alias("id_range")
+    flights = combine(changes).select("*", id_range)
+    if index.exists():
+        filed = index.read_for_update(changes.select(id_range)).selectExpr("flight_id", "day AS filed_day")
+        flights = flights.join(filed, "flight_id", "left").withColumn("day", F.coalesce("filed_day", "day"))
+    flights = write_table(flights.drop("filed_day"), f"{table.path}/_batch/rows")
+    index.merge(flights.select("flight_id", "day", "id_range"), DataFrame.distinct)
+    return flights.drop("id_range")
 
 
 def status_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
@@ -122,7 +129,7 @@ def update_alerts(messages: DataFrame, out_dir: str) -> None:
         stored = watch.read_for_update()
         now = stored.where(F.col("heard_at") > now).agg(F.max("heard_at")).first()[0] or now
         rows = rows.unionByName(stored.where(F.col("due_at") < now).select(rows.columns))
-        rows = rows.unionByName(stored.where(watch.in_partitions_of(rows)).select(rows.columns))
+        rows = rows.unionByName(watch.read_for_update(rows).select(rows.columns))
     judged = _judged(_per_flight(rows), now)
     # Alerts go first: once the watch list is written, a repeated batch no longer finds these flights due.
     alerts.replace(judged.where("alerted").select(*ALERT_COLUMNS, "overdue", "day"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions.text import clean_code, clean_words
 from crosswind.streaming.feeds import Feed, is_timely
-from crosswind.streaming.sinks import batch_log, for_each_batch
+from crosswind.streaming.sinks import MessageLog, batch_log, for_each_batch
 
 STATUSES = ("scheduled", "delayed", "departed", "arrived", "cancelled", "diverted")
 MESSAGE_COLUMNS = (
@@ -26,9 +26,6 @@ MESSAGE_COLUMNS = (
     "arr_delay",
 )
 
-# Ids are remembered for this long after sending. Anything delivered later still is taken for a redelivery.
-REDELIVERY_MEMORY = "14 days"
-
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the cleaned ``status`` and ``tail_std``, ``late``, and the ``reason`` that is null for a valid message."""
@@ -49,22 +46,19 @@ def valid_messages(messages: DataFrame, status: str | None = None) -> DataFrame:
     return valid.where(F.col("status") == status) if status else valid
 
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. Copies share their ``sent_at``, so reporting an old event never makes a message too late."""
-    return messages.withWatermark("sent_at", REDELIVERY_MEMORY).dropDuplicates(["message_id", "sent_at"])
+def first_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The messages of a batch that the job in ``out_dir`` has not had before, each once."""
+    seen = MessageLog(batch.sparkSession, f"{out_dir}/seen_messages", "sent_at", ids_only=True)
+    return seen.add(batch, batch_id).select(batch.columns)
 
 
 def start_message_intake(feed: Feed, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each valid message once to ``messages``, and each invalid one to ``quarantine`` with its reason."""
-    delivered = feed.stream()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            invalid = check_messages(batch).where("reason IS NOT NULL").select(*delivered.columns, "reason")
-            batch_log(feed.spark, out_dir, "messages").replace_partition(valid_messages(batch), batch_id)
-            batch_log(feed.spark, out_dir, "quarantine").replace_partition(invalid, batch_id)
-        finally:
-            batch.unpersist()
+        new = first_deliveries(batch, batch_id, out_dir)
+        invalid = check_messages(new).where("reason IS NOT NULL").select(*batch.columns, "reason")
+        batch_log(feed.spark, out_dir, "messages").replace_partition(valid_messages(new), batch_id)
+        batch_log(feed.spark, out_dir, "quarantine").replace_partition(invalid, batch_id)
 
-    return for_each_batch(drop_redeliveries(delivered), store, out_dir, every)
+    return for_each_batch(feed.stream(), store, out_dir, every)

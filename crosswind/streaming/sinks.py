@@ -3,35 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from crosswind.sources import files
-from crosswind.sources.storage import PartitionedTable
-
-
-def has_run_before(spark: SparkSession, out_dir: str) -> bool:
-    return files.exists(spark, f"{out_dir}/checkpoint")
-
-
-def _start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
-
-
-def append_to(stream: DataFrame, out_dir: str, table: str, every: str | None) -> StreamingQuery:
-    """Append a stream to ``out_dir/table`` through Spark's Parquet sink, whose log hides unfinished batches."""
-    return _start(stream.writeStream.format("parquet").option("path", f"{out_dir}/{table}"), out_dir, every)
+from crosswind.functions.times import utc_date
+from crosswind.sources.storage import PartitionedTable, write_table
 
 
 def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], None], out_dir: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``store`` with each batch and its id. After a stop it may see the last batch again."""
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(store), out_dir, every)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", f"{out_dir}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a batch holds the news of all. ``rows_from`` takes them apart again."""
+    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
+def rows_from(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 def batch_log(spark: SparkSession, out_dir: str, table: str) -> PartitionedTable:
     """A table with one partition per batch, so that a repeated batch replaces its own rows."""
     return PartitionedTable(spark, f"{out_dir}/{table}", ("batch_id",))
+
+
+@dataclass(frozen=True)
+class MessageLog:
+    """Every message that a job has taken, once, under the UTC day of the timestamp ``filed_by``.
+
+    Copies of a message are equal, so a batch is only compared with the days that its own messages belong to. Nothing
+    is ever forgotten, which lets deliveries come in any order and however late. With ``ids_only``, nothing else is kept.
+    """
+
+    spark: SparkSession
+    path: str
+    filed_by: str
+    ids_only: bool = False
+
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, ("day", "batch_id"), files_per_partition=1)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log the messages that no earlier batch had, and return them with their ``day``. A repeat gives the same."""
+        batch = batch.withColumn("day", utc_date(F.col(self.filed_by)))
+        new = batch.dropDuplicates(["message_id"])
+        if self._table.exists():
+            earlier = self._table.read_for_update(batch).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier, "message_id", "left_anti")
+        new = write_table(new, f"{self.path}/_batch/rows")
+        self._table.replace((new.select("message_id", "day") if self.ids_only else new).withColumn("batch_id", F.lit(batch_id)))
+        return new
+
+    def of_days(self, days: DataFrame) -> DataFrame:
+        """All logged messages of each ``day`` in ``days``."""
+        return self._table.read_for_update(days.select("day")).drop("batch_id")

@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosswind.functions.times import epoch_hour_of, hour_start, utc_date
+from crosswind.functions.times import epoch_hour_of, hour_start, plus_minutes, utc_date
 from crosswind.functions.weather import CURRENT_RULE, WeatherRule, measured
+from crosswind.operators.hour_masks import with_hour_score
 from crosswind.operators.ranking import latest_per_key
 from crosswind.operators.weather import airports_by_station_key, with_score
 from crosswind.sources.storage import PartitionedTable
-from crosswind.streaming.feeds import Feed, is_timely, timed_by
-from crosswind.streaming.sinks import append_to, for_each_batch
+from crosswind.streaming.feeds import TIMELY_MINUTES, Feed, is_timely
+from crosswind.streaming.sinks import MessageLog, for_each_batch, rows_from, side_by_side
 
 # Bad reports of one station belong to one episode as long as they are at most this far apart.
-EPISODE_GAP = "90 minutes"
+EPISODE_GAP_MINUTES = 90
+EPISODE_COLUMNS = ("station_key", "first_seen", "last_seen", "reports", "max_wind_ms_tenths")
+
+# How long after its start an episode can still be continued.
+_REACH = (
+    f"make_interval(0, 0, 0, 0, 0, {EPISODE_GAP_MINUTES}, (unix_micros(last_seen) - unix_micros(first_seen)) * 0.000001)"
+)
 
 
 def scored_reports(reports: DataFrame, rule: WeatherRule = CURRENT_RULE) -> DataFrame:
@@ -41,6 +48,22 @@ def live_hours(standing: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def live_accuracy(hours: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per airport, how its ``live_hours`` compare with the ``score_masks`` of the annual files, where they have the hour."""
+    return (
+        with_hour_score(hours, masks, "file_score", "station")
+        .groupBy("station")
+        .agg(
+            F.count("*").alias("live_hours"),
+            F.count("file_score").alias("compared_hours"),
+            F.expr("count_if(wx_score = 1 AND file_score = 1) AS confirmed_bad"),
+            F.expr("count_if(wx_score > file_score) AS false_alarms"),
+            F.expr("count_if(wx_score < file_score) AS missed_bad"),
+            F.expr("avg(int(wx_score != file_score)) AS overturn_rate"),
+        )
+    )
+
+
 def hours_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
     """The ``live_hours`` of all reports so far, by UTC day."""
     return PartitionedTable(
@@ -68,20 +91,61 @@ def start_weather_hours(
     return for_each_batch(arriving, store, out_dir, every)
 
 
+def _episode_days(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """Each episode, whole, under every day that it touches. A report thus finds its episode by its own day."""
+    return PartitionedTable(spark, f"{out_dir}/episodes", ("day",), files_per_partition=1)
+
+
+def _on_each_day(episodes: DataFrame, margin_minutes: int = 0) -> DataFrame:
+    first, last = plus_minutes(F.col("first_seen"), -margin_minutes), plus_minutes(F.col("last_seen"), margin_minutes)
+    return episodes.withColumn("day", F.explode(F.sequence(F.unix_date(utc_date(first)), F.unix_date(utc_date(last)))))
+
+
+def extend_episodes(table: PartitionedTable, reports: DataFrame, batch_id: int) -> None:
+    """Merge new bad reports into the stored episodes, which they may lengthen, join or come before.
+
+    An episode remembers the last batch that added to it, so a repeated batch counts nothing twice.
+    """
+    parts = reports.selectExpr("station_key", "observed_at", "observed_at", "1L", "wind_ms_tenths", f"{batch_id}L")
+    parts = parts.toDF(*EPISODE_COLUMNS, "batch_id").withColumn("is_stored", F.lit(False))
+    days = _on_each_day(parts, EPISODE_GAP_MINUTES).select("day")
+    if table.exists():
+        days = days.union(_on_each_day(table.read_for_update(days)).select("day")).distinct()
+        parts = parts.unionByName(table.read_for_update(days).drop("day").distinct().withColumn("is_stored", F.lit(True)))
+    repeated = f"bool_or(is_stored AND batch_id = {batch_id})"
+    episodes = parts.groupBy("station_key", F.session_window("first_seen", F.expr(_REACH))).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.expr(f"if({repeated}, sum(reports) FILTER (WHERE is_stored), sum(reports)) AS reports"),
+        F.max("max_wind_ms_tenths").alias("max_wind_ms_tenths"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    table.rewrite(_on_each_day(episodes.drop("session_window")).join(days, "day", "left_semi"))
+
+
 def start_episodes(
     feed: Feed, out_dir: str, rule: WeatherRule = CURRENT_RULE, every: str | None = None
 ) -> StreamingQuery:
-    """Append each station's episodes of timely bad reports to ``episodes``, once no report can extend them."""
+    """Keep each station's episodes of timely bad reports, and the feed's clock, for ``read_episodes``."""
+    seen = MessageLog(feed.spark, f"{out_dir}/seen_messages", "observed_at", ids_only=True)
+    clock = PartitionedTable(feed.spark, f"{out_dir}/clock", ("feed",))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        extend_episodes(_episode_days(feed.spark, out_dir), seen.add(rows_from(batch, "report"), batch_id), batch_id)
+        ticks = rows_from(batch, "tick").withColumn("feed", F.lit(feed.table))
+        clock.merge(ticks, lambda rows: rows.groupBy("feed").agg(F.max("sent_at").alias("sent_at")))
+
     bad = scored_reports(feed.stream(), rule).where(is_timely("observed_at") & (F.col("wx_score") == 1))
-    episodes = (
-        timed_by(bad.select("message_id", "station_key", "observed_at", "wind_ms_tenths"), feed.clock(), "observed_at")
-        .dropDuplicates(["message_id", "observed_at"])
-        .groupBy("station_key", F.session_window("observed_at", EPISODE_GAP))
-        .agg(
-            F.min("observed_at").alias("first_seen"),
-            F.max("observed_at").alias("last_seen"),
-            F.count("*").alias("reports"),
-            F.max("wind_ms_tenths").alias("max_wind_ms_tenths"),
-        )
-    )
-    return append_to(episodes.drop("session_window"), out_dir, "episodes", every)
+    bad = bad.select("message_id", "station_key", "observed_at", "wind_ms_tenths")
+    return for_each_batch(side_by_side(report=bad, tick=feed.clock()), store, out_dir, every)
+
+
+def read_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The episodes that have ended: by the feed's clock, no timely report can still be sent for them.
+
+    A report that was sent in time but is delivered after that still counts, and revises its episode.
+    """
+    now = PartitionedTable(spark, f"{out_dir}/clock", ("feed",)).read().select(F.max("sent_at")).scalar()
+    has_ended = plus_minutes(F.col("last_seen"), EPISODE_GAP_MINUTES + TIMELY_MINUTES) < now
+    on_first_day = F.col("day") == F.unix_date(utc_date(F.col("first_seen")))
+    return _episode_days(spark, out_dir).read().where(on_first_day & has_ended).select(*EPISODE_COLUMNS)

@@ -1,6 +1,7 @@
 """What the streaming jobs have stored part-way, after failures, and when deliveries come in another order."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 
 from crosswind.catalog import Catalog
 from crosswind.errors import InputError
-from crosswind.plans.live.queries import stream_running_crosstab
+from crosswind.plans.live.queries import live_weather_accuracy, stream_running_crosstab
 from crosswind.plans.sql import sql_for
 from crosswind.sources.archives import stream_archive_folder
-from crosswind.sources.storage import PartitionedTable
-from crosswind.streaming import archives, departures, flight_state, messages, weather
+from crosswind.sources.storage import PartitionedTable, VersionedTable
+from crosswind.streaming import archives, departures, enrich, flight_state, messages, weather
 from crosswind.streaming.feeds import Feed, in_order_of, wait_for
 from crosswind.streaming.sinks import batch_log
-from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, settings, utc, zipped
+from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, settings, utc, write_tables, zipped
 from tests.raw_month import FLIGHTS
 
 NOON = utc("2024-01-10 12:00")
@@ -72,6 +73,13 @@ def test_a_batch_that_fails_half_way_is_stored_once(spark, flight_feed, out, mon
     assert rows_of(quarantine, "message_id", "reason") == [(2, "no_flight_id"), (3, "unknown_status")]
 
 
+def test_a_message_from_the_far_future_makes_no_other_too_late(spark, flight_feed, out):
+    for rows in ([message(1, None, "departed", 4_000_000)], [message(2, 7, "departed", 0)], [message(3, 7, "arrived", 9)]):
+        deliver(flight_feed, *rows)
+        wait_for(messages.start_message_intake(flight_feed, out))
+    assert rows_of(batch_log(spark, out, "messages").read(), "message_id") == [(2,), (3,)]
+
+
 def test_a_replay_refuses_a_folder_that_it_has_delivered_to(spark, odd_dir, out):
     deliver(Feed(spark, f"{out}/feeds/flight_logs", "flight_logs"))
     with pytest.raises(InputError, match="earlier replay"):
@@ -92,7 +100,7 @@ def test_a_running_job_picks_up_new_deliveries(spark, flight_feed, out):
 def test_an_episode_is_stored_once_it_has_ended(spark, weather_feed, out):
     def stored():
         wait_for(weather.start_episodes(weather_feed, out))
-        return rows_of(spark.read.parquet(f"{out}/episodes"), "first_seen", "last_seen", "reports")
+        return rows_of(weather.read_episodes(spark, out), "first_seen", "last_seen", "reports")
 
     deliver(weather_feed, gale(1, 0), gale(2, 180))
     assert stored() == []
@@ -101,24 +109,35 @@ def test_an_episode_is_stored_once_it_has_ended(spark, weather_feed, out):
     assert stored() == [(at(0), at(180), 3)]
     weather_feed.close()
     assert stored() == [(at(0), at(180), 3), (at(271), at(271), 1)]
+    deliver(weather_feed, gale(5, 200))
+    assert stored() == [(at(0), at(271), 5)]
+
 
+def test_episodes_join_across_days_and_a_repeated_batch_counts_once(spark, out):
+    table = PartitionedTable(spark, out, ("day",))
 
-def test_departures_wait_for_the_slower_feed(spark, flight_feed, weather_feed, out):
+    def extend(batch_id, *minutes):
+        weather.extend_episodes(table, frame(spark, "weather_feed", [gale(0, minute) for minute in minutes]), batch_id)
+        return rows_of(table.read().drop("day").distinct(), "first_seen", "last_seen", "reports")
+
+    assert extend(0, *range(0, 4501, 90), 4680) == [(at(0), at(4500), 51), (at(4680), at(4680), 1)]
+    assert extend(1, 4590) == extend(1, 4590) == [(at(0), at(4680), 53)]
+
+
+def test_departures_are_stored_at_once_and_revised_by_later_reports(spark, flight_feed, weather_feed, out):
     stations = frame(spark, "airport string, usaf int, wban int", [("AAA", 1, 1)])
 
     def stored():
         wait_for(departures.start_departure_weather(flight_feed, weather_feed, stations, out))
-        return rows_of(spark.read.parquet(f"{out}/departures"), "message_id", "origin_score", "dest_score")
+        return rows_of(departures.departures_table(spark, out).read(), "message_id", "origin_score", "dest_score")
 
-    deliver(flight_feed, message(1, 1, "departed", 30), message(2, 2, "departed", 31), message(3, 3, "departed", 2000))
-    deliver(weather_feed, gale(1, -300))
-    assert stored() == []
-    deliver(weather_feed, gale(2, -30, sent=90), gale(3, 1000))
-    assert stored() == [(1, 1, None), (2, None, None)]
-    deliver(flight_feed, message(1, 1, "departed", 30))
-    flight_feed.close()
-    weather_feed.close()
+    deliver(flight_feed, message(1, 1, "departed", 750), message(2, 2, "departed", 751), message(3, 3, "departed", 9000))
+    assert stored() == [(1, None, None), (2, None, None), (3, None, None)]
+    untouched = data_files(f"{out}/departures/day=2024-01-16")
+    deliver(weather_feed, gale(1, 690, sent=810), gale(2, 700, sent=821), gale(3, 4_000_000))
+    deliver(flight_feed, message(1, 1, "departed", 750))
     assert stored() == [(1, 1, None), (2, None, None), (3, None, None)]
+    assert untouched and data_files(f"{out}/departures/day=2024-01-16") == untouched
 
 
 def test_an_alert_is_raised_closed_and_withdrawn(spark, flight_feed, out):
@@ -159,39 +178,86 @@ def test_a_status_batch_only_rewrites_the_days_of_its_flights(spark, out):
 
     upsert(message(1, 7, "scheduled", 0), message(2, 8, "scheduled", 2000))
     untouched = data_files(table.folder_of("2024-01-11"))
-    upsert(message(3, 7, "arrived", 9000))
+    # While the batch runs, the other day's file is deliberately unreadable.
+    other_day, content = Path(untouched[0]), Path(untouched[0]).read_bytes()
+    other_day.write_bytes(b"not to be read")
+    upsert(message(3, 7, "arrived", 9000), message(4, 9, "scheduled", 9000))
+    other_day.write_bytes(content)
     assert rows_of(table.read(), "flight_id", "status", "first_event_time") == [
         (7, "arrived", at(0)),
         (8, "scheduled", at(2000)),
+        (9, "scheduled", at(9000)),
     ]
     assert untouched and data_files(table.folder_of("2024-01-11")) == untouched
 
 
-def test_tables_end_the_same_when_the_feeds_run_backwards(spark, odd_dir, flight_feed, weather_feed, tmp_path):
-    data = Catalog(spark, odd_dir)
-    status, overdue, hours = (str(tmp_path / name) for name in ("status", "overdue", "hours"))
-    parts = {feed: in_order_of(data.table(feed.table), "sent_at", 3) for feed in (flight_feed, weather_feed)}
-    for step in (2, 0, 1, 0):
-        for feed in parts:
-            feed.deliver(parts[feed][step])
+DELIVERY_ORDERS = {
+    "backwards": lambda rows: in_order_of(rows, "sent_at")[::-1],
+    "by hash": lambda rows: [rows.where(f"pmod(hash(message_id), 3) != {left_out}") for left_out in range(2)],
+}
+
+
+@pytest.mark.parametrize("order", DELIVERY_ORDERS)
+def test_tables_end_the_same_in_any_order_of_delivery(spark, odd_dir, flight_feed, weather_feed, out, order):
+    data, feeds = Catalog(spark, odd_dir), (flight_feed, weather_feed)
+    masks, aircraft = VersionedTable(spark, f"{out}/masks"), VersionedTable(spark, f"{out}/aircraft")
+    masks.publish(data.weather_masks)
+    aircraft.publish(data.aircraft)
+    stations = VersionedTable(spark, f"{out}/stations").publish(data.stations)
+    # Even a clock that has run out makes no message too late.
+    weather_feed.close()
+    for parts in zip(*(DELIVERY_ORDERS[order](data.table(feed.table)) for feed in feeds)):
+        for feed, rows in zip(feeds, parts):
+            feed.deliver(rows)
         running = [
-            flight_state.start_flight_status(flight_feed, status),
-            flight_state.start_overdue_alerts(flight_feed, overdue),
-            weather.start_weather_hours(weather_feed, data.stations, hours),
+            messages.start_message_intake(flight_feed, f"{out}/intake"),
+            enrich.start_arrival_enrichment(flight_feed, masks, aircraft, f"{out}/arrivals"),
+            flight_state.start_flight_status(flight_feed, f"{out}/status"),
+            flight_state.start_overdue_alerts(flight_feed, f"{out}/overdue"),
+            weather.start_weather_hours(weather_feed, stations, f"{out}/hours"),
+            weather.start_episodes(weather_feed, f"{out}/episodes"),
+            departures.start_departure_weather(*feeds, stations, f"{out}/departures"),
+            departures.start_hourly_impact(*feeds, stations, f"{out}/impact"),
         ]
         for query in running:
             wait_for(query)
 
     stored = {
-        "stream_flight_status": flight_state.status_table(spark, status).read(),
-        "stream_overdue_flights": flight_state.read_alerts(spark, overdue),
-        "stream_weather_hours": weather.hours_table(spark, hours).read(),
+        "stream_flight_messages": batch_log(spark, f"{out}/intake", "messages").read(),
+        "stream_enrich_arrivals": batch_log(spark, f"{out}/arrivals", "arrivals").read(),
+        "stream_flight_status": flight_state.status_table(spark, f"{out}/status").read(),
+        "stream_overdue_flights": flight_state.read_alerts(spark, f"{out}/overdue"),
+        "stream_weather_hours": weather.hours_table(spark, f"{out}/hours").read(),
+        "stream_bad_weather_episodes": weather.read_episodes(spark, f"{out}/episodes"),
+        "stream_departure_weather": departures.departures_table(spark, f"{out}/departures").read(),
+        "stream_hourly_impact": departures.impact_table(spark, f"{out}/impact").read(),
     }
     for name, rows in stored.items():
         expected = run_sql(sql_for(name), odd_dir)
         assert_same_rows(rows.select(expected.column_names), expected)
 
 
+def test_live_scores_against_the_annual_files(spark, tmp_path):
+    calm = (4, "000001-00001", at(120), at(125), 0, 10)
+    lines = [("000001-00001-2024.gz", 1, f"2024 1 10 {hour} 0 0 0 0 {wind}") for hour, wind in enumerate([200, 0, 200], 12)]
+    folder = write_tables(
+        tmp_path,
+        weather_feed=[gale(1, 0), gale(1, 0), gale(2, 60), gale(3, 120), calm, gale(5, 180)],
+        weather_lines=lines,
+        station_history=[{"row_ord": 1, "usaf": "000001", "wban": "00001", "ctry": "US", "icao": "KAAA"}],
+    )
+    assert rows_of(live_weather_accuracy(spark, folder)) == [("AAA", 4, 3, 1, 1, 1, 2 / 3)]
+
+
+def test_a_new_volume_leaves_the_files_of_the_others_alone(spark, out):
+    def publish(volume):
+        archive = (f"v{volume}.zip", "reporting", 2023, 12, volume, zipped({"a.csv": FLIGHTS}))
+        archives.merge_archives(frame(spark, "flight_archives", [archive]), volume, out)
+        return set(data_files(f"{out}/flights"))
+
+    assert set() < publish(1) < publish(2)
+
+
 @pytest.mark.parametrize("order", [1, -1], ids=["marketing first", "reporting first"])
 def test_a_reporting_archive_displaces_marketing_even_if_rejected(spark, tmp_path, out, order):
     sound = zipped({"a.csv": FLIGHTS})
