@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosswind.catalog import Catalog
 from crosswind.errors import InputError
-from crosswind.functions.weather import CURRENT_RULE, LEGACY_RULE
+from crosswind.functions.weather import CURRENT_RULE, LEGACY_RULE, WeatherRule
 from crosswind.jobs.backfill import backfill
 from crosswind.jobs.monthly import MonthOptions, run_month_from_archives, run_month_from_logs
 from crosswind.operators.resolve import airport_candidates, classify_requests
@@ -24,10 +24,13 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--data", required=True, help="folder with the input tables or raw files")
     folders.add_argument("--out", required=True, help="folder for the results")
+    formats = argparse.ArgumentParser(add_help=False, parents=[folders])
+    formats.add_argument("--multi-line", action="append", default=[], metavar="TABLE", help="its CSV fields span lines")
+    formats.add_argument("--latitude-first", action="store_true", help="the airports' coordinates are in that order")
     parser = argparse.ArgumentParser(prog="crosswind", description="How weather delays flights.")
     commands = parser.add_subparsers(required=True)
 
-    month = commands.add_parser("month", parents=[folders], help="enrich one month of flight archives")
+    month = commands.add_parser("month", parents=[formats], help="enrich one month of flight archives")
     month.add_argument("year", type=int)
     month.add_argument("month", type=int, choices=range(1, 13))
     month.add_argument("airport", nargs="?", default="ATL", help="a code or a town; it names the output")
@@ -38,9 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--legacy", action="store_true", help="rebuild an earlier output: unconverted wind, no aircraft")
     month.add_argument("--strict", action="store_true", help="fail if a station file has no readings in the month")
     month.add_argument("--refresh", action="store_true", help="rebuild the stored station map and aircraft lookup")
+    month.add_argument("--add-prefix", action="store_true", help="put an N before the national tails that lack it")
     month.set_defaults(run=_run_month)
 
-    history = commands.add_parser("backfill", parents=[folders], help="enrich all unfinished months of the flight logs")
+    history = commands.add_parser("backfill", parents=[formats], help="enrich all unfinished months of the flight logs")
     history.set_defaults(run=_run_backfill)
 
     query = commands.add_parser("query", parents=[folders], help="run a query and store it as OUT/NAME/result")
@@ -51,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _catalog(arguments: argparse.Namespace, rule: WeatherRule) -> Catalog:
+    formats = {"multi_line": arguments.multi_line, "longitude_first": not arguments.latitude_first}
+    return Catalog(build_session(), arguments.data, rule, **formats)
+
+
 def _airport_label(data: Catalog, typed: str, pick: int) -> str:
     request = data.spark.range(1).select(F.lit(typed).alias("airport_text"))
     if code := classify_requests(request).first().code:
@@ -64,7 +73,7 @@ def _airport_label(data: Catalog, typed: str, pick: int) -> str:
 
 
 def _run_month(arguments: argparse.Namespace) -> None:
-    data = Catalog(build_session(), arguments.data, LEGACY_RULE if arguments.legacy else CURRENT_RULE)
+    data = _catalog(arguments, LEGACY_RULE if arguments.legacy else CURRENT_RULE)
     label = _airport_label(data, arguments.airport, arguments.pick)
     options = MonthOptions(
         airports=(label,) if arguments.only_airport else (),
@@ -72,6 +81,7 @@ def _run_month(arguments: argparse.Namespace) -> None:
         with_aircraft=not arguments.legacy,
         strict=arguments.strict,
         refresh_lookups=arguments.refresh,
+        add_prefix=arguments.add_prefix,
     )
     if arguments.from_logs:
         run = run_month_from_logs(data, arguments.year, arguments.month, arguments.out, options)
@@ -81,7 +91,7 @@ def _run_month(arguments: argparse.Namespace) -> None:
 
 
 def _run_backfill(arguments: argparse.Namespace) -> None:
-    stored = backfill(Catalog(build_session(), arguments.data), arguments.out)
+    stored = backfill(_catalog(arguments, CURRENT_RULE), arguments.out)
     print(f"Stored {len(stored)} months")
 
 

@@ -14,7 +14,10 @@ UNKNOWN_HOUR = -1
 
 
 def parse_flight_date(text: Column) -> Column:
-    """Read either form of a flight's date; null for any other form and for impossible dates."""
+    """Read either form of a flight's date; null for any other form and for impossible dates.
+
+    The clock time of the longer form carries no information, so only its shape is checked.
+    """
     reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
     return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_US_DATE), reordered).try_cast("date")
 

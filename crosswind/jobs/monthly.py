@@ -26,7 +26,7 @@ from crosswind.sources import files
 from crosswind.sources.archives import Unpacked, chosen_archives, unpack_archives
 from crosswind.sources.storage import PartitionedTable, with_year_month, write_table
 from crosswind.sources.weather_files import lines_of_files, lines_of_months
-from crosswind.sources.workspace import lookup_table, materialize
+from crosswind.sources.workspace import join_strategy, lookup_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ class MonthOptions:
     with_aircraft: join the aircraft lookup; earlier outputs did not.
     strict: fail if a flown airport's station file has no readings in the month.
     refresh_lookups: rebuild the stored station map and aircraft lookup.
+    add_prefix: when the aircraft lookup is built, put an N before the national tails that lack it.
     """
 
     airports: tuple[str, ...] = ()
@@ -52,6 +53,7 @@ class MonthOptions:
     with_aircraft: bool = True
     strict: bool = False
     refresh_lookups: bool = False
+    add_prefix: bool = False
 
 
 @dataclass(frozen=True)
@@ -97,14 +99,21 @@ class MonthRun:
     report: MonthReport
 
 
-def enriched_table(data: Catalog, out_dir: str, with_aircraft: bool = True) -> PartitionedTable:
-    """The table of all months that were enriched from ``flight_logs``. Months without aircraft have their own."""
-    return PartitionedTable(data.spark, f"{out_dir}/{'enriched' if with_aircraft else 'enriched_without_aircraft'}")
+def enriched_table(data: Catalog, out_dir: str, options: MonthOptions = MonthOptions()) -> PartitionedTable:
+    """The table of all months that were enriched from ``flight_logs``. Options that change its columns have their own."""
+    variant = ("" if options.with_aircraft else "_without_aircraft") + ("_utc" if options.align_utc else "")
+    return PartitionedTable(data.spark, f"{out_dir}/enriched{variant}")
 
 
-def set_aside_undated(data: Catalog, out_dir: str) -> DataFrame:
-    """Store the flight records that no month can take, so that none goes missing unseen."""
-    return write_table(undated_records(data.table("flight_logs")), f"{out_dir}/undated_flights")
+def set_aside_undated(data: Catalog, out_dir: str) -> None:
+    """Store the flight records that no month can take in ``undated_flights``, so that none goes missing unseen.
+
+    That takes a scan of all of history, so it is only done again once ``flight_logs`` has changed.
+    """
+    path, loaded = f"{out_dir}/undated_flights", data.stamp("flight_logs")
+    if files.read_note(data.spark, f"{path}/_taken_from") != loaded:
+        write_table(undated_records(data.table("flight_logs")), path)
+        files.write_text(data.spark, f"{path}/_taken_from", loaded)
 
 
 def run_month_from_logs(
@@ -118,7 +127,7 @@ def run_month_from_logs(
         lambda: _gather_inputs(data, flights, first_day, out_dir, options),
         lambda: set_aside_undated(data, out_dir),
     )
-    table = enriched_table(data, out_dir, options.with_aircraft)
+    table = enriched_table(data, out_dir, options)
     return _store_and_report(
         inputs, table.folder_of(year, month), lambda rows: table.replace_partition(rows, year, month)
     )
@@ -153,7 +162,7 @@ def store_months(
     if weather is None:
         weather = _weather(data, data.table("weather_lines"), stored_station_map(data, out_dir), months)
     flights = flights_of_months(data.table("flight_logs"), months)
-    enriched = enrich_flights(flights, weather, stored_aircraft_lookup(data, out_dir))
+    enriched = enrich_flights(flights, weather, _aircraft(data, out_dir, MonthOptions()))
     table = enriched_table(data, out_dir)
     table.replace(with_year_month(enriched, F.col("flight_date")))
     return table
@@ -161,7 +170,7 @@ def store_months(
 
 def _unpack_month(data: Catalog, month: date, out_dir: str) -> Unpacked:
     archives = data.table("flight_archives").where(f"data_year = {month.year} AND data_month = {month.month}")
-    unpacked = unpack_archives(chosen_archives(archives)).materialized()
+    unpacked = unpack_archives(chosen_archives(archives))
     if unpacked.rows.isEmpty():
         raise InputError(f"Neither dataset has an archive for {month:%Y-%m}")
     quarantine = PartitionedTable(data.spark, f"{out_dir}/rejected_archives", ARCHIVE_MONTH)
@@ -188,10 +197,10 @@ def _gather_inputs(data: Catalog, flights: DataFrame, month: date, out_dir: str,
         data.spark,
         lambda: materialize(reports.airport_months(flights)),
         lambda: stored_station_map(data, out_dir, options.refresh_lookups),
-        lambda: stored_aircraft_lookup(data, out_dir, options.refresh_lookups) if options.with_aircraft else None,
+        lambda: _aircraft(data, out_dir, options) if options.with_aircraft else None,
     )
     if options.strict:
-        _require_readings(with_file_status(flown, stations, _lines_for(data, flown, stations, [month])))
+        _require_readings(with_file_status(flown, stations, _lines_for(data, flown, stations, [month])), month, out_dir)
 
     months = [month]
     if options.align_utc:
@@ -201,6 +210,11 @@ def _gather_inputs(data: Catalog, flights: DataFrame, month: date, out_dir: str,
     return _MonthInputs(flights, flown, stations, weather, aircraft)
 
 
+def _aircraft(data: Catalog, out_dir: str, options: MonthOptions) -> DataFrame:
+    stored = stored_aircraft_lookup(data, out_dir, options.refresh_lookups, options.add_prefix)
+    return stored.hint(join_strategy(stored))
+
+
 def _lines_for(data: Catalog, flown: DataFrame, stations: DataFrame, months: Sequence[date]) -> DataFrame:
     """The lines of just those station files that the flown airports need for these months."""
     needed = flown.withColumn("month", F.explode(F.lit(list(months))))
@@ -212,10 +226,12 @@ def _weather(data: Catalog, lines: DataFrame, stations: DataFrame, months: Seque
     return lookup_table(reading_counts(scored))
 
 
-def _require_readings(manifest: DataFrame) -> None:
-    empty = manifest.where("status = 'empty_month'").orderBy("file_name").take(_EXAMPLES_IN_A_MESSAGE)
-    if empty:
-        raise InputError(f"Station files without readings in the month: {', '.join(row.file_name for row in empty)}")
+def _require_readings(manifest: DataFrame, month: date, out_dir: str) -> None:
+    path = f"{out_dir}/files_without_readings/{month:%Y-%m}"
+    empty = write_table(manifest.where("status = 'empty_month'").select("file_name").distinct(), path)
+    count, first = empty.agg(F.count("*"), F.min("file_name")).first()
+    if count:
+        raise InputError(f"Station files without readings in the month: {count}, such as {first}; all are in {path}")
 
 
 def _store_and_report(inputs: _MonthInputs, path: str, store: Callable[[DataFrame], DataFrame]) -> MonthRun:

@@ -46,12 +46,16 @@ def join_readings(flights: DataFrame, counts: DataFrame, end: str) -> DataFrame:
 
 
 def enrich_flights(flights: DataFrame, counts: DataFrame, aircraft: DataFrame | None = None) -> DataFrame:
-    """The monthly job's table: one row per flight and pair of readings, with the aircraft if a lookup is given."""
+    """The monthly job's table: one row per flight and pair of readings, with the aircraft if a lookup is given.
+
+    Flights that were aligned to UTC keep their ``sched_utc``, as the last column.
+    """
+    instant = {"sched_utc"}.intersection(flights.columns)
     paired = join_readings(join_readings(flights, counts, "origin"), counts, "dest")
     flagged = paired.withColumn("bad_wx_flag", bad_weather_flag(F.col("wx_score"), F.col("wx_score_destwx")))
     if aircraft is None:
-        return flagged.select(*WEATHER_ENRICHED_COLUMNS)
-    return with_aircraft(flagged, aircraft).select(*ENRICHED_COLUMNS)
+        return flagged.select(*WEATHER_ENRICHED_COLUMNS, *instant)
+    return with_aircraft(flagged, aircraft).select(*ENRICHED_COLUMNS, *instant)
 
 
 def flag_flights(flights: DataFrame, masks: DataFrame, hour: str = "epoch_hour") -> DataFrame:
@@ -78,7 +82,7 @@ def fill_unknown_scores(flagged: DataFrame, masks: DataFrame) -> DataFrame:
     )
 
 
-def newly_scored(refilled: DataFrame) -> DataFrame:
+def newly_scored(refilled: DataFrame, *carried: str) -> DataFrame:
     """The flights to which ``fill_unknown_scores`` gave a score, with their flag before and after."""
-    flags = ("old_flag", "bad_wx_flag AS new_flag")
+    flags = ("old_flag", "bad_wx_flag AS new_flag", *carried)
     return refilled.where("filled").selectExpr("row_ord", "flight_date", "origin_score", "dest_score", *flags)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,6 @@ from crosswind.functions.text import clean_code, parsed_once
 
 ENDS = ("origin", "dest")
 
-_MOST_MONTHS_TESTED_AS_TEXT = 12
-
 
 def with_flight_keys(records: DataFrame) -> DataFrame:
     """Add the columns by which flights are joined and grouped. No row is dropped.
@@ -53,9 +52,9 @@ def undated_records(records: DataFrame) -> DataFrame:
 
 def flights_of_months(records: DataFrame, months: Sequence[date]) -> DataFrame:
     """The flights dated in these months, each given by its first day, with their keys."""
-    if 0 < len(months) <= _MOST_MONTHS_TESTED_AS_TEXT:
-        records = records.where(reduce(or_, map(_may_be_dated_in, months)))
-    return with_flight_keys(records).where(F.col("month").isin(list(months)))
+    years = (reduce(or_, map(_may_be_dated_in, own)) for _, own in groupby(sorted(months), attrgetter("year")))
+    likely = records.where(reduce(or_, years, F.lit(False)))
+    return with_flight_keys(likely).where(F.col("month").isin(list(months)))
 
 
 def _may_be_dated_in(month: date) -> Column:

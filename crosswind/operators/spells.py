@@ -14,8 +14,6 @@ from crosswind.operators.ranking import top_per_group
 from crosswind.session import concurrently
 from crosswind.sources.workspace import materialize
 
-_HOURS_PER_LINK_GROUP = 30 * 24
-
 
 def _hours_of(spells: DataFrame) -> DataFrame:
     return spells.withColumn("epoch_hour", F.explode(F.sequence("first_hour", "last_hour")))
@@ -79,8 +77,8 @@ def storm_systems(spells: DataFrame, places: DataFrame) -> DataFrame:
         .selectExpr("node AS source", "neighbour AS station", "first_hour AS epoch_hour")
         .join(_hours_of(spells).selectExpr("node AS target", "station", "epoch_hour"), ["station", "epoch_hour"])
     )
-    # Storms are short, so nearly all are complete after one pass over links that are grouped by time.
-    systems = connected_components(links.repartition(F.floor(F.col("epoch_hour") / _HOURS_PER_LINK_GROUP)))
+    # Storms are short, so nearly all are complete after one pass over links that are dealt out by time.
+    systems = connected_components(links.repartitionByRange("epoch_hour", "station"))
     return (
         spells.join(systems, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("system"))

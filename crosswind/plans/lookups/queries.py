@@ -75,9 +75,12 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flags_from_substitute_stations(spark: SparkSession, data_dir: str, within_km: float = 300) -> DataFrame:
-    """The flights that gain a score when airports without weather borrow the nearest reporting station's."""
+def flags_from_substitute_stations(spark: SparkSession, data_dir: str, within_km: float = float("inf")) -> DataFrame:
+    """The flights that gain a score when airports without weather borrow the nearest station's, and from how far."""
     data = Catalog(spark, data_dir)
-    substitutes = nearest_reporting_station(spark, data_dir).where(F.col("distance_km") <= within_km)
-    borrowed = with_score(airport_readings(data.table("weather_lines"), lookup_table(substitutes)))
-    return newly_scored(fill_unknown_scores(data.flagged_flights, lookup_table(score_masks(borrowed))))
+    substitutes = lookup_table(nearest_reporting_station(spark, data_dir).where(F.col("distance_km") <= within_km))
+    borrowed = with_score(airport_readings(data.table("weather_lines"), substitutes))
+    refilled = fill_unknown_scores(data.flagged_flights, lookup_table(score_masks(borrowed)))
+    for end in ("origin", "dest"):
+        refilled = refilled.join(substitutes.select("airport", "distance_km").toDF(end, f"{end}_km"), end, "left")
+    return newly_scored(refilled, "origin_km", "dest_km")

@@ -37,6 +37,14 @@ def enrich_flight_month(
     return monthly.run_month_from_logs(Catalog(spark, data_dir), year, month, out_dir).rows
 
 
+def enrich_flight_month_utc(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Store one month of the flight logs with the weather at both ends matched at the true UTC hour of departure."""
+    data, options = Catalog(spark, data_dir), monthly.MonthOptions(align_utc=True)
+    return monthly.run_month_from_logs(data, year, month, out_dir or new_folder(spark, "utc-month"), options).rows
+
+
 def enrich_flight_month_legacy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:

@@ -23,23 +23,27 @@ _LINE = r"^[ \t]*+-?[0-9]{1,9}+(?:[ \t]++-?[0-9]{1,9}+){3,11}+[ \t]*+\z"
 _FIXED_WIDTHS = (4, 3, 3, 3, *[6] * len(WEATHER_MEASURES))
 _FIXED_LINE = "^[0-9]{4}" + "".join(f" [ 0-9-]{{{width - 1}}}" for width in _FIXED_WIDTHS[1:]) + r"\z"
 
-# Up to this many file names are handed to the scan as a filter, which then skips all other files.
-_MOST_NAMES_IN_FILTER = 5_000
+_NAMED_BY_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 
 
 def read_weather_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read all ``.gz`` files below a folder as lines. Spark does not number them, so ``line_no`` is null."""
+    """Read all ``.gz`` files below a folder as lines. Spark does not number them, so ``line_no`` is null.
+
+    A station file may also come in parts, in a folder ``file_name=NAME``, as a partitioned write leaves it.
+    """
     text = spark.read.text(path, pathGlobFilter="*.gz", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_name", "bigint(NULL) AS line_no", "value AS line_text")
+    folder_name = F.regexp_extract("_metadata.file_path", _NAMED_BY_FOLDER, 1)
+    name = F.when(folder_name != "", folder_name).otherwise(F.col("_metadata.file_name"))
+    return text.select(name.alias("file_name"), F.expr("bigint(NULL) AS line_no"), F.col("value").alias("line_text"))
 
 
 def lines_of_files(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the lines of the files named in ``wanted.file_name``. Names without a file are ignored."""
-    names = wanted.select("file_name").dropna().distinct()
-    fetched = [row.file_name for row in names.limit(_MOST_NAMES_IN_FILTER + 1).collect()]
-    if len(fetched) > _MOST_NAMES_IN_FILTER:
-        return lines.join(names, "file_name", "left_semi")
-    return lines.where(F.col("file_name").isin(fetched))
+    """Keep the lines of the files named in ``wanted.file_name``. Names without a file are ignored.
+
+    There is one name per station and year. Spark matches them with its listing of the files, and opens no others.
+    """
+    names = [row.file_name for row in wanted.select("file_name").dropna().distinct().collect()]
+    return lines.where(F.col("file_name").isin(names))
 
 
 def lines_of_months(lines: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -23,6 +23,7 @@ def check(request, spark):
 def test_flight_dates(check):
     first = date(2023, 12, 1)
     readable = dict.fromkeys(["2023-12-01", " 2023-12-01 ", "12/1/2023 12:00:00 AM", "12/01/2023 1:00:00 pm"], first)
+    readable["12/1/2023 99:99:99 AM"] = first
     others = [
         "2023-02-29",
         "2023-12-1",

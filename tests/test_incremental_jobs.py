@@ -9,7 +9,7 @@ from crosswind.jobs import backfill, monthly, requests, upserts
 from crosswind.jobs.ingest import validate_logs
 from crosswind.plans.sql import sql_for
 from crosswind.sources.storage import PartitionedTable
-from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, utc
+from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, utc, write_tables
 
 
 @pytest.fixture
@@ -109,3 +109,17 @@ def test_output_names_lead_to_the_stored_months(spark, data, out):
     outputs = dict(rows_of(spark.read.parquet(f"{out}/outputs"), "output_name", "path"))
     assert list(outputs) == ["joined_sample_AAA_2023_12.parquet", "joined_sample_ZZZ_2024_01.parquet"]
     assert spark.read.parquet(outputs[served.output_name]).count() == served.enriched_rows
+
+
+def test_a_rerun_empties_a_requested_extract_that_has_lost_its_flights(spark, tmp_path, out):
+    def export(flown, requested):
+        logs = [{"row_ord": number, "fl_date": "2023-12-01", "origin": code} for number, code in enumerate(flown)]
+        asked = frame(spark, "airport_requests", [(number, 2023, 12, code) for number, code in enumerate(requested)])
+        data = Catalog(spark, write_tables(tmp_path / "".join(flown), flight_logs=logs))
+        return rows_of(requests.export_extracts(data, asked, out), "airport")
+
+    assert export(["AAA", "BBB", "CCC"], ["AAA", "BBB", "CCC"]) == [("AAA",), ("BBB",), ("CCC",)]
+    untouched = data_files(f"{out}/extracts/airport=CCC")
+    assert export(["BBB"], ["AAA", "BBB"]) == [("BBB",)]
+    assert rows_of(spark.read.parquet(f"{out}/extracts"), "airport") == [("BBB",), ("CCC",)]
+    assert data_files(f"{out}/extracts/airport=CCC") == untouched

@@ -12,11 +12,11 @@ from crosswind.functions.weather import LEGACY_RULE
 from crosswind.jobs.monthly import MonthOptions, MonthReport, run_month_from_archives
 from crosswind.operators.enrich import ENRICHED_COLUMNS
 from crosswind.plans.ingest.queries import hourly_weather, ingest_flight_archives
-from crosswind.plans.monthly.queries import monthly_job_from_raw_files
+from crosswind.plans.monthly.queries import enrich_flight_month_utc, monthly_job_from_raw_files
 from crosswind.plans.sql import sql_for
 from crosswind.sources.schemas import FLIGHT_FIELDS
-from tests.helpers import assert_same_rows, data_files, rows_of, run_sql, zipped
-from tests.raw_month import WEATHER, write_raw_month
+from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql, utc, zipped
+from tests.raw_month import FLIGHTS, NATIONAL_REGISTER, WEATHER, write_raw_month
 
 NOVEMBER_ONLY = "2023 11 01 00\n"
 
@@ -90,7 +90,7 @@ def test_a_month_without_any_weather_fails(spark, tmp_path, out):
 def test_a_file_without_the_month_only_stops_a_strict_run(spark, tmp_path, out):
     raw = write_raw_month(tmp_path / "raw", {**WEATHER, "722590-03927-2023.gz": NOVEMBER_ONLY})
     assert run(spark, raw, out).report.airports_with_weather == 3
-    with pytest.raises(InputError, match="722590-03927-2023.gz"):
+    with pytest.raises(InputError, match="1, such as 722590-03927-2023.gz"):
         run(spark, raw, out, strict=True)
 
 
@@ -106,8 +106,32 @@ def test_station_files_are_scored_and_bad_lines_quarantined(spark, raw, out):
 
 def test_stored_weather_has_each_station_in_time_order(spark, odd_dir, out):
     hourly_weather(spark, odd_dir, out)
-    december = pd.concat(map(pd.read_parquet, data_files(f"{out}/hourly_weather/year=2023/month=12")))
-    assert december.set_index(["station", "ts_utc"]).index.is_monotonic_increasing
+    parts = list(map(pd.read_parquet, data_files(f"{out}/hourly_weather/year=2023/month=12")))
+    assert parts and all(part.set_index(["station", "ts_utc"]).index.is_monotonic_increasing for part in parts)
+    assert sum(part.station.nunique() for part in parts) == pd.concat(parts).station.nunique()
+
+
+def test_national_tails_can_be_given_their_prefix(spark, raw, out):
+    (raw / "registry_national.csv").write_text(NATIONAL_REGISTER)
+    assert rows_of(run(spark, raw, out, add_prefix=True).rows.where("tail_std = 'N999UA'"), "manufacturer") == [("CESSNA",)]
+
+
+def test_unzipped_files_with_different_headers_are_enriched_at_utc_hours(spark, raw, out):
+    folder = raw / "flight_logs.csv"
+    folder.mkdir()
+    (folder / "a [1] 100%.csv").write_text(FLIGHTS)
+    (folder / "b.csv").write_text(",".join(reversed(FLIGHT_FIELDS)) + "\n0,0,1130,1130,LAX,JFK,N1,ZZ,2023-12-01\n")
+    logs = Catalog(spark, str(raw)).table("flight_logs")
+    assert logs.dtypes == frame(spark, "flight_logs", []).dtypes
+    in_order = [time for _, time in rows_of(logs, "row_ord", "crs_dep_time")]
+    assert in_order == [859, 900, 830, 1015, 1200, 1100, 2400, None, 1130]
+
+    stored = enrich_flight_month_utc(spark, str(raw), out).where("crs_dep_time IN (859, 1015, 1130)")
+    assert rows_of(stored, "hour", "sched_utc", "wx_score", "wx_score_destwx") == [
+        (8, utc("2023-12-01 09:59"), 1, 0),
+        (10, None, None, None),
+        (11, utc("2023-12-01 12:30"), 1, None),
+    ]
 
 
 def test_command_line_resolves_a_town(spark, raw, out, capsys, monkeypatch):

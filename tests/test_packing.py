@@ -10,7 +10,7 @@ from crosswind.operators import hour_masks, periods
 from crosswind.operators.packed_series import pack_series, with_series_values
 from crosswind.operators.ranking import with_weight_below
 from crosswind.sources import weather_files
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 HOURS = sorted(
     {-65, -64, -1, 0, 63, 127, 128, *range(192, 450), 452, 511, 640, *random.Random(0).sample(range(700, 900), 99)}
@@ -78,8 +78,8 @@ def test_running_totals_cross_bands_and_keep_null_groups(spark):
     )
 
 
-def test_many_wanted_files_are_joined_and_none_is_left_out(spark, monkeypatch):
-    monkeypatch.setattr(weather_files, "_MOST_NAMES_IN_FILTER", 2)
+def test_many_wanted_files_filter_the_scan_and_none_is_left_out(spark):
     lines = frame(spark, "weather_lines", [(name, 1, "") for name in "abcde"])
-    wanted = frame(spark, "file_name string", [(name,) for name in [*"aabcdz", None]])
-    assert rows_of(weather_files.lines_of_files(lines, wanted), "file_name") == [(name,) for name in "abcd"]
+    wanted = frame(spark, "file_name string", [(name,) for name in [*"aabcdz", None, *map(str, range(6000))]])
+    kept = weather_files.lines_of_files(lines, wanted)
+    assert rows_of(kept, "file_name") == [(name,) for name in "abcd"] and "Join" not in plan_of(kept)

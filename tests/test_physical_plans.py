@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from crosswind.catalog import Catalog
+from crosswind.catalog import WEATHER_STORE_SETTING, Catalog
+from crosswind.functions.weather import LEGACY_RULE
+from crosswind.jobs.monthly import run_month_from_logs
 from crosswind.models.features import delay_features
 from crosswind.operators import dashboard, enrich, flights, impact, quality, rotations
 from crosswind.operators.aircraft import with_aircraft
-from crosswind.sources.workspace import lookup_table
-from tests.helpers import assert_same_rows, plan_of, settings
+from tests.helpers import assert_same_rows, plan_of, settings, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,6 @@ def data(spark, small_dir):
 def test_enriching_neither_shuffles_flights_nor_runs_python(data):
     results = [
         data.flagged_flights,
-        enrich.enrich_flights(data.flights, data.reading_counts, lookup_table(data.aircraft)),
         delay_features(data.flights, data.readings, data.aircraft, date(2024, 1, 1)),
     ]
     for result in results:
@@ -30,6 +30,28 @@ def test_enriching_neither_shuffles_flights_nor_runs_python(data):
         )
 
 
+def test_a_second_month_scans_only_that_month_and_never_shuffles_its_flights(spark, data, out):
+    run_month_from_logs(data, 2023, 12, out)
+    with settings(spark, maxMetadataStringLength="9999"), written_plans() as plans:
+        january = run_month_from_logs(data, 2024, 1, out)
+    scans = re.findall(r"FileScan.*flight_logs.*", "".join(plans.values()))
+    assert scans and all("StringContains(fl_date,2024-01-)" in scan for scan in scans)
+    assert not re.search(r"Exchange (hash|range|Single)|Python|Arrow|NestedLoop|Cartesian", plans[january.path])
+
+
+def test_stored_weather_is_reused_for_the_same_rule_only(spark, data, small_dir, out):
+    expected = data.flagged_flights
+    spark.conf.set(WEATHER_STORE_SETTING, out)
+    try:
+        with written_plans() as plans:
+            first, second = (Catalog(spark, small_dir).flagged_flights for _ in range(2))
+            legacy = Catalog(spark, small_dir, LEGACY_RULE).flagged_flights
+    finally:
+        spark.conf.unset(WEATHER_STORE_SETTING)
+    assert len(plans) == 2 and set(first.inputFiles()) == set(second.inputFiles()) != set(legacy.inputFiles())
+    assert_same_rows(second, expected)
+
+
 def test_a_report_reads_only_its_columns_and_parses_each_date_once(data):
     plan = plan_of(impact.route_impact(data.flagged_flights))
     assert "struct<fl_date:string,origin:string,dest:string,crs_dep_time:int,arr_delay:double>" in plan
