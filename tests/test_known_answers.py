@@ -1,7 +1,6 @@
-"""The operators give the answers of FIXTURES.md part B, which were worked out without this library."""
+"""On inputs derived from the sample order tables, the operators give answers that were worked out without them."""
 
 import os
-import re
 from pathlib import Path
 
 import pytest
@@ -9,25 +8,25 @@ import pytest
 from crosswind.operators import aircraft, enrich, flights, hour_masks, reports, stations, weather
 from tests.helpers import rows_of
 
-VIEWS = dict(re.findall(r"```sql (\w+)\n(.*?)```", (Path(__file__).parents[2] / "FIXTURES.md").read_text(), re.DOTALL))
+VIEWS = {path.stem: path.read_text() for path in (Path(__file__).parent / "derived_inputs").glob("*.sql")}
 
 
 @pytest.mark.parametrize(
     ("scale", "crosstab", "unknown_makers"),
     [("sf0.001", [(0, 5354, 571), (1, 68, 7)], 804), ("sf0.01", [(0, 48427, 5287), (1, 5712, 574)], 7882)],
 )
-def test_flagship_answers(spark, scale, crosstab, unknown_makers):
+def test_crosstab_and_unknown_makers(spark, scale, crosstab, unknown_makers):
     for table in ("lineitem", "nation", "events", "part"):
         spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{scale}/{table}.parquet").createOrReplaceTempView(table)
     view = {name: spark.sql(statement) for name, statement in VIEWS.items()}
-    lines = view["fx_isd"].selectExpr(
+    lines = view["readings"].selectExpr(
         "format_string('%06d-%05d-%d.gz', usaf, wban, year) AS file_name",
-        f"concat_ws(' ', {', '.join(view['fx_isd'].columns[2:])}) AS line_text",
+        f"concat_ws(' ', {', '.join(view['readings'].columns[2:])}) AS line_text",
     )
-    scored = weather.with_score(weather.airport_readings(lines, stations.station_map(view["fx_stations"])))
-    lookup = aircraft.first_entry_per_tail(aircraft.register_entries(view["fx_faa"], view["fx_opensky"]))
+    scored = weather.with_score(weather.airport_readings(lines, stations.station_map(view["stations"])))
+    lookup = aircraft.first_entry_per_tail(aircraft.register_entries(view["national_register"], view["global_register"]))
     enriched = enrich.enrich_flights(
-        flights.dated_flights(view["fx_flights"]), hour_masks.reading_counts(scored), lookup
+        flights.dated_flights(view["flights"]), hour_masks.reading_counts(scored), lookup
     )
     assert rows_of(reports.crosstab(enriched)) == crosstab
     assert enriched.where("manufacturer = 'UNKNOWN'").count() == unknown_makers

@@ -55,6 +55,18 @@ def test_risk_scores_follow_the_carriers(spark, medium_dir, features):
     assert set(scores.level) == {"tail", "route", "carrier"} and scores.risk.between(0, 1).all()
 
 
+def test_every_column_of_the_risk_scores(spark):
+    schema = "tail_std string, origin string, dest string, carrier string, bad_wx_flag int, delayed boolean, risk double"
+    flights = [("N1", "A", "B", "Q", 1, True, 0.75), ("N1", "A", None, "Q", 0, False, 0.25)]
+    scored = spark.createDataFrame([*flights, (None, "A", "B", "R", 0, True, 0.5)], schema)
+    assert rows_of(classifier.risk_scores(scored)) == [
+        ("carrier", "Q", 2, 0.5, 0.5, 0.75),
+        ("carrier", "R", 1, 1.0, 0.5, None),
+        ("route", "A-B", 2, 1.0, 0.625, 0.75),
+        ("tail", "N1", 2, 0.5, 0.5, 0.75),
+    ]
+
+
 def test_backtest_beats_a_constant_forecast(spark, medium_dir, features):
     (month,) = queries.delay_model_backtest(spark, medium_dir).collect()
     past, tested = (features.delayed[features.split == split] for split in ("train", "test"))
