@@ -77,4 +77,6 @@ def _maximise_likelihood(signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
         coefficients += step
         if np.abs(step).max() < 1e-10:
             break
+    if np.abs(step).max() > 1e-6:
+        raise ArithmeticError("The fit of the delay odds has not converged")
     return coefficients
