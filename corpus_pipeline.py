@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, pseudonymize and encode.
 
-Each stage takes the documents that the stage before it kept. All but the last return the columns they were given.
+Each stage takes the documents that the stage before it kept. All but the last return the columns they were given,
+whatever their names; the last adds its own, which replace any of the same name. Texts are read whole at any length, any
+column may be null, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -20,18 +22,24 @@ from crosswind.sources.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likely junk or toxic, and those without words."""
+    """Drop the documents that are likely junk or toxic, and those without words. Repeated rows share their fate."""
     classifier = fit_quality_classifier(docs, corpus_table(spark, sf_dir, "labels"))
     return remove_poor_documents(docs, classifier, *document_site())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows without words or without an id are in no group and stay. Repeats of id and text stay once.
+    """
     return remove_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return remove_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 

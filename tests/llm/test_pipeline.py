@@ -1,10 +1,15 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from crosswind.llm.queries import PIECE_MODEL
-from tests.llm.corpus import vocabulary
+from tests.helpers import frame
+from tests.llm.corpus import long_text, vocabulary, with_clashing_columns
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+WORKING_NAMES = ("keep", "kept", "host", "path", "count", "row", "items", "contaminated", "replacements")
 
 
 def write_corpus(folder, sample_dir, docs):
@@ -39,3 +44,40 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, medium_dir, tm
     for row in rows:
         assert (row.ids, row.n_chars, row.round_trips) == (library.encode(row.text), len(row.text), True)
         assert row.keep == row.kept == row.contaminated == row.n_replaced == "mine"
+
+
+@pytest.fixture(scope="module")
+def unlabelled_dir(medium_dir, tmp_path_factory):
+    """The sample benchmark and no labels, so that only texts without words count as junk."""
+    folder = tmp_path_factory.mktemp("unlabelled")
+    pq.write_table(pq.read_table(f"{medium_dir}/benchmark.parquet"), folder / "benchmark.parquet")
+    pq.write_table(pq.read_table(f"{medium_dir}/labels.parquet")[:0], folder / "labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("quality", [1, 1, 2, 3, None]),
+        ("near_duplicates", [1, 3, 4, 5, None, None]),
+        ("decontamination", [1, 1, 2, 3, 4, 5, None, None]),
+        ("pii", [1, 1, 2, 3, 4, 5, None, None]),
+        ("sentencepiece", [1, 1, 2, 3, 4, 5, None, None]),
+    ],
+)
+def test_each_stage_by_itself_takes_odd_rows_and_an_empty_table(spark, unlabelled_dir, name, staying):
+    texts = [(1, "Kalo mine."), (1, "Kalo mine."), (2, "Kalo mine."), (3, long_text()), (4, ""), (5, None)]
+    texts += [(None, "Rusa tivo."), (None, None)]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, [(*row, None, None, None) for row in texts]), *WORKING_NAMES)
+    stage = dict(corpus_pipeline.STAGES)[name]
+
+    result = stage(spark, docs, unlabelled_dir)
+    rows = result.collect()
+    assert sorted((row.doc_id for row in rows), key=str) == staying
+    assert {(row.doc_id, row.text) for row in rows} <= set(texts)
+    assert {row[column] for row in rows for column in WORKING_NAMES} == {"mine"}
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert result.columns == docs.columns or name == "sentencepiece"
+
+    nothing = stage(spark, docs.limit(0), unlabelled_dir)
+    assert (nothing.dtypes, nothing.collect()) == (result.dtypes, [])
