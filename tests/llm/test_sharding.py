@@ -27,7 +27,7 @@ def test_a_hot_group_is_subdivided_whatever_the_partitioning(spark):
     rng = random.Random(10)
     hot = prose(rng, 60)
     docs = documents(spark, [*(prose(rng, rng.randint(1, 90)) for _ in range(4000)), *[hot] * 2000, *["pair"] * 2])
-    rows = assign_shards(docs, 12, range_bytes=4000).collect()
+    rows = assign_shards(docs.repartition(8), 12, range_bytes=4000).collect()
     assert_balanced_and_gapless(rows, 12)
     assert len({row.shard for row in rows if row.text == hot}) >= 4
     assert len({row.shard for row in rows if row.text == "pair"}) == 1
