@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.llm.ragged import Ragged, hashed_words, shingle_sets, word_rule
+from crosswind.llm.ragged import Ragged, hashed_words, shingle_sets, spans, word_rule
 from crosswind.llm.tasks import Columns, annotate, valid_text
 from crosswind.sources.workspace import materialize, measured
 
@@ -26,6 +26,7 @@ _CAPITALS, _DIGITS, _STOPS, _SYMBOLS, _LINE_ENDS = (
 )
 
 _BARE_WORDS = word_rule(string.whitespace + string.punctuation)
+_SEGMENT_WORDS = 500
 
 # A word marks a fault if it is this many times more common in faulty texts, and a G-test puts that beyond chance.
 _LEAST_RATE_RATIO = 30
@@ -38,12 +39,24 @@ _NEVER = -20.0
 
 @dataclass(frozen=True)
 class FaultModel:
-    """``weights`` apply to a text's measures and then to its markers. ``base_rate`` is the share of faulty examples."""
+    """``weights`` apply to a text's measures and then to its markers. ``base_rate`` is the share of faulty examples.
+
+    Each feature is held between the ``lowest`` and ``highest`` value of the examples. The weights mean nothing beyond
+    that, where the sheer length of a text could outweigh all else. Likewise, a text with more words than the
+    ``longest`` example counts the markers of an average stretch of that length, since stray ones add up.
+    """
 
     markers: np.ndarray
     weights: np.ndarray
     bias: float
     base_rate: float
+    lowest: np.ndarray | float = -np.inf
+    highest: np.ndarray | float = np.inf
+    longest: float = np.inf
+
+    def log_odds(self, n_words: np.ndarray, shape: np.ndarray, vocabulary: Ragged) -> np.ndarray:
+        features = _features(shape, vocabulary, self.markers, stretches=np.maximum(n_words / self.longest, 1))
+        return features.clip(self.lowest, self.highest) @ self.weights + self.bias
 
 
 @dataclass(frozen=True)
@@ -53,10 +66,8 @@ class TextClassifier:
     def log_odds(self, texts: pa.Array) -> Columns:
         """``n_words``, and the log odds of each fault under its name."""
         n_words, shape, vocabulary = _describe(texts)
-        return {"n_words": n_words} | {
-            name: _features(shape, vocabulary, model.markers) @ model.weights + model.bias
-            for name, model in self.faults.items()
-        }
+        odds = {name: model.log_odds(n_words, shape, vocabulary) for name, model in self.faults.items()}
+        return {"n_words": n_words} | odds
 
 
 def fit_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClassifier:
@@ -69,18 +80,21 @@ def fit_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClass
     markers = {name: _markers(words, name, totals) for name in faults}
 
     def features(texts: pa.Array) -> Columns:
-        _, shape, vocabulary = _describe(texts)
-        return {f"{name}_features": list(_features(shape, vocabulary, markers[name])) for name in faults}
+        n_words, shape, vocabulary = _describe(texts)
+        columns = {f"{name}_features": list(_features(shape, vocabulary, markers[name])) for name in faults}
+        return {"n_words": n_words} | columns
 
-    schema = ", ".join(f"{name}_features array<double>" for name in faults)
+    schema = ", ".join(["n_words bigint", *(f"{name}_features array<double>" for name in faults)])
     table = annotate(examples, valid_text(), schema, features).withColumn("text", F.xxhash64("text")).toArrow()
     width = _features(*_describe(pa.array([""]))[1:], np.zeros(0, np.uint64)).shape[1]
     models = {}
     for name in faults:
         known = table.filter(table[name].is_valid()).sort_by([("text", "ascending"), (name, "ascending")])
         outcomes = known[name].to_numpy().astype(float)
-        weights, bias = _regress(pc.list_flatten(known[f"{name}_features"]).to_numpy().reshape(-1, width), outcomes)
-        models[name] = FaultModel(markers[name], weights, bias, float(outcomes.sum() + 0.5) / (len(outcomes) + 1))
+        seen = pc.list_flatten(known[f"{name}_features"]).to_numpy().reshape(-1, width)
+        limits = (seen.min(axis=0), seen.max(axis=0), known["n_words"].to_numpy().max(initial=1)) if len(seen) else ()
+        base_rate = float(outcomes.sum() + 0.5) / (len(outcomes) + 1)
+        models[name] = FaultModel(markers[name], *_regress(seen, outcomes), base_rate, *limits)
     return TextClassifier(models)
 
 
@@ -88,7 +102,7 @@ def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """Each text's number of words, the measures of its shape, and its distinct words without punctuation."""
     texts = Ragged.of_bytes(column)
     words, content = hashed_words(texts), texts.values.tobytes()
-    vocabulary = shingle_sets(hashed_words(texts, _BARE_WORDS), 1)
+    bare_words = hashed_words(texts, _BARE_WORDS)
     n_bytes, n_words = np.maximum(texts.sizes, 1), np.maximum(words.sizes, 1)
     capitals, digits, stops, symbols, line_ends = (
         texts.sums(np.frombuffer(content.translate(kind), np.uint8), np.uint32)
@@ -102,17 +116,25 @@ def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
         symbols / n_bytes,
         np.minimum(stops / n_words, 1),
         words.sums(echoes) / n_words,
-        np.minimum(vocabulary.sizes / n_words, 1),
+        np.minimum(_distinct_by_segment(bare_words) / n_words, 1),
         shingle_sets(words, 3).sizes / np.maximum(n_words - 2, 1),
         1 / n_words,
     ]
     sizes = [n_words, n_bytes / n_words, n_words / (line_ends + 1)]
-    return words.sizes, np.stack([*shares, *np.log(sizes)], axis=1), vocabulary
+    return words.sizes, np.stack([*shares, *np.log(sizes)], axis=1), shingle_sets(bare_words, 1)
+
+
+def _distinct_by_segment(words: Ragged) -> np.ndarray:
+    """Each text's distinct words, counted anew in every segment. Counted once, any long text would seem repetitive."""
+    counts = -(-words.sizes // _SEGMENT_WORDS)
+    starts = Ragged.of_sizes(np.repeat(words.offsets[:-1], counts) + _SEGMENT_WORDS * spans(0, counts), counts)
+    segments = Ragged(words.values, np.append(starts.values, len(words.values)))
+    return starts.sums(shingle_sets(segments, 1).sizes)
 
 
-def _features(shape: np.ndarray, vocabulary: Ragged, markers: np.ndarray) -> np.ndarray:
+def _features(shape: np.ndarray, vocabulary: Ragged, markers: np.ndarray, stretches: np.ndarray | int = 1) -> np.ndarray:
     marked = vocabulary.sums(pc.is_in(vocabulary.values, pa.array(markers)).to_numpy(zero_copy_only=False))
-    return np.column_stack([shape, marked > 0, np.log1p(marked)])
+    return np.column_stack([shape, np.minimum(marked / stretches, 1), np.log1p(marked / stretches)])
 
 
 def _word_counts(examples: DataFrame, faults: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
