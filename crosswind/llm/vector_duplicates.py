@@ -102,8 +102,11 @@ def _audited_search(
     usual = nodes.where(F.size("embedding") == length)
     truth = _true_links(usual, _sample(usual, count, index.audit_sample, "check"), length, threshold)
     for _ in range(_WIDENINGS + 1):
-        placed = _placed(nodes, clusters, length, index)
-        found = materialize(_search(placed, _united_graph(placed, threshold, index), threshold, index))
+        routed = _routed(nodes, clusters, length, index)
+        crowded = _crowded_clusters(routed, index)
+        graph = _united_graph(_placed(routed, crowded), threshold, index)
+        # A node gets its neighbours before it is copied to its clusters, so that the join moves each vector once.
+        found = materialize(_search(_placed(routed.join(graph, _NODE), crowded), threshold, index))
         recall = _recall(found, truth)
         if recall >= index.least_recall:
             return found, recall
@@ -117,8 +120,8 @@ def _sample(nodes: DataFrame, count: int, size: int, by: str) -> pa.Table:
     return drawn.orderBy(*_NODE).limit(size).toArrow()
 
 
-def _placed(nodes: DataFrame, clusters: Clusters, length: int, index: GraphIndex) -> DataFrame:
-    """Each node once for every ``cluster`` that it searches, with its ``rank`` there and its ``part`` of ``parts``."""
+def _routed(nodes: DataFrame, clusters: Clusters, length: int, index: GraphIndex) -> DataFrame:
+    """Each node with the ``clusters`` that it searches, nearest first."""
     shared = share(nodes.sparkSession, clusters)
 
     def route(column):
@@ -128,10 +131,19 @@ def _placed(nodes: DataFrame, clusters: Clusters, length: int, index: GraphIndex
 
     routed = nodes.withColumn("clusters", F.arrow_udf(route, "array<bigint>")("embedding"))
     by_length = F.transform("clusters", lambda cluster: F.xxhash64(cluster, F.size("embedding")))
-    placed = materialize(routed.withColumn("clusters", by_length))
-    placed = placed.select("*", F.posexplode("clusters").alias("rank", "cluster"))
+    return materialize(routed.withColumn("clusters", by_length))
+
+
+def _crowded_clusters(routed: DataFrame, index: GraphIndex) -> DataFrame:
+    """Each ``cluster`` that is too large for one task, with the number of ``parts`` that it is cut into."""
     parts = F.ceil(F.count("*") / (3 * index.shard_size))
-    crowded = lookup_table(placed.groupBy("cluster").agg(parts.alias("parts")).where("parts > 1"))
+    sizes = routed.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(parts.alias("parts"))
+    return lookup_table(sizes.where("parts > 1"))
+
+
+def _placed(routed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each node once for every ``cluster`` that it searches, with its ``rank`` there and its ``part`` of ``parts``."""
+    placed = routed.select("*", F.posexplode("clusters").alias("rank", "cluster"))
     placed = placed.join(crowded, "cluster", "left").fillna(1, ["parts"])
     return placed.withColumn("part", F.pmod("check", "parts"))
 
@@ -150,7 +162,7 @@ def _united_graph(placed: DataFrame, threshold: float, index: GraphIndex) -> Dat
     return lists.groupBy(*_NODE).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"))
 
 
-def _search(placed: DataFrame, graph: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+def _search(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     """Per tile and linked node: the rows that it has ``links`` with there, and the ``root`` id that they lead to."""
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
@@ -167,7 +179,7 @@ def _search(placed: DataFrame, graph: DataFrame, threshold: float, index: GraphI
                 row += len(marks)
         return _verified(tile, vectors, found, cluster, threshold)
 
-    tiles = placed.join(graph, _NODE).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     schema = "node bigint, check bigint, first_id bigint, links bigint, root bigint"
     return _spread(tiles, "cluster", "low", "high").applyInArrow(search, schema)
