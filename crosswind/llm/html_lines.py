@@ -1,7 +1,8 @@
 """Stripping a page's markup while keeping its layout as lines.
 
 Each block of text becomes a line, and each border of a layout box becomes a blank line, whatever line breaks the
-source has. Elements that declare themselves to be furniture are stripped together with their content.
+source has. Elements that declare themselves to be furniture are stripped together with their content, unless they turn
+out to wrap the whole article.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ _FURNITURE_WORDS = frozenset(
     "replies reply share sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+
+# Furniture that a wrapper may be named after, as in 'layout-right-sidebar', or a form around the whole page.
+_WRAPPER_KINDS = frozenset("ads comments footer form menu nav navbar navigation share sidebar social toolbar".split())
+_LEAST_WRAPPED_CHARS = 160
 
 
 class Line(NamedTuple):
@@ -60,11 +66,25 @@ class _Element:
     stripped_as: str = ""
     in_article: bool = False
     has_blocks: bool = False
+    position: int = 0
+    chars_before: int = 0
 
 
 def text_lines(page: str) -> list[Line]:
-    """The lines of a page. Unclosed and stray tags are tolerated, and character references are decoded."""
-    layout, done = _Layout(), 0
+    """The lines of a page. Unclosed and stray tags are tolerated, and character references are decoded.
+
+    If stripping leaves neither headline nor article, the elements that held a headline and most of the page's text are
+    taken for wrappers, and the page is read once more.
+    """
+    layout = _laid_out(page, set())
+    wrappers = {position for position, chars in layout.stripped_with_headline.items() if 2 * chars > layout.chars}
+    if wrappers and not any(line.is_headline or line.in_article for line in layout.lines):
+        layout = _laid_out(page, wrappers)
+    return layout.lines
+
+
+def _laid_out(page: str, wrappers: set[int]) -> _Layout:
+    layout, done = _Layout(wrappers), 0
     for markup in _MARKUP.finditer(page):
         layout.add_text(page[done : markup.start()])
         done = markup.end()
@@ -73,13 +93,19 @@ def text_lines(page: str) -> list[Line]:
         elif markup["name"]:
             layout.open(markup["name"].lower(), markup["attributes"], done)
     layout.add_text(page[done:])
-    layout.end_line()
-    return layout.lines
+    layout.end_page()
+    return layout
 
 
 class _Layout:
-    def __init__(self):
+    """``chars`` counts all text outside links, stripped or not. An element is known by its position in the page."""
+
+    def __init__(self, wrappers: set[int]):
         self.lines: list[Line] = []
+        self.chars = 0
+        self.stripped_with_headline: dict[int, int] = {}
+        self._wrappers = wrappers
+        self._last_headline = 0
         self._open = [_Element()]
         self._open_names: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -89,6 +115,8 @@ class _Layout:
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
+        if not self._open_names["a"]:
+            self.chars += len(text.strip())
         is_title = self._open_names["h1"] and element.in_article and element.stripped_as == "header"
         if text and (not element.stripped_as or is_title):
             self._parts.append(_unescape(text))
@@ -102,6 +130,11 @@ class _Layout:
             self._just_closed, self._provisional = [], None
         self._parts, self._link_chars = [], 0
 
+    def end_page(self) -> None:
+        self.end_line()
+        for element in self._open:
+            self._note_if_wrapper(element)
+
     def open(self, name: str, attributes: str, position: int) -> None:
         if name in _BLOCKS:
             self.end_line()
@@ -117,8 +150,12 @@ class _Layout:
         if name in _BLOCKS and self._provisional is parent:
             self._part_from_box_before(parent, position)
         element = _Element(name, attributes, parent.box, "" if name == "main" else parent.stripped_as, parent.in_article)
-        if element.stripped_as in ("", "header"):
-            element.stripped_as = _furniture_kind(name, attributes) or element.stripped_as
+        element.position, element.chars_before = position, self.chars
+        if name == "h1":
+            self._last_headline = position
+        if element.stripped_as in ("", "header") and (kind := _furniture_kind(name, attributes)):
+            if kind not in _WRAPPER_KINDS or position not in self._wrappers:
+                element.stripped_as = kind
         if name in _BOXES and not parent.in_article:
             element.box, element.in_article = position, name == "article"
             self._open_box(element)
@@ -132,10 +169,16 @@ class _Layout:
         while 0 <= remaining < self._open_names[name]:
             element = self._open.pop()
             self._open_names[element.name] -= 1
+            self._note_if_wrapper(element)
             if element.box != self._open[-1].box:
                 self.lines.append(Line())
                 self._just_closed.append(element)
 
+    def _note_if_wrapper(self, element: _Element) -> None:
+        if element.stripped_as in _WRAPPER_KINDS and element.position < self._last_headline:
+            if (chars := self.chars - element.chars_before) >= _LEAST_WRAPPED_CHARS:
+                self.stripped_with_headline[element.position] = chars
+
     def _open_box(self, element: _Element) -> None:
         """Add a blank line, unless the box repeats the one before it, as paragraphs set in boxes of their own do."""
         before = self._just_closed.pop() if self._just_closed else _Element()
@@ -160,21 +203,23 @@ def _unescape(text: str) -> str:
 
 
 def _furniture_kind(name: str, attributes: str) -> str:
-    """Why an element is no part of an article, or '' if it may be."""
+    """The kind of furniture that an element declares itself to be, or '' if it may be part of an article."""
     if name in _FURNITURE:
         return name
     if not attributes or name in ("html", "body", "main"):
         return ""
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")):
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or re.search(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", "")):
         return "hidden"
-    if values.get("role") in _FURNITURE_ROLES:
+    if values.get("role", "").lower() in _FURNITURE_ROLES:
         return "role"
     for label in f"{values.get('class', '')} {values.get('id', '') if name in _BOXES else ''}".split():
-        words = re.findall("[a-z]+", label)
-        if words and _STATE_WORDS.isdisjoint(words):
-            if words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS:
-                return "label"
-            if words[-1] == "header" and name in _BOXES:
+        # A capital may begin a new word, as in 'shareButtons', or not, as in 'sideBar'.
+        words, parts = (re.findall("[a-z]+", spelling.lower()) for spelling in (label, _HUMP.sub(" ", label)))
+        if words and _STATE_WORDS.isdisjoint(parts):
+            for word in (words[0], words[-1], parts[0], parts[-1]):
+                if word in _FURNITURE_WORDS:
+                    return word
+            if parts[-1] == "header" and name in _BOXES:
                 return "header"
     return ""

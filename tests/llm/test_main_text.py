@@ -41,6 +41,31 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=page><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{OTHER}</footer></form>",
+        f"<div class=layout-right-sidebar><div>{ARTICLE}</div><div class=sidebar><p>{OTHER}</div></div>",
+        f"<article class='post comments-open'>{ARTICLE}<div id=comments><p>{OTHER * 9}</div></article>",
+        "<form><div class=content-sidebar>" * 2000 + ARTICLE,
+    ],
+    ids=["form", "layout class", "article class", "nested and unclosed"],
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(page):
+    assert main_text(page) == TEXT
+
+
+def test_furniture_with_a_headline_is_still_furniture():
+    assert main_text("<form><h1>Sign in</h1><p>Name and password, please.</p></form>") == ""
+    assert main_text(f"<div class=cookie-wall><h1>Your privacy</h1><p>{OTHER * 3}</p></div>") == ""
+    assert main_text(f"<div class=sidebar><h1>Site</h1><p>{OTHER * 9}</p></div><div>{ARTICLE}</div>") == TEXT
+
+
+@pytest.mark.parametrize("label", ["shareButtons", "InlineAd", "sideBar", "COMMENTS"])
+def test_labels_are_read_in_any_case(label):
+    assert main_text(f"<article class=hasComments>{ARTICLE}<div CLASS={label}>{OTHER}</div></article>") == TEXT
+
+
 def test_a_long_run_of_short_lines_does_not_surge():
     cloud = "".join(f"<p>tag {number}</p>" for number in range(200))
     assert main_text(f"<div class=a>{cloud}</div><div class=b><p>{FIRST}</p></div>") == FIRST
