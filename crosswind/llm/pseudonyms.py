@@ -7,6 +7,7 @@ different values never share one. That takes no table of values, and so no shuff
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 import unicodedata
@@ -21,6 +22,7 @@ from crosswind.llm.tasks import Columns, annotate, valid_text
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _MONTHS = "January February March April May June July August September October November December".split()
+_DAY_SUFFIXES = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 # The values that the parts of a social security number can take, and those of an IPv4 octet by its length.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -31,8 +33,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``n_replaced`` and the list of ``replacements``.
 
     Each replacement has a ``kind`` and its ``start`` and ``end`` in the characters of the new text. The kinds are
-    card, iban, ssn, phone, ipv4, date, email and secret. Numbers that fail validation stay as they are. Where matches
-    overlap, the first and then the longest counts. Anyone who knows ``secret`` can undo the replacement.
+    card, iban, ssn, phone, ipv4, ipv6, mac, date, email and secret. Numbers that fail validation stay as they are.
+    Where matches overlap, the first and then the longest counts. Anyone who knows ``secret`` can undo the replacement.
 
     A null text stays null, with no replacements. Every row is handled by itself, so repeated rows and null ids pass
     through.
@@ -53,12 +55,13 @@ def pseudonymize_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str,
     while hint := _HINT.search(text, line_end):
         line_start, line_end = text.rfind("\n", 0, hint.start()) + 1, text.find("\n", hint.end()) + 1 or len(text)
         for kind, pattern, rewrite in _FORMATS:
-            position = line_start
-            while match := pattern.search(text, position, line_end):
-                pseudonym = rewrite(match, cipher)
-                if pseudonym:
+            match = pattern.search(text, line_start, line_end)
+            while match:
+                if pseudonym := rewrite(match, cipher):
                     found.append((*match.span("value" if "value" in pattern.groupindex else 0), kind, pseudonym))
-                position = match.end() if pseudonym else match.start() + 1
+                    match = pattern.search(text, match.end(), line_end)
+                else:
+                    match = _without_last_word(match) or pattern.search(text, match.start() + 1, line_end)
 
     parts, replacements, done, growth = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(found, key=lambda one: (one[0], -one[1])):
@@ -69,6 +72,12 @@ def pseudonymize_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str,
     return "".join([*parts, text[done:]]), replacements
 
 
+def _without_last_word(match: re.Match) -> re.Match | None:
+    """A value that is written in groups may have run on into the next word, as an account does into '100 EUR'."""
+    end = match.string.rfind(" ", *match.span())
+    return match.re.match(match.string, match.start(), end) if end > 0 else None
+
+
 def _bare(value: str) -> str:
     return "".join(filter(str.isalnum, value))
 
@@ -155,6 +164,33 @@ def _ipv4(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, ranges, "ipv4")))
 
 
+def _in_case_of(value: str, pseudonym: str) -> str:
+    return pseudonym.upper() if value.isupper() else pseudonym
+
+
+def _ipv6(match: re.Match, cipher: Feistel) -> str | None:
+    """The first group stays, and the others keep their number of significant digits, so every spelling still fits."""
+    try:
+        groups = [int(group, 16) for group in ipaddress.IPv6Address(match[0]).exploded.split(":")[1:]]
+    except ValueError:
+        return None
+    groups = list(filter(None, groups))
+    ranges = [range(16 ** (len(f"{group:x}") - 1), 16 ** len(f"{group:x}")) for group in groups]
+    new = iter(cipher.permute_symbols(groups, ranges, "ipv6"))
+    first, *written = match[0].split(":")
+    written = [f"{next(new):x}".zfill(len(group)) if group.strip("0") else group for group in written]
+    return _in_case_of(match[0], ":".join([first, *written]))
+
+
+def _mac(match: re.Match, cipher: Feistel) -> str | None:
+    """The vendor's half stays. Six decimal numbers between dashes are taken for a list."""
+    digits = _bare(match[0]).lower()
+    if match["mark"] == "-" and digits.isdigit():
+        return None
+    device = cipher.permute(int(digits[6:], 16), 16**6, f"mac:{digits[:6]}")
+    return _in_case_of(match[0], _in_layout(match[0], f"{digits[:6]}{device:06x}"))
+
+
 def _date(match: re.Match, cipher: Feistel) -> str | None:
     written = match["month"]
     month = int(written) if written.isdigit() else 1 + [name[:3] for name in _MONTHS].index(written[:3])
@@ -167,10 +203,12 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     new = date.fromordinal(_FIRST_DAY + cipher.permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date"))
     fields = {name: str(getattr(new, name)).zfill(len(match[name])) for name in ("year", "month", "day")}
     if not written.isdigit():
-        fields["month"] = _MONTHS[new.month - 1][: None if written in _MONTHS else 3]
-        fields["day"] = fields["day"] if match["day"].startswith("0") else str(new.day)
+        fields["month"] = _MONTHS[new.month - 1][: None if written in _MONTHS and " " in match[0] else 3]
+        fields["day"] = fields["day"] if match["day"].startswith("0") or " " not in match[0] else str(new.day)
+    if match.groupdict().get("suffix"):
+        fields["suffix"] = _DAY_SUFFIXES.get(new.day, "th")
     in_order = (fields[name] for name in sorted(fields, key=match.start))
-    return re.sub(r"[0-9]+|[A-Za-z]+", lambda _: next(in_order), match[0])
+    return re.sub(r"[0-9]+|[A-Za-z]+", lambda word: "of" if word[0] == "of" else next(in_order), match[0])
 
 
 def _email(match: re.Match, cipher: Feistel) -> str:
@@ -196,6 +234,8 @@ def _number(pattern: str) -> re.Pattern:
 
 _DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
 _MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, *(name[:3] for name in _MONTHS)])})"
+_ORDINAL_DAY = rf"{_DAY}(?P<suffix>st|nd|rd|th)?"
+_HEX = "[0-9A-Fa-f]"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key"
 
 _HINT = re.compile(r"[0-9@=:_]|AKIA|ASIA")
@@ -203,17 +243,19 @@ _HINT = re.compile(r"[0-9@=:_]|AKIA|ASIA")
 _FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]] = [
     ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}"), _email),
     ("card", _number(r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
-    ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
+    ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"), _iban),
     ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     ("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"), _north_american_phone),
     ("phone", _number(r"\+1 ?\d{3} ?\d{3} ?\d{4}"), _north_american_phone),
     ("phone", _number(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _international_phone),
     ("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    ("ipv6", _number(rf"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{2,7}}(?!:{_HEX})"), _ipv6),
+    ("mac", _number(rf"(?<!\b{_HEX}{{2}}:){_HEX}{{2}}(?=(?P<mark>[:-]))(?:(?P=mark){_HEX}{{2}}){{5}}(?!:{_HEX})"), _mac),
     ("date", _number(rf"{_YEAR}(?P<mark>[./-]){_MONTH}(?P=mark){_DAY}"), _date),
     ("date", _number(rf"{_MONTH}(?P<mark>[/-]){_DAY}(?P=mark){_YEAR}"), _date),
     ("date", _number(rf"{_DAY}(?P<mark>[./-]){_MONTH}(?P=mark){_YEAR}"), _date),
-    ("date", _number(rf"{_MONTH_NAME}\.? {_DAY},? {_YEAR}"), _date),
-    ("date", _number(rf"{_DAY}\.? {_MONTH_NAME}\.?,? {_YEAR}"), _date),
+    ("date", _number(rf"{_MONTH_NAME}\.? {_ORDINAL_DAY},? {_YEAR}"), _date),
+    ("date", _number(rf"{_ORDINAL_DAY}(?:\.? | of |-){_MONTH_NAME}(?:\.?,? |-){_YEAR}"), _date),
     ("secret", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"), _secret),
     ("secret", re.compile(r"\b(?:gh[oprsu]_|[ps]k_(?:live|test)_|sk-|xox[abp]-)(?P<value>[A-Za-z0-9_-]{20,})"), _secret),
     ("secret", re.compile(rf"""(?i:{_SECRET_NAMES})(?P<sign>["']? ?[=:] ?["']?)(?P<value>[^\s"',;]{{6,}})"""), _secret),
