@@ -36,6 +36,13 @@ _COVERED_WORDS = """
         )
     ).words
 """
+_MAXIMAL_MATCHES = """
+    aggregate(
+        array_sort(transform(matches, match -> struct(match.start, -match.end, isnull(match.item_id), match AS own))).own,
+        slice(matches, 1, 0),
+        (kept, match) -> if(match.end <= try_element_at(kept, -1).end, kept, array_append(kept, match))
+    )
+"""
 
 
 def find_contamination(
@@ -91,7 +98,10 @@ def _hits_by_text(found: DataFrame) -> DataFrame:
 
 
 def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
-    """Merge in what other blocks found. Equal texts have equal findings, so a text has one row per block at most."""
+    """Merge in what other blocks found, and drop the matches that lie within one of another block.
+
+    Equal texts have equal findings, so a text has one row per block at most.
+    """
     further = unique_name("further")
     lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("items", "matches")]
     hits = materialize(hits.distinct().groupBy("digest").agg(*lists)).select(F.struct("*").alias(further))
@@ -99,7 +109,7 @@ def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
     merged = {
         name: F.coalesce(F.array_sort(F.array_union(name, F.col(further)[name])), name) for name in ("items", "matches")
     }
-    return joined.withColumns(merged).drop(further)
+    return joined.withColumns(merged).withColumn("matches", F.expr(_MAXIMAL_MATCHES)).drop(further)
 
 
 class _TestBlock:

@@ -93,3 +93,13 @@ def test_sample_documents_equal_brute_force(spark, medium_dir):
         digest = hashlib.sha256(",".join(items).encode()).hexdigest()
         assert found[doc.doc_id][1:6] == (n_words, n_hit, len(items), digest, n_hit > 0)
     assert any(row.contaminated for row in found.values())
+
+
+def test_matches_do_not_depend_on_how_the_benchmark_is_cut(spark):
+    passage = [f"w{number}" for number in range(40)]
+    spans = [(0, 30), (0, 12), (5, 20), (18, 30), (0, 30), (25, 40)]
+    items = [(f"item{number}", " ".join(passage[start:end])) for number, (start, end) in enumerate(spans)]
+    docs, benchmark = documents(spark, [" ".join(passage), None]), frame(spark, "item_id string, text string", items)
+    whole, cut = (by_id(find_contamination(docs, benchmark, block_bytes=size)) for size in (1 << 20, 200))
+    assert [tuple(match) for match in whole[0].matches] == [(0, 30, "item0", 0), (25, 40, "item5", 0)]
+    assert cut == whole
