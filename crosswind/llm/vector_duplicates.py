@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crosswind.llm.ragged import Ragged
 from crosswind.llm.tasks import Columns, map_batches, share
 from crosswind.llm.vector_clusters import Clusters, unit_vectors
-from crosswind.llm.vector_graph import BATCH, build_graph, edge_matrix, medoid, range_search
+from crosswind.llm.vector_graph import BATCH, NO_NODE, build_graph, edge_matrix, medoid, range_search
 from crosswind.operators.graphs import connected_components, local_components
 from crosswind.sources.workspace import lookup_table, materialize, measured
 
@@ -149,17 +149,44 @@ def _placed(routed: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _united_graph(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """Each node's ``neighbours`` in the graphs of the clusters that it is a member of."""
+    """Each node's ``neighbours`` in the graphs of the clusters that it is a member of.
+
+    There is one list for each cluster that the node searches, with those neighbours that will be there too.
+    """
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
         edges = build_graph(_matrix(members).astype(np.float32), threshold, index.degree, index.beam, index.alpha)
-        neighbours = Ragged.of_sizes(members["node"].to_numpy()[edges[edges >= 0]], (edges >= 0).sum(axis=1))
-        return members.select(_NODE).append_column("neighbours", neighbours.as_lists())
+        return members.select(_NODE).append_column("by_rank", _neighbours_by_rank(members, edges))
+
+    def united(_: Column, rank: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.transform("graphs", lambda by_rank: by_rank[rank]))))
+
+    members = placed.where(F.col("rank") < _HOME_CLUSTERS).select("cluster", "part", *_NODE, "embedding", "clusters")
+    schema = "node bigint, check bigint, by_rank array<array<int>>"
+    lists = _spread(members, "cluster", "part").applyInArrow(build, schema)
+    lists = lists.groupBy(*_NODE).agg(F.collect_list("by_rank").alias("graphs"))
+    return lists.select(*_NODE, F.transform(F.col("graphs")[0], united).alias("neighbours"))
+
+
+def _neighbours_by_rank(members: pa.Table, edges: np.ndarray) -> pa.Array:
+    clusters = _cluster_matrix(members)
+    meets = np.zeros((*clusters.shape, edges.shape[1]), bool)
+    for searched in clusters.T:
+        meets |= clusters[:, :, None] == searched[edges][:, None, :]
+    meets &= (edges != NO_NODE)[:, None, :]
+    names = np.broadcast_to(_short_names(members)[edges][:, None, :], meets.shape)[meets]
+    lists = Ragged.of_sizes(names, meets.sum(axis=2).ravel()).as_lists()
+    return pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, clusters.shape[1], np.int32), lists)
+
+
+def _short_names(rows: pa.Table) -> np.ndarray:
+    """32 bits tell apart the few thousand nodes of a part. A rare clash misleads an edge, and never makes a link."""
+    return rows["node"].to_numpy().astype(np.int32)
+
 
-    members = placed.where(F.col("rank") < _HOME_CLUSTERS).select("cluster", "part", *_NODE, "embedding")
-    lists = _spread(members, "cluster", "part").applyInArrow(build, "node bigint, check bigint, neighbours array<bigint>")
-    return lists.groupBy(*_NODE).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"))
+def _cluster_matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["clusters"]).to_numpy().reshape(len(rows), -1)
 
 
 def _search(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
@@ -179,7 +206,8 @@ def _search(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
                 row += len(marks)
         return _verified(tile, vectors, found, cluster, threshold)
 
-    tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = placed.withColumn("neighbours", F.col("neighbours")[F.col("rank")])
+    tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     schema = "node bigint, check bigint, first_id bigint, links bigint, root bigint"
     return _spread(tiles, "cluster", "low", "high").applyInArrow(search, schema)
@@ -201,7 +229,7 @@ def _search_part(
     members = np.flatnonzero(part["rank"].to_numpy() < _HOME_CLUSTERS)
     if len(members):
         lists, vectors = part["neighbours"].combine_chunks(), vectors.astype(np.float32)
-        targets = pc.index_in(lists.flatten(), part["node"].combine_chunks()).fill_null(-1).to_numpy()
+        targets = pc.index_in(lists.flatten(), pa.array(_short_names(part))).fill_null(-1).to_numpy()
         sources = np.repeat(np.arange(len(part)), pc.list_value_length(lists))
         edges = edge_matrix(len(part), sources[targets >= 0], targets[targets >= 0])
         entry = members[medoid(vectors[members])]
@@ -210,8 +238,7 @@ def _search_part(
 
 def _verified(tile: pa.Table, vectors: np.ndarray, found: np.ndarray, cluster: int, threshold: float) -> pa.Table:
     """Count and connect the pairs that either side has ``found``, if they hold and this cluster answers for them."""
-    copies, first_id = tile["copies"].to_numpy(), tile["first_id"].to_numpy()
-    clusters = pc.list_flatten(tile["clusters"]).to_numpy().reshape(len(tile), -1)
+    copies, first_id, clusters = tile["copies"].to_numpy(), tile["first_id"].to_numpy(), _cluster_matrix(tile)
     links, everyone = np.zeros(len(tile), np.int64), np.arange(len(tile))
     roots = everyone
     for first in range(0, len(tile), BATCH):
