@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from crosswind.llm.tasks import unique_name
-from crosswind.sources.workspace import materialize
+from crosswind.sources.workspace import lookup_table, materialize, measured
 
 RECORD_OVERHEAD_BYTES = 8
 
@@ -39,22 +39,26 @@ def assign_shards(
 
     Every border between shards lies within ``tolerance`` of a shard's size, or half a document, of its ideal place.
     Rows with one key are only parted where that demands it, so a hot key spreads over as many shards as it fills.
-    Rows that repeat both key and ``doc_id`` count as one document, with a slot for each. Shards stay empty if there are
-    too few documents. The result does not depend on how the input is partitioned.
+    That holds too for rows that repeat both key and ``doc_id``, or have no id; each gets a slot, in no fixed order among
+    themselves. Otherwise the result does not depend on how the input is partitioned. Shards stay empty if there are too
+    few documents.
 
-    Slots are numbered range by range, and no range of several documents exceeds ``range_bytes``.
+    Slots are numbered range by range, and no range of several rows exceeds ``range_bytes``.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key = F.coalesce((F.xxhash64("text") if key is None else key).cast("bigint"), F.lit(_BEFORE_ALL))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
     position, index = unique_name("position"), unique_name("range")
-    rows = docs.withColumns(
-        {position: F.struct(key.alias("key"), F.shiftright(F.xxhash64("doc_id"), 1).alias("tie")), "size": size}
-    )
+    rows = docs.withColumns({position: F.struct(key.alias("key"), _tie("doc_id").alias("tie")), "size": size})
+
+    repeated_bytes = F.when(F.col("rows") > 1, F.col("bytes"))
+    weights, found = measured(_weights(rows, position), total=F.sum("bytes"), repeated=F.max(repeated_bytes))
+    most_together = min(tolerance * (found["total"] or 0) / shards, range_bytes)
+    if (found["repeated"] or 0) > most_together:
+        rows = _told_apart(rows, position, weights.where(repeated_bytes > most_together))
+        weights = materialize(_weights(rows, position))
 
-    weights = rows.select(f"{position}.*", "size").groupBy("key", "tie")
-    weights = materialize(weights.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
     splitters: list[Position] = []
     while True:
         placed = weights.withColumn("range", _range_of(F.struct("key", "tie"), splitters))
@@ -81,6 +85,28 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     ordered.write.partitionBy("shard", "block").parquet(path)
 
 
+def _tie(*columns: Column | str) -> Column:
+    return F.shiftright(F.xxhash64(*columns), 1)
+
+
+def _weights(rows: DataFrame, position: str) -> DataFrame:
+    """The ``bytes`` and ``rows`` at each ``key`` and ``tie``."""
+    at_position = rows.select(f"{position}.*", "size").groupBy("key", "tie")
+    return at_position.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+
+
+def _told_apart(rows: DataFrame, position: str, heavy: DataFrame) -> DataFrame:
+    """Give each row at the ``heavy`` positions a tie of its own, so that splitters can fall between them.
+
+    Nothing in such rows tells them apart, so they are numbered and then stored, and a repeated task finds the same ties.
+    """
+    heavy = lookup_table(heavy.select("key", "tie"))
+    is_heavy = (F.col(position)["key"] == heavy["key"]) & (F.col(position)["tie"] == heavy["tie"])
+    own = F.col(position).withField("tie", _tie(position, F.monotonically_increasing_id()))
+    apart = materialize(rows.join(heavy, is_heavy, "left_semi").withColumn(position, own))
+    return rows.join(heavy, is_heavy, "left_anti").union(apart)
+
+
 def _constants(values: Iterable[int]) -> Column:
     """A bigint array that is sent as one literal, however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -34,6 +34,15 @@ def test_a_hot_group_is_subdivided_whatever_the_partitioning(spark):
     assert sorted(assign_shards(docs.repartition(3), 12, range_bytes=4000).collect()) == sorted(rows)
 
 
+def test_hot_rows_that_nothing_tells_apart_are_subdivided(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, 30) for _ in range(900)]
+    docs = documents(spark, [*texts, *["no id " * 40] * 900, *["again " * 40] * 900], [*range(900), *[None] * 900, *[7] * 900])
+    rows = assign_shards(with_clashing_columns(docs.repartition(5), "key", "tie", "bytes"), 12).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(map(tuple, docs.collect()))
+    assert_balanced_and_gapless(rows, 12)
+
+
 def test_stored_shards_follow_a_given_key(spark, tmp_path):
     docs = documents(spark, ["x" * (number % 50) for number in range(500)], [None, *range(-200, 299)])
     write_shards(assign_shards(docs, 3, key=F.col("doc_id")), str(tmp_path / "out"), rows_per_file=60)
