@@ -43,8 +43,8 @@ _FURNITURE_WORDS = frozenset(
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
-# Furniture that a wrapper may be named after, as in 'layout-right-sidebar', or a form around the whole page.
-_WRAPPER_KINDS = frozenset("ads comments footer form menu nav navbar navigation share sidebar social toolbar".split())
+# What a wrapper may be mistaken for: a form around the page, 'layout-right-sidebar', or a generated name like 'adKxq'.
+_WRAPPER_KINDS = frozenset("ad ads comments footer form menu nav navbar navigation share sidebar social toolbar".split())
 _LEAST_WRAPPED_CHARS = 160
 
 

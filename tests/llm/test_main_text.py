@@ -47,9 +47,10 @@ def test_the_article_is_found_in_many_layouts(page):
         f"<form id=page><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{OTHER}</footer></form>",
         f"<div class=layout-right-sidebar><div>{ARTICLE}</div><div class=sidebar><p>{OTHER}</div></div>",
         f"<article class='post comments-open'>{ARTICLE}<div id=comments><p>{OTHER * 9}</div></article>",
+        f"<div class=adKxq><div class=bTzw>{ARTICLE}</div><div class=adSlot>{OTHER}</div></div>",
         "<form><div class=content-sidebar>" * 2000 + ARTICLE,
     ],
-    ids=["form", "layout class", "article class", "nested and unclosed"],
+    ids=["form", "layout class", "article class", "generated class", "nested and unclosed"],
 )
 def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(page):
     assert main_text(page) == TEXT
