@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.llm.ragged import Ragged, hashed_words, shingle_sets, spans, word_rule
+from crosswind.llm.ragged import Ragged, hashed_words, mix, shingle_sets, spans, word_rule
 from crosswind.llm.tasks import Columns, annotate, valid_text
 from crosswind.sources.workspace import materialize, measured
 
@@ -42,8 +42,8 @@ class FaultModel:
     """``weights`` apply to a text's measures and then to its markers. ``base_rate`` is the share of faulty examples.
 
     Each feature is held between the ``lowest`` and ``highest`` value of the examples. The weights mean nothing beyond
-    that, where the sheer length of a text could outweigh all else. Likewise, a text with more words than the
-    ``longest`` example counts the markers of an average stretch of that length, since stray ones add up.
+    that, where the sheer length of a text could outweigh all else. Markers are counted in a text's worst stretch, so
+    that stray ones do not add up, and no amount of other text thins out a faulty passage.
     """
 
     markers: np.ndarray
@@ -52,10 +52,9 @@ class FaultModel:
     base_rate: float
     lowest: np.ndarray | float = -np.inf
     highest: np.ndarray | float = np.inf
-    longest: float = np.inf
 
-    def log_odds(self, n_words: np.ndarray, shape: np.ndarray, vocabulary: Ragged) -> np.ndarray:
-        features = _features(shape, vocabulary, self.markers, stretches=np.maximum(n_words / self.longest, 1))
+    def log_odds(self, shape: np.ndarray, words: Ragged) -> np.ndarray:
+        features = _features(shape, words, self.markers)
         return features.clip(self.lowest, self.highest) @ self.weights + self.bias
 
 
@@ -65,8 +64,8 @@ class TextClassifier:
 
     def log_odds(self, texts: pa.Array) -> Columns:
         """``n_words``, and the log odds of each fault under its name."""
-        n_words, shape, vocabulary = _describe(texts)
-        odds = {name: model.log_odds(n_words, shape, vocabulary) for name, model in self.faults.items()}
+        n_words, shape, words = _describe(texts)
+        odds = {name: model.log_odds(shape, words) for name, model in self.faults.items()}
         return {"n_words": n_words} | odds
 
 
@@ -80,11 +79,10 @@ def fit_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClass
     markers = {name: _markers(words, name, totals) for name in faults}
 
     def features(texts: pa.Array) -> Columns:
-        n_words, shape, vocabulary = _describe(texts)
-        columns = {f"{name}_features": list(_features(shape, vocabulary, markers[name])) for name in faults}
-        return {"n_words": n_words} | columns
+        _, shape, words = _describe(texts)
+        return {f"{name}_features": list(_features(shape, words, markers[name])) for name in faults}
 
-    schema = ", ".join(["n_words bigint", *(f"{name}_features array<double>" for name in faults)])
+    schema = ", ".join(f"{name}_features array<double>" for name in faults)
     table = annotate(examples, valid_text(), schema, features).withColumn("text", F.xxhash64("text")).toArrow()
     width = _features(*_describe(pa.array([""]))[1:], np.zeros(0, np.uint64)).shape[1]
     models = {}
@@ -92,14 +90,14 @@ def fit_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClass
         known = table.filter(table[name].is_valid()).sort_by([("text", "ascending"), (name, "ascending")])
         outcomes = known[name].to_numpy().astype(float)
         seen = pc.list_flatten(known[f"{name}_features"]).to_numpy().reshape(-1, width)
-        limits = (seen.min(axis=0), seen.max(axis=0), known["n_words"].to_numpy().max(initial=1)) if len(seen) else ()
+        limits = (seen.min(axis=0), seen.max(axis=0)) if len(seen) else ()
         base_rate = float(outcomes.sum() + 0.5) / (len(outcomes) + 1)
         models[name] = FaultModel(markers[name], *_regress(seen, outcomes), base_rate, *limits)
     return TextClassifier(models)
 
 
 def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """Each text's number of words, the measures of its shape, and its distinct words without punctuation."""
+    """Each text's number of words, the measures of its shape, and its words without punctuation."""
     texts = Ragged.of_bytes(column)
     words, content = hashed_words(texts), texts.values.tobytes()
     bare_words = hashed_words(texts, _BARE_WORDS)
@@ -121,7 +119,7 @@ def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
         1 / n_words,
     ]
     sizes = [n_words, n_bytes / n_words, n_words / (line_ends + 1)]
-    return words.sizes, np.stack([*shares, *np.log(sizes)], axis=1), shingle_sets(bare_words, 1)
+    return words.sizes, np.stack([*shares, *np.log(sizes)], axis=1), bare_words
 
 
 def _distinct_by_segment(words: Ragged) -> np.ndarray:
@@ -132,9 +130,25 @@ def _distinct_by_segment(words: Ragged) -> np.ndarray:
     return starts.sums(shingle_sets(segments, 1).sizes)
 
 
-def _features(shape: np.ndarray, vocabulary: Ragged, markers: np.ndarray, stretches: np.ndarray | int = 1) -> np.ndarray:
-    marked = vocabulary.sums(pc.is_in(vocabulary.values, pa.array(markers)).to_numpy(zero_copy_only=False))
-    return np.column_stack([shape, np.minimum(marked / stretches, 1), np.log1p(marked / stretches)])
+def _features(shape: np.ndarray, words: Ragged, markers: np.ndarray) -> np.ndarray:
+    marked = _worst_stretch(words, pc.is_in(mix(words.values), pa.array(markers)).to_numpy(zero_copy_only=False))
+    return np.column_stack([shape, np.minimum(marked, 1), np.log1p(marked)])
+
+
+def _worst_stretch(words: Ragged, amounts: np.ndarray) -> np.ndarray:
+    """Each text's highest total of ``amounts`` over the distinct words of a stretch, wherever that begins."""
+    places = np.flatnonzero(amounts)
+    amounts, values, owners = amounts[places].astype(float), words.values[places], words.owners[places]
+    # A word counts until it leaves the stretch, its text ends, or it comes again.
+    ends = np.minimum(places + _SEGMENT_WORDS, words.offsets[owners + 1])
+    by_word = np.argsort(values, kind="stable")
+    again = np.flatnonzero(np.diff(values[by_word]) == 0)
+    np.minimum.at(ends, by_word[again], places[by_word[again + 1]])
+    by_end = np.argsort(ends, kind="stable")
+    ended = np.append(0, np.cumsum(amounts[by_end]))[np.searchsorted(ends[by_end], places, "right")]
+    worst = np.zeros(len(words))
+    np.maximum.at(worst, owners, np.cumsum(amounts) - ended)
+    return worst
 
 
 def _word_counts(examples: DataFrame, faults: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:

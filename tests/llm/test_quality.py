@@ -43,6 +43,18 @@ def test_accuracy_on_held_out_labels(spark, large_dir, classifier):
     assert np.mean([found[row.doc_id].toxic_chance > 0.5 for row in held_out if row.toxic]) > 0.9
 
 
+def test_very_long_texts_are_judged_by_their_worst_stretch(spark, large_dir, classifier):
+    labelled = corpus_table(spark, large_dir, "documents").join(corpus_table(spark, large_dir, "labels"), "doc_id")
+    rows = labelled.where("quality = 1 AND lang = 'en'").orderBy("doc_id").collect()
+    toxic = list(dict.fromkeys(row.text for row in rows if row.toxic))
+    clean = list(dict.fromkeys(row.text for row in rows if not row.toxic and row.doc_id % 4 == 0))
+    texts = ["\n".join(parts) for parts in (toxic + clean[:20], clean + toxic[:3], toxic[:3] + clean, clean)]
+    assert min(len(text.split()) for text in texts) >= 100_000
+    found = score_quality(documents(spark, texts), classifier, F.lit(None), F.lit(None)).orderBy("doc_id").collect()
+    assert [row.toxic_by_text > 0.5 for row in found] == [True, True, True, False]
+    assert not any(row.keep for row in found[:3])
+
+
 def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, classifier):
     sites = {"good/a/": (1, 99), "good/spam/": (40, 0), "bad/a/": (50, 2), "bad/b/": (50, 2), "new/a/": (1, 0)}
     sites |= {f"other{host}/{path}/": (2, 40) for host in range(5) for path in "ab"}
