@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosswind.llm.shares import fair_shares
 from crosswind.llm.tasks import annotate, share, unique_name, valid_text
 from crosswind.llm.text_classifier import TextClassifier, fit_text_classifier
 from crosswind.sources.workspace import lookup_table, materialize
@@ -37,16 +38,16 @@ def path_of(address: Column | str) -> Column:
 
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> TextClassifier:
-    """Fit on at most ``max_examples`` labelled documents, drawn evenly by a hash of their id.
+    """Fit on at most ``max_examples`` labelled documents, drawn by label so that rare labels are all used.
 
     ``labels`` has ``doc_id``, ``quality`` (0 is junk) and ``toxic`` (1 is toxic). Null labels and null texts teach
     nothing. Where the labels of an id disagree the fault counts, and where its texts differ one of them is used.
     """
     faults = labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").groupBy("doc_id")
     faults = faults.agg(F.bool_or(F.col("quality") == 0).alias("junk"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    drawn = faults.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = _drawn_by_label(materialize(faults.join(docs.select("doc_id"), "doc_id", "left_semi")), max_examples)
     examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
-    return fit_text_classifier(examples.groupBy("doc_id", *FAULTS).agg(F.max("text").alias("text")), FAULTS)
+    return fit_text_classifier(examples.groupBy("doc_id", "weight", *FAULTS).agg(F.max("text").alias("text")), FAULTS)
 
 
 def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column) -> DataFrame:
@@ -84,6 +85,20 @@ def remove_poor_documents(docs: DataFrame, classifier: TextClassifier, host: Col
     return docs.join(lookup_table(rejected.toDF(doc_id, row_key)), same_row, "left_anti")
 
 
+def _drawn_by_label(faults: DataFrame, total: int) -> DataFrame:
+    """A fair share of each combination of labels, by a hash of the id, with the ``weight`` that undoes the draw."""
+    sizes = {row[:-1]: row[-1] for row in faults.groupBy(*FAULTS).count().collect()}
+    drawn = faults.limit(0).withColumn("weight", F.lit(1.0))
+    for labels, count in fair_shares(sizes, total).items():
+        alike = faults
+        for fault, label in zip(FAULTS, labels):
+            alike = alike.where(F.col(fault).eqNullSafe(label))
+        if count < sizes[labels]:
+            alike = alike.orderBy(F.xxhash64("doc_id")).limit(count)
+        drawn = drawn.union(alike.withColumn("weight", F.lit(sizes[labels] / max(count, 1))))
+    return drawn
+
+
 def _row_key(host: Column, path: Column) -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")), host, F.lit("/"), path)
 

@@ -1,12 +1,13 @@
 """The evidence that a text by itself gives of a fault, such as being junk or being toxic.
 
-For each fault, a logistic regression weighs measures of the text's shape and the words that mark the fault.
+For each fault, a logistic regression weighs measures of the text's shape, the words that mark the fault, and the summed
+weak evidence of all its words.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.llm.ragged import Ragged, hashed_words, mix, shingle_sets, spans, word_rule
-from crosswind.llm.tasks import Columns, annotate, valid_text
+from crosswind.llm.ragged import Ragged, hashed_words, shingle_sets, spans, word_rule
+from crosswind.llm.tasks import Columns, annotate, chunks, map_batches, share, valid_text
+from crosswind.llm.word_evidence import StemCounts, Vocabulary, stems_of
 from crosswind.sources.workspace import materialize, measured
 
 # Kinds of characters, as tables that turn their bytes into 1 and all others into 0.
@@ -39,10 +41,10 @@ _NEVER = -20.0
 
 @dataclass(frozen=True)
 class FaultModel:
-    """``weights`` apply to a text's measures and then to its markers. ``base_rate`` is the share of faulty examples.
+    """``weights`` apply to a text's measures and then to its words. ``base_rate`` is the share of faulty examples.
 
     Each feature is held between the ``lowest`` and ``highest`` value of the examples. The weights mean nothing beyond
-    that, where the sheer length of a text could outweigh all else. Markers are counted in a text's worst stretch, so
+    that, where the sheer length of a text could outweigh all else. Words are counted in a text's worst stretch, so
     that stray ones do not add up, and no amount of other text thins out a faulty passage.
     """
 
@@ -52,9 +54,10 @@ class FaultModel:
     base_rate: float
     lowest: np.ndarray | float = -np.inf
     highest: np.ndarray | float = np.inf
+    stems: StemCounts | None = None
 
-    def log_odds(self, shape: np.ndarray, words: Ragged) -> np.ndarray:
-        features = _features(shape, words, self.markers)
+    def log_odds(self, shape: np.ndarray, words: Vocabulary) -> np.ndarray:
+        features = _features(shape, words, self.markers, self.stems and self.stems.evidence(words))
         return features.clip(self.lowest, self.highest) @ self.weights + self.bias
 
 
@@ -72,35 +75,45 @@ class TextClassifier:
 def fit_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClassifier:
     """Fit on a bounded table with a ``text`` and a boolean column for each fault, which is null where it is unknown.
 
-    A fault that no example has is never predicted.
+    An example stands for as many texts as its ``weight`` says, if there is such a column. A fault that no example has
+    is never predicted.
     """
-    examples = materialize(examples)
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    examples = materialize(examples.select(valid_text(), *faults, weight.cast("double").alias("weight")))
     words, totals = _word_counts(examples, faults)
     markers = {name: _markers(words, name, totals) for name in faults}
-
-    def features(texts: pa.Array) -> Columns:
-        _, shape, words = _describe(texts)
-        return {f"{name}_features": list(_features(shape, words, markers[name])) for name in faults}
-
-    schema = ", ".join(f"{name}_features array<double>" for name in faults)
-    table = annotate(examples, valid_text(), schema, features).withColumn("text", F.xxhash64("text")).toArrow()
-    width = _features(*_describe(pa.array([""]))[1:], np.zeros(0, np.uint64)).shape[1]
+    stems = _stem_counts(words, faults)
+    shared = share(examples.sparkSession, stems)
+
+    def features(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows in (batch[chunk] for chunk in chunks(batch["text"])):
+            _, shape, vocabulary = _describe(rows["text"])
+            columns = {name: rows[name] for name in ("key", "weight", *faults)}
+            for name, counts in shared.value.items():
+                is_faulty = rows[name].fill_null(False).to_numpy(zero_copy_only=False)
+                evidence = counts and counts.evidence_of_others(vocabulary, is_faulty)
+                columns[f"{name}_features"] = list(_features(shape, vocabulary, markers[name], evidence))
+            yield columns
+
+    schema = ", ".join(["key bigint, weight double", *(f"{name} boolean, {name}_features array<double>" for name in faults)])
+    table = map_batches(examples.withColumn("key", F.xxhash64("text")), schema, features).toArrow()
+    width = _features(*_describe(pa.array([""]))[1:], np.zeros(0, np.uint64), None).shape[1]
     models = {}
     for name in faults:
-        known = table.filter(table[name].is_valid()).sort_by([("text", "ascending"), (name, "ascending")])
-        outcomes = known[name].to_numpy().astype(float)
+        known = table.filter(table[name].is_valid()).sort_by([(by, "ascending") for by in ("key", name, "weight")])
+        outcomes, counts = known[name].to_numpy().astype(float), known["weight"].to_numpy()
         seen = pc.list_flatten(known[f"{name}_features"]).to_numpy().reshape(-1, width)
         limits = (seen.min(axis=0), seen.max(axis=0)) if len(seen) else ()
-        base_rate = float(outcomes.sum() + 0.5) / (len(outcomes) + 1)
-        models[name] = FaultModel(markers[name], *_regress(seen, outcomes), base_rate, *limits)
+        base_rate = float((counts @ outcomes + 0.5) / (counts.sum() + 1))
+        models[name] = FaultModel(markers[name], *_regress(seen, outcomes, counts), base_rate, *limits, stems=stems[name])
     return TextClassifier(models)
 
 
-def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
+def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Vocabulary]:
     """Each text's number of words, the measures of its shape, and its words without punctuation."""
     texts = Ragged.of_bytes(column)
     words, content = hashed_words(texts), texts.values.tobytes()
-    bare_words = hashed_words(texts, _BARE_WORDS)
+    bare_words = Vocabulary.of(texts, _BARE_WORDS)
     n_bytes, n_words = np.maximum(texts.sizes, 1), np.maximum(words.sizes, 1)
     capitals, digits, stops, symbols, line_ends = (
         texts.sums(np.frombuffer(content.translate(kind), np.uint8), np.uint32)
@@ -114,7 +127,7 @@ def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
         symbols / n_bytes,
         np.minimum(stops / n_words, 1),
         words.sums(echoes) / n_words,
-        np.minimum(_distinct_by_segment(bare_words) / n_words, 1),
+        np.minimum(_distinct_by_segment(bare_words.texts) / n_words, 1),
         shingle_sets(words, 3).sizes / np.maximum(n_words - 2, 1),
         1 / n_words,
     ]
@@ -126,13 +139,15 @@ def _distinct_by_segment(words: Ragged) -> np.ndarray:
     """Each text's distinct words, counted anew in every segment. Counted once, any long text would seem repetitive."""
     counts = -(-words.sizes // _SEGMENT_WORDS)
     starts = Ragged.of_sizes(np.repeat(words.offsets[:-1], counts) + _SEGMENT_WORDS * spans(0, counts), counts)
-    segments = Ragged(words.values, np.append(starts.values, len(words.values)))
+    segments = Ragged(words.values.astype(np.uint64), np.append(starts.values, len(words.values)))
     return starts.sums(shingle_sets(segments, 1).sizes)
 
 
-def _features(shape: np.ndarray, words: Ragged, markers: np.ndarray) -> np.ndarray:
-    marked = _worst_stretch(words, pc.is_in(mix(words.values), pa.array(markers)).to_numpy(zero_copy_only=False))
-    return np.column_stack([shape, np.minimum(marked, 1), np.log1p(marked)])
+def _features(shape: np.ndarray, words: Vocabulary, markers: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
+    is_marker = pc.is_in(words.hashes, pa.array(markers)).to_numpy(zero_copy_only=False)
+    marked = _worst_stretch(words.texts, is_marker[words.texts.values])
+    summed = np.zeros(len(shape)) if evidence is None else _worst_stretch(words.texts, evidence)
+    return np.column_stack([shape, np.minimum(marked, 1), np.log1p(marked), np.log1p(summed)])
 
 
 def _worst_stretch(words: Ragged, amounts: np.ndarray) -> np.ndarray:
@@ -160,19 +175,41 @@ def _word_counts(examples: DataFrame, faults: Sequence[str]) -> tuple[DataFrame,
 
     def describe(texts: pa.Array) -> Columns:
         words = hashed_words(Ragged.of_bytes(texts), _BARE_WORDS)
-        vocabulary = shingle_sets(words, 1)
+        vocabulary = Vocabulary.of(Ragged.of_bytes(texts), _BARE_WORDS)
+        distinct, _ = vocabulary.by_text()
         return {
             "family": [shingles[:1].tobytes() for shingles in shingle_sets(words, 3)],
-            "words": Ragged(vocabulary.values.view(np.int64), vocabulary.offsets).as_lists(),
+            "words": Ragged(vocabulary.hashes.view(np.int64)[distinct.values], distinct.offsets).as_lists(),
+            "heads": Ragged(vocabulary.heads[distinct.values], distinct.offsets).as_lists(),
         }
 
     counts = {f"{name}_{value}": F.count(F.when(F.col(name) == value, 1)) for name in faults for value in (True, False)}
-    families = annotate(examples, valid_text(), "family binary, words array<bigint>", describe)
-    families, totals = measured(families.groupBy("family", *faults).agg(F.max("words").alias("words")), **counts)
-    words = families.select(F.explode("words").alias("word"), *faults).groupBy("word")
+    families = annotate(examples, valid_text(), "family binary, words array<bigint>, heads array<bigint>", describe)
+    families = families.groupBy("family", *faults).agg(F.max(F.struct("words", "heads")).alias("one"))
+    families, totals = measured(families.select("one.*", *faults), **counts)
+    words = families.select(F.inline(F.arrays_zip("words", "heads")).alias("word", "head"), *faults).groupBy("word", "head")
     return materialize(words.agg(*(count.alias(name) for name, count in counts.items()))), totals
 
 
+def _stem_counts(words: DataFrame, faults: Sequence[str]) -> dict[str, StemCounts | None]:
+    """Per fault, the counts of the words summed by stem, unless the faulty or the sound examples have no words."""
+    names = [f"{name}_{value}" for name in faults for value in (True, False)]
+
+    def by_stem(batch: pa.RecordBatch) -> Iterator[Columns]:
+        stems = stems_of(batch["word"].to_numpy(), batch["head"].to_numpy())
+        yield {"stem": stems.ravel()} | {name: np.repeat(batch[name].to_numpy(), stems.shape[1]) for name in names}
+
+    table = map_batches(words, ", ".join(["stem int", *(f"{name} bigint" for name in names)]), by_stem)
+    table = table.groupBy("stem").agg(*(F.sum(name).cast("int").alias(name) for name in names)).toArrow().sort_by("stem")
+    counts = dict.fromkeys(faults)
+    for name in faults:
+        stems, faulty, sound = (table[column].to_numpy() for column in ("stem", f"{name}_True", f"{name}_False"))
+        if faulty.any() and sound.any():
+            faulty_share = float(faulty.sum() / (faulty.sum() + sound.sum()))
+            counts[name] = StemCounts(*(values[faulty > 0] for values in (stems, faulty, sound)), faulty_share)
+    return counts
+
+
 def _markers(words: DataFrame, fault: str, totals: dict[str, int]) -> np.ndarray:
     """The words that mark a fault, from the numbers of faulty and of sound examples that have each."""
     all_faulty, all_sound = totals[f"{fault}_True"], totals[f"{fault}_False"]
@@ -190,16 +227,16 @@ def _markers(words: DataFrame, fault: str, totals: dict[str, int]) -> np.ndarray
     return np.array([row.word for row in best.collect()], np.int64).view(np.uint64)
 
 
-def _regress(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method, on standardized features."""
+def _regress(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression by Newton's method, on standardized features. Rows weigh as their ``counts``."""
     if len(np.unique(outcomes)) < 2:
         return np.zeros(features.shape[1]), -_NEVER if outcomes.any() else _NEVER
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.02)
     design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
-    weights = np.zeros(design.shape[1])
+    weights, weighted = np.zeros(design.shape[1]), design.T * (counts / counts.mean())
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = (design.T * (chance * (1 - chance))) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (outcomes - chance) - _RIDGE * weights)
+        curvature = (weighted * (chance * (1 - chance))) @ design + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, weighted @ (outcomes - chance) - _RIDGE * weights)
         weights += step / max(np.abs(step).max(), 1)
     return weights[:-1] / spread, float(weights[-1] - centre @ (weights[:-1] / spread))

@@ -1,6 +1,8 @@
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from crosswind.llm.quality import fit_quality_classifier, host_of, path_of, remo
 from crosswind.llm.queries import corpus_table, document_site
 from crosswind.llm.text_classifier import FaultModel, TextClassifier
 from tests.helpers import frame
-from tests.llm.corpus import by_id, documents, with_clashing_columns
+from tests.llm.corpus import by_id, documents, with_clashing_columns, words
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -55,6 +57,30 @@ def test_very_long_texts_are_judged_by_their_worst_stretch(spark, large_dir, cla
     assert not any(row.keep for row in found[:3])
 
 
+def made_up_texts(rng, toxic):
+    """Made up for the test: toxic texts have a few words that begin alike, hardly any of which comes twice."""
+    beginnings = (["grx"] * 4 if is_toxic else ["".join(rng.choices("bcdfhjkl", k=3)) for _ in range(4)] for is_toxic in toxic)
+    return [" ".join(words(rng, 80) + [start + "".join(words(rng, 2)) for start in starts]) for starts in beginnings]
+
+
+def test_words_too_rare_to_be_markers_add_up(spark):
+    rng, toxic = random.Random(2), [1] * 8 + [0] * 192
+    labels = frame(spark, LABELS, [(doc_id, 1, label) for doc_id, label in enumerate(toxic)])
+    fitted = fit_quality_classifier(documents(spark, made_up_texts(rng, toxic)), labels)
+    assert len(fitted.faults["toxic"].markers) == 0
+    unseen = [True, False] * 20
+    assert (fitted.log_odds(pa.array(made_up_texts(rng, unseen)))["toxic"] > 0).tolist() == unseen
+
+
+def test_a_bounded_sample_keeps_a_rare_label_and_its_true_rate(spark):
+    rng, toxic = random.Random(3), [1] * 10 + [0] * 990
+    labels = frame(spark, LABELS, [(doc_id, None, label) for doc_id, label in enumerate(toxic)])
+    fitted = fit_quality_classifier(documents(spark, made_up_texts(rng, toxic)), labels, max_examples=100)
+    assert fitted.faults["toxic"].base_rate == pytest.approx(10.5 / 1001)
+    unseen = [True, False] * 20
+    assert (fitted.log_odds(pa.array(made_up_texts(rng, unseen)))["toxic"] > 0).tolist() == unseen
+
+
 def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, classifier):
     sites = {"good/a/": (1, 99), "good/spam/": (40, 0), "bad/a/": (50, 2), "bad/b/": (50, 2), "new/a/": (1, 0)}
     sites |= {f"other{host}/{path}/": (2, 40) for host in range(5) for path in "ab"}
