@@ -22,6 +22,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
 # Elements by what they do to the layout: boxes that hold blocks, blocks of text, and elements without content.
 _BOXES = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
@@ -58,6 +59,13 @@ class Line(NamedTuple):
     is_headline: bool = False
 
 
+class Box(NamedTuple):
+    """The name of a box's element, and the number of the box around it. The page itself is box 0."""
+
+    name: str = ""
+    parent: int = 0
+
+
 @dataclass
 class _Element:
     name: str = ""
@@ -70,8 +78,10 @@ class _Element:
     chars_before: int = 0
 
 
-def text_lines(page: str) -> list[Line]:
-    """The lines of a page. Unclosed and stray tags are tolerated, and character references are decoded.
+def text_lines(page: str) -> tuple[list[Line], dict[int, Box]]:
+    """The lines of a page, and its boxes by number, outer ones first.
+
+    Unclosed and stray tags are tolerated, and character references are decoded.
 
     If stripping leaves neither headline nor article, the elements that held a headline and most of the page's text are
     taken for wrappers, and the page is read once more.
@@ -80,7 +90,7 @@ def text_lines(page: str) -> list[Line]:
     wrappers = {position for position, chars in layout.stripped_with_headline.items() if 2 * chars > layout.chars}
     if wrappers and not any(line.is_headline or line.in_article for line in layout.lines):
         layout = _laid_out(page, wrappers)
-    return layout.lines
+    return layout.lines, layout.boxes
 
 
 def _laid_out(page: str, wrappers: set[int]) -> _Layout:
@@ -102,6 +112,7 @@ class _Layout:
 
     def __init__(self, wrappers: set[int]):
         self.lines: list[Line] = []
+        self.boxes = {0: Box()}
         self.chars = 0
         self.stripped_with_headline: dict[int, int] = {}
         self._wrappers = wrappers
@@ -159,6 +170,7 @@ class _Layout:
         if name in _BOXES and not parent.in_article:
             element.box, element.in_article = position, name == "article"
             self._open_box(element)
+            self.boxes.setdefault(element.box, Box("main" if _MAIN_ROLE.search(attributes) else name, parent.box))
         self._open.append(element)
         self._open_names[name] += 1
 
@@ -195,6 +207,7 @@ class _Layout:
         """An anonymous box that turns out to hold blocks is no paragraph, so it gets its borders after all."""
         self.lines += [Line(), Line()]
         element.box, self._just_closed, self._provisional = position, [], None
+        self.boxes[position] = Box(element.name, self._open[-2].box)
 
 
 def _unescape(text: str) -> str:

@@ -2,7 +2,7 @@
 
 Once the markup is stripped, the lengths of the lines are summed over a sliding window. The sums surge where running
 text begins, and dive to nothing where box borders or lists of links follow each other. The article is the text between
-a surge and its dive.
+a surge and its dive, and goes on in the other boxes of its container.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crosswind.llm.html_lines import Line, text_lines
+from crosswind.llm.html_lines import Box, Line, text_lines
 from crosswind.llm.tasks import Columns, annotate, valid_text
 
 # How much more a text counts if the page marks it as an article, and if the headline leads it.
@@ -40,23 +40,87 @@ def extract_main_text(pages: DataFrame, window: int = 2, surge: int = 80) -> Dat
 
 
 def main_text(page: str, window: int = 2, surge: int = 80) -> str:
-    """The weightiest stretch that surges, the first if there is a tie, and the stretches that carry on in its box."""
-    stretches = list(_stretches(text_lines(page.removeprefix("\ufeff")), window))
+    """The weightiest stretch that surges, the first if there is a tie, and the stretches that carry its article on."""
+    page_lines, boxes = text_lines(page.removeprefix("\ufeff"))
+    stretches = list(_stretches(page_lines, window))
     if not stretches:
         return ""
     surge = min(surge, max(peak for _, peak in stretches))
     best = max((lines for lines, peak in stretches if peak >= surge or _has_headline(lines)), key=_rank)
     core = max(best, key=_weight)
-    kept = [
-        line
-        for lines, peak in stretches
-        if lines is best or (max(lines, key=_weight).box == core.box and (peak >= surge or core.in_article))
-        for line in lines
+    further = set() if core.in_article else _in_other_boxes(stretches, best, boxes, surge)
+    places = [
+        place
+        for place, (lines, peak) in enumerate(stretches)
+        if lines is best
+        or place in further
+        or (max(lines, key=_weight).box == core.box and (peak >= surge or core.in_article))
     ]
-    kept = [line for line in kept if line.box == core.box] if core.in_article else _from_headline(kept)
+    kept = [line for place in places for line in stretches[place][0]]
+    # A headline that was kept both by itself and as a lead counts once.
+    kept = [line for line, before in zip(kept, [None, *kept]) if line is not before]
+    if core.in_article:
+        kept = [line for line in kept if line.box == core.box]
+    elif places[0] not in further or _has_headline(stretches[places[0]][0]):
+        kept = _from_headline(kept)
     return "\n".join(line.text for line in kept if line.text)
 
 
+def _in_other_boxes(
+    stretches: list[tuple[list[Line], int]], best: list[Line], boxes: dict[int, Box], surge: int
+) -> set[int]:
+    """The places of the other stretches that belong to the article of the ``best`` one.
+
+    It runs from its headline to the last stretch of its container that surges. In a main element or a section, it also
+    takes in surges before the headline and short stretches at the end. Article elements within it stand for themselves.
+    """
+    cores = [max(lines, key=_weight) for lines, _ in stretches]
+    own = next(place for place, (lines, _) in enumerate(stretches) if lines is best)
+    start = next((place for place in range(own, -1, -1) if _has_headline(stretches[place][0])), 0)
+    headline = next((line for line in stretches[start][0] if line.is_headline), None)
+    inside, declared = _container(boxes, cores[own], headline, cores)
+    near = [place for place, core in enumerate(cores) if core.box in inside and not core.in_article]
+    parts = {place for place in near if cores[place].box in declared}
+    sure = [own, *(place for place in near if stretches[place][1] >= surge and (place >= start or place in parts))]
+    if headline and start in near:
+        sure.append(start)
+    first, last = min(sure), max([*sure, *parts])
+    return {place for place in near if first <= place <= last} - {own}
+
+
+def _container(boxes: dict[int, Box], core: Line, headline: Line | None, others: list[Line]) -> tuple[set[int], set[int]]:
+    """The boxes that the article around ``core`` may be set in, and those of them that the page declares as content."""
+    around = [core.box]
+    while around[-1]:
+        around.append(boxes[around[-1]].parent)
+    names = [boxes[number].name for number in around]
+    # How many steps lead out from the core to the first box that holds a given one too.
+    steps = {number: step for step, number in enumerate(around)}
+    for number, box in boxes.items():
+        steps.setdefault(number, steps[box.parent])
+
+    if "main" in names:
+        reach = names.index("main")
+    elif headline:
+        reach = steps[headline.box]
+        # Boxes that have only the page in common with the headline's box are not under that headline.
+        if reach and names[reach] in ("", "body") and headline.box != around[reach]:
+            reach -= 1
+    else:
+        reach = min(filter(None, (steps[line.box] for line in others)), default=0)
+    inside = {number for number, step in steps.items() if step <= reach}
+    if "main" in names:
+        return inside, inside
+
+    # A section is a part of a whole, so the sections beside it belong to the same text.
+    holders = inside | {boxes[number].parent for number in around if boxes[number].name == "section"}
+    sections = set()
+    for number, box in boxes.items():
+        if box.parent in sections or (box.name == "section" and box.parent in holders):
+            sections.add(number)
+    return inside | sections, sections
+
+
 def _stretches(lines: list[Line], window: int) -> Iterator[tuple[list[Line], int]]:
     """The lines between each rise of the block sums and their next dive to zero, with the highest sum among them.
 
@@ -89,8 +153,7 @@ def _rank(lines: list[Line]) -> int:
 
 
 def _from_headline(lines: list[Line]) -> list[Line]:
-    """Start at the headline, if little text of another box comes before it. A lead that was kept twice counts once."""
-    lines = [line for line, before in zip(lines, [None, *lines]) if line is not before]
+    """Start at the headline, if little text of another box comes before it."""
     first = next((place for place, line in enumerate(lines) if line.is_headline), 0)
     is_foreign = all(line.box != lines[first].box for line in lines[:first])
     return lines[first:] if is_foreign and _rank(lines[:first]) < sum(map(_weight, lines[first:])) else lines

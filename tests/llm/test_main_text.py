@@ -72,9 +72,35 @@ def test_a_long_run_of_short_lines_does_not_surge():
     assert main_text(f"<div class=a>{cloud}</div><div class=b><p>{FIRST}</p></div>") == FIRST
 
 
-def test_a_wider_window_bridges_a_wider_gap():
+@pytest.mark.parametrize("container", ["main", "div role=main", "div class=post", "body"])
+@pytest.mark.parametrize("box", ["section", "div"])
+@pytest.mark.parametrize("last", [SECOND, " ".join([SECOND] * 20)], ids=["even", "uneven"])
+def test_an_article_in_differently_named_boxes_is_whole(container, box, last):
+    parts = "".join(f"<{box} id=s{number}><p>{text}</p></{box}>" for number, text in enumerate([FIRST, "Yes.", last]))
+    article = f"<{container}><h1>Flood</h1>{parts}<div id=comments>{OTHER}</div>{LINKS}</{container.split()[0]}>"
+    assert main_text(f"<div class=a>{OTHER}</div>{article}<div class=b>{OTHER}</div>") == f"Flood\n{FIRST}\nYes.\n{last}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><div id=a><h1>Flood</h1><p>{FIRST}</div><div id=b>{SECOND}</div><div id=c>Yes.</div></main>",
+        f"<section id=a><h1>Flood</h1><p>{FIRST}</section><section id=b>{SECOND}</section><section id=c>Yes.</section>",
+        f"<div id=a><h1>Flood</h1></div><div id=b><div id=c>{FIRST}</div><div id=d>{SECOND}<p>Yes.</div></div>",
+    ],
+)
+def test_an_article_goes_on_beyond_the_box_of_its_headline(page):
+    assert main_text(f"{page}<div id=z>{OTHER}</div>") == f"Flood\n{FIRST}\n{SECOND}\nYes."
+
+
+def test_sibling_boxes_that_surge_are_kept_without_a_headline():
     page = f"<div class=a><p>{FIRST}</p></div><div class=b><p>{SECOND}</p></div>"
-    assert (main_text(page), main_text(page, window=3)) == (SECOND, f"{FIRST}\n{SECOND}")
+    assert main_text(page) == main_text(page, window=3) == f"{FIRST}\n{SECOND}"
+
+
+def test_a_wider_window_bridges_a_wider_gap():
+    page = f"<div class=a><p>Yes.</p></div><div class=b><p>{SECOND}</p></div>"
+    assert (main_text(page), main_text(page, window=3)) == (SECOND, f"Yes.\n{SECOND}")
 
 
 def test_references_white_space_and_inline_markup():
