@@ -8,6 +8,7 @@ so a text's language is the one whose tree gives it the shortest code.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from crosswind.errors import InputError
 from crosswind.llm.ragged import Ragged
+from crosswind.llm.shares import fair_shares
 from crosswind.llm.tasks import Columns, annotate, chunks, map_batches, share, valid_text
 from crosswind.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _CHUNK_BYTES = 2 << 20
@@ -83,9 +87,10 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang``.
 
-    The model holds at most ``max_entries`` counts, shared evenly among the languages. A tree that would be larger
-    loses its rarest contexts, whose bytes are then coded in shorter ones. Rows without text or language teach nothing,
-    and repeated rows count as often as they occur.
+    All counts are kept if there are at most ``max_entries``. Otherwise the languages share that number evenly, and
+    what the small ones leave goes to the larger. A tree beyond its share loses its rarest contexts, with a warning,
+    and their bytes are coded in shorter ones. Rows without text or language teach nothing, and repeated rows count as
+    often as they occur.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must be between 0 and {_HIGHEST_ORDER}")
@@ -107,14 +112,18 @@ def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000)
         .groupBy("lang", "order", (F.col("bytes") % top_bit + top_bit).alias("key"))
         .agg(F.sum("count").alias("count"))
     )
-    languages = entries.select("lang").distinct().count()
-    if 256 * languages > max_entries:
-        raise InputError(f"{languages} languages need max_entries of at least {256 * languages}")
+    sizes = dict(entries.groupBy("lang").count().collect())
+    if sum(sizes.values()) > max_entries:
+        if (needed := sum(min(size, 256) for size in sizes.values())) > max_entries:
+            raise InputError(f"{len(sizes)} languages need max_entries of at least {needed}")
+        entries = _most_used(entries, fair_shares(sizes, max_entries))
 
-    kept = _most_used(entries, max_entries // max(languages, 1)).toArrow()
+    kept = entries.toArrow()
     trees = {}
     for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
+        if len(own) < sizes[lang]:
+            log.warning("Language %r keeps %d of %d counts, as max_entries is %d", lang, len(own), sizes[lang], max_entries)
         trees[lang] = ContextTree(*(own[name].to_numpy().astype(np.int64) for name in ("key", "count", "order")))
     return LanguageModel(order, trees)
 
@@ -134,13 +143,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumns({name: F.when(decided, F.col(name)).otherwise(otherwise[name]) for name in otherwise})
 
 
-def _most_used(entries: DataFrame, per_language: int) -> DataFrame:
+def _most_used(entries: DataFrame, shares: dict[str, int]) -> DataFrame:
     """The entries of the contexts that were seen most often. A kept context's shorter ones are always kept too."""
     seen = F.sum("count").over(Window.partitionBy("lang", F.shiftright("key", 8)))
     banded = entries.withColumn("band", F.floor(4 * F.log2(seen)))
     so_far = F.sum(F.count("*")).over(Window.partitionBy("lang").orderBy(F.desc("band"), "order"))
     bands = banded.groupBy("lang", "band", "order").agg(so_far.alias("so_far"))
-    return banded.join(bands.where(F.col("so_far") <= per_language), ["lang", "band", "order"], "left_semi")
+    bands = bands.join(entries.sparkSession.createDataFrame(list(shares.items()), "lang string, share bigint"), "lang")
+    return banded.join(bands.where("so_far <= share"), ["lang", "band", "order"], "left_semi")
 
 
 def _windows(texts: Ragged, order: int) -> np.ndarray:

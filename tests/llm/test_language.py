@@ -69,6 +69,20 @@ def test_chances_add_up_to_one_in_whole_and_in_pruned_trees(spark, model):
         fit_languages(training_rows(spark), max_entries=300)
 
 
+def test_small_languages_leave_their_share_and_pruning_is_reported(spark, caplog):
+    rows = frame(spark, "lang string, text string", [*TRAINING, *((f"x{number}", "q") for number in range(6))])
+
+    def sizes(**limit):
+        return {lang: len(tree._keys) for lang, tree in fit_languages(rows, **limit).trees.items()}
+
+    whole = sizes()
+    total, largest = sum(whole.values()), max(whole, key=whole.get)
+    assert sizes(max_entries=total) == whole and "max_entries" not in caplog.text
+    pruned = sizes(max_entries=total - 1)
+    assert [lang for lang in whole if pruned[lang] < whole[lang]] == [largest] and pruned[largest] > total / len(whole)
+    assert f"{largest!r} keeps {pruned[largest]} of {whole[largest]} counts" in caplog.text
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     changes_late = prose(RNG, 500, LANGUAGES["bb"]) + long_text()
     expected = {None: "und", "": "und", "12 + 3 …": "und", "ouking ért": "bb", changes_late: "aa"}
