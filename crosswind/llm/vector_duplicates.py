@@ -6,7 +6,8 @@
 3. In each of its clusters, a node searches the united graph from the medoid, and expands through all that is in range.
 4. What it finds is verified in double precision. One cluster answers for each pair, so tasks pass on counts and
    spanning links instead of pairs.
-5. Some nodes are compared with all others by brute force. If they show too low a recall, the search is widened.
+5. Blocks of nodes are compared with all others by brute force, until enough of them have links. If they show too low
+   a recall, the search is widened.
 
 A crowded cluster is cut into parts that search each other two at a time, which bounds every task. The time, though
 not the memory, grows with the number of links between distinct vectors, since each is counted.
@@ -21,7 +22,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crosswind.llm.ragged import Ragged
@@ -42,7 +43,8 @@ class GraphIndex:
     """How the graph is built and searched.
 
     A cluster has about ``shard_size`` members, and a node searches its ``probes`` nearest clusters. Centroids are
-    fitted on at most ``fit_sample`` vectors, and at most ``audit_sample`` are compared with all. All are indexed.
+    fitted on at most ``fit_sample`` vectors. All are indexed. Blocks of about ``audit_sample`` nodes are compared with
+    all until ``audit_linked`` of them have a link or none is left, so the rarer links are, the more the audit costs.
     """
 
     shard_size: int = 2048
@@ -53,6 +55,7 @@ class GraphIndex:
     fit_sample: int = 16_384
     audit_sample: int = 2048
     least_recall: float = 0.95
+    audit_linked: int = 100
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, index: GraphIndex = GraphIndex()) -> DataFrame:
@@ -60,7 +63,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, index: G
 
     The columns are ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest id
     reachable), ``kept`` and ``audited_recall``, the share of true links that the audited nodes found. The job fails
-    rather than return less than ``index.least_recall``.
+    rather than return less than ``index.least_recall``. The audit covers the vectors of the median length; if no two
+    distinct ones among them are linked, there is no recall to measure and it is null.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing. Neither is a
     row without an id, which is kept and has no component. Vectors of different lengths are not linked. Repeated rows
@@ -89,18 +93,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, index: G
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
 def _audited_search(
     nodes: DataFrame, count: int, length: int, threshold: float, index: GraphIndex
-) -> tuple[DataFrame, float]:
-    sample = unit_vectors(_sample(nodes, count, index.fit_sample, "node")["embedding"], length)
+) -> tuple[DataFrame, float | None]:
+    sample = unit_vectors(_sample(nodes, count, index.fit_sample)["embedding"], length)
     wanted = max(math.ceil(count * _HOME_CLUSTERS / index.shard_size), 1)
     clusters = Clusters.fit(sample if len(sample) else np.zeros((1, length)), wanted)
     usual = nodes.where(F.size("embedding") == length)
-    truth = _true_links(usual, _sample(usual, count, index.audit_sample, "check"), length, threshold)
+    truth = _audit(usual, count, length, threshold, index)
     for _ in range(_WIDENINGS + 1):
         routed = _routed(nodes, clusters, length, index)
         crowded = _crowded_clusters(routed, index)
@@ -108,15 +112,15 @@ def _audited_search(
         # A node gets its neighbours before it is copied to its clusters, so that the join moves each vector once.
         found = materialize(_search(_placed(routed.join(graph, _NODE), crowded), threshold, index))
         recall = _recall(found, truth)
-        if recall >= index.least_recall:
+        if recall is None or recall >= index.least_recall:
             return found, recall
         index = replace(index, probes=2 * index.probes, degree=index.degree + 8, beam=2 * index.beam)
     raise RuntimeError(f"The graph finds only {recall:.1%} of the audited links; use larger shards or more probes")
 
 
-def _sample(nodes: DataFrame, count: int, size: int, by: str) -> pa.Table:
+def _sample(nodes: DataFrame, count: int, size: int) -> pa.Table:
     """At most ``size`` nodes, drawn by one of their hashes."""
-    drawn = nodes.where(F.pmod(by, F.lit(max(math.ceil(count / size), 1))) == 0)
+    drawn = nodes.where(F.pmod("node", F.lit(max(math.ceil(count / size), 1))) == 0)
     return drawn.orderBy(*_NODE).limit(size).toArrow()
 
 
@@ -269,7 +273,19 @@ def _answering_cluster(clusters: np.ndarray, left: np.ndarray, right: np.ndarray
     return chosen
 
 
-def _true_links(nodes: DataFrame, audited: pa.Table, length: int, threshold: float) -> DataFrame:
+def _audit(nodes: DataFrame, count: int, length: int, threshold: float, index: GraphIndex) -> DataFrame:
+    """The ``true_links`` of one block of nodes after another, until enough nodes have some or all were audited."""
+    blocks, linked = math.ceil(count / index.audit_sample), []
+    for block in range(blocks):
+        audited = nodes.where(F.pmod("check", F.lit(blocks)) == block).toArrow()
+        if len(audited):
+            linked += _true_links(nodes, audited, length, threshold)
+        if len(linked) >= index.audit_linked:
+            break
+    return nodes.sparkSession.createDataFrame(linked, "node bigint, check bigint, true_links bigint")
+
+
+def _true_links(nodes: DataFrame, audited: pa.Table, length: int, threshold: float) -> list[Row]:
     """The ``true_links`` of those audited nodes that have any, by comparing them with every node, block by block."""
     names = {name: audited[name].to_numpy() for name in _NODE}
     shared = share(nodes.sparkSession, unit_vectors(audited["embedding"], length))
@@ -283,12 +299,14 @@ def _true_links(nodes: DataFrame, audited: pa.Table, length: int, threshold: flo
         yield {name: values[links > 0] for name, values in {**names, "links": links}.items()}
 
     counts = map_batches(nodes, "node bigint, check bigint, links bigint", count)
-    return materialize(counts.groupBy(*_NODE).agg(F.sum("links").alias("true_links")))
+    linked = counts.groupBy(*_NODE).agg(F.sum("links").alias("true_links")).collect()
+    shared.unpersist()
+    return linked
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
+def _recall(found: DataFrame, truth: DataFrame) -> float | None:
     """The lower of the recall over all audited links and the mean over nodes, so that no large group hides misses."""
     audited = found.join(F.broadcast(truth), _NODE, "left_semi").groupBy(*_NODE).agg(F.sum("links").alias("links"))
     links: Column = F.zeroifnull("links")
     recall = F.least(F.sum(links) / F.sum("true_links"), F.avg(links / F.col("true_links")), F.lit(1.0))
-    return truth.join(audited, _NODE, "left").select(recall).collect()[0][0]
+    return truth.join(audited, _NODE, "left").select(F.when(F.count("*") > 0, recall)).collect()[0][0]

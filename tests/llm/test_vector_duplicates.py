@@ -76,6 +76,18 @@ def test_a_poor_audit_widens_the_search(spark):
     assert recall >= 0.85 and math.isclose(recall, found.audited_recall[0])
 
 
+def test_the_audit_goes_on_until_it_has_seen_rare_links(spark):
+    vectors = planted(600, 30, 0)
+    found = search(spark, vectors, GraphIndex(shard_size=20, probes=1, fit_sample=100, audit_sample=100, least_recall=0))
+    recall = found.n_links.sum() / ((vectors @ vectors.T >= 0.95).sum() - len(vectors))
+    assert recall < 1 and math.isclose(recall, found.audited_recall[0])
+
+
+def test_no_recall_is_claimed_without_links(spark):
+    found = search(spark, planted(60, 0, 0), GraphIndex(audit_sample=30))
+    assert found.audited_recall.isna().all() and found.kept.all()
+
+
 def test_odd_vectors_and_repeated_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2 + [[1.0, 2.0, 0.0], [-1.0, -2.0]]
     linked = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2.1e-300])]
