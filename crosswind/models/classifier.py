@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
-from functools import partial, reduce
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswind.errors import InputError
-from crosswind.functions.delays import delay_rate, delayed_flight_count, flight_count, in_bad_weather
+from crosswind.functions.delays import delay_rate, flight_count, in_bad_weather, totals
+from crosswind.models.monthly_fits import fit_on_earlier_months, month_blocks, predict_months
 from crosswind.operators.ranking import with_weight_below
-from crosswind.session import concurrently
-from crosswind.sources.workspace import materialize, new_folder
+from crosswind.sources.workspace import materialize
 
 # The model's terms as SQL over the feature columns. Text terms are categories, and a null term is left out.
 SCHEDULE_TERMS = {
@@ -46,6 +44,7 @@ ALL_TERMS = {
 _HASH_SLOTS = 1 << 14
 # The ridge penalty on standardised terms. It keeps rare airports and aircraft from being learned by heart.
 _PENALTY = 0.02
+_TOLERANCE = 1e-4
 
 
 def _encoder(terms: Mapping[str, str]) -> PipelineModel:
@@ -56,7 +55,7 @@ def _encoder(terms: Mapping[str, str]) -> PipelineModel:
 
 
 def _fit(encoded: DataFrame) -> LogisticRegressionModel:
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4)
+    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=_TOLERANCE)
     return regression.fit(encoded.withColumn("label", F.col("delayed").cast("double")))
 
 
@@ -109,13 +108,12 @@ def risk_scores(scored: DataFrame) -> DataFrame:
 
 def backtest(features: DataFrame) -> DataFrame:
     """Score each month with a model of all earlier months, beside always predicting their delay rate."""
-    encoded = materialize(_encoder(ALL_TERMS).transform(features).select("month", "features", "delayed"), ["month"])
-    models = new_folder(features.sparkSession, "backtest")
+    blocks = month_blocks(_encoder(ALL_TERMS).transform(features), _HASH_SLOTS)
     month = F.col("month")
     earlier = Window.orderBy(month).rowsBetween(Window.unboundedPreceding, -1)
     months = materialize(
-        encoded.groupBy(month)
-        .agg(flight_count(), delayed_flight_count())
+        blocks.groupBy(month)
+        .agg(*totals("flights", "delayed_flights"))
         .select(
             month,
             F.sum("flights").over(earlier).alias("train_flights"),
@@ -125,15 +123,7 @@ def backtest(features: DataFrame) -> DataFrame:
         )
         .where("train_flights IS NOT NULL")
     )
-
-    def predict(tested: date) -> DataFrame:
-        model = store_and_load(_fit(encoded.where(month < tested)), f"{models}/{tested}")
-        return with_risk(encoded.where(month == tested), model).select("month", "delayed", "risk")
-
-    largest_first = sorted((row.month for row in months.collect()), reverse=True)
-    predictions = concurrently(features.sparkSession, *(partial(predict, tested) for tested in largest_first))
-    nothing = encoded.selectExpr("month", "delayed", "0D AS risk").limit(0)
-    scored = materialize(reduce(DataFrame.union, predictions, nothing))
+    scored = materialize(predict_months(blocks, fit_on_earlier_months(blocks, _HASH_SLOTS, _PENALTY, _TOLERANCE)))
     briers = scored.groupBy(month).agg(F.expr("avg(pow(risk - int(delayed), 2)) AS brier"))
     return (
         months.join(briers, "month")
