@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswind.functions.delays import bad_weather_flag, delayed_flight_count, flight_count
 from crosswind.functions.weather import knots
 from crosswind.operators.aircraft import with_aircraft
 from crosswind.operators.flights import ENDS
-from crosswind.operators.packed_series import pack_series, with_series_values
 from crosswind.session import concurrently
-from crosswind.sources.workspace import lookup_table
+from crosswind.sources.workspace import lookup_table, materialize
 
 SCHEDULE_FEATURES = ("carrier", "origin", "dest", "weekday", "hour", "manufacturer", "model")
 CONDITION_FEATURES = ("origin_score", "dest_score", "wind_kt", "precip_1hr_mm_tenths", "route_delay_rate")
@@ -22,47 +20,97 @@ FEATURE_COLUMNS = ("row_ord", "split", *SCHEDULE_FEATURES, *CONDITION_FEATURES,
 
 ROUTE_HISTORY_DAYS = 28
 
+# Time is cut into spans of 64 days. A day has one slot per hour, and a last one for flights without a valid hour.
+_SLOTS_PER_DAY = 25
+_MEASURES = {"score": "wx_score", "wind": "wind_ms_tenths", "precip": "precip_1hr_mm_tenths"}
+
 
 def with_schedule_features(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     """Complete ``SCHEDULE_FEATURES``, which are known as soon as a flight is scheduled. Monday is weekday 1."""
     return with_aircraft(flights, lookup).withColumn("weekday", F.weekday("flight_date") + 1)
 
 
-def _route_history(flights: DataFrame) -> DataFrame:
-    """A packed series per route of ``route_delay_rate``: the delayed share of its flights in the 28 days before."""
-    day = F.unix_date("flight_date").alias("day")
-    days = flights.dropna(subset=ENDS).groupBy(*ENDS, day).agg(flight_count(), delayed_flight_count())
-    past = Window.partitionBy(*ENDS).orderBy("day").rangeBetween(-ROUTE_HISTORY_DAYS, -1)
-    rate = F.sum("delayed_flights").over(past) / F.sum("flights").over(past)
-    return pack_series(days.select(*ENDS, "day", rate.alias("route_delay_rate")), ENDS, "day")
+def _span() -> Column:
+    return F.expr("shiftright(unix_date(flight_date), 6)")
+
+
+def _slot() -> Column:
+    return F.expr(f"smallint((unix_date(flight_date) & 63) * {_SLOTS_PER_DAY} + if(hour BETWEEN 0 AND 23, hour, 24))")
+
+
+def _route_spans(flights: DataFrame) -> DataFrame:
+    """Per route and span, the ``slots`` that have flights, and for each the delayed share of the 28 days before."""
+    flown = F.expr("bit_or(shiftleft(1, if(hour BETWEEN 0 AND 23, hour, 24))) AS flown")
+    days = flights.groupBy(*ENDS, "flight_date").agg(flight_count(), delayed_flight_count(), flown)
+    by_day = Window.partitionBy(*ENDS).orderBy(F.unix_date("flight_date"))
+    earlier, too_old = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (1, ROUTE_HISTORY_DAYS + 1))
+
+    def recent(count: str) -> Column:
+        return F.sum(count).over(earlier) - F.zeroifnull(F.sum(count).over(too_old))
+
+    is_route = F.expr("origin IS NOT NULL AND dest IS NOT NULL")
+    rate = F.when(is_route, F.try_divide(recent("delayed_flights"), recent("flights")))
+    hours = days.withColumn("rate", rate).withColumn("hour", F.explode(F.lit(list(range(_SLOTS_PER_DAY)))))
+    return (
+        hours.where("getbit(flown, hour) = 1")
+        .groupBy(*ENDS, _span().alias("span"))
+        .agg(F.collect_list(F.struct(_slot().alias("slot"), "rate")).alias("entries"))
+        .selectExpr(*ENDS, "span", "entries.slot AS slots", "entries.rate AS route_delay_rate")
+    )
 
 
-def _hourly_conditions(scored: DataFrame) -> DataFrame:
-    """A packed series per airport of each hour's highest score, wind and precipitation."""
-    hours = scored.groupBy("station", "epoch_hour").agg(
-        F.max("wx_score").alias("score"),
-        F.max("wind_ms_tenths").alias("wind"),
-        F.max("precip_1hr_mm_tenths").alias("precip"),
+def _weather_spans(scored: DataFrame) -> DataFrame:
+    """Per airport and span, arrays by slot of each hour's highest score, wind and precipitation."""
+    slotted = scored.withColumns({"span": _span(), "slot": _slot()})
+    hours = slotted.groupBy("station", "span", "slot").agg(*(F.max(of).alias(name) for name, of in _MEASURES.items()))
+    gap = "array_repeat(if(false, entry, NULL), entry.slot - coalesce(get(entries, at - 1).slot, -1) - 1)"
+    return (
+        hours.repartition("station", "span")
+        .groupBy("station", "span")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", *_MEASURES))).alias("entries"))
+        .withColumn("by_slot", F.expr(f"flatten(transform(entries, (entry, at) -> concat({gap}, array(entry))))"))
+        .selectExpr("station", "span", *(f"by_slot.{name} AS {name}" for name in _MEASURES))
     )
-    return pack_series(hours, ["station"], "epoch_hour")
+
+
+def _route_conditions(routes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add to ``_route_spans`` the weather of each of its slots: both scores, and the higher wind and precipitation."""
+    for end in ENDS:
+        values = (f"transform(slots, slot -> get({name}, slot)) AS {end}_{name}" for name in _MEASURES)
+        at_end = weather.withColumnRenamed("station", end).hint("merge")
+        routes = routes.join(at_end, [end, "span"], "left").selectExpr(*routes.columns, *values)
+    higher = (f"zip_with(origin_{name}, dest_{name}, (a, b) -> greatest(a, b)) AS {name}" for name in ("wind", "precip"))
+    return routes.selectExpr(*ENDS, "span", "slots", "route_delay_rate", "origin_score", "dest_score", *higher)
+
+
+def _with_conditions(flights: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Give each flight the values of its own slot in ``_route_conditions``."""
+    side = conditions.withColumnsRenamed({end: f"route_{end}" for end in ENDS})
+    # A merge join sorts by its keys, and a leading hash settles nearly every comparison at once.
+    same_hash = F.hash(*ENDS, _span()) == F.hash("route_origin", "route_dest", "span")
+    same_key = (_span() == F.col("span")) & F.expr("origin <=> route_origin AND dest <=> route_dest")
+    placed = flights.join(side, same_hash & same_key, "left").withColumn("at", F.array_position("slots", _slot()) - 1)
+    values = (name for name in conditions.columns if name not in (*ENDS, "span", "slots"))
+    return placed.select(*flights.columns, *(F.get(name, F.col("at").cast("int")).alias(name) for name in values))
 
 
 def delay_features(flights: DataFrame, scored: DataFrame, lookup: DataFrame, test_from: date) -> DataFrame:
     """``FEATURE_COLUMNS`` of each flight, followed by the month, tail and flag that results are reported by.
 
-    Wind and precipitation are the highest among the readings at either end.
+    Wind and precipitation are the highest among the readings at either end. Route history and the weather at both
+    ends meet in one row per route and span, so the flights are shuffled at most once for all three.
     """
-    sides = (_hourly_conditions(scored), _route_history(flights), lookup)
-    conditions, history, aircraft = concurrently(flights.sparkSession, *(partial(lookup_table, side) for side in sides))
-
-    rows = with_schedule_features(flights, aircraft).withColumn("day", F.unix_date("flight_date"))
-    rows = with_series_values(rows, history, {end: end for end in ENDS}, "day")
-    for end in ENDS:
-        rows = with_series_values(rows, conditions, {"station": end}, "epoch_hour", prefix=f"{end}_")
+    routes, weather, aircraft = concurrently(
+        flights.sparkSession,
+        lambda: materialize(_route_spans(flights)),
+        lambda: materialize(_weather_spans(scored)),
+        lambda: lookup_table(lookup),
+    )
+    rows = with_schedule_features(_with_conditions(flights, lookup_table(_route_conditions(routes, weather))), aircraft)
     derived = {
         "split": F.when(F.col("flight_date") < test_from, "train").otherwise("test"),
         "bad_wx_flag": bad_weather_flag(F.col("origin_score"), F.col("dest_score")),
-        "wind_kt": knots(F.greatest("origin_wind", "dest_wind")),
-        "precip_1hr_mm_tenths": F.greatest("origin_precip", "dest_precip"),
+        "wind_kt": knots(F.col("wind")),
+        "precip_1hr_mm_tenths": F.col("precip"),
     }
     return rows.withColumns(derived).select(*FEATURE_COLUMNS, "month", "tail_std", "bad_wx_flag")
