@@ -60,11 +60,14 @@ def _fit(encoded: DataFrame) -> LogisticRegressionModel:
 
 
 def fit_delay_model(training: DataFrame, terms: Mapping[str, str] = ALL_TERMS) -> PipelineModel:
-    """Learn ``delayed`` from the given terms. The fitted pipeline takes plain feature rows."""
+    """Learn ``delayed`` from the given terms. The fitted pipeline takes plain feature rows.
+
+    ``training`` is read more than once, so store it first. Its vectors are not stored: they are larger than its rows.
+    """
     if training.isEmpty():
         raise InputError("There are no flights to learn from")
     encoder = _encoder(terms)
-    encoded = materialize(encoder.transform(training).select("features", "delayed"))
+    encoded = encoder.transform(training).select("features", "delayed")
     return PipelineModel([*encoder.stages, _fit(encoded)])
 
 

@@ -13,7 +13,7 @@ from crosswind.models import classifier, clusters, effects, odds
 from crosswind.plans.live.queries import stream_delay_risk
 from crosswind.plans.modelling import queries
 from crosswind.plans.sql import sql_for
-from tests.helpers import frame, rows_of, run_sql
+from tests.helpers import frame, rows_of, run_sql, written_plans
 
 
 def rank_auc(risk, delayed):
@@ -46,6 +46,14 @@ def test_there_must_be_flights_to_learn_from(spark):
         classifier.fit_delay_model(spark.range(0))
 
 
+def test_fitting_writes_no_copy_of_the_training_flights(spark, out):
+    flights = spark.range(20, numPartitions=1).selectExpr("string(id % 2) AS carrier", "id % 4 = 0 AS delayed")
+    with written_plans() as plans:
+        model = classifier.store_and_load(classifier.fit_delay_model(flights, {"by_carrier": "carrier"}), out)
+    risks = dict(rows_of(classifier.with_risk(flights, model), "carrier", "risk"))
+    assert not plans and risks["0"] > 0.25 > risks["1"]
+
+
 def test_risk_scores_follow_the_carriers(spark, medium_dir, features):
     scores = queries.delay_risk_scores(spark, medium_dir).toPandas()
     carriers = scores[scores.level == "carrier"].set_index("member")
