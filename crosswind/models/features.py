@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosswind.functions.delays import bad_weather_flag, delayed_flight_count, flight_count
 from crosswind.functions.weather import knots
-from crosswind.operators.aircraft import with_aircraft
+from crosswind.operators.aircraft import flown_aircraft, with_aircraft
 from crosswind.operators.flights import ENDS
 from crosswind.session import concurrently
 from crosswind.sources.workspace import lookup_table, materialize
@@ -104,7 +104,7 @@ def delay_features(flights: DataFrame, scored: DataFrame, lookup: DataFrame, tes
         flights.sparkSession,
         lambda: materialize(_route_spans(flights)),
         lambda: materialize(_weather_spans(scored)),
-        lambda: lookup_table(lookup),
+        lambda: lookup_table(flown_aircraft(lookup, flights)),
     )
     rows = with_schedule_features(_with_conditions(flights, lookup_table(_route_conditions(routes, weather))), aircraft)
     derived = {

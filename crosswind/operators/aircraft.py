@@ -65,6 +65,12 @@ def first_entry_per_tail(entries: DataFrame, keep_null_tail: bool = False) -> Da
     return entries.groupBy("tail_std").agg(first).select("first.*").select(*LOOKUP_COLUMNS, "precedence")
 
 
+def flown_aircraft(lookup: DataFrame, flights: DataFrame) -> DataFrame:
+    """The part of the lookup that ``flights`` can match. It is far smaller, as most registered aircraft never fly."""
+    tails = flights.select("tail_std").distinct()
+    return lookup.select("tail_std", *AIRCRAFT_FIELDS).join(tails, "tail_std", "left_semi")
+
+
 def join_aircraft(flights: DataFrame, lookup: DataFrame, match_null_tails: bool = False) -> DataFrame:
     """Add maker, model and type code by ``tail_std``; null where the lookup has no such tail."""
     aircraft = lookup.select("tail_std", *AIRCRAFT_FIELDS)
