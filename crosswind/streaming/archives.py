@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crosswind.errors import InputError
 from crosswind.jobs.ingest import ARCHIVE_MONTH
+from crosswind.operators.ranking import join_null_safe
 from crosswind.sources.archives import VOLUME, Unpacked, choose_archives, unpack_archives
 from crosswind.sources.storage import PartitionedTable, write_table
 from crosswind.streaming.sinks import batch_log, for_each_batch
 
 
 def flights_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
-    """The flights of each volume's current pick, by year, month and volume."""
-    return PartitionedTable(spark, f"{out_dir}/flights", VOLUME)
+    """The flights of each volume's current pick, by year, month and the batch that brought them."""
+    return PartitionedTable(spark, f"{out_dir}/flights", (*ARCHIVE_MONTH, "batch_id"))
 
 
 def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -26,6 +28,9 @@ def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
     ``offers`` remembers every archive seen, so an archive that loses is never unzipped.
     """
     spark = arrived.sparkSession
+    table = flights_table(spark, out_dir)
+    if table.exists() and "batch_id" not in table.read_for_update(arrived.limit(0)).columns:
+        raise InputError(f"{table.path} is stored by volume, not by batch; ingest the archives into a new folder")
     offers = PartitionedTable(spark, f"{out_dir}/offers", (*ARCHIVE_MONTH, "batch_id"), files_per_partition=1)
     size = F.length("zip_bytes").alias("size_bytes")
     offers.replace(arrived.select("archive_name", "dataset", *VOLUME, size, F.lit(batch_id).alias("batch_id")))
@@ -35,9 +40,19 @@ def merge_archives(arrived: DataFrame, batch_id: int, out_dir: str) -> None:
     unpacked = unpack_archives(winners, partial(write_table, path=f"{out_dir}/_batch/rows"))
     batch_log(spark, out_dir, "rejected_archives").replace_partition(unpacked.rejected, batch_id)
 
-    table = flights_table(spark, out_dir)
-    table.replace(unpacked.flights)
-    table.clear_unfilled(wanted=unpacked.audit, written=unpacked.flights)
+    if table.exists():
+        _drop_displaced(table, unpacked.audit.select(*VOLUME), batch_id, out_dir)
+    table.replace(unpacked.flights.withColumn("batch_id", F.lit(batch_id)))
+
+
+def _drop_displaced(table: PartitionedTable, volumes: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Take out what earlier batches stored for ``volumes``. Only partitions that hold such flights are rewritten."""
+    earlier = table.read_for_update(volumes).where(F.col("batch_id") < batch_id)
+    displaced = join_null_safe(earlier, volumes, VOLUME, "left_semi")
+    touched = write_table(displaced.select(*table.partition_by).distinct(), f"{out_dir}/_batch/touched")
+    if not touched.isEmpty():
+        kept = join_null_safe(earlier.where(table.in_partitions_of(touched)), volumes, VOLUME, "left_anti")
+        table.clear_unfilled(wanted=touched, written=table.rewrite(kept))
 
 
 def start_archive_ingest(published: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
