@@ -12,6 +12,7 @@ from crosswind.sources.archives import chosen_archives, unpack_archives
 from crosswind.sources.schemas import FLIGHT_FIELDS
 from crosswind.sources.storage import PartitionedTable, with_year_month, write_table
 from crosswind.sources.weather_files import READING_COLUMNS, check_lines
+from crosswind.sources.workspace import materialize
 
 ARCHIVE_MONTH = ("data_year", "data_month")
 
@@ -61,10 +62,11 @@ def store_hourly_weather(
 
 
 def validate_logs(logs: DataFrame, out_dir: str) -> DataFrame:
-    """Split flight records into two tables in one write, and return the quarantined ones with their ``faults``.
+    """Split flight records into two tables, and return the quarantined ones with their ``faults``.
 
-    The tables are ``flight_logs/verdict=clean`` and ``flight_logs/verdict=quarantined``.
+    The tables are ``flight_logs/verdict=clean`` and ``flight_logs/verdict=quarantined``. Each is written by itself
+    from one checked copy, as a partitioned write would have every task hold and sort all its records.
     """
-    verdict = F.when(F.size("faults") == 0, "clean").otherwise("quarantined")
-    stored = write_table(with_faults(logs).withColumn("verdict", verdict), f"{out_dir}/flight_logs", ["verdict"])
-    return stored.where("verdict = 'quarantined'").drop("verdict")
+    checked = materialize(with_faults(logs))
+    write_table(checked.where("size(faults) = 0"), f"{out_dir}/flight_logs/verdict=clean")
+    return write_table(checked.where("size(faults) > 0"), f"{out_dir}/flight_logs/verdict=quarantined")

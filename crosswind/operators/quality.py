@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,44 @@ from crosswind.sources.schemas import FLIGHT_FIELDS
 from crosswind.sources.weather_files import parse_lines
 from crosswind.sources.workspace import lookup_table, materialize
 
+# Nearly all records differ, so a task that groups them holds them all. This many is what one task gets.
+_RECORDS_PER_TASK = 1_000_000
+_SHARES_PER_KEY = 64
 
-def with_faults(logs: DataFrame) -> DataFrame:
-    """Add ``faults``, an array of date, time, airport, carrier, tail and repeat; empty for a sound record."""
-    repeated_records = (
-        logs.groupBy(*FLIGHT_FIELDS)
+
+def _repeated(records: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Each ``key`` that several of the ``count`` records have, with its ``first_ord`` and number of ``copies``.
+
+    Records are dealt to tasks before they are grouped. A key's copies are first reduced in several shares.
+    """
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-count // _RECORDS_PER_TASK))
+    return (
+        records.select(*key, "row_ord", F.pmod(F.hash("row_ord"), _SHARES_PER_KEY).alias("share"))
+        .repartition(tasks, *key, "share")
+        .groupBy(*key, "share")
         .agg(F.min("row_ord").alias("first_ord"), F.count("*").alias("copies"))
+        .repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.min("first_ord").alias("first_ord"), *totals("copies"))
         .where("copies > 1")
-        .drop("copies")
     )
+
+
+def _with_first_ord(logs: DataFrame) -> DataFrame:
+    """Add ``first_ord``, the lowest ``row_ord`` among a record's copies; null if it has none.
+
+    Only records that share a fingerprint are compared field by field.
+    """
+    marked = logs.withColumn("fingerprint", F.xxhash64(*FLIGHT_FIELDS))
+    shared = lookup_table(_repeated(marked, ["fingerprint"], logs.count()).select("fingerprint"))
+    suspects = materialize(marked.join(shared, "fingerprint", "left_semi"))
+    repeated = lookup_table(_repeated(suspects, FLIGHT_FIELDS, suspects.count()).drop("copies"))
+    compared = join_null_safe(suspects, repeated, FLIGHT_FIELDS, "left")
+    return compared.unionByName(marked.join(shared, "fingerprint", "left_anti"), allowMissingColumns=True)
+
+
+def with_faults(logs: DataFrame) -> DataFrame:
+    """Add ``faults``, an array of date, time, airport, carrier, tail and repeat; empty for a sound record."""
     airport_code = r"^[A-Z]{3}\z"
     passes = {
         "date": F.col("flight_date").isNotNull(),
@@ -35,8 +66,7 @@ def with_faults(logs: DataFrame) -> DataFrame:
         "repeat": F.coalesce("first_ord", "row_ord") == F.col("row_ord"),
     }
     faults = F.array_remove(F.array(*(F.when(test, "").otherwise(fault) for fault, test in passes.items())), "")
-    compared = join_null_safe(logs, lookup_table(repeated_records), FLIGHT_FIELDS, "left")
-    return with_flight_keys(compared).select(*logs.columns, faults.alias("faults"))
+    return with_flight_keys(_with_first_ord(logs)).select(*logs.columns, faults.alias("faults"))
 
 
 def with_file_status(airport_months: DataFrame, stations: DataFrame, lines: DataFrame) -> DataFrame:
