@@ -119,6 +119,20 @@ def plan_of(result, mode="formatted"):
     return text.getvalue()
 
 
+def plan_metric(result, operator, metric="numOutputRows"):
+    """Run ``result`` and list a metric of each plan node whose name contains ``operator``."""
+
+    def walk(node):
+        if operator in node.nodeName():
+            yield node.metrics().apply(metric).value()
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    with settings(result.sparkSession, adaptive_enabled="false"):
+        result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def written_plans():
     """Gather the physical plans of all Parquet writes, by their paths."""
