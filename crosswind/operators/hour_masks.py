@@ -19,6 +19,9 @@ from crosswind.operators.flights import ENDS
 
 _KEY = ("station", "block")
 
+# Half a block. Two counters for each hour of a whole one are more columns than Spark compiles into a single stage.
+_HOURS_COUNTED_TOGETHER = 32
+
 
 def block_of(hour: Column | str) -> Column:
     """The block that holds an epoch hour."""
@@ -42,15 +45,30 @@ def score_masks(scored: DataFrame) -> DataFrame:
 
 
 def reading_counts(scored: DataFrame) -> DataFrame:
-    """``score_masks`` that forget nothing: ``repeats`` maps each hour with several readings to their counts."""
-    hours = scored.groupBy("station", "epoch_hour").agg(
-        F.count("*").alias("readings"), F.count_if(F.col("wx_score") == 0).alias("good")
+    """``score_masks`` that forget nothing: ``repeats`` maps each hour with several readings to their counts.
+
+    A station file keeps its hours together, so counting them side by side, in columns, leaves one row per half block
+    to be shuffled. That row has a fixed size, however often an hour is repeated.
+    """
+    place = F.pmod("epoch_hour", _HOURS_COUNTED_TOGETHER)
+    placed = scored.withColumns(
+        {"place": place, "first_hour": F.col("epoch_hour") - place, "is_good": F.col("wx_score").eqNullSafe(0)}
     )
-    repeated_hour = F.expr("if(readings > 1, struct(epoch_hour, struct(readings, good)), NULL)")
-    return hours.groupBy("station", block_of("epoch_hour").alias("block")).agg(
+
+    def counted_hour(number: int) -> str:
+        counts = f"count_if(place = {number}) AS readings, count_if(place = {number} AND is_good) AS good"
+        return f"struct(first_hour + {number} AS epoch_hour, struct({counts}) AS counts)"
+
+    hours = ", ".join(map(counted_hour, range(_HOURS_COUNTED_TOGETHER)))
+    halves = placed.groupBy("station", "first_hour").agg(
         hours_where(F.lit(True)).alias("known"),
-        hours_where(F.col("good") < F.col("readings")).alias("bad"),
-        F.map_from_entries(F.collect_list(repeated_hour)).alias("repeats"),
+        hours_where(~F.col("is_good")).alias("bad"),
+        F.expr(f"filter(array({hours}), entry -> entry.counts.readings > 1) AS repeats"),
+    )
+    return halves.groupBy("station", block_of("first_hour").alias("block")).agg(
+        F.bit_or("known").alias("known"),
+        F.bit_or("bad").alias("bad"),
+        F.map_from_entries(F.flatten(F.collect_list("repeats"))).alias("repeats"),
     )
 
 

@@ -1,6 +1,7 @@
 """Hour masks, packed series, period tiles and banded totals against plain Python, on rows that straddle their edges."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from crosswind.operators import hour_masks, periods
 from crosswind.operators.packed_series import pack_series, with_series_values
 from crosswind.operators.ranking import with_weight_below
 from crosswind.sources import weather_files
-from tests.helpers import frame, plan_of, rows_of
+from tests.helpers import frame, plan_metric, plan_of, rows_of
 
 HOURS = sorted(
     {-65, -64, -1, 0, 63, 127, 128, *range(192, 450), 452, 511, 640, *random.Random(0).sample(range(700, 900), 99)}
@@ -43,6 +44,26 @@ def test_recent_hours(masks, every_hour, span):
         assert (count, since) == (len(ages), min(ages, default=None))
 
 
+def test_counts_keep_repeated_hours_null_stations_and_null_scores(spark):
+    draw = random.Random(1)
+    hours = [(station, hour) for station in ("A", "", None) for hour in HOURS for _ in range(draw.choice([1, 1, 2, 3]))]
+    readings = [(*key, draw.choice([0, 0, 1, None])) for key in hours + [("A", 223)] * 5000]
+    scored = frame(spark, "station string, epoch_hour int, wx_score int", readings).repartition(3)
+    total, good = Counter(row[:2] for row in readings), Counter(row[:2] for row in readings if row[2] == 0)
+
+    counts = hour_masks.reading_counts(scored)
+    assert Counter(rows_of(hour_masks.unpack_counts(counts))) == {(*key, total[key], good[key]): 1 for key in total}
+    repeated = {(row.station, hour) for row in counts.collect() for hour in row.repeats}
+    assert repeated == {key for key in total if total[key] > 1}
+    assert hour_masks.reading_counts(scored.limit(0)).isEmpty()
+
+
+def test_hours_are_counted_before_they_are_shuffled(spark):
+    scored = spark.range(6400, numPartitions=2).selectExpr("'A' AS station", "int(id) AS epoch_hour", "0 AS wx_score")
+    shuffled = plan_metric(hour_masks.reading_counts(scored), "Exchange", "shuffleRecordsWritten")
+    assert 0 < sum(shuffled) <= 6400 / 16
+
+
 def test_a_packed_series_gives_back_every_value(spark, every_hour):
     values = {hour: hour * 1.5 if hour % 5 else None for hour in HOURS}
     series = frame(spark, "station string, hour int, value double", [("A", *entry) for entry in values.items()])
