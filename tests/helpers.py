@@ -123,7 +123,7 @@ def plan_metric(result, operator, metric="numOutputRows"):
     """Run ``result`` and list a metric of each plan node whose name contains ``operator``."""
 
     def walk(node):
-        if operator in node.nodeName():
+        if operator in node.nodeName() and node.metrics().contains(metric):
             yield node.metrics().apply(metric).value()
         for place in range(node.children().size()):
             yield from walk(node.children().apply(place))
